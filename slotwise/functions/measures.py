@@ -6,10 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-
-def named(name: str) -> Column:
-    """The column of exactly this name, even if it has dots or blanks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+from slotwise.functions.fields import named
 
 
 @dataclass(frozen=True)

@@ -86,10 +86,11 @@ def _cluster_cells(points: DataFrame, count: int, seed: int) -> tuple[Point, ...
     mean = array_to_vector(F.array(F.avg("lon"), F.avg("lat")))
     weighted = grid.agg(mean.alias("features"), F.count("*").alias("weight"))
     with cached(weighted.select("features", "weight")) as cells:
-        if cells.isEmpty():
-            return ()
-        model = KMeans(k=count, seed=seed, weightCol="weight", tol=_SETTLED_DEGREES / 5, maxIter=50).fit(cells)
-    return tuple(sorted((float(lon), float(lat)) for lon, lat in model.clusterCenters()))
+        centres = [cell.features for cell in cells.take(count + 1)]
+        if len(centres) > count:
+            clustering = KMeans(k=count, seed=seed, weightCol="weight", tol=_SETTLED_DEGREES / 5, maxIter=50)
+            centres = clustering.fit(cells).clusterCenters()
+    return tuple(sorted((float(lon), float(lat)) for lon, lat in centres))
 
 
 def _improved_centres(members: list[Row], count: int) -> tuple[Point, ...]:

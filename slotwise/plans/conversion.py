@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.functions.measures import Measure, named
+from slotwise.functions.fields import named
+from slotwise.functions.measures import Measure
 from slotwise.functions.slots import CONVERTED_PREFIX
 from slotwise.operators.stations import combine_formats
 from slotwise.operators.store import files_to_backfill
@@ -38,8 +39,9 @@ def convert_drop(
 
     Earlier output of the same files is replaced, and that of other files stays.
     """
-    drop = open_drop(spark, input_folder, schema)
-    table = FileTable(spark, subpath(output_folder, prefix), schema, grain)
+    folder = subpath(output_folder, prefix)
+    refuse_overlap(spark, folder, input_folder)
+    drop, table = open_drop(spark, input_folder, schema), FileTable(spark, folder, schema, grain)
     convert_files(drop, drop.csv_files, table)
     return table.read()
 

@@ -6,3 +6,22 @@ use the jobs in ``slotwise.plans`` and ``slotwise.streaming`` directly.
 Where plain SQL can state a result, the constant after the function does so in DuckDB's dialect, without regard for
 cost. The tests hold the function to it.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("loads", "formats", "quality", "deliveries", "metrics", "stations", "streams", "learned")
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: query
+        for module in modules
+        for name, query in vars(module).items()
+        if isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegerType, StructType
 
-from slotwise.functions.measures import ELEVATION, Measure, named
+from slotwise.functions.fields import named
+from slotwise.functions.measures import ELEVATION, Measure
 from slotwise.schema import columns
 from slotwise.sinks.warehouse import Warehouse
 from slotwise.storage import cached

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slotwise.functions.fields import named
 from slotwise.relational.lookup import lookup, measured_bytes
 from slotwise.sinks.formats import parquet_writer
-from slotwise.storage import cached, children, holds_data, no_rows, subpath
+from slotwise.storage import cached, children, first_entry, holds_data, no_rows, subpath
 
 
 class PartitionedTable:
@@ -32,6 +33,7 @@ class PartitionedTable:
         self.schema = schema
         self.partition_by = list(partition_by)
         self.sort_by = list(sort_by)
+        self._check_layout()
 
     def exists(self) -> bool:
         return holds_data(self.spark, self.folder)
@@ -91,9 +93,18 @@ class PartitionedTable:
             )
             vacated = [self._folder_of(partition) for partition in partitions if not partition.has_others]
             listed_before = {folder: children(self.spark, folder) for folder in vacated}
-            self.overwrite_partitions(rows.select(*self.schema.names).union(others.select(*self.schema.names)))
+            self.overwrite_partitions(self._typed(rows).union(self._typed(others)))
             self._empty_unchanged(listed_before)
 
+    def _check_layout(self) -> None:
+        """Refuse a folder that holds something else, since writing into it would spoil both."""
+        levels, folder = [], self.folder
+        while "=" in (entry := first_entry(self.spark, folder) or ""):
+            levels.append(entry.partition("=")[0])
+            folder = subpath(folder, entry)
+        if levels != (self.partition_by if entry else self.partition_by[: len(levels)]):
+            raise ValueError(f"{self.folder} is partitioned by {levels}, not by {self.partition_by}")
+
     def _contents(self, stored: DataFrame, scope: DataFrame, keys: Sequence[str]) -> list[Row]:
         """Per partition, whether it has rows to be replaced and whether it has others. Reads only the keys."""
         held = stored.select(*dict.fromkeys([*keys, *self.partition_by])).distinct()
@@ -114,6 +125,8 @@ class PartitionedTable:
     def _folder_of(self, partition: Row) -> str:
         return subpath(self.folder, *(f"{name}={partition[name]}" for name in self.partition_by))
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*(named(field.name).cast(field.dataType) for field in self.schema))
+
     def _write(self, rows: DataFrame, mode: str) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        parquet_writer(typed, self.partition_by, self.sort_by).mode(mode).save(self.folder)
+        parquet_writer(self._typed(rows), self.partition_by, self.sort_by).mode(mode).save(self.folder)

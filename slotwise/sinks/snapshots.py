@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.functions.fields import named
 from slotwise.sinks.formats import parquet_writer
 from slotwise.storage import children, exists, holds_data, no_rows, subpath, write_text
 
@@ -55,7 +56,7 @@ class SnapshotTable:
             if not holds_data(self.spark, folder):
                 # A partitioned write of no rows leaves no file from which a reader could learn the schema.
                 parquet_writer(no_rows(self.spark, rows.schema)).mode("append").save(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*map(named, rows.columns))
 
     def _versions(self) -> list[str]:
         return [name for name in children(self.spark, self.folder) if _VERSION.fullmatch(name)]

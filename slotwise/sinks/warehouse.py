@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from slotwise.sinks.formats import parquet_writer
 from slotwise.storage import holds_data, no_rows, subpath
 
+_JDBC_SETTINGS = "spark.slotwise.jdbc."
+
 
 class Warehouse(ABC):
     """Named tables that only grow. A table has one writer at a time."""
@@ -83,3 +85,18 @@ class JdbcWarehouse(Warehouse):
 
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.save(format="jdbc", mode="append", dbtable=table, numPartitions=self._connections, **self._options)
+
+
+def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
+    """The warehouse at a ``jdbc:`` URL, at ``catalog:<namespace>``, or else in a folder.
+
+    JDBC options come from the session's settings ``spark.slotwise.jdbc.<option>``, so that a login can be kept in a
+    properties file and off the command line.
+    """
+    if address.startswith("jdbc:"):
+        settings = spark.conf.getAll.items()
+        options = {key.removeprefix(_JDBC_SETTINGS): value for key, value in settings if key.startswith(_JDBC_SETTINGS)}
+        return JdbcWarehouse(spark, address, options)
+    if address.startswith("catalog:"):
+        return CatalogWarehouse(spark, address.removeprefix("catalog:"))
+    return FolderWarehouse(spark, address)

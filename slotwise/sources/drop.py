@@ -18,7 +18,7 @@ from slotwise.functions.slots import file_name_of, is_csv, slot_of
 from slotwise.relational.latest import earliest_per_key, latest_per_key
 from slotwise.relational.lookup import lookup, measured_bytes
 from slotwise.schema import FILE_KEY, STATION
-from slotwise.sources.files import list_files, read_csv, read_lines, source_file_id
+from slotwise.sources.files import is_readable, list_files, read_csv, read_lines, source_file_id
 from slotwise.sources.tables import has_table, read_table
 
 ARRIVAL_ORDER = ("modified_at", "file_id")
@@ -121,10 +121,11 @@ class FolderDrop(Drop):
     """A drop of plain files. Work that needs no line numbers scans them with Spark's CSV reader, without a shuffle."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = STATION):
-        super().__init__(folder, list_files(spark, folder), read_lines(spark, folder), schema)
+        listing = list_files(spark, folder).where(is_readable(F.col("path")))
+        super().__init__(folder, listing, read_lines(spark, folder), schema)
 
     def records(self, fields: Sequence[str] | None = None) -> DataFrame:
-        rows = read_csv(self.spark, self.folder, self.schema).withColumn("file_id", source_file_id())
+        rows = read_csv(self.spark, self.folder, self.schema).select(source_file_id(self.spark, self.folder), "*")
         return rows if fields is None else rows.drop(*(name for name in self.schema.names if name not in fields))
 
 

@@ -1,11 +1,14 @@
 """Folders of plain files: their listing, their lines, and their CSV or JSON records under a declared schema.
 
-Files below a subfolder ``feed_id=<number>/`` belong to that feed, all others to feed 0. As everywhere in Spark, names
-that begin with a dot or an underscore are passed over.
+Files below a subfolder ``feed_id=<number>/`` belong to that feed, all others to feed 0. A file's ``file_id`` is a hash
+of its path within the folder. As everywhere in Spark, readers pass over names that begin with a dot or an underscore.
 """
 
-from urllib.parse import unquote
+import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import compute, fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,68 +16,87 @@ from pyspark.sql.types import StructType
 from slotwise.functions.csv_text import QUOTING
 from slotwise.functions.slots import CSV_SUFFIX, JSON_SUFFIX
 from slotwise.functions.times import as_wall_clock
-from slotwise.storage import modified_millis, qualified
+from slotwise.storage import checkpointed, qualified
 
 DEFAULT_FEED = 0
 
 _FEED_FOLDER = r"\Afeed_id=([0-9]+)/"
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
+_ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_millis bigint"
 
 
-def _reader(spark: SparkSession, suffix: str = "") -> DataFrameReader:
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file at any depth: file_id, feed_id, path, size_bytes and modified_at. No file is opened.
 
+    Spark's own scans leave out zero-byte files and markers such as ``_SUCCESS``, but a file that arrived empty is not
+    a missing one. So tasks walk the folder through Arrow's file systems, sharing out its first two levels.
+    """
+    # Arrow knows Hadoop's s3a and s3n as s3.
+    root = re.sub(r"\As3[an]:", "s3:", qualified(spark, folder)).removeprefix("file:")
+    tasks = spark.sparkContext.defaultParallelism
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    entries = _open_folders(entries.to(StructType.fromDDL(_ENTRY)), root, recursive=False)
+    for recursive in (False, True):
+        entries = _open_folders(entries.repartition(tasks, "path"), root, recursive)
+    files = entries.where(~F.col("path").rlike(r"(?:\A|/)\."))
+    modified = F.timestamp_millis("modified_millis")
+    return checkpointed(files.select(_describe(F.col("path"), F.col("size_bytes"), modified)))
+
+
+def is_readable(path: Column) -> Column:
+    """Whether Spark's readers open a listed file."""
+    return ~path.rlike(r"(?:\A|/)_")
+
+
+def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """Replace each folder by its entries, or with ``recursive`` by all the files below it."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = (fs.LocalFileSystem(), root) if root.startswith("/") else fs.FileSystem.from_uri(root)
+        base = base.rstrip("/") + "/"
+        for batch in batches:
+            yield batch.filter(compute.invert(batch["is_folder"]))
+            for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
+                found = file_system.get_file_info(fs.FileSelector(base + folder, recursive=recursive))
+                rows = [
+                    (info.path.removeprefix(base), not info.is_file, info.size, (info.mtime_ns or 0) // 10**6)
+                    for info in found
+                    if info.is_file or (info.type == fs.FileType.Directory and not recursive)
+                ]
+                if rows:
+                    yield pa.record_batch(list(map(list, zip(*rows))), schema=batch.schema)
+
+    return entries.mapInArrow(expand, _ENTRY)
+
+
+def _describe(path: Column, size: Column, modified: Column) -> list[Column]:
+    feed = F.regexp_extract(path, _FEED_FOLDER, 1).try_cast("bigint")
+    return [
+        F.xxhash64(path).alias("file_id"),
+        F.coalesce(feed, F.lit(DEFAULT_FEED)).alias("feed_id"),
+        F.regexp_replace(path, _FEED_FOLDER, "").alias("path"),
+        size.alias("size_bytes"),
+        as_wall_clock(modified).alias("modified_at"),
+    ]
 
-def _plain_path(uri: Column) -> Column:
-    """Spark reports files as percent-encoded URIs, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B")))
 
+def _source_path(spark: SparkSession, folder: str) -> Column:
+    """The path, within the folder, of the file that a row was read from.
 
-def _file_id(uri: Column, modified: Column) -> Column:
-    return F.xxhash64(_plain_path(uri), modified).alias("file_id")
+    Spark reports it as a percent-encoded URI, in which a plus sign stands for itself.
+    """
+    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder)).rstrip("/") + "/"
+    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 1))
 
 
-def source_file_id() -> Column:
+def source_file_id(spark: SparkSession, folder: str) -> Column:
     """The ``file_id``, as ``list_files`` gives it, of the file that a row was read from."""
-    return _file_id(F.col("_metadata.file_path"), F.col("_metadata.file_modification_time"))
+    return F.xxhash64(_source_path(spark, folder)).alias("file_id")
 
 
-def _describe(spark: SparkSession, folder: str, file: Column) -> list[Column]:
-    """The listing's columns, from a struct shaped like Spark's file metadata."""
-    root = F.regexp_replace(F.lit(qualified(spark, folder).rstrip("/") + "/"), _SCHEME_AND_HOST, "")
-    relative = F.substr(_plain_path(file["file_path"]), F.length(root) + 1)
-    feed = F.regexp_extract(relative, _FEED_FOLDER, 1).try_cast("bigint")
-    return [
-        _file_id(file["file_path"], file["file_modification_time"]),
-        F.coalesce(feed, F.lit(DEFAULT_FEED)).alias("feed_id"),
-        F.regexp_replace(relative, _FEED_FOLDER, "").alias("path"),
-        file["file_size"].alias("size_bytes"),
-        as_wall_clock(file["file_modification_time"]).alias("modified_at"),
-    ]
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth: file_id, feed_id, path, size_bytes and modified_at. No content is read.
-
-    Spark's scans leave zero-byte files out, but a file that arrived empty is not a missing one. They are found as
-    the names that the scan listed and did not return.
-    """
-    scan = _reader(spark).format("binaryFile").load(folder)
-    listing = scan.select(_describe(spark, folder, F.col("_metadata")))
-
-    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
-    scanned = scan.select(_plain_path(F.col("_metadata.file_path")).alias("scanned"))
-    unscanned = listed.join(scanned, _plain_path(F.col("uri")) == F.col("scanned"), "left_anti")
-    empty = [(row.uri, modified_millis(spark, unquote(row.uri))) for row in unscanned.toLocalIterator()]
-    if not empty:
-        return listing
-    metadata = F.struct(
-        F.col("uri").alias("file_path"),
-        F.lit(0).cast("bigint").alias("file_size"),
-        F.timestamp_millis("millis").alias("file_modification_time"),
-    )
-    empty_files = spark.createDataFrame(empty, "uri string, millis bigint")
-    return listing.unionByName(empty_files.select(_describe(spark, folder, metadata)))
+def _reader(spark: SparkSession, suffix: str = "") -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,7 +110,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         _reader(spark)
         .text(folder)
         .select(
-            source_file_id(),
+            source_file_id(spark, folder),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("read_order"),
             F.col("value").alias("line"),
@@ -128,4 +150,5 @@ def read_json_files(spark: SparkSession, folder: str, *, streaming: bool = False
     """The listing's columns and the whole text, as ``body``, of every ``*.json`` file that is not empty."""
     reader = spark.readStream if streaming else spark.read
     bodies = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}")
-    return bodies.select(*_describe(spark, folder, F.col("_metadata")), F.col("value").alias("body"))
+    size, modified = F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
+    return bodies.select(*_describe(_source_path(spark, folder), size, modified), F.col("value").alias("body"))

@@ -41,14 +41,15 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds anything but the markers and staging folders that Spark's readers pass over."""
-    return any(not name.startswith(("_", ".")) for name in children(spark, folder))
+def first_entry(spark: SparkSession, folder: str) -> str | None:
+    """Some name in a folder other than the markers and staging folders that Spark's readers pass over."""
+    file_system, location = _locate(spark, folder)
+    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+    return next((name for status in statuses if not (name := status.getPath().getName()).startswith(("_", "."))), None)
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getModificationTime()
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    return first_entry(spark, folder) is not None
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:

@@ -1,5 +1,7 @@
 """Comparing a Spark result with the same result stated in SQL."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -46,8 +48,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
     """The same column names and types, and the same rows in any order."""
     with connect(folder) as connection:
-        expected = connection.execute(sql).to_arrow_table()
+        expected = connection.sql(sql).to_arrow_table()
     actual = result.toArrow()
     described = [[(field.name, field.type) for field in table.schema] for table in (actual, expected)]
     assert described[0] == described[1], f"found columns {described[0]}, expected {described[1]}"
     assert_same_rows(actual, expected)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
