@@ -22,6 +22,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_increment: int | None = None) -> DataFrame:
     """A declared table as a stream, which grows as files are added to it."""
+    if not has_table(spark, folder, name):
+        raise FileNotFoundError(f"{folder} has no table {name}")
     reader = spark.readStream.schema(TABLES[name])
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
