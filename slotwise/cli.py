@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.slots import CONVERTED_PREFIX, STAMP_DIGITS
+from slotwise.operators.completeness import check_batches, requested_batches, requests_for
 from slotwise.operators.rows import PREVIEW_ROWS
+from slotwise.plans.archive import STATION_ORDER, compact_archive, export_sorted
 from slotwise.plans.batch_etl import run_batch_etl
 from slotwise.plans.conversion import backfill, convert_drop
+from slotwise.plans.exports import export_json_records, export_slot_csv
 from slotwise.plans.landing import land_drop, refetch_batches
+from slotwise.plans.master_list import merge_deliveries
 from slotwise.plans.metrics import DailyMetrics, append_metrics
 from slotwise.plans.quarantine import load_complete_batches, split_rows
 from slotwise.queries import catalog
@@ -22,9 +26,9 @@ from slotwise.session import build_session
 from slotwise.sinks.metric_tables import AVERAGE_TABLE, MIN_MAX_TABLE
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sinks.warehouse import open_warehouse
-from slotwise.sources.drop import open_drop
+from slotwise.sources.drop import open_drop, stream_arrivals
 from slotwise.sources.objects import stream_records
-from slotwise.sources.tables import read_table, stream_table
+from slotwise.sources.tables import read_table
 from slotwise.storage import no_rows
 from slotwise.streaming.activity import LoadAndLag, StationSessions
 from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion
@@ -45,6 +49,7 @@ RECORD_JOBS = {
 ARGUMENTS = {
     "input": {"help": "folder with plain files or with the input tables"},
     "output": {"help": "folder that the job writes to"},
+    "table": {"help": "a Parquet file or a folder of them"},
     "store": {"help": "the object store, or a folder with its listing as table store_objects"},
     "job": {"choices": RECORD_JOBS},
     "name": {"help": "name of a function in slotwise.queries"},
@@ -59,6 +64,9 @@ ARGUMENTS = {
     "--required": {"nargs": "+", "default": FIELDS, "choices": FIELDS, "help": "the fields that must be filled"},
     "--requests": {"help": "folder with the table batch_requests"},
     "--batch": {"nargs": 2, "metavar": ("DATE", "HOUR"), "help": "one batch for every feed, as in 20240228 7"},
+    "--on-incomplete": {"default": "warn", "choices": ("warn", "fail"), "help": "what a batch that lacks files does"},
+    "--by": {"nargs": "+", "default": STATION_ORDER, "metavar": "COLUMN", "help": "the sort columns"},
+    "--stations": {"help": "folder with the table stations, if the input has none"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running; without it, stop when caught up"},
     "--save": {"metavar": "FOLDER", "help": "publish the whole result there as Parquet"},
 }
@@ -82,6 +90,23 @@ def _land(spark: SparkSession, given: Namespace) -> DataFrame:
     return land_drop(spark, given.input, given.output)
 
 
+def _check(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Report the requested or begun batches that lack some of their six files."""
+    drop = open_drop(spark, given.input)
+    if not given.batch:
+        return check_batches(_requests(spark, given), drop, given.on_incomplete)
+    requests = requests_for(drop.listing, *given.batch)
+    if requested_batches(requests).isEmpty():
+        raise SystemExit(f"nothing to check: {' '.join(given.batch)} names no batch, or {given.input} is empty")
+    return check_batches(requests, drop, given.on_incomplete, requested_only=True)
+
+
+def _requests(spark: SparkSession, given: Namespace) -> DataFrame:
+    if given.requests:
+        return read_table(spark, given.requests, "batch_requests")
+    return no_rows(spark, columns(TABLES["batch_requests"]))
+
+
 def _refetch(spark: SparkSession, given: Namespace) -> DataFrame:
     """Land those files of the requested batches that the store lacks."""
     requests = tuple(given.batch or ()) or read_table(spark, given.requests or given.input, "batch_requests")
@@ -90,12 +115,8 @@ def _refetch(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _etl(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run or resume the whole load."""
-    if given.requests:
-        requests = read_table(spark, given.requests, "batch_requests")
-    else:
-        requests = no_rows(spark, columns(TABLES["batch_requests"]))
     warehouse = open_warehouse(spark, given.warehouse)
-    return run_batch_etl(spark, given.input, requests, given.output, warehouse, given.run_id)
+    return run_batch_etl(spark, given.input, _requests(spark, given), given.output, warehouse, given.run_id)
 
 
 def _validated_load(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -121,6 +142,32 @@ def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
     return metrics.history().orderBy(F.desc("load_date"))
 
 
+def _merge(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Merge the latest delivered values into the master list, and count the stations by action."""
+    stations = read_table(spark, given.stations or given.input, "stations")
+    return merge_deliveries(spark, given.input, stations, given.output).groupBy("action").count()
+
+
+def _sort(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Rewrite a Parquet table sorted within and across its files."""
+    return export_sorted(spark.read.parquet(given.table), given.output, given.by)
+
+
+def _compact(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Compact converted or archived rows into few files per day, without stored headers and repeats."""
+    return compact_archive(spark.read.parquet(given.table), given.output)
+
+
+def _export_csv(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Write converted or archived rows as CSV files by slot."""
+    return export_slot_csv(spark.read.parquet(given.table), given.output)
+
+
+def _export_json(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Write stations as JSON records in the senders' form."""
+    return export_json_records(spark.read.parquet(given.table), given.output)
+
+
 def _stream_metrics(spark: SparkSession, given: Namespace) -> DataFrame:
     """Append the running metrics of the JSON stream to the two result tables."""
     job = RunningMetrics(open_warehouse(spark, given.warehouse), given.output, given.min_max_table, given.average_table)
@@ -133,14 +180,14 @@ def _stream(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 def _stream_convert(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Convert CSV files as the table drop_files announces them."""
+    """Convert CSV files as they arrive."""
     job = ContinuousConversion(spark, given.input, given.output)
-    return _follow(job, stream_table(spark, given.input, "drop_files"), given)
+    return _follow(job, stream_arrivals(spark, given.input), given)
 
 
 def _stream_notices(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Write a notice for each batch as the table drop_files completes it."""
-    return _follow(BatchNotices(spark, given.output), stream_table(spark, given.input, "drop_files"), given)
+    """Write a notice for each batch as soon as its sixth file arrives."""
+    return _follow(BatchNotices(spark, given.output), stream_arrivals(spark, given.input), given)
 
 
 def _follow(job: StreamingJob, stream: DataFrame, given: Namespace) -> DataFrame:
@@ -161,12 +208,18 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]]
     "metrics": (_metrics, "input --warehouse --run-id --column --schema --min-max-table --average-table"),
     "convert": (_convert, "input output --prefix --schema --grain"),
     "land": (_land, "input output"),
+    "check": (_check, "input --batch --requests --on-incomplete"),
     "refetch": (_refetch, "input store output --batch --requests"),
     "etl": (_etl, "input output --warehouse --run-id --requests"),
     "validated-load": (_validated_load, "input output --warehouse"),
     "backfill": (_backfill, "input store output"),
     "quarantine": (_quarantine, "input output --required"),
     "refresh": (_refresh, "input output"),
+    "merge": (_merge, "input output --stations"),
+    "sort": (_sort, "table output --by"),
+    "compact": (_compact, "table output"),
+    "export-csv": (_export_csv, "table output"),
+    "export-json": (_export_json, "table output"),
     "stream-metrics": (_stream_metrics, "input output --warehouse --min-max-table --average-table --every"),
     "stream": (_stream, "job input output --every"),
     "stream-convert": (_stream_convert, "input output --every"),
@@ -176,6 +229,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]]
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="slotwise", description="Load, check, measure and convert station lists.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, arguments) in COMMANDS.items():
@@ -187,6 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print the first rows of its result."""
     given = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("slotwise").setLevel(logging.INFO)

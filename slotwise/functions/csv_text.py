@@ -1,11 +1,12 @@
 """Typing single CSV lines by position, with Spark's own CSV parser."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from slotwise.functions.fields import named, once_per_row, unpack
 from slotwise.schema import STATION
 
 # Inside a quoted field a quote is doubled, and a backslash is plain text.
@@ -53,3 +54,22 @@ def parse_csv(line: Column, schema: StructType = STATION) -> Column:
     may_overflow = (F.octet_length(line) >= _PARSER_FIELD_LIMIT - 1) & has_fields(line, len(schema))
     declared = F.when(may_overflow, F.regexp_extract(line, _leading_fields(len(schema)), 0)).otherwise(line)
     return F.from_csv(declared, F.lit(schema.json()), QUOTING)
+
+
+def decode_lines(lines: DataFrame, schema: StructType = STATION, fields: Sequence[str] | None = None) -> DataFrame:
+    """Add the chosen fields, by default all, of the CSV text in the column ``line``."""
+    fields = schema.names if fields is None else fields
+    if len(fields) == 1 and isinstance(schema[fields[0]].dataType, IntegralType):
+        return _decode_integer(lines, schema, fields[0])
+    parsed = lines.select("*", unpack(parse_csv(F.col("line"), typed_only(schema, fields))))
+    return parsed.drop(*(name for name in schema.names if name not in fields))
+
+
+def _decode_integer(lines: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """The metrics need a single field. In a line without quotes it is cut out, at a fraction of the parser's cost."""
+    line, position = F.col("line"), schema.names.index(name)
+    padded = F.concat(line, F.lit("," * position))
+    cut_out = F.substring_index(F.substring_index(padded, ",", position + 1), ",", -1)
+    text = F.when(line.contains('"'), parse_csv(line, typed_only(schema, ()))[name]).otherwise(cut_out)
+    digits = F.when(named(name).rlike(rf"\A{INTEGER_PATTERN}\z"), named(name))
+    return lines.withColumn(name, once_per_row(text)).withColumn(name, digits.try_cast(schema[name].dataType))

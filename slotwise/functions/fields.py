@@ -1,26 +1,48 @@
-"""Questions about the fields of a row: which are null, which differ."""
+"""Naming, typing and testing the columns of a row."""
 
 import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotwise.schema import FIELDS
 
 
+def quoted(name: str) -> str:
+    """A column's name in the form that Spark takes literally, even if it has dots or blanks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def named(name: str) -> Column:
-    """The column of exactly this name, even if it has dots or blanks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
-def unpack(record: Column) -> Column:
-    """A struct's fields as columns, computed once per row.
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the schema's columns, in its order and with its types. An absent column is an error, not a null."""
+    types = {field.name: field.dataType for field in rows.schema}
+    return rows.select(
+        [
+            quoted(field.name) if types.get(field.name) == field.dataType else named(field.name).cast(field.dataType)
+            for field in schema
+        ]
+    )
+
+
+def once_per_row(value: Column) -> Column:
+    """A costly value for ``withColumn`` that is computed just there.
 
-    With ``record.*`` the optimizer would copy the struct's expression into every filter on one of its fields, and a
-    line would be parsed again for each. Filters are not pushed below a generator.
+    The optimizer copies an ordinary column's expression into every filter on it, and pushes the copy down to the scan.
+    Filters are not pushed below a generator.
     """
+    return F.explode(F.array(value))
+
+
+def unpack(record: Column) -> Column:
+    """A struct's fields as columns. As with ``once_per_row``, no filter on a field computes the struct again."""
     return F.inline(F.array(record))
 
 
@@ -35,8 +57,15 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 
 
 def null_fields(required: Sequence[str] = FIELDS) -> Column:
+    """The names of the required fields that are null, joined by commas."""
     return names_where({name: F.col(name).isNull() for name in required})
 
 
 def is_finite(number: Column) -> Column:
+    """Whether a number is neither infinite nor NaN, which Spark sorts above infinity."""
     return F.abs(number) < float("inf")
+
+
+def translated(text: Column, table: Mapping[str, str]) -> Column:
+    """What a small, fixed table gives for a text; null if it has no entry."""
+    return F.try_element_at(F.create_map(*(F.lit(entry) for pair in table.items() for entry in pair)), text)

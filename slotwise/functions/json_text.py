@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from slotwise.functions.fields import unpack
+from slotwise.functions.fields import translated, unpack
 from slotwise.schema import FIELDS, STATION, TEXT_FIELDS
 
 _STRICT = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
 
 def wrap_quotes(text: Column) -> Column:
+    """Add a quote at each end, even if there is one already."""
     return F.concat(F.lit('"'), text, F.lit('"'))
 
 
@@ -33,6 +34,11 @@ def parse_json(text: Column, schema: StructType = STATION) -> Column:
     return F.get(F.filter(F.array(parsed), lambda candidate: candidate["whole"]), 0)["record"]
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether text is one whole JSON object, whatever its members."""
+    return parse_json(text, STATION[:1]).isNotNull()
+
+
 def decode_stations(rows: DataFrame, text: str, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add the chosen fields of the station record in a text column. Works on batches and streams."""
     decoded = rows.select("*", unpack(parse_json(F.col(text), StructType([STATION[name] for name in fields]))))
@@ -47,6 +53,5 @@ def sender_members() -> list[Column]:
 def json_type(value: Column) -> Column:
     """The JSON name for the type of a variant value."""
     names = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
-    lookup = F.create_map(*(F.lit(text) for pair in names.items() for text in pair))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(lookup, spark_type), F.lit("number"))
+    return F.coalesce(translated(spark_type, names), F.lit("number"))

@@ -29,13 +29,16 @@ class Measure:
         return cls(column)
 
     def name(self, metric: str) -> str:
+        """The name of one result column, as in ``min_elevation``."""
         return f"{metric}_{self.column}"
 
     @property
     def metric_names(self) -> list[str]:
+        """The names of the three metrics."""
         return [self.name(metric) for metric in ("min", "max", "average")]
 
     def metrics(self) -> list[Column]:
+        """Least, greatest and mean over rows. Nulls are skipped."""
         value = named(self.column)
         return self._label(min=F.min(value), max=F.max(value), average=F.avg(value))
 
@@ -45,18 +48,23 @@ class Measure:
         return self._label(count=F.count(value), sum=F.sum(value.cast("double")), min=F.min(value), max=F.max(value))
 
     def merged_count(self) -> Column:
+        """The number of values behind summaries, without a name."""
         return F.coalesce(F.sum(self._part("count")), F.lit(0))
 
     def merged_summary(self) -> list[Column]:
+        """One summary from several."""
         return self._label(count=self.merged_count(), sum=F.sum(self._part("sum"))) + self.merged_range()
 
     def merged_range(self) -> list[Column]:
+        """Least and greatest over summaries."""
         return self._label(min=F.min(self._part("min")), max=F.max(self._part("max")))
 
     def merged_metrics(self) -> list[Column]:
+        """Least, greatest and mean over summaries."""
         return self.merged_range() + self._label(average=self.merged_average())
 
     def merged_average(self) -> Column:
+        """The mean of the values behind summaries, without a name."""
         return F.try_divide(F.sum(self._part("sum")), F.sum(self._part("count")))
 
     def _part(self, metric: str) -> Column:

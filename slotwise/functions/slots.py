@@ -20,7 +20,7 @@ CONVERTED_PREFIX = "parquet/"
 # How many leading digits of YYYYmmddHHMM name a period of each grain.
 STAMP_DIGITS = {"day": 8, "hour": 10, "slot": 12}
 
-_SLOT_NAME = rf"\A\Q{NAME_PREFIX}\E[0-9]{{11}}0\Q{CSV_SUFFIX}\E\z"
+_NAME_BYTES = len(NAME_PREFIX) + STAMP_DIGITS["slot"] + len(CSV_SUFFIX)
 
 
 def file_name_of(path: Column) -> Column:
@@ -29,23 +29,28 @@ def file_name_of(path: Column) -> Column:
 
 
 def is_csv(name: Column) -> Column:
+    """Whether a name or key ends in ``.csv``, in lower case."""
     return name.endswith(CSV_SUFFIX)
 
 
 def is_json(name: Column) -> Column:
+    """Whether a name or key ends in ``.json``, in lower case."""
     return name.endswith(JSON_SUFFIX)
 
 
 def landed_key(file_name: Column) -> Column:
+    """The object key under which a file lands."""
     return F.concat(F.lit(LANDED_PREFIX), file_name)
 
 
 def _time_of_stamp(stamp: Column) -> Column:
-    """Twelve digits as a time; null unless they give a real one from 1970 on."""
-    year, *rest = (
-        stamp.substr(start, length).try_cast("int") for start, length in ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))
-    )
-    return F.when(year >= EPOCH.year, F.try_make_timestamp_ntz(year, *rest, F.lit(0)))
+    """Twelve characters as a time; null unless they are digits that give a real one from 1970 on.
+
+    The cast also accepts a sign and blanks, but those leave too few digits for such a year.
+    """
+    number = stamp.try_cast("bigint")
+    year, *rest = (F.call_function("div", number, F.lit(100**place)) for place in (4, 3, 2, 1, 0))
+    return F.try_make_timestamp_ntz(F.when(year >= EPOCH.year, year), *(part % 100 for part in rest), F.lit(0))
 
 
 def stamp_in_name(file_name: Column, grain: str = "slot") -> Column:
@@ -55,10 +60,12 @@ def stamp_in_name(file_name: Column, grain: str = "slot") -> Column:
 
 def slot_of(file_name: Column) -> Column:
     """The slot that a file name carries. Any other name gives null, never an error."""
-    return F.when(file_name.rlike(_SLOT_NAME), _time_of_stamp(stamp_in_name(file_name)))
+    framed = file_name.startswith(NAME_PREFIX) & file_name.endswith(f"0{CSV_SUFFIX}")
+    return _time_of_stamp(F.when(framed & (F.octet_length(file_name) == _NAME_BYTES), stamp_in_name(file_name)))
 
 
 def name_of_stamp(stamp: Column) -> Column:
+    """The file name for a slot given as YYYYmmddHHMM."""
     return F.concat(F.lit(NAME_PREFIX), stamp, F.lit(CSV_SUFFIX))
 
 
@@ -68,14 +75,16 @@ def name_of_slot(slot: Column) -> Column:
 
 
 def batch_of(slot: Column) -> Column:
+    """The start of the hour that a slot belongs to."""
     return floor_time(slot, HOUR)
 
 
 def slots_of_batch(batch_start: Column) -> Column:
+    """An array of the hour's six slots."""
     return times_from(batch_start, SLOTS_PER_BATCH, SLOT)
 
 
 def requested_batch(date: Column, hour: Column) -> Column:
     """The start of the batch that a date (YYYYmmdd) and an hour (one or two digits) name; null if malformed."""
     well_formed = date.rlike(r"\A[0-9]{8}\z") & hour.rlike(r"\A[0-9]{1,2}\z")
-    return F.when(well_formed, _time_of_stamp(F.concat(date, F.lpad(hour, 2, "0"), F.lit("00"))))
+    return _time_of_stamp(F.when(well_formed, F.concat(date, F.lpad(hour, 2, "0"), F.lit("00"))))

@@ -25,6 +25,7 @@ def time_literal(time: datetime) -> Column:
 
 
 def interval(length: timedelta) -> Column:
+    """A length of time as a column."""
     return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS")
 
 

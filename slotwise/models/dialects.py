@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from slotwise.functions.csv_text import DECIMAL_PATTERN, INTEGER_PATTERN, field_pattern, has_fields, has_text
-from slotwise.functions.fields import is_valid
+from slotwise.functions.fields import is_valid, translated
 from slotwise.operators.file_checks import BYTE_ORDER_MARK, header_names
 from slotwise.relational.lookup import lookup
 from slotwise.schema import FIELDS, FILE_KEY, HEADER, STATION
@@ -34,7 +34,7 @@ ALIASES = {
 DIALECT = ("separator", "has_header", "column_order", "decimal_mark")
 
 _DECLARED_POSITIONS = list(range(len(FIELDS)))
-_NUMBER_WITH_COMMA = r'(?:\A|[";\t|]) *+[+-]?[0-9]++,[0-9]++°? *+(?:[";\t|]|\z)'
+_NUMBER_WITH_COMMA = r'[";\t|] *+[+-]?[0-9]++,[0-9]++°? *+(?:[";\t|]|\z)'
 _UNIT = r" *+(?:°|m)? *+\z"
 
 
@@ -72,7 +72,7 @@ def detect_dialects(drop: Drop) -> DataFrame:
 
 
 def recover_rows(drop: Drop, dialects: DataFrame) -> DataFrame:
-    """The rows of the given files, each read in its file's dialect. ``recovered`` says that all six fields are filled."""
+    """The rows of the given files, each read in its file's dialect. A ``recovered`` one has all six fields."""
     lines = _with_cells(drop, dialects).where((F.col("line_no") != 1) | F.col("starts_with_row"))
     readers = {IntegerType(): _read_integer, DoubleType(): _read_decimal}
     fields = (
@@ -85,15 +85,13 @@ def recover_rows(drop: Drop, dialects: DataFrame) -> DataFrame:
 def _suspects(drop: Drop) -> DataFrame:
     """One cheap pass over all lines, which leaves the few files that need a closer look."""
     line = F.col("line")
-    votes = F.array(*(F.count_if(line.contains(mark) & has_fields(line, len(FIELDS), mark)) for mark in SEPARATORS))
+    votes = F.array(*(F.count_if(_splits_into_fields(line, mark)) for mark in SEPARATORS))
+    winner = F.get(F.lit(list(SEPARATORS)), F.array_position(votes, F.array_max(votes)).cast("int") - 1)
     mostly_commas = F.count_if(line.rlike(_NUMBER_WITH_COMMA)) * 2 > F.count_if(F.col("line_no") != 1)
     layouts = (
         drop.lines.where(has_text(line))
         .groupBy("file_id")
-        .agg(
-            F.get(F.lit(list(SEPARATORS)), F.array_position(votes, F.array_max(votes)).cast("int") - 1).alias("separator"),
-            F.when(mostly_commas, ",").otherwise(".").alias("decimal_mark"),
-        )
+        .agg(winner.alias("separator"), F.when(mostly_commas, ",").otherwise(".").alias("decimal_mark"))
     )
     first_lines = drop.lines.where(F.col("line_no") == 1).select("file_id", line.alias("first_line"))
     as_declared = (
@@ -103,16 +101,21 @@ def _suspects(drop: Drop) -> DataFrame:
     return suspects.join(drop.csv_files.select("file_id", *FILE_KEY), "file_id")
 
 
+def _splits_into_fields(line: Column, mark: str) -> Column:
+    """Whether a separator gives a line six fields. Only lines with enough of them and a quote need a real match."""
+    enough_marks = F.substring_index(line, mark, len(FIELDS) - 1) != line
+    return line.contains(mark) & enough_marks & (~line.contains('"') | has_fields(line, len(FIELDS), mark))
+
+
 def _canonical(name: Column) -> Column:
-    aliases = F.create_map(*(F.lit(text) for pair in ALIASES.items() for text in pair))
-    return F.coalesce(F.try_element_at(aliases, name), name)
+    return F.coalesce(translated(name, ALIASES), name)
 
 
 def _with_cells(drop: Drop, files: DataFrame) -> DataFrame:
     """The lines of the given files, split at each file's ``separator`` into unquoted ``cells``."""
-    patterns = F.create_map(*(F.lit(text) for mark in SEPARATORS for text in (mark, f"[{mark}]({field_pattern(mark)})")))
+    patterns = {mark: f"[{mark}]({field_pattern(mark)})" for mark in SEPARATORS}
     text = F.concat("separator", F.regexp_replace("line", rf"\A{BYTE_ORDER_MARK}", ""))
-    raw_cells = F.regexp_extract_all(text, patterns[F.col("separator")])
+    raw_cells = F.regexp_extract_all(text, translated(F.col("separator"), patterns))
 
     def unquoted(cell: Column) -> Column:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))

@@ -31,7 +31,7 @@ def delivery_traits(drop: Drop) -> DataFrame:
     known = F.when(is_row(line_no, line) & (elevation != UNKNOWN_ELEVATION), elevation)
     contents = (
         drop.parse(drop.lines.where(has_text(line)), ["elevation"])
-        .withColumn("whole", has_fields(line, len(FIELDS)))
+        .withColumn("whole", elevation.isNotNull() | has_fields(line, len(FIELDS)))
         .groupBy("file_id")
         .agg(
             F.count_if(is_row(line_no, line)).alias("csv_rows"),

@@ -60,6 +60,7 @@ class Terrain:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Terrain":
+        """The model last saved in a folder."""
         return cls(SnapshotTable(spark, folder).read())
 
     def save(self, folder: str) -> "Terrain":
@@ -78,6 +79,7 @@ class Terrain:
         return lookup(placed, estimates, _POSITION, spread_by=["id"], how="left").drop(*_POSITION)
 
     def overall_median(self) -> Column:
+        """The median of all stations that the model learned from, as a subquery."""
         return self.cells.where(F.col("level") == _TOP_LEVEL).select("median").scalar()
 
 

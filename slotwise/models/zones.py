@@ -47,10 +47,12 @@ class Zones:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Zones":
+        """The zones last saved in a folder."""
         rows = sorted(SnapshotTable(spark, folder).read().collect())
         return cls(tuple((row.centre_lon, row.centre_lat) for row in rows))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the centres as a table with one row per zone."""
         SnapshotTable(spark, folder).publish(spark.range(1).select(F.inline(self._centres())))
 
     def assign(self, stations: DataFrame) -> DataFrame:

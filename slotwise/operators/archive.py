@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StringType, StructField
 
-from slotwise.functions.fields import names_where
-from slotwise.functions.measures import named
+from slotwise.functions.fields import named, names_where
 from slotwise.functions.slots import slot_of
 from slotwise.schema import FIELDS, FILE_KEY, TEXT_FIELDS, VALUE_FIELDS
 

@@ -51,8 +51,7 @@ def snapshot_changes(drop: Drop) -> DataFrame:
     rows = checkpointed(drop.records().where(is_valid()).distinct())
     by_slot = Window.partitionBy("feed_id").orderBy("slot")
     snapshots = (
-        drop.csv_files.where(F.col("slot").isNotNull())
-        .join(rows.select("file_id").distinct(), "file_id")
+        drop.slotted_files.join(rows.select("file_id").distinct(), "file_id")
         .select(
             "file_id",
             "feed_id",

@@ -20,8 +20,10 @@ from slotwise.functions.slots import (
     slots_of_batch,
 )
 from slotwise.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, floor_time, interval, times_from
+from slotwise.relational.lookup import lookup
 from slotwise.schema import FILE_KEY
 from slotwise.sources.drop import Drop, only_slotted
+from slotwise.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +35,18 @@ class IncompleteBatchError(RuntimeError):
     """Some batch lacks files, and the caller chose to fail rather than be warned."""
 
 
+def requests_for(feeds: DataFrame, date: str, hour: str) -> DataFrame:
+    """A request for the same batch from every feed that occurs in the given rows."""
+    return feeds.select("feed_id").distinct().withColumns({"batch_date": F.lit(date), "batch_hour": F.lit(hour)})
+
+
 def with_batch(requests: DataFrame) -> DataFrame:
     """Add ``batch_start``, which is null for a malformed request."""
     return requests.withColumn("batch_start", requested_batch(F.col("batch_date"), F.col("batch_hour")))
 
 
 def requested_batches(requests: DataFrame) -> DataFrame:
+    """Each batch that some request names, once."""
     return with_batch(requests).where(F.col("batch_start").isNotNull()).select(*BATCH_KEY).distinct()
 
 
@@ -89,11 +97,17 @@ def undelivered_slots(requests: DataFrame, drop: Drop) -> DataFrame:
     return missing.select("feed_id", "slot", name_of_slot(F.col("slot")).alias("file_name"))
 
 
-def check_batches(requests: DataFrame, drop: Drop, on_incomplete: str = "warn") -> DataFrame:
-    """Report the incomplete batches, and either ``warn`` about them or ``fail``."""
+def check_batches(
+    requests: DataFrame, drop: Drop, on_incomplete: str = "warn", requested_only: bool = False
+) -> DataFrame:
+    """Report the incomplete batches, and either ``warn`` about them or ``fail``.
+
+    :param requested_only: whether to pass over hours that have begun but that no request names.
+    """
     if on_incomplete not in ("warn", "fail"):
         raise ValueError(f"on_incomplete must be 'warn' or 'fail', not {on_incomplete!r}")
-    report = batches_lacking_files(requests, drop)
+    lacking = batches_lacking_files(requests, drop)
+    report = checkpointed(lacking.where("requested") if requested_only else lacking)
     if incomplete := report.count():
         message = f"{incomplete} batches lack some of their {SLOTS_PER_BATCH} files"
         if on_incomplete == "fail":
@@ -104,7 +118,7 @@ def check_batches(requests: DataFrame, drop: Drop, on_incomplete: str = "warn")
 
 def batches_lacking_files(requests: DataFrame, drop: Drop) -> DataFrame:
     """The requested or begun batches with fewer than six slots filled. An empty file fills its slot."""
-    present = drop.current_files.where(F.col("slot").isNotNull()).select(
+    present = drop.slotted_files.select(
         "feed_id", batch_of(F.col("slot")).alias("batch_start"), F.minute("slot").alias("minute"), "size_bytes"
     )
     asked = with_batch(requests).where(F.col("batch_start").isNotNull()).select(*BATCH_KEY)
@@ -137,8 +151,7 @@ def outages(drop: Drop) -> DataFrame:
     """The stretches of slots without data between two slots with data, and how many empty files came in each."""
     by_slot = Window.partitionBy("feed_id").orderBy("slot")
     return (
-        drop.current_files.where(F.col("slot").isNotNull())
-        .withColumn("place", F.row_number().over(by_slot))
+        drop.slotted_files.withColumn("place", F.row_number().over(by_slot))
         .where(F.col("size_bytes") > 0)
         .select(
             "feed_id",
@@ -151,6 +164,41 @@ def outages(drop: Drop) -> DataFrame:
     )
 
 
+def batch_arrivals(deliveries: DataFrame) -> DataFrame:
+    """Per begun batch, the earliest arrival of each of its six slots. Works on batches and streams.
+
+    ``arrivals`` has the times of the slots that have come, and ``completed_at`` is the last of them once all have.
+    """
+    earliest = (F.min(F.when(F.minute("slot") == minute, F.col("modified_at"))) for minute in SLOT_MINUTES)
+    return (
+        only_slotted(deliveries)
+        .groupBy("feed_id", batch_of(F.col("slot")).alias("batch_start"))
+        .agg(F.array_compact(F.array(*earliest)).alias("arrivals"))
+        .withColumn("completed_at", F.when(F.size("arrivals") == SLOTS_PER_BATCH, F.array_max("arrivals")))
+    )
+
+
+def request_findings(requests: DataFrame, drop: Drop) -> DataFrame:
+    """Per run, how many of its batch's slots had arrived when it was requested, and whether waiting would have helped.
+
+    The ``finding`` is ``malformed``, ``ready``, ``too_early`` (by ``wait_seconds``, rounded up) or, if the batch
+    still lacks files, ``incomplete``.
+    """
+    asked_at, completed_at = F.col("requested_at"), F.col("completed_at")
+    runs = lookup(with_batch(requests), batch_arrivals(drop.deliveries), BATCH_KEY, spread_by=["run_id"], how="left")
+    arrived = F.zeroifnull(F.array_size(F.filter("arrivals", lambda arrival: arrival <= asked_at)))
+    finding = (
+        F.when(F.col("batch_start").isNull(), "malformed")
+        .when(completed_at <= asked_at, "ready")
+        .when(completed_at > asked_at, "too_early")
+        .otherwise("incomplete")
+    )
+    wait = F.when(completed_at > asked_at, -elapsed(completed_at, asked_at, SECOND))
+    return runs.select(
+        "run_id", *BATCH_KEY, arrived.alias("slots_arrived"), finding.alias("finding"), wait.alias("wait_seconds")
+    )
+
+
 def slot_arrivals(drop: Drop) -> DataFrame:
     """Per feed and slot, the seconds from the slot to its first delivery and the number of its deliveries."""
     arrivals = drop.deliveries.groupBy(*FILE_KEY).agg(

@@ -9,7 +9,7 @@ from slotwise.sources.drop import ARRIVAL_ORDER, Drop
 from slotwise.storage import checkpointed
 
 _DIGEST_PARTS = ("digest_1", "digest_2", "digest_3")
-_HEX_DIGITS_PER_PART = 15
+_HEX_DIGITS_PER_PART = 21
 _CHUNK_BITS = 16
 
 
@@ -30,7 +30,7 @@ def repeated_deliveries(drop: Drop) -> DataFrame:
 
 
 def content_digests(drop: Drop) -> DataFrame:
-    """Per delivery with lines, their number and 180 bits that stand for their text and order.
+    """Per delivery with lines, their number and 192 bits that stand for their text and order.
 
     Each line is hashed with its position and the hashes are combined by exclusive or, so tasks reduce their share of
     a file without seeing the rest. Only files with gaps in their line numbers need their positions worked out.
@@ -47,8 +47,9 @@ def content_digests(drop: Drop) -> DataFrame:
 def _digests(lines: DataFrame) -> DataFrame:
     # A null line hashes as its bare number, which no text does.
     line_hash = F.sha2(F.concat_ws(":", "line_no", "line"), 256)
+    # Each third of the digest is folded into a number, which is far quicker than reading it as hexadecimal.
     parts = (
-        F.conv(F.col("hash").substr(1 + index * _HEX_DIGITS_PER_PART, _HEX_DIGITS_PER_PART), 16, 10).cast("bigint")
+        F.xxhash64(F.col("hash").substr(1 + index * _HEX_DIGITS_PER_PART, _HEX_DIGITS_PER_PART))
         for index in range(len(_DIGEST_PARTS))
     )
     return (

@@ -1,13 +1,13 @@
-"""Verdicts on whole CSV files: their header, their lines, and whether a strict reader would accept them."""
+"""Verdicts on whole CSV files: their header, size and lines, and whether a strict reader would accept them."""
 
 import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from slotwise.functions.csv_text import DECIMAL_PATTERN, INTEGER_PATTERN, has_fields, is_row, parse_csv, typed_only
-from slotwise.functions.fields import is_valid, unpack
+from slotwise.functions.csv_text import DECIMAL_PATTERN, INTEGER_PATTERN, field_pattern, has_fields, is_row
+from slotwise.functions.fields import is_valid
 from slotwise.schema import FIELDS, FILE_KEY, HEADER, STATION
 from slotwise.sources.drop import Drop
 from slotwise.storage import checkpointed
@@ -15,6 +15,7 @@ from slotwise.storage import checkpointed
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _STRICT_NUMBERS = {IntegerType(): INTEGER_PATTERN, DoubleType(): f"{DECIMAL_PATTERN}|NaN"}
+_PROBLEMS = ["too_few_fields", *(field.name for field in STATION if field.dataType in _STRICT_NUMBERS)]
 
 
 def header_names(line: Column, separator: Column | str = ",") -> Column:
@@ -50,16 +51,9 @@ def header_drift(drop: Drop) -> DataFrame:
 def strict_verdicts(drop: Drop) -> DataFrame:
     """Per CSV file, the first line at which a reader that tolerates no bad value would stop, and why."""
     checked = drop.lines.where(F.col("line_no") != 1)
-    problems = ["too_few_fields", *(field.name for field in STATION if field.dataType in _STRICT_NUMBERS)]
-    problem_no = F.when(~has_fields(F.col("line"), len(FIELDS)), 0)
-    for number, name in enumerate(problems[1:], start=1):
-        is_number = F.col(name).rlike(rf"\A *+(?:{_STRICT_NUMBERS[STATION[name].dataType]}) *+\z")
-        problem_no = problem_no.when(~is_number.eqNullSafe(True), number)
-
     bad_line = F.when(F.col("problem_no").isNotNull(), F.col("line_no"))
     per_file = (
-        checked.select("*", unpack(parse_csv(F.col("line"), typed_only(STATION, ()))))
-        .withColumn("problem_no", problem_no)
+        checked.withColumn("problem_no", _strict_problem(F.col("line")))
         .groupBy("file_id")
         .agg(
             F.count("*").alias("checked"),
@@ -80,11 +74,54 @@ def strict_verdicts(drop: Drop) -> DataFrame:
         *FILE_KEY,
         F.col("first_bad_line").isNull().alias("passed"),
         "first_bad_line",
-        F.get(F.lit(problems), F.col("problem_no")).alias("problem"),
+        F.get(F.lit(_PROBLEMS), F.col("problem_no")).alias("problem"),
         F.coalesce("before_stop", "checked", F.lit(0)).alias("rows_accepted"),
     )
 
 
+def _strict_problem(line: Column) -> Column:
+    """The index of a line's problem, or null. A sound line, as nearly all are, costs a single match."""
+
+    def cell(field: StructField) -> str:
+        if field.dataType not in _STRICT_NUMBERS:
+            return field_pattern()
+        number = f" *+(?:{_STRICT_NUMBERS[field.dataType]}) *+"
+        return f'(?:{number}|"{number}")'
+
+    def sound_up_to(name: str) -> Column:
+        cells = ",".join(map(cell, STATION[: FIELDS.index(name) + 1]))
+        return line.rlike(rf"\A{cells}(?:,|\z)")
+
+    problem = F.when(sound_up_to(FIELDS[-1]), None).when(~has_fields(line, len(FIELDS)), 0)
+    for number, name in enumerate(_PROBLEMS[1:], start=1):
+        problem = problem.when(~sound_up_to(name), number)
+    return problem
+
+
+def size_findings(drop: Drop) -> DataFrame:
+    """The deliveries whose lines cannot add up to their listed size, whichever line ends they had.
+
+    One that is ``longer_than_listed`` was still being written when it was listed. One that is ``shorter_than_listed``
+    lost text on the way; an unreadable line, whose length is unknown, rules that finding out.
+    """
+    line_count, text_bytes, listed = F.col("line_count"), F.col("text_bytes"), F.col("size_bytes")
+    totals = drop.lines.groupBy("file_id").agg(
+        F.count("*").alias("line_count"),
+        F.count("line").alias("readable"),
+        F.sum(F.octet_length("line")).alias("text_bytes"),
+    )
+    # The last line need not have an end, and an end has at most two bytes.
+    longer = listed < text_bytes + line_count - 1
+    shorter = (listed > text_bytes + 2 * line_count) & (F.col("readable") == line_count)
+    finding = F.when(longer, "longer_than_listed").otherwise("shorter_than_listed")
+    return (
+        drop.deliveries.join(totals, "file_id", "left")
+        .fillna(0, ["line_count", "readable", "text_bytes"])
+        .where(longer | shorter)
+        .select("file_id", *FILE_KEY, "size_bytes", "line_count", "text_bytes", finding.alias("finding"))
+    )
+
+
 def line_accounts(drop: Drop) -> DataFrame:
     """Per CSV file, its lines, rows, invalid rows, ids and repeats, and a ``state`` that sums them up.
 

@@ -38,9 +38,8 @@ def drop_metrics(drop: Drop, measure: Measure = ELEVATION) -> DataFrame:
 
 def slot_metrics(drop: Drop, measure: Measure = ELEVATION) -> DataFrame:
     """The metrics of each slot across all feeds. A slot whose files are all empty has a row, with null metrics."""
-    files = drop.csv_files.where(F.col("slot").isNotNull())
     return (
-        summarize_files(drop.records([measure.column]), files, measure)
+        summarize_files(drop.records([measure.column]), drop.slotted_files, measure)
         .groupBy("slot")
         .agg(
             F.count("*").alias("csv_files"),

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from slotwise.functions.fields import is_valid
-from slotwise.functions.json_text import decode_stations, json_type, parse_json
+from slotwise.functions.fields import is_valid, once_per_row
+from slotwise.functions.json_text import decode_stations, is_json_object, json_type
 from slotwise.functions.measures import ELEVATION
 from slotwise.functions.slots import is_json
 from slotwise.relational.latest import latest_per_key
-from slotwise.schema import FIELDS, STATION, TEXT_FIELDS
+from slotwise.schema import FIELDS, TEXT_FIELDS
 
 STREAM_ORDER = ("arrived_at", "sequence_no")
 
@@ -22,6 +21,23 @@ def current_objects(uploads: DataFrame) -> DataFrame:
     return decode_stations(latest, "body").select(*key, "put_id", "uploads", *FIELDS)
 
 
+def records_lost_to_overwrites(uploads: DataFrame) -> DataFrame:
+    """The valid station records that a feed uploaded but that none of its objects holds any more.
+
+    Senders name an object after the minute of its upload, so a record replaces those sent just before it.
+    """
+    sent = decode_stations(uploads.where(is_json(F.col("object_key"))), "body").select("feed_id", *FIELDS, "put_at")
+    held = current_objects(uploads).select("feed_id", *FIELDS, F.lit(True).alias("held"))
+    return (
+        sent.unionByName(held, allowMissingColumns=True)
+        .where(is_valid())
+        .groupBy("feed_id", *FIELDS)
+        .agg(F.count("put_at").alias("uploads"), F.max("put_at").alias("last_put_at"), F.count("held").alias("held"))
+        .where(F.col("held") == 0)
+        .drop("held")
+    )
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """The rows of a batch or stream whose payload has all six fields, with those fields."""
     return decode_stations(records, "payload").where(is_valid())
@@ -65,17 +81,21 @@ def daily_station_metrics(records: DataFrame) -> DataFrame:
 def member_types(records: DataFrame) -> DataFrame:
     """Every top-level member and JSON type that payloads really carry, and whether the schema declares it so."""
     once = records.select("sequence_no", "arrived_at", "payload").distinct()
-    objects = once.where(parse_json(F.col("payload"), StructType([STATION["id"]])).isNotNull())
+    # Senders replay the same text many times, so each different payload is parsed only once.
+    payloads = once.groupBy("payload").agg(
+        F.count("*").alias("records"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
+    )
+    objects = payloads.withColumn("whole", once_per_row(is_json_object(F.col("payload")))).where("whole")
     members = F.explode(F.try_parse_json("payload").try_cast("map<string, variant>")).alias("member_name", "value")
     name = F.col("member_name")
     declared_type = F.when(name.isin(*TEXT_FIELDS), "string").when(name.isin(*FIELDS), "number")
     return (
-        objects.select("arrived_at", members)
+        objects.select("records", "first_at", "last_at", members)
         .groupBy(name, F.when(F.col("value").isNull(), "null").otherwise(json_type(F.col("value"))).alias("json_type"))
         .agg(
-            F.count("*").alias("records"),
-            F.min("arrived_at").alias("first_arrived_at"),
-            F.max("arrived_at").alias("last_arrived_at"),
+            F.sum("records").alias("records"),
+            F.min("first_at").alias("first_arrived_at"),
+            F.max("last_at").alias("last_arrived_at"),
         )
         .withColumn("as_declared", declared_type.eqNullSafe(F.col("json_type")))
     )

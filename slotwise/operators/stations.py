@@ -85,14 +85,18 @@ def coverage_findings(stations: DataFrame, drop: Drop, records: DataFrame) -> Da
 
 
 def combine_formats(drop: Drop, uploads: DataFrame) -> DataFrame:
-    """The distinct valid stations of CSV files and JSON objects, each read by its suffix, with a count per format."""
-    from_csv = _tagged(drop.csv_rows().select(*FIELDS), "csv")
-    from_json = _tagged(current_objects(uploads).select(*FIELDS), "json")
+    """The distinct valid stations of CSV files and JSON objects, each read by its suffix, with a count per format.
+
+    Feeds deliver the same lines slot after slot, so lines are counted first and each different one is parsed once.
+    """
+    lines = drop.lines_of(drop.csv_files.select("file_id")).groupBy("line").agg(F.count("*").alias("csv_rows"))
+    from_csv = drop.parse(lines).select(*FIELDS, "csv_rows", F.lit(0).alias("json_rows"))
+    from_json = current_objects(uploads).select(*FIELDS, F.lit(0).alias("csv_rows"), F.lit(1).alias("json_rows"))
     return (
         from_csv.unionByName(from_json)
         .where(is_valid())
         .groupBy(*FIELDS)
-        .agg(_from("csv").alias("csv_rows"), _from("json").alias("json_rows"))
+        .agg(F.sum("csv_rows").alias("csv_rows"), F.sum("json_rows").alias("json_rows"))
     )
 
 

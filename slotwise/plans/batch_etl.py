@@ -48,13 +48,14 @@ def run_batch_etl(
     """
     refuse_overlap(spark, output_folder, input_folder)
     drop = open_drop(spark, input_folder)
-    passing = feeds_with_input(drop.csv_files)
+    files = checkpointed(drop.current_files)
+    passing = checkpointed(feeds_with_input(only_csv(files)))
     if passing.isEmpty():
         raise NoInputError(f"no feed has a CSV file with content in {input_folder}")
 
-    run = _Run(drop, checkpointed(passing), output_folder, MetricTables(warehouse), run_id)
+    run = _Run(drop, passing, output_folder, MetricTables(warehouse), run_id)
     journal = RunJournal(spark, subpath(output_folder, "journal"), run_id)
-    _raise_if_failed(journal, _failed(run_steps(journal, {"land": run.land})))
+    _raise_if_failed(journal, _failed(run_steps(journal, {"land": lambda: run.land(files)})))
     failed = _failed(run_steps(journal, {"metrics": run.measure, "convert": run.convert}))
 
     stamp = {"run_id": F.lit(run_id), "failed_steps": F.lit(failed), "ended_at": as_wall_clock(F.current_timestamp())}
@@ -100,19 +101,19 @@ class _Run:
         self.zone = LandingZone(drop.spark, folder)
         self.converted = FileTable(drop.spark, subpath(folder, CONVERTED_PREFIX), STATION)
 
-    def land(self) -> None:
-        drop = self.drop
-        files = lookup(
-            drop.current_files, self.feeds, ["feed_id"], spread_by=["file_id"], at_most_bytes=drop.per_file_bytes
-        )
-        self.zone.land(drop, files)
+    def land(self, files: DataFrame) -> None:
+        """Land those of the current files that belong to a passing feed."""
+        passed = lookup(files, self.feeds, ["feed_id"], spread_by=["file_id"], at_most_bytes=self.drop.per_file_bytes)
+        self.zone.land(self.drop, passed)
 
     def measure(self) -> None:
+        """Append each passing feed's metrics to the two result tables."""
         metrics = self.drop.parse(self._landed_rows(), ["elevation"]).groupBy("feed_id").agg(*ELEVATION.metrics())
         self.tables.append(self.feeds.join(metrics, "feed_id", "left").withColumn("run_id", F.lit(self.run_id)))
 
     def convert(self) -> None:
-        self.converted.replace_files(self.drop.parse(self._landed_rows()), only_csv(self.zone.manifest.read()))
+        """Replace the Parquet output of every landed CSV file."""
+        self.converted.replace_files(self._landed_rows(), only_csv(self.zone.manifest.read()), derive=self.drop.parse)
 
     def outcome(self, requests: DataFrame, status: str) -> DataFrame:
         """Per passing feed, the figures of the summary as read back from what the steps wrote."""

@@ -27,7 +27,8 @@ def export_json_records(stations: DataFrame, output_folder: str) -> DataFrame:
     exportable = is_valid() & is_finite(F.col("lon")) & is_finite(F.col("lat"))
     with SnapshotTable(spark, output_folder).next_version() as folder:
         records = subpath(folder, "records")
-        stations.where(exportable).select(sender_members()).write.option("maxRecordsPerFile", ROWS_PER_FILE).json(records)
+        members = stations.where(exportable).select(sender_members())
+        members.write.option("maxRecordsPerFile", ROWS_PER_FILE).json(records)
         set_aside = stations.where(~exportable).withColumn("unfit_fields", names_where(unfit))
         parquet_writer(set_aside).save(subpath(folder, "set_aside"))
     payload = F.col("value")

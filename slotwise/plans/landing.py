@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.slots import landed_key
-from slotwise.operators.completeness import BATCH_KEY, expected_files, malformed_requests
+from slotwise.operators.completeness import BATCH_KEY, expected_files, malformed_requests, requests_for
 from slotwise.operators.store import landed_files
 from slotwise.schema import FILE_KEY
 from slotwise.sinks.file_table import FileTable
@@ -26,27 +26,32 @@ class LandingZone:
 
     def __init__(self, spark: SparkSession, folder: str):
         delivery = "object_key string, modified_at timestamp_ntz"
+        text = "line_no bigint, line string, line_bytes int"
         totals = "size_bytes bigint, deliveries bigint, line_count bigint, text_bytes bigint"
         self.folder = folder
-        self.lines = FileTable(spark, subpath(folder, "data"), f"{delivery}, line_no bigint, line string")
+        self.lines = FileTable(spark, subpath(folder, "data"), f"{delivery}, {text}")
         self.manifest = FileTable(spark, subpath(folder, "manifest"), f"{delivery}, {totals}", grain="day")
 
     def land(self, drop: Drop, files: DataFrame) -> None:
-        """Store current files in place of earlier ones of the same key. The manifest follows once the lines are in."""
+        """Store current files in place of earlier ones of the same key.
+
+        The manifest follows once the lines are in. It counts what was stored, from the lengths beside the text.
+        """
         refuse_overlap(drop.spark, self.folder, drop.folder)
         key = landed_key(F.col("file_name"))
-        self.lines.replace_files(drop.attach(drop.lines, files).withColumn("object_key", key), files)
-        totals = drop.lines.groupBy("file_id").agg(
-            F.count("*").alias("line_count"), F.sum(F.octet_length("line")).alias("text_bytes")
-        )
-        entries = files.join(totals, "file_id", "left").fillna(0, ["line_count", "text_bytes"])
+        added = {"object_key": key, "line_bytes": F.octet_length("line")}
+        self.lines.replace_files(drop.attach(drop.lines, files), files, derive=lambda lines: lines.withColumns(added))
+
+        stored = self.lines.read_near(files).groupBy(*FILE_KEY)
+        totals = stored.agg(F.count("*").alias("line_count"), F.sum("line_bytes").alias("text_bytes"))
+        entries = files.join(totals, list(FILE_KEY), "left").fillna(0, ["line_count", "text_bytes"])
         self.manifest.replace_files(entries.withColumn("object_key", key), files)
 
 
 def land_drop(spark: SparkSession, drop_folder: str, landing_folder: str) -> DataFrame:
     """Land every current file, whatever its suffix, and return the manifest's rows for this drop."""
     drop, zone = open_drop(spark, drop_folder), LandingZone(spark, landing_folder)
-    zone.land(drop, drop.current_files)
+    zone.land(drop, checkpointed(drop.current_files))
     landed = zone.manifest.read().join(drop.listing, "file_id", "left_semi")
     return landed.select("feed_id", "object_key", "file_id", "modified_at", "deliveries", "line_count", "text_bytes")
 
@@ -65,8 +70,7 @@ def refetch_batches(
     drop, zone = open_drop(spark, drop_folder), LandingZone(spark, landing_folder)
     store = read_store_listing(spark, store_folder)
     if isinstance(requests, tuple):
-        feeds = drop.listing.select("feed_id").union(store.select("feed_id")).distinct()
-        requests = feeds.withColumns({"batch_date": F.lit(requests[0]), "batch_hour": F.lit(requests[1])})
+        requests = requests_for(drop.listing.select("feed_id").union(store.select("feed_id")), *requests)
     _report_malformed(requests, subpath(landing_folder, "malformed_requests"))
 
     stored = landed_files(store).select(*FILE_KEY).union(zone.manifest.read().select(*FILE_KEY)).distinct()

@@ -83,9 +83,8 @@ class DailyMetrics:
 
     def history(self) -> DataFrame:
         """One row per loaded day, with the state after that day's load."""
-        return self._history.read().select(
-            "load_date", "deliveries", "csv_files", "elevations", *ELEVATION.metric_names
-        )
+        counts = ("deliveries", "csv_files", "elevations")
+        return self._history.read().select("load_date", *counts, *ELEVATION.metric_names)
 
     def catch_up(self, drop: Drop) -> list[date]:
         """Load, in order, every day up to which the drop has deliveries that the history does not account for."""

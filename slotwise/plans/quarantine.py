@@ -16,7 +16,7 @@ from slotwise.operators.rows import refill
 from slotwise.schema import FIELDS, FILE_KEY, LISTED_STATION, STATION, columns
 from slotwise.sinks.file_table import FileTable
 from slotwise.sinks.warehouse import Warehouse
-from slotwise.sources.drop import ARRIVAL_ORDER, Drop, only_rows, open_drop
+from slotwise.sources.drop import ARRIVAL_ORDER, Drop, open_drop
 from slotwise.storage import checkpointed, refuse_overlap
 
 VALID = "valid"
@@ -60,11 +60,9 @@ def load_complete_batches(
     """
     drop = open_drop(spark, input_folder)
     complete = F.col("slots_present") == SLOTS_PER_BATCH
-    files = checkpointed(
-        drop.csv_files.where(F.col("slot").isNotNull())
-        .withColumn("batch_start", batch_of(F.col("slot")))
-        .withColumn("slots_present", F.count("*").over(Window.partitionBy(*BATCH_KEY)).cast("int"))
-    )
+    slots_present = F.count("*").over(Window.partitionBy(*BATCH_KEY)).cast("int")
+    in_batches = drop.slotted_files.withColumn("batch_start", batch_of(F.col("slot")))
+    files = checkpointed(in_batches.withColumn("slots_present", slots_present))
     table = _write_checked(drop, files.where(complete), output_folder, FIELDS, sort_by=["id"])
 
     accepted = F.col("verdict") == VALID
@@ -73,7 +71,9 @@ def load_complete_batches(
         .withColumn("elevation", F.when(accepted, F.col("elevation")))
         .groupBy("feed_id", batch_of(F.col("slot")).alias("batch_start"))
         .agg(
-            F.count_if(accepted).alias("rows_loaded"), F.count_if(~accepted).alias("rows_rejected"), *ELEVATION.metrics()
+            F.count_if(accepted).alias("rows_loaded"),
+            F.count_if(~accepted).alias("rows_rejected"),
+            *ELEVATION.metrics(),
         )
     )
     report = (
@@ -95,13 +95,11 @@ def _write_checked(
     values = columns("line_no bigint", STATION, "line string, null_fields string")
     table = FileTable(drop.spark, folder, values, split_by="verdict", sort_by=sort_by)
     rejected = ~is_valid(required)
-    rows = drop.parse(drop.attach(only_rows(drop.lines), files.select("file_id", *FILE_KEY, "slot")))
-    judged = rows.withColumns(
-        {
-            "verdict": F.when(rejected, QUARANTINE).otherwise(VALID),
-            "line": F.when(rejected, F.col("line")),
-            "null_fields": F.when(rejected, null_fields(required)),
-        }
-    )
-    table.replace_files(judged, files)
+    judgement = {
+        "verdict": F.when(rejected, QUARANTINE).otherwise(VALID),
+        "line": F.when(rejected, F.col("line")),
+        "null_fields": F.when(rejected, null_fields(required)),
+    }
+    lines = drop.lines_of(files.select("file_id", *FILE_KEY, "slot"))
+    table.replace_files(lines, files, derive=lambda balanced: drop.parse(balanced).withColumns(judgement))
     return table

@@ -35,16 +35,20 @@ class RunJournal:
         self.folder = subpath(folder, f"run_id={quote(run_id, safe='')}")
 
     def is_done(self, step: str) -> bool:
+        """Whether some attempt at the step has succeeded."""
         return any(name.startswith(f"{step}.{DONE}.") for name in children(self.spark, self.folder))
 
     def record(self, step: str, status: str, error: str | None = None) -> None:
+        """Add the outcome of one attempt."""
         entry = {"step": step, "status": status, "error": error, "ended_at": datetime.now(timezone.utc).isoformat()}
         write_text(self.spark, subpath(self.folder, f"{step}.{status}.{uuid.uuid4().hex}.json"), json.dumps(entry))
 
     def is_complete(self) -> bool:
+        """Whether the run as a whole has been recorded as done."""
         return self.is_done(_WHOLE_RUN)
 
     def record_completion(self) -> None:
+        """Record, once, that every step of the run is done."""
         if not self.is_complete():
             self.record(_WHOLE_RUN, DONE)
 

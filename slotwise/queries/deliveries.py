@@ -7,9 +7,11 @@ from slotwise.operators.completeness import (
     daily_lateness,
     files_nobody_expects,
     outages,
+    request_findings,
     undelivered_slots,
 )
 from slotwise.operators.copies import repeated_deliveries
+from slotwise.operators.file_checks import size_findings
 from slotwise.operators.past_runs import gate_decisions
 from slotwise.operators.store import conversion_findings, data_manifest, landing_findings
 from slotwise.queries.terms import SLOT, SLOT_NAME, with_terms
@@ -68,7 +70,8 @@ def incomplete_batches(spark: SparkSession, folder: str, on_incomplete: str = "w
 INCOMPLETE_BATCHES_SQL = with_terms("""
     WITH hours AS (
         SELECT * FROM batches UNION SELECT feed_id, date_trunc('hour', slot) FROM current_files WHERE slot IS NOT NULL),
-    slots AS (SELECT *, unnest(range(batch_start, batch_start + INTERVAL 1 HOUR, INTERVAL 10 MINUTE)) AS slot FROM hours)
+    slots AS (
+        SELECT *, unnest(range(batch_start, batch_start + INTERVAL 1 HOUR, INTERVAL 10 MINUTE)) AS slot FROM hours)
     SELECT feed_id, batch_start, count(file_id)::INTEGER AS slots_present,
         (count(*) FILTER (size_bytes = 0))::INTEGER AS empty_files,
         string_agg(strftime(slot, '%M'), ',' ORDER BY slot) FILTER (file_id IS NULL) AS missing_minutes,
@@ -164,3 +167,37 @@ IDENTICAL_FILES_SQL = """
         len(all_lines) AS line_count, count(*) OVER same AS group_size
     FROM drop_files JOIN texts USING (file_id)
     WINDOW same AS (PARTITION BY feed_id, all_lines) QUALIFY file_id <> original_file_id"""
+
+
+def request_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """For every triggered run, whether its hour was complete at that moment, or how much longer it had to wait."""
+    return request_findings(read_table(spark, folder, "batch_requests"), open_drop(spark, folder))
+
+
+REQUEST_TIMING_SQL = with_terms("""
+    WITH slots AS (
+        SELECT feed_id, date_trunc('hour', slot) AS batch_start, min(modified_at) AS arrival
+        FROM deliveries WHERE slot IS NOT NULL GROUP BY feed_id, slot)
+    SELECT run_id, feed_id, batch_start, (count(*) FILTER (arrival <= requested_at))::INTEGER AS slots_arrived,
+        CASE WHEN batch_start IS NULL THEN 'malformed' WHEN slots_arrived = 6 THEN 'ready'
+            WHEN count(arrival) = 6 THEN 'too_early' ELSE 'incomplete' END AS finding,
+        CASE WHEN finding = 'too_early' THEN ceil((epoch_us(max(arrival)) - epoch_us(requested_at)) / 1e6)::BIGINT END
+            AS wait_seconds
+    FROM requests LEFT JOIN slots USING (feed_id, batch_start) GROUP BY run_id, feed_id, batch_start, requested_at""")
+
+
+def listed_size_check(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries whose text is longer or shorter than their listed size allows."""
+    return size_findings(open_drop(spark, folder))
+
+
+LISTED_SIZE_CHECK_SQL = with_terms("""
+    WITH measured AS (
+        SELECT file_id, feed_id, file_name, size_bytes, count(line_no) AS line_count,
+            coalesce(sum(strlen(line)), 0)::BIGINT AS text_bytes, count(line) AS readable
+        FROM deliveries LEFT JOIN drop_lines USING (file_id) WHERE file_name <> '' GROUP BY ALL)
+    SELECT * EXCLUDE (readable),
+        CASE WHEN size_bytes < text_bytes + line_count - 1 THEN 'longer_than_listed'
+            WHEN readable = line_count AND size_bytes > text_bytes + 2 * line_count THEN 'shorter_than_listed'
+        END AS finding
+    FROM measured WHERE finding IS NOT NULL""")

@@ -4,11 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.operators.records import current_objects
+from slotwise.operators.records import current_objects, records_lost_to_overwrites
 from slotwise.operators.rows import first_rows, headerless_rows, sample_per_feed
 from slotwise.plans.archive import TimedArchive, compact_archive, export_sorted, with_position
 from slotwise.plans.exports import export_json_records, export_slot_csv
-from slotwise.queries.terms import SIX, with_terms
+from slotwise.queries.terms import SIX, VALID, with_terms
 from slotwise.schema import FIELDS
 from slotwise.sources.drop import open_drop
 from slotwise.sources.objects import read_uploads
@@ -52,6 +52,16 @@ def json_objects_load(spark: SparkSession, folder: str) -> DataFrame:
 JSON_OBJECTS_LOAD_SQL = with_terms(f"SELECT feed_id, object_key, put_id, uploads, {SIX} FROM objects")
 
 
+def overwritten_json_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The valid records that a load of the JSON objects misses, because later uploads took their keys."""
+    return records_lost_to_overwrites(read_uploads(spark, folder))
+
+
+OVERWRITTEN_JSON_RECORDS_SQL = with_terms(f"""
+    SELECT feed_id, {SIX}, count(*) AS uploads, max(put_at) AS last_put_at
+    FROM uploaded ANTI JOIN objects USING (feed_id, {SIX}) WHERE {VALID} GROUP BY ALL""")
+
+
 def json_record_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the master list as JSON lines in the senders' form, and return each line with its decoded values."""
     return export_json_records(read_table(spark, folder, "stations"), work_folder(spark, "json-export"))

@@ -43,7 +43,9 @@ def stream_slot_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 STREAM_SLOT_METRICS_SQL = with_terms(f"""
     SELECT slot, count(*) AS records, {METRICS}
-    FROM (SELECT DISTINCT sequence_no, arrived_at, time_bucket(INTERVAL 10 MINUTE, sent_at) AS slot, elevation FROM stream)
+    FROM (
+        SELECT DISTINCT sequence_no, arrived_at, time_bucket(INTERVAL 10 MINUTE, sent_at) AS slot, elevation
+        FROM stream)
     WHERE arrived_at <= slot + INTERVAL 20 MINUTE GROUP BY slot""")
 
 

@@ -69,11 +69,10 @@ landed AS (
 archive AS (SELECT *, {SLOT} AS slot FROM station_archive),
 placed AS (SELECT * FROM stations WHERE lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND (lon <> 0 OR lat <> 0)),
 stream AS ({_json_records("stream_records", "payload")}),
-latest_uploads AS (
-    SELECT *, count(*) OVER (PARTITION BY feed_id, object_key) AS uploads
-    FROM json_objects WHERE ends_with(object_key, '.json')
-    QUALIFY row_number() OVER (PARTITION BY feed_id, object_key ORDER BY put_at DESC, put_id DESC) = 1),
-objects AS ({_json_records("latest_uploads", "body")})"""
+uploaded AS ({_json_records("json_objects", "body")} WHERE ends_with(object_key, '.json')),
+objects AS (
+    SELECT *, count(*) OVER (PARTITION BY feed_id, object_key) AS uploads FROM uploaded
+    QUALIFY row_number() OVER (PARTITION BY feed_id, object_key ORDER BY put_at DESC, put_id DESC) = 1)"""
 
 
 def with_terms(select: str) -> str:

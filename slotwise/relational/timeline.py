@@ -13,7 +13,7 @@ from slotwise.functions.times import MINUTE, floor_time
 
 
 def running_sums(events: DataFrame, keys: Sequence[str], time: str, amounts: Sequence[str]) -> DataFrame:
-    """One row per key and time. Each amount is summed at that time, up to it (``running_``) and overall (``total_``)."""
+    """Per key and time, each amount summed at that time, up to it (``running_``) and overall (``total_``)."""
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts]
     steps = events.groupBy(*keys, time).agg(*sums).withColumn("_stretch", floor_time(F.col(time), MINUTE))
     stretch = [*keys, "_stretch"]

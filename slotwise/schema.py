@@ -1,5 +1,7 @@
 """The declared layout of a station and of the input tables. Nothing in the library infers a station's types."""
 
+from functools import cache
+
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 # The six fields of a station, in the order in which a CSV line carries them.
@@ -45,5 +47,9 @@ TABLES = {
 
 def columns(*parts: str | StructType) -> StructType:
     """One schema made of several, each given as a ``StructType`` or as DDL text."""
-    structs = (StructType.fromDDL(part) if isinstance(part, str) else part for part in parts)
-    return StructType([field for struct in structs for field in struct])
+    return StructType([field for part in parts for field in (_parse_ddl(part) if isinstance(part, str) else part)])
+
+
+@cache
+def _parse_ddl(text: str) -> tuple[StructField, ...]:
+    return tuple(StructType.fromDDL(text))

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 from slotwise.functions.slots import stamp_in_name
 from slotwise.relational.lookup import lookup
 from slotwise.schema import FILE_KEY, columns
-from slotwise.sinks.partitioned import PartitionedTable
+from slotwise.sinks.formats import Derive, as_given
+from slotwise.sinks.partitioned import PartitionedTable, with_place
 
 LINEAGE = "feed_id bigint, file_name string, file_id bigint, slot timestamp_ntz"
 NO_SLOT = "none"
@@ -57,9 +58,9 @@ class FileTable(PartitionedTable):
         schema = columns(LINEAGE, values, ", ".join(f"{name} string" for name in partition_by))
         super().__init__(spark, folder, schema, partition_by, sort_by)
 
-    def replace_files(self, rows: DataFrame, files: DataFrame) -> None:
+    def replace_files(self, rows: DataFrame, files: DataFrame, derive: Derive = as_given) -> None:
         """Make ``rows`` all that the table holds of ``files``. A file without new rows loses its earlier ones."""
-        self.replace(self._placed(rows), self._placed(files), FILE_KEY)
+        self.replace(self._placed(rows), self._placed(files), FILE_KEY, derive)
 
     def read_near(self, files: DataFrame) -> DataFrame:
         """The rows in the folders that the given files belong to."""
@@ -69,7 +70,7 @@ class FileTable(PartitionedTable):
         """The stored rows of exactly the given deliveries, with the named columns of ``files``."""
         if not self.exists():
             return self.read().join(files.select("file_id", *carried), "file_id")
-        rows = self.read_near(files).withColumn("_place", F.col("_metadata.row_index"))
+        rows = with_place(self.read_near(files))
         return lookup(rows, files.select("file_id", *carried), ["file_id"], spread_by=["_place"]).drop("_place")
 
     def _placed(self, rows: DataFrame) -> DataFrame:

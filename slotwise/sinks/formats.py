@@ -1,6 +1,6 @@
 """How the library writes Parquet and CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -20,18 +20,34 @@ _LOSSLESS_CSV = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+Derive = Callable[[DataFrame], DataFrame]
 
-def _in_folders(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
+
+def as_given(rows: DataFrame) -> DataFrame:
+    """The ``derive`` step of rows that already have all their columns."""
+    return rows
+
+
+def _in_folders(
+    rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = (), derive: Derive = as_given
+) -> DataFrameWriter:
     """Rebalancing splits a large folder over many tasks and merges small ones, so file counts follow data size."""
-    balanced = rows.hint("rebalance", *partition_by)
+    balanced = derive(rows.hint("rebalance", *(name for name in partition_by if name in rows.columns)))
     if sort_by:
         balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)
     return balanced.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
 
 
-def parquet_writer(rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A gzip Parquet writer. With ``partition_by``, overwriting replaces only the folders that receive rows."""
-    writer = _in_folders(rows, partition_by, sort_by)
+def parquet_writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), sort_by: Sequence[str] = (), derive: Derive = as_given
+) -> DataFrameWriter:
+    """A gzip Parquet writer. With ``partition_by``, overwriting replaces only the folders that receive rows.
+
+    :param derive: costly work per row, such as parsing, that gives the columns to write. It runs in the writing tasks,
+        which get equal shares of the rows. Reading tasks get equal shares of the compressed bytes, so the one that
+        meets a long run of repeated lines would do most of the work.
+    """
+    writer = _in_folders(rows, partition_by, sort_by, derive)
     return writer.format("parquet").options(compression=COMPRESSION, maxRecordsPerFile=ROWS_PER_FILE)
 
 

@@ -38,10 +38,12 @@ class MetricTables:
             self.warehouse.append_once(self.average, keyed.select(*_KEY, mean), _KEY)
 
     def read_min_max(self, measure: Measure = ELEVATION, kind: DataType = IntegerType()) -> DataFrame:
+        """The first table's rows. ``kind`` is the type of the measured column."""
         values = StructType().add(measure.name("min"), kind).add(measure.name("max"), kind)
         return self.warehouse.read(self.min_max, columns(_KEY_COLUMNS, values))
 
     def read_average(self, measure: Measure = ELEVATION) -> DataFrame:
+        """The second table's rows."""
         values = StructType().add(measure.name("average"), DoubleType())
         return self.warehouse.read(self.average, columns(_KEY_COLUMNS, values))
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.functions.fields import named
+from slotwise.functions.fields import conformed
 from slotwise.relational.lookup import lookup, measured_bytes
-from slotwise.sinks.formats import parquet_writer
-from slotwise.storage import cached, children, first_entry, holds_data, no_rows, subpath
+from slotwise.sinks.formats import Derive, as_given, parquet_writer
+from slotwise.storage import cached, exists, first_entry, holds_data, no_rows, subpath
 
 
 class PartitionedTable:
@@ -36,6 +36,7 @@ class PartitionedTable:
         self._check_layout()
 
     def exists(self) -> bool:
+        """Whether anything has been written yet."""
         return holds_data(self.spark, self.folder)
 
     def read(self) -> DataFrame:
@@ -52,11 +53,13 @@ class PartitionedTable:
         values = [row[0] for row in rows.select(innermost).distinct().collect()]
         return self.read().where(F.col(innermost).isin(values))
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append")
+    def append(self, rows: DataFrame, derive: Derive = as_given) -> None:
+        """Add rows, whatever the table already holds. ``derive`` is explained at ``parquet_writer``."""
+        self._write(rows, "append", derive)
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        self._write(rows, "overwrite")
+    def overwrite_partitions(self, rows: DataFrame, derive: Derive = as_given) -> None:
+        """Make the given rows all that their partitions hold."""
+        self._write(rows, "overwrite", derive)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store rows in place of those with the same keys. A key always belongs to the same partition."""
@@ -66,35 +69,28 @@ class PartitionedTable:
         with cached(rows):
             self.replace(rows, rows, keys)
 
-    def replace(self, rows: DataFrame, scope: DataFrame, keys: Sequence[str]) -> None:
+    def replace(self, rows: DataFrame, scope: DataFrame, keys: Sequence[str], derive: Derive = as_given) -> None:
         """Store rows in place of all stored rows whose keys are in ``scope``, which may name keys without new rows.
 
         :param scope: one row per key, with the innermost partition column.
         """
         if not self.exists():
-            self.append(rows)
+            self.append(rows, derive)
             return
         innermost = self.partition_by[-1]
         with cached(scope.select(*dict.fromkeys([*keys, innermost]))) as scope:
             stored = self.read_partitions_of(scope)
             partitions = self._contents(stored, scope, keys)
             if not any(partition.has_stale for partition in partitions):
-                self.append(rows)
+                self.append(rows, derive)
                 return
 
-            shared = [partition[innermost] for partition in partitions if partition.has_others]
-            others = lookup(
-                stored.where(F.col(innermost).isin(shared)).withColumn("_place", F.col("_metadata.row_index")),
-                scope.select(*keys),
-                keys,
-                spread_by=["_place"],
-                how="left_anti",
-                at_most_bytes=measured_bytes(scope),
-            )
-            vacated = [self._folder_of(partition) for partition in partitions if not partition.has_others]
-            listed_before = {folder: children(self.spark, folder) for folder in vacated}
-            self.overwrite_partitions(self._typed(rows).union(self._typed(others)))
-            self._empty_unchanged(listed_before)
+            if shared := [partition[innermost] for partition in partitions if partition.has_others]:
+                others = _outside_scope(stored.where(F.col(innermost).isin(shared)), scope, keys)
+                self.overwrite_partitions(conformed(derive(rows), self.schema).union(conformed(others, self.schema)))
+            else:
+                self.overwrite_partitions(rows, derive)
+        self._empty_skipped([partition for partition in partitions if not partition.has_others])
 
     def _check_layout(self) -> None:
         """Refuse a folder that holds something else, since writing into it would spoil both."""
@@ -106,27 +102,37 @@ class PartitionedTable:
             raise ValueError(f"{self.folder} is partitioned by {levels}, not by {self.partition_by}")
 
     def _contents(self, stored: DataFrame, scope: DataFrame, keys: Sequence[str]) -> list[Row]:
-        """Per partition, whether it has rows to be replaced and whether it has others. Reads only the keys."""
-        held = stored.select(*dict.fromkeys([*keys, *self.partition_by])).distinct()
+        """Per partition: whether it has rows to be replaced, whether it has others, and one of its files."""
+        in_file = F.col("_metadata.file_name").alias("_file")
+        held = stored.select(*dict.fromkeys([*keys, *self.partition_by]), in_file).distinct()
         marked = held.join(scope.select(*keys, F.lit(True).alias("_stale")), list(keys), "left")
         stale = F.col("_stale").isNotNull()
         contents = marked.groupBy(*self.partition_by).agg(
-            F.bool_or(stale).alias("has_stale"), F.bool_or(~stale).alias("has_others")
+            F.bool_or(stale).alias("has_stale"), F.bool_or(~stale).alias("has_others"), F.min("_file").alias("one_file")
         )
         return contents.collect()
 
-    def _empty_unchanged(self, listed_before: dict[str, list[str]]) -> None:
+    def _empty_skipped(self, vacated: list[Row]) -> None:
         """A dynamic overwrite skips partitions that receive no row, so each gets an empty file in place of its rows."""
         values = StructType([field for field in self.schema if field.name not in self.partition_by])
-        for folder, names in listed_before.items():
-            if children(self.spark, folder) == names:
+        for partition in vacated:
+            folder = subpath(self.folder, *(f"{name}={partition[name]}" for name in self.partition_by))
+            if exists(self.spark, subpath(folder, partition.one_file)):
                 parquet_writer(no_rows(self.spark, values)).mode("overwrite").save(folder)
 
-    def _folder_of(self, partition: Row) -> str:
-        return subpath(self.folder, *(f"{name}={partition[name]}" for name in self.partition_by))
+    def _write(self, rows: DataFrame, mode: str, derive: Derive) -> None:
+        writer = parquet_writer(
+            rows, self.partition_by, self.sort_by, lambda balanced: conformed(derive(balanced), self.schema)
+        )
+        writer.mode(mode).save(self.folder)
+
+
+def with_place(stored: DataFrame) -> DataFrame:
+    """Add ``_place``, a row's index in its Parquet file, which tells even identical rows apart for salting."""
+    return stored.withColumn("_place", F.col("_metadata.row_index"))
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(named(field.name).cast(field.dataType) for field in self.schema))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        parquet_writer(self._typed(rows), self.partition_by, self.sort_by).mode(mode).save(self.folder)
+def _outside_scope(stored: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
+    replaced = scope.select(*keys)
+    size = measured_bytes(replaced)
+    return lookup(with_place(stored), replaced, keys, spread_by=["_place"], how="left_anti", at_most_bytes=size)

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotwise.functions.fields import named
+from slotwise.functions.fields import quoted
 from slotwise.sinks.formats import parquet_writer
 from slotwise.storage import children, exists, holds_data, no_rows, subpath, write_text
 
@@ -32,10 +32,12 @@ class SnapshotTable:
         return next((folder for folder in newest_first if exists(self.spark, subpath(folder, _MARKER))), None)
 
     def superseded(self) -> list[str]:
+        """The folders of the versions before the current one, finished or not."""
         current = self.current() or ""
         return [folder for name in self._versions() if (folder := subpath(self.folder, name)) < current]
 
     def read(self) -> DataFrame:
+        """The rows of the current version."""
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"nothing has been published in {self.folder}")
@@ -56,7 +58,7 @@ class SnapshotTable:
             if not holds_data(self.spark, folder):
                 # A partitioned write of no rows leaves no file from which a reader could learn the schema.
                 parquet_writer(no_rows(self.spark, rows.schema)).mode("append").save(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(*map(named, rows.columns))
+        return self.spark.read.schema(rows.schema).parquet(folder).select(*map(quoted, rows.columns))
 
     def _versions(self) -> list[str]:
         return [name for name in children(self.spark, self.folder) if _VERSION.fullmatch(name)]

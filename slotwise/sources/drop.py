@@ -8,18 +8,26 @@ their lines after the header, blank ones aside, are the *CSV rows*.
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotwise.functions.csv_text import is_row, parse_csv, typed_only
-from slotwise.functions.fields import unpack
+from slotwise.functions.csv_text import decode_lines, is_row
+from slotwise.functions.fields import once_per_row
 from slotwise.functions.slots import file_name_of, is_csv, slot_of
 from slotwise.relational.latest import earliest_per_key, latest_per_key
 from slotwise.relational.lookup import lookup, measured_bytes
 from slotwise.schema import FILE_KEY, STATION
-from slotwise.sources.files import is_readable, list_files, read_csv, read_lines, source_file_id
-from slotwise.sources.tables import has_table, read_table
+from slotwise.sources.files import (
+    is_readable,
+    list_files,
+    modified_alongside,
+    read_csv,
+    read_lines,
+    source_file_id,
+    stream_files,
+)
+from slotwise.sources.tables import has_table, read_table, stream_table
 
 ARRIVAL_ORDER = ("modified_at", "file_id")
 
@@ -37,23 +45,27 @@ def current_files(deliveries: DataFrame) -> DataFrame:
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The earliest delivery of each file."""
     return earliest_per_key(deliveries, FILE_KEY, ARRIVAL_ORDER)
 
 
 def only_csv(files: DataFrame) -> DataFrame:
+    """The rows whose file name ends in ``.csv``."""
     return files.where(is_csv(F.col("file_name")))
 
 
 def with_slot(files: DataFrame) -> DataFrame:
+    """Add the ``slot`` of the file name, null if it has none."""
     return files.withColumn("slot", slot_of(F.col("file_name")))
 
 
 def only_slotted(files: DataFrame) -> DataFrame:
     """The rows whose file name carries a slot, with that ``slot``."""
-    return with_slot(files).where(F.col("slot").isNotNull())
+    return with_slot(files).withColumn("slot", once_per_row(F.col("slot"))).where(F.col("slot").isNotNull())
 
 
 def only_rows(lines: DataFrame) -> DataFrame:
+    """The lines that are neither a file's first nor blank."""
     return lines.where(is_row(F.col("line_no"), F.col("line")))
 
 
@@ -73,16 +85,24 @@ class Drop:
 
     @cached_property
     def deliveries(self) -> DataFrame:
+        """Every delivery of a file, replaced ones included."""
         return named_deliveries(self.listing)
 
     @cached_property
     def current_files(self) -> DataFrame:
+        """The latest delivery of each file, whatever its suffix."""
         return current_files(self.deliveries)
 
     @cached_property
     def csv_files(self) -> DataFrame:
+        """The current files whose name ends in ``.csv``."""
         return only_csv(self.current_files)
 
+    @cached_property
+    def slotted_files(self) -> DataFrame:
+        """The CSV files whose name carries a slot. A feed has at most one per slot."""
+        return only_slotted(self.csv_files)
+
     @cached_property
     def per_file_bytes(self) -> int:
         """A bound for tables with a row per delivery: its listed values and as much again for what is derived."""
@@ -96,9 +116,7 @@ class Drop:
 
     def parse(self, lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """Add the typed fields of the column ``line``."""
-        fields = self.schema.names if fields is None else fields
-        parsed = lines.select("*", unpack(parse_csv(F.col("line"), typed_only(self.schema, fields))))
-        return parsed.drop(*(name for name in self.schema.names if name not in fields))
+        return decode_lines(lines, self.schema, fields)
 
     def csv_rows(self, fields: Sequence[str] | None = None) -> DataFrame:
         """All CSV rows, with file_id, feed_id, file_name, slot, line_no and the raw line.
@@ -112,21 +130,48 @@ class Drop:
         """file_id and typed fields of the rows of all deliveries, for work that aggregates by file before joining."""
         return self.parse(only_rows(self.lines), fields).drop("line_no", "line")
 
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The line_no and raw line of the rows of the given deliveries."""
+        return self.attach(only_rows(self.lines), files)
+
     def records_of(self, files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """The typed fields of the rows of the given deliveries. Lines of other deliveries are not parsed."""
-        return self.parse(self.attach(only_rows(self.lines), files), fields).drop("line_no", "line")
+        return self.typed(self.scan(files), fields)
+
+    def scan(self, files: DataFrame) -> DataFrame:
+        """The first half of ``records_of``: the rows in the form that is cheapest to get. A writer may shuffle them."""
+        return self.lines_of(files)
+
+    def typed(self, scanned: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+        """The second half of ``records_of``."""
+        return self.parse(scanned, fields).drop("line_no", "line")
 
 
 class FolderDrop(Drop):
-    """A drop of plain files. Work that needs no line numbers scans them with Spark's CSV reader, without a shuffle."""
+    """A drop of plain files.
+
+    Numbering lines takes a shuffle, so work that needs no line numbers uses Spark's CSV reader instead. Given some of
+    the files, that reader opens only those from the same span of modification times.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType = STATION):
         listing = list_files(spark, folder).where(is_readable(F.col("path")))
         super().__init__(folder, listing, read_lines(spark, folder), schema)
 
     def records(self, fields: Sequence[str] | None = None) -> DataFrame:
-        rows = read_csv(self.spark, self.folder, self.schema).select(source_file_id(self.spark, self.folder), "*")
-        return rows if fields is None else rows.drop(*(name for name in self.schema.names if name not in fields))
+        return self.typed(self._read_csv(F.lit(True)), fields)
+
+    def scan(self, files: DataFrame) -> DataFrame:
+        listed = self.listing.join(files.select("file_id"), "file_id", "left_semi")
+        rows = self._read_csv(modified_alongside(listed), F.col("_metadata.file_block_start").alias("_split"))
+        return lookup(rows, files, ["file_id"], spread_by=["_split"], at_most_bytes=self.per_file_bytes).drop("_split")
+
+    def typed(self, scanned: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+        return scanned if fields is None else scanned.drop(*(name for name in self.schema.names if name not in fields))
+
+    def _read_csv(self, wanted: Column, *added: Column) -> DataFrame:
+        rows = read_csv(self.spark, self.folder, self.schema).where(wanted)
+        return rows.select(source_file_id(self.spark, self.folder), "*", *added)
 
 
 def open_drop(spark: SparkSession, folder: str, schema: StructType = STATION) -> Drop:
@@ -134,3 +179,10 @@ def open_drop(spark: SparkSession, folder: str, schema: StructType = STATION) ->
     if not has_table(spark, folder, "drop_files"):
         return FolderDrop(spark, folder, schema)
     return Drop(folder, read_table(spark, folder, "drop_files"), read_table(spark, folder, "drop_lines"), schema)
+
+
+def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing of the drop in a folder, as a stream."""
+    if not has_table(spark, folder, "drop_files"):
+        return stream_files(spark, folder)
+    return stream_table(spark, folder, "drop_files")

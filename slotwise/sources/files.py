@@ -15,14 +15,15 @@ from pyspark.sql.types import StructType
 
 from slotwise.functions.csv_text import QUOTING
 from slotwise.functions.slots import CSV_SUFFIX, JSON_SUFFIX
-from slotwise.functions.times import as_wall_clock
+from slotwise.functions.times import SECOND, as_instant, as_wall_clock, time_literal
 from slotwise.storage import checkpointed, qualified
 
 DEFAULT_FEED = 0
 
 _FEED_FOLDER = r"\Afeed_id=([0-9]+)/"
-_SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_millis bigint"
+# Arrow and Hadoop may round the same modification time differently.
+_CLOCK_RESOLUTION = SECOND
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +44,25 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(files.select(_describe(F.col("path"), F.col("size_bytes"), modified)))
 
 
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns of ``list_files`` for each file as it appears.
+
+    Spark's file stream notices a path once and passes over empty files, so a redelivery needs a subfolder of its own.
+    """
+    reader = spark.readStream.format("binaryFile").schema("length bigint, modificationTime timestamp")
+    files = reader.load(folder, recursiveFileLookup=True)
+    return files.select(_describe(_source_path(spark, folder), F.col("length"), F.col("modificationTime")))
+
+
+def modified_alongside(files: DataFrame) -> Column:
+    """A filter for scans that passes the span of the listed files' ``modified_at``. Spark opens no file outside it."""
+    first, last = files.agg(F.min("modified_at"), F.max("modified_at")).first()
+    if first is None:
+        return F.lit(False)
+    bounds = (as_instant(time_literal(time)) for time in (first - _CLOCK_RESOLUTION, last + _CLOCK_RESOLUTION))
+    return F.col("_metadata.file_modification_time").between(*bounds)
+
+
 def is_readable(path: Column) -> Column:
     """Whether Spark's readers open a listed file."""
     return ~path.rlike(r"(?:\A|/)_")
@@ -85,9 +105,10 @@ def _source_path(spark: SparkSession, folder: str) -> Column:
 
     Spark reports it as a percent-encoded URI, in which a plus sign stands for itself.
     """
-    root = re.sub(_SCHEME_AND_HOST, "", qualified(spark, folder)).rstrip("/") + "/"
-    encoded = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    return F.substr(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), F.lit(len(root) + 1))
+    root = qualified(spark, folder).partition(":")[2].rstrip("/") + "/"
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    return F.substr(path, F.instr(path, root) + len(root))
 
 
 def source_file_id(spark: SparkSession, folder: str) -> Column:

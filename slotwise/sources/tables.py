@@ -7,10 +7,12 @@ from slotwise.storage import exists, subpath
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where a folder keeps the table of this name."""
     return subpath(folder, f"{name}.parquet")
 
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder has the table of this name."""
     return exists(spark, table_path(folder, name))
 
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,11 +15,13 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def subpath(folder: str, *names: str) -> str:
+    """A path below a folder, joined by slashes on every platform."""
     return posixpath.join(folder, *names)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects, for which PySpark has no public interface."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,6 +32,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -45,10 +49,12 @@ def first_entry(spark: SparkSession, folder: str) -> str | None:
     """Some name in a folder other than the markers and staging folders that Spark's readers pass over."""
     file_system, location = _locate(spark, folder)
     statuses = file_system.listStatus(location) if file_system.exists(location) else []
-    return next((name for status in statuses if not (name := status.getPath().getName()).startswith(("_", "."))), None)
+    names = (status.getPath().getName() for status in statuses)
+    return next((name for name in names if not name.startswith(("_", "."))), None)
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has anything for Spark's readers."""
     return first_entry(spark, folder) is not None
 
 
@@ -111,4 +117,4 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)

@@ -37,6 +37,7 @@ class StationSessions:
     def start(
         self, records: DataFrame, every: timedelta | None = None, horizon: timedelta | None = None
     ) -> StreamingQuery:
+        """Follow the records, keeping the summaries in ``activity/``. See ``by_arrival_window`` for ``horizon``."""
         identified = decode_stations(records, "payload", ["id", "elevation"]).where(F.col("id").isNotNull())
         activity = increments.by_arrival_window(identified, ["id"], self._gap, horizon).agg(
             F.min("arrived_at").alias("first_at"),
@@ -58,7 +59,9 @@ class StationSessions:
             .withColumn("begun_at", F.when(continues, None).otherwise(F.col("first_at")))
             .withColumn("session_start", F.max("begun_at").over(in_order))
             .groupBy("id", "session_start")
-            .agg(F.max("last_at").alias("last_arrived_at"), F.sum("records").alias("records"), *ELEVATION.merged_range())
+            .agg(
+                F.max("last_at").alias("last_arrived_at"), F.sum("records").alias("records"), *ELEVATION.merged_range()
+            )
         )
 
 
@@ -80,6 +83,7 @@ class LoadAndLag:
     def start(
         self, records: DataFrame, every: timedelta | None = None, horizon: timedelta | None = None
     ) -> StreamingQuery:
+        """Follow the records, keeping the figures in ``windows/``. See ``by_arrival_window`` for ``horizon``."""
         lagged = records.withColumn("lag", elapsed(F.col("sent_at"), F.col("arrived_at"), MILLISECOND))
         lag = F.col("lag")
         load = increments.by_arrival_window(lagged, ["shard_key"], SLOT, horizon).agg(
@@ -95,4 +99,5 @@ class LoadAndLag:
         )
 
     def read(self) -> DataFrame:
+        """One row per shard key and window that has had records."""
         return self._windows.read().drop("window_date")

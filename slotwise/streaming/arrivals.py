@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwise.functions.fields import is_valid
 from slotwise.functions.measures import ELEVATION
-from slotwise.functions.slots import batch_of
 from slotwise.functions.times import SECOND, elapsed
-from slotwise.operators.completeness import BATCH_KEY, SLOT_MINUTES
+from slotwise.operators.completeness import BATCH_KEY, batch_arrivals
 from slotwise.plans.conversion import TrackedConversion
 from slotwise.schema import FILE_KEY, columns
 from slotwise.sinks.partitioned import PartitionedTable
-from slotwise.sources.drop import current_files, named_deliveries, only_csv, only_slotted, open_drop
+from slotwise.sources.drop import current_files, named_deliveries, only_csv, open_drop
 from slotwise.storage import cached, subpath
 from slotwise.streaming import increments
 
@@ -32,10 +30,11 @@ class ContinuousConversion:
         self._state_folder = subpath(folder, "state")
 
     def start(self, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the arrivals, converting each increment's CSV files that are later than what is loaded."""
         return increments.start(only_csv(named_deliveries(arrivals)), self._convert, self._state_folder, every)
 
     def read(self) -> DataFrame:
-        """Per converted file, empty ones included, its delivery and the number and metrics of its rows in the output."""
+        """Per converted file, empty ones included, its delivery and the number and metrics of its stored rows."""
         rows = self._output.rows.read()
         totals = rows.groupBy(*FILE_KEY).agg(F.count("*").alias("rows_written"), *ELEVATION.metrics())
         files = self._output.ledger.read().select(*FILE_KEY, "file_id")
@@ -62,24 +61,17 @@ class BatchNotices:
         self._state_folder = subpath(folder, "state")
 
     def start(self, arrivals: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        earliest = {
-            f"minute_{minute}": F.min(F.when(F.minute("slot") == minute, F.col("modified_at")))
-            for minute in SLOT_MINUTES
-        }
-        notices = (
-            only_slotted(named_deliveries(arrivals))
-            .groupBy("feed_id", batch_of(F.col("slot")).alias("batch_start"))
-            .agg(*(arrival.alias(name) for name, arrival in earliest.items()))
-            .where(is_valid(list(earliest)))
-            .select(
-                *BATCH_KEY,
-                F.least(*earliest).alias("first_file_at"),
-                F.greatest(*earliest).alias("completed_at"),
-                elapsed(F.col("batch_start"), F.greatest(*earliest), SECOND).alias("wait_seconds"),
-                F.col("batch_start").cast("date").alias("batch_date"),
-            )
+        """Follow the arrivals, writing the notices of each increment's completed hours."""
+        completed = batch_arrivals(named_deliveries(arrivals)).where(F.col("completed_at").isNotNull())
+        notices = completed.withColumns(
+            {
+                "first_file_at": F.array_min("arrivals"),
+                "wait_seconds": elapsed(F.col("batch_start"), F.col("completed_at"), SECOND),
+                "batch_date": F.col("batch_start").cast("date"),
+            }
         )
         return increments.keep_updated(notices, self._notices, BATCH_KEY, self._state_folder, every)
 
     def read(self) -> DataFrame:
+        """The notices so far."""
         return self._notices.read().drop("batch_date")

@@ -16,7 +16,7 @@ class RecordLedger(PartitionedTable):
 
     The ledger is its own memory of what has been seen. Remembering every sequence number in the stream's state would
     grow without end, and a watermark would forget some. But copies of a record share their arrival time, so an
-    increment is checked only against the stored rows of its own span of time, which folders and Parquet statistics find.
+    increment is checked only against the stored rows of its own span of time, found by folder and file statistics.
     """
 
     def __init__(self, spark: SparkSession, folder: str, values: str | StructType):

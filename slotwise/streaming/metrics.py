@@ -48,6 +48,7 @@ class RunningMetrics:
         self._stream_id = _stream_id(warehouse.spark, subpath(state_folder, "id"))
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, appending one row to each table per increment."""
         totals = _with_elevation(records).agg(
             F.count("*").alias("records"), F.count("elevation").alias("elevations"), *ELEVATION.metrics()
         )
@@ -92,6 +93,7 @@ class SlotMetrics:
         self._patience = patience
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, updating the slots that each increment adds to."""
         destination = (
             F.when(F.col("slot").isNull(), "untimed")
             .when(F.col("arrived_at") > F.col("slot") + interval(SLOT + self._patience), "late")
@@ -101,9 +103,11 @@ class SlotMetrics:
         return increments.start(judged, self._update, self._state_folder, every)
 
     def read(self) -> DataFrame:
+        """One row per slot with a counted record, the latest slots included."""
         return self._slots.read().drop("slot_date")
 
     def set_aside(self) -> DataFrame:
+        """The records that were late or had no sending time."""
         return self._records.read().where(F.col("destination") != "counted")
 
     def _update(self, increment: DataFrame, _: int) -> None:
@@ -137,6 +141,7 @@ class TrailingMetrics:
     def start(
         self, records: DataFrame, every: timedelta | None = None, horizon: timedelta | None = None
     ) -> StreamingQuery:
+        """Follow the records, keeping the summaries in ``hours/``. See ``by_arrival_window`` for ``horizon``."""
         measured = _with_elevation(records).where(F.col("elevation").isNotNull())
         hours = increments.by_arrival_window(measured, [], HOUR, horizon).agg(*ELEVATION.summary())
         return increments.keep_updated(
@@ -144,6 +149,7 @@ class TrailingMetrics:
         )
 
     def read(self) -> DataFrame:
+        """One row per full hour whose preceding span holds an elevation."""
         ends = times_from(F.col("window_start") + interval(HOUR), self._span // HOUR, HOUR)
         return (
             self._hours.read()

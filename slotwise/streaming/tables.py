@@ -27,10 +27,12 @@ class RecordTables:
         self._state_folder = subpath(folder, "state")
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, appending those that neither table has yet."""
         needed = records.select("sequence_no", "arrived_at", "payload")
         return increments.start(needed, self._append, self._state_folder, every)
 
     def read(self) -> DataFrame:
+        """The rows of both tables, each with its ``destination``."""
         return self._records.read().select("sequence_no", "arrived_at", *FIELDS, "destination", "raw_payload")
 
     def _append(self, increment: DataFrame, _: int) -> None:
@@ -55,6 +57,7 @@ class FirstSightings:
         self._state_folder = subpath(folder, "state")
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, writing each increment's new ones to a folder of their own."""
         # In a stream the current time is that of the increment, and stays the same when the increment is retried.
         sightings = (
             valid_records(records)
@@ -65,6 +68,7 @@ class FirstSightings:
         return increments.start(sightings.where("is_new"), self._append, self._state_folder, every, mode="update")
 
     def read(self) -> DataFrame:
+        """The distinct records so far."""
         return self._table.read().select(*FIELDS)
 
     def _append(self, new: DataFrame, number: int) -> None:
@@ -96,10 +100,12 @@ class LiveMasterList:
         self._table.append(self._bucketed(absent.withColumns(dict.fromkeys(self._ORDER, F.lit(None)))))
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, merging each increment into the table."""
         timed = valid_records(records).select(*FIELDS, F.least("sent_at", "arrived_at").alias("as_of"), "sequence_no")
         return increments.start(timed, self._merge, self._state_folder, every)
 
     def read(self) -> DataFrame:
+        """Every station, with the time and the number of the record that it came from."""
         return self._table.read().drop("bucket")
 
     def _merge(self, increment: DataFrame, _: int) -> None:

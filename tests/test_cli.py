@@ -1,19 +1,27 @@
 import pytest
 
 from slotwise.cli import COMMANDS, main
+from slotwise.operators.completeness import IncompleteBatchError
 from slotwise.sinks.snapshots import SnapshotTable
 from tests.comparison import assert_same_rows
+from tests.tables import Delivery, slot_name, write_drop
 
 CALLS = {
     "metrics": ("{input} --warehouse {warehouse} --run-id 1 --column lat", "average_lat"),
     "convert": ("{input} {output} --grain day", "slot_day"),
     "land": ("{input} {output}", "text_bytes"),
+    "check": ("{input} --requests {input}", "missing_minutes"),
     "refetch": ("{input} {input} {output} --batch 20240310 1", "batch_complete"),
     "etl": ("{input} {output} --warehouse {warehouse} --run-id 1", "complete"),
     "validated-load": ("{input} {output} --warehouse {warehouse}", "loaded"),
     "backfill": ("{input} {input} {output}", "reason"),
     "quarantine": ("{input} {output} --required id elevation", "id,elevation"),
     "refresh": ("{input} {output}", "2024-03-10"),
+    "merge": ("{input} {output}", "inserted"),
+    "sort": ("{input}/stations.parquet {output} --by elevation id", "-9999"),
+    "compact": ("{input}/station_archive.parquet {output}", "copies"),
+    "export-csv": ("{input}/station_archive.parquet {output}", "stations.2024"),
+    "export-json": ("{input}/stations.parquet {output}", "payload"),
     "stream-metrics": ("{input} {output} --warehouse {warehouse}", "average_elevation"),
     "stream": ("sessions {input} {output}", "session_start"),
     "stream-convert": ("{input} {output}", "rows_written"),
@@ -41,6 +49,16 @@ def test_plain_files_of_another_table_are_measured_and_converted(spark, tmp_path
     assert_same_rows(converted, [("rain.csv", "north"), ("rain.csv", "south")])
 
 
+def test_checking_one_batch_fails_only_for_that_batch(spark, tmp_path):
+    deliveries = [Delivery(slot_name(12, minute)) for minute in range(0, 60, 10)] + [Delivery(slot_name(13))]
+    check = ["check", write_drop(tmp_path, *deliveries), "--on-incomplete", "fail", "--batch", "20240228"]
+    main([*check, "12"])
+    with pytest.raises(IncompleteBatchError):
+        main([*check, "13"])
+    with pytest.raises(SystemExit, match="names no batch"):
+        main([*check, "24"])
+
+
 def test_a_querys_whole_result_can_be_saved(spark, awkward_folder, tmp_path):
     main(["query", "column_profile", awkward_folder, "--save", str(tmp_path)])
     assert SnapshotTable(spark, str(tmp_path)).read().count() == 6

@@ -23,7 +23,8 @@ def exactly(folder, select):
 
 def test_station_counts_are_close(spark, any_folder):
     counts = "count(*), count(DISTINCT id) FROM archive WHERE id IS NOT NULL AND slot IS NOT NULL"
-    exact = exactly(any_folder, f"SELECT strftime(slot, '%Y%m%d'), {counts} GROUP BY 1 UNION ALL SELECT 'all', {counts}")
+    select = f"SELECT strftime(slot, '%Y%m%d'), {counts} GROUP BY 1 UNION ALL SELECT 'all', {counts}"
+    exact = exactly(any_folder, select)
     estimated = sorted(approx_distinct_stations(spark, any_folder).collect())
     assert [row[:2] for row in estimated] == [row[:2] for row in sorted(exact)]
     for estimate, (_, _, stations) in zip(estimated, sorted(exact)):
@@ -60,7 +61,8 @@ def test_a_sample_is_fifty_true_rows_per_feed_without_bias(spark, any_folder):
     sample = sampled_feed_preview(spark, any_folder)
     drawn = [population[key] for key in {row[:3] for row in rows_of(sample)}]
     assert_same_rows(sample, [row[:-1] for row in drawn])
-    assert dict(sample.groupBy("feed_id").count().collect()) == {row[0]: min(50, row[-2]) for row in population.values()}
+    sizes = {row[0]: min(50, row[-2]) for row in population.values()}
+    assert dict(sample.groupBy("feed_id").count().collect()) == sizes
     assert abs(sum((row[-1] - 0.5) / row[-2] - 0.5 for row in drawn)) <= 1.5 * math.sqrt(len(drawn))
 
 

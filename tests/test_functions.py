@@ -5,15 +5,17 @@ import io
 import json
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from slotwise.functions.csv_text import has_fields, parse_csv
+from slotwise.functions.csv_text import decode_lines, has_fields, parse_csv
 from slotwise.functions.fields import null_fields, unpack
 from slotwise.functions.json_text import decode_stations
 from slotwise.functions.slots import SLOT, file_name_of, name_of_slot, requested_batch, slot_of, slots_of_batch
 from slotwise.functions.times import EPOCH, SECOND, as_instant, as_wall_clock, elapsed, floor_time, time_literal
+from tests.awkward import BAD_LINES, GOOD_LINES
 from tests.comparison import assert_same_rows
 from tests.tables import frame
 
@@ -39,6 +41,10 @@ def test_only_the_exact_name_of_a_real_time_has_a_slot(spark):
         "stations.202402281207.csv": None,
         "stations.202402282400.csv": None,
         "stations.202402281260.csv": None,
+        "stations.+20402281210.csv": None,
+        "stations. 20402281210.csv": None,
+        "stations.2024022812.0.csv": None,
+        "stations.2024022812100.csv": None,
         "stationsX202402281210.csv": None,
         "stations.202402281210.csv\n": None,
         "": None,
@@ -104,6 +110,13 @@ def test_an_unreadable_field_alone_becomes_null(spark):
     assert dict(lines.select("*", unpack(parse_csv(F.col("line")))).select("line", null_fields()).collect()) == expected
 
 
+@pytest.mark.parametrize("field", ["id", "elevation"])
+def test_a_field_decoded_alone_is_what_the_whole_line_gives(spark, field):
+    odd = ["5", "1,2,3,4,5", "1,2,3,4,5,6,7", "+,a,b,1,2,-", "1 ,a,b,1,2,3 ", "1e2,,,,,0x10", f"{0:030},,,,,{7:030}"]
+    lines = frame(spark, "line string", [(line,) for line in GOOD_LINES + BAD_LINES + odd])
+    assert_same_rows(decode_lines(lines, fields=[field]), decode_lines(lines).select("line", field))
+
+
 def test_lines_of_any_width_are_parsed_whole(spark):
     address = 'a "b", ' * 20_000
     quoted = address.replace('"', '""')

@@ -85,7 +85,8 @@ def test_the_terrain_beats_the_baseline_on_rows_that_it_never_saw(spark, tmp_pat
 def test_the_terrain_ignores_a_wrong_unit_and_covers_the_globe(spark):
     town = [(1, 5.001, 5.001, 100), (2, 5.002, 5.001, 102), (3, 5.001, 5.002, 10_100)]
     asked = frame(spark, PLACES, [(7, 5.001, 5.002, None), (8, -180.0, -90.0, None), (9, 180.0, 90.0, None)])
-    assert_same_rows(Terrain.fit(frame(spark, PLACES, town)).predict(asked).select("predicted_elevation"), [(102.0,)] * 3)
+    terrain = Terrain.fit(frame(spark, PLACES, town))
+    assert_same_rows(terrain.predict(asked).select("predicted_elevation"), [(102.0,)] * 3)
     assert_same_rows(Terrain.fit(asked).predict(asked).select("predicted_elevation"), [(None,)] * 3)
 
 
@@ -102,7 +103,10 @@ def test_planted_faults_are_found_by_each_feeds_own_habits(spark, tmp_path):
     large, small = list(ordinary_day(1, 60, 600, 30)), list(ordinary_day(2, 12, 2, 7_200))
     mostly_empty = [file._replace(lines=file.lines * (step % 6 == 0), feed=3) for step, file in enumerate(large)]
     faults = {
-        "cut_short": [large[0]._replace(lines=large[0].lines[:13]), large[1]._replace(lines=[*large[1].lines[:54], "5,"])],
+        "cut_short": [
+            large[0]._replace(lines=large[0].lines[:13]),
+            large[1]._replace(lines=[*large[1].lines[:54], "5,"]),
+        ],
         "wrong_units": [large[2]._replace(lines=with_elevations(*[level] * 60)) for level in (1_969, 60_000, 1)],
         "empty": [large[3]._replace(lines=[]), small[3]._replace(lines=[HEADER])],
         "off_schedule": [large[4]._replace(at=small[4].at), small[4]._replace(at=large[4].at)],
@@ -134,7 +138,7 @@ DIALECTS = {
     "decimal commas": (";", FIELDS, FIELDS, ","),
     "quoted decimal commas": (",", FIELDS, FIELDS, ","),
     "tabs, reversed": ("\t", FIELDS[::-1], FIELDS[::-1], "."),
-    "other names": ("|", ("id", "name", "address", "lat", "lon", "elevation"), "ID Name Address Latitude Lng Height", "."),
+    "other names": ("|", (*FIELDS[:3], "lat", "lon", "elevation"), "ID Name Address Latitude Lng Height", "."),
     "no header": (",", FIELDS, None, "."),
     "no header, shuffled": (";", ("elevation", "lat", "name", "lon", "id", "address"), None, ","),
 }

@@ -6,11 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from slotwise.plans.conversion import backfill
 from slotwise.queries import catalog
 from slotwise.schema import HEADER, STATION
+from slotwise.sources.drop import open_drop, stream_arrivals
 from slotwise.sources.files import list_files, read_csv, read_json_lines, read_lines
+from slotwise.streaming.arrivals import ContinuousConversion
+from slotwise.streaming.increments import catch_up
 from tests.awkward import BAD_LINES, GOOD_LINES
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.tables import Delivery, slot_name, with_elevations, write_drop
 
 NOON = datetime(2024, 2, 28, 12)
@@ -100,3 +104,33 @@ def test_json_files_are_objects_and_stream_records(spark, tmp_path):
     objects = catalog()["json_objects_load"](spark, str(tmp_path)).select("object_key", "name", "elevation")
     assert_same_rows(objects, [("data/a.json", "Mast", 7), ("data/b.json", None, None)])
     assert_same_rows(catalog()["stream_metrics_job"](spark, str(tmp_path)), [(2, 1, 7, 7, 7.0)])
+
+
+def test_some_files_are_read_without_opening_older_ones(spark, tmp_path, without_broadcasts):
+    put(tmp_path / "old.csv", "\n".join(with_elevations(1)), datetime(2024, 2, 27))
+    put(tmp_path / "new.csv", "\n".join(with_elevations(2)))
+    drop = open_drop(spark, str(tmp_path))
+    rows = drop.records_of(drop.csv_files.where("file_name = 'new.csv'"), ["elevation"])
+    # Once it is listed, the old file is replaced by a folder, so that opening it would fail the read.
+    (tmp_path / "old.csv").unlink()
+    (tmp_path / "old.csv").mkdir()
+    assert_same_rows(rows.select("elevation"), [(2,)])
+    assert "Window" not in plan_of(rows)
+
+
+def test_a_backfill_compares_a_plain_drop_with_a_plain_store(spark, tmp_path):
+    for name in ("stored.csv", "absent.csv"):
+        put(tmp_path / "drop" / name, "\n".join(with_elevations(1)))
+    put(tmp_path / "store/data/stored.csv", "x")
+    folders = [str(tmp_path / name) for name in ("drop", "store", "output")]
+    assert_same_rows(backfill(spark, *folders).select("file_name", "reason"), [("absent.csv", "new")])
+    assert backfill(spark, *folders).isEmpty()
+
+
+def test_plain_files_are_converted_as_they_appear(spark, tmp_path):
+    drop = tmp_path / "drop"
+    for path, elevation, hour in (("a.csv", 1, 12), ("b.csv", 2, 13), ("retry/a.csv", 3, 14)):
+        put(drop / path, "\n".join(with_elevations(elevation)), NOON.replace(hour=hour))
+        job = ContinuousConversion(spark, str(drop), str(tmp_path / "output"))
+        converted = catch_up(job, stream_arrivals(spark, str(drop)))
+    assert_same_rows(converted.select("file_name", "rows_written", "max_elevation"), [("a.csv", 1, 3), ("b.csv", 1, 2)])

@@ -101,7 +101,8 @@ def test_a_jdbc_warehouse_sends_absent_rows_with_the_sessions_options(spark, mon
     monkeypatch.setattr(DataFrameReader, "load", lambda reader, **options: stored)
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df, options)))
 
-    open_warehouse(spark, "jdbc:example://db.invalid/x").append_once("results", frame(spark, SCHEMA, ROWS[1:3]), ["key"])
+    warehouse = open_warehouse(spark, "jdbc:example://db.invalid/x")
+    warehouse.append_once("results", frame(spark, SCHEMA, ROWS[1:3]), ["key"])
     [(rows, options)] = sent
     assert_same_rows(rows, [(2, 20, "a")])
     assert options == {
