@@ -1,11 +1,13 @@
 """How the library writes Parquet and CSV files."""
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from slotwise.functions.csv_text import QUOTING
+from slotwise.relational.chunks import CHUNK
 
 COMPRESSION = "gzip"
 ROWS_PER_FILE = 10_000_000
@@ -32,10 +34,14 @@ def _in_folders(
     rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = (), derive: Derive = as_given
 ) -> DataFrameWriter:
     """Rebalancing splits a large folder over many tasks and merges small ones, so file counts follow data size."""
-    balanced = derive(rows.hint("rebalance", *(name for name in partition_by if name in rows.columns)))
+    dealt_by = [name for name in (*partition_by, CHUNK) if name in rows.columns]
+    balanced = derive(rows.hint("rebalance", *dealt_by).drop(CHUNK))
     if sort_by:
         balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)
-    return balanced.write.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+    # Hadoop commits all that it finds under _temporary/<attempt>. If every write were attempt 0, as by default, the
+    # finished tasks of a killed write would be committed with the next one, and their rows doubled.
+    own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    return balanced.write.partitionBy(*partition_by).options(partitionOverwriteMode="dynamic", **own_attempt)
 
 
 def parquet_writer(

@@ -1,3 +1,5 @@
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -55,6 +57,13 @@ def test_a_failed_rewrite_leaves_the_earlier_rows(spark, table):
     assert_same_rows(table.read(), ROWS)
 
 
+def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, table, tmp_path):
+    # This is where the output of a finished task waits for the end of its job.
+    shutil.copytree(tmp_path / "part=b", tmp_path / "_temporary/0/task_202402281200_0001_m_000000/part=d")
+    table.append(frame(spark, SCHEMA, [(3, 30, "d")]))
+    assert_same_rows(table.read(), [*ROWS, (3, 30, "d")])
+
+
 def test_files_are_gzip_compressed(table, tmp_path):
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"GZIP"}
 
