@@ -64,6 +64,11 @@ def slot_of(file_name: Column) -> Column:
     return _time_of_stamp(F.when(framed & (F.octet_length(file_name) == _NAME_BYTES), stamp_in_name(file_name)))
 
 
+def stamp_of(time: Column, grain: str = "slot") -> Column:
+    """A time as the leading digits of YYYYmmddHHMM."""
+    return F.translate(time.cast("string"), "-: ", "").substr(1, STAMP_DIGITS[grain])
+
+
 def name_of_stamp(stamp: Column) -> Column:
     """The file name for a slot given as YYYYmmddHHMM."""
     return F.concat(F.lit(NAME_PREFIX), stamp, F.lit(CSV_SUFFIX))
@@ -71,7 +76,7 @@ def name_of_stamp(stamp: Column) -> Column:
 
 def name_of_slot(slot: Column) -> Column:
     """The file name that a feed owes for a slot."""
-    return name_of_stamp(F.translate(slot.cast("string"), "-: ", "").substr(1, STAMP_DIGITS["slot"]))
+    return name_of_stamp(stamp_of(slot))
 
 
 def batch_of(slot: Column) -> Column:

@@ -121,7 +121,8 @@ def _with_cells(drop: Drop, files: DataFrame) -> DataFrame:
         inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
-    lines = lookup(drop.lines.where(has_text(F.col("line"))), files, ["file_id"], spread_by=["line_no"])
+    with_text = drop.lines.where(has_text(F.col("line")))
+    lines = lookup(with_text, files, ["file_id"], spread_by=["line_no"], census=drop.lines)
     return lines.withColumn("cells", F.transform(raw_cells, unquoted))
 
 

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.fields import is_valid
 from slotwise.relational.latest import latest_per_key
+from slotwise.relational.lookup import lookup
 from slotwise.schema import FIELDS, VALUE_FIELDS
 from slotwise.sources.drop import Drop, only_slotted
 from slotwise.storage import checkpointed
 
 # Which of a station's rows stands for a slot in which it was listed with different values.
 _PRECEDENCE = ("elevation", "lon", "lat", "name", "address")
+# With the snapshot before them and room to shift by one, their bits fit into a positive 64-bit number.
+_COMPARISONS_PER_BLOCK = 60
 
 
 def station_versions(archive: DataFrame) -> DataFrame:
@@ -45,40 +48,59 @@ def station_versions(archive: DataFrame) -> DataFrame:
 def snapshot_changes(drop: Drop) -> DataFrame:
     """The stations that were ``added``, ``removed`` or ``changed`` since the feed's previous file with a valid row.
 
-    Each distinct row takes part in two comparisons, as the newer and as the older side. Grouping by all of its values
-    shows which rows only one side has, so no snapshot and no station's set of rows is ever collected.
+    Nearly all rows repeat from one snapshot to the next, so they are not compared pair by pair. A feed's snapshots are
+    numbered, and each different row gets one bit per snapshot that holds it. It came or went wherever two neighbouring
+    bits differ, and only those places become rows again.
     """
-    rows = checkpointed(drop.records().where(is_valid()).distinct())
-    by_slot = Window.partitionBy("feed_id").orderBy("slot")
-    snapshots = (
-        drop.slotted_files.join(rows.select("file_id").distinct(), "file_id")
-        .select(
-            "file_id",
-            "feed_id",
-            F.lag("slot").over(by_slot).alias("before"),
-            F.col("slot").alias("own"),
-            F.lead("slot").over(by_slot).alias("after"),
-        )
-    )
-    sides = (
-        F.struct(F.col(older).alias("previous_slot"), F.col(newer).alias("slot"), F.lit(newer == "own").alias("newer"))
-        for older, newer in (("before", "own"), ("own", "after"))
+    snapshots = checkpointed(_numbered_snapshots(drop))
+    came_or_went, bit = F.col("held_by").bitwiseXOR(F.shiftleft("held_by", 1)), F.col("bit")
+    stations = (
+        _rows_by_block(drop, snapshots)
+        .groupBy("feed_id", "block", "id")
+        .agg(F.bit_or("held_by").alias("listed_by"), F.bit_or(came_or_went).alias("differs"))
     )
-    comparison = ["feed_id", "slot", "previous_slot"]
-    in_newer, in_older = F.col("in_newer"), F.col("in_older")
     change = (
-        F.when(~F.bool_or(in_older), "added")
-        .when(~F.bool_or(in_newer), "removed")
-        .when(F.bool_or(in_newer != in_older), "changed")
+        F.when(F.getbit("listed_by", bit - 1) == 0, "added")
+        .when(F.getbit("listed_by", bit) == 0, "removed")
+        .otherwise("changed")
+    )
+    changes = checkpointed(
+        stations.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(_COMPARISONS_PER_BLOCK))))
+        .where(F.getbit("differs", bit) == 1)
+        .select("feed_id", (F.col("block") + bit).alias("number"), "id", change.alias("change"))
+    )
+    pairs = snapshots.where(F.col("previous_slot").isNotNull()).drop("file_id")
+    dated = lookup(changes, pairs, ["feed_id", "number"], spread_by=["id"], at_most_bytes=drop.per_file_bytes)
+    return dated.select("feed_id", "slot", "id", "previous_slot", "change")
+
+
+def _numbered_snapshots(drop: Drop) -> DataFrame:
+    """Each feed's files that have a slot and a valid row, with their ``number`` from 0."""
+    with_valid_row = drop.records().where(is_valid()).select("file_id").distinct()
+    by_slot = Window.partitionBy("feed_id").orderBy("slot")
+    return drop.slotted_files.join(with_valid_row, "file_id").select(
+        "file_id",
+        "feed_id",
+        "slot",
+        F.lag("slot").over(by_slot).alias("previous_slot"),
+        (F.row_number().over(by_slot) - 1).alias("number"),
     )
-    return (
-        drop.attach(rows, snapshots, spread_by=FIELDS)
-        .select("feed_id", *FIELDS, F.inline(F.array(*sides)))
-        .where(F.col("previous_slot").isNotNull() & F.col("slot").isNotNull())
-        .groupBy(*comparison, *FIELDS)
-        .agg(F.bool_or("newer").alias("in_newer"), F.bool_or(~F.col("newer")).alias("in_older"))
-        .groupBy(*comparison, "id")
-        .agg(change.alias("change"))
-        .where(F.col("change").isNotNull())
-        .select("feed_id", "slot", "id", "previous_slot", "change")
+
+
+def _rows_by_block(drop: Drop, snapshots: DataFrame) -> DataFrame:
+    """Per feed, ``block`` and different valid row, ``held_by``: bit n is set if snapshot ``block`` + n has the row.
+
+    A block's last snapshot is also the first of the next, so that no comparison spans two blocks.
+    """
+    number = F.col("number")
+    own_block = number - number % _COMPARISONS_PER_BLOCK
+    blocks = F.when(number == own_block, F.array(number - _COMPARISONS_PER_BLOCK, number)).otherwise(F.array(own_block))
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number - F.col("block"))
+    lines = (
+        drop.lines_of(snapshots.select("file_id", "feed_id", "number"))
+        .withColumn("block", F.explode(blocks))
+        .groupBy("feed_id", "block", "line")
+        .agg(F.bit_or(own_bit).alias("held_by"))
     )
+    rows = drop.parse(lines).where(is_valid())
+    return rows.groupBy("feed_id", "block", *FIELDS).agg(F.bit_or("held_by").alias("held_by"))

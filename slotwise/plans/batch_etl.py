@@ -53,8 +53,8 @@ def run_batch_etl(
     if passing.isEmpty():
         raise NoInputError(f"no feed has a CSV file with content in {input_folder}")
 
-    run = _Run(drop, passing, output_folder, MetricTables(warehouse), run_id)
     journal = RunJournal(spark, subpath(output_folder, "journal"), run_id)
+    run = _Run(drop, passing, output_folder, MetricTables(warehouse), journal)
     _raise_if_failed(journal, _failed(run_steps(journal, {"land": lambda: run.land(files)})))
     failed = _failed(run_steps(journal, {"metrics": run.measure, "convert": run.convert}))
 
@@ -78,13 +78,11 @@ def summarize_feeds(drop: Drop, requests: DataFrame, loaded: DataFrame | None =
 
 def measure_and_convert(drop: Drop, tables: MetricTables, output: FileTable, journal: RunJournal) -> dict[str, str]:
     """One attempt at the two consumers, straight from a drop and over all feeds together. Returns each one's status."""
-    statuses = run_steps(
-        journal,
-        {
-            "metrics": lambda: tables.append(drop_metrics(drop).withColumn("run_id", F.lit(journal.run_id))),
-            "convert": lambda: convert_files(drop, drop.csv_files, output),
-        },
-    )
+    steps = {
+        "metrics": lambda: _append_for_run(journal, tables, drop_metrics(drop)),
+        "convert": lambda: convert_files(drop, drop.csv_files, output),
+    }
+    statuses = run_steps(journal, steps)
     if not _failed(statuses):
         journal.record_completion()
     return statuses
@@ -93,11 +91,11 @@ def measure_and_convert(drop: Drop, tables: MetricTables, output: FileTable, jou
 class _Run:
     """The steps of one load for the feeds that passed the gate."""
 
-    def __init__(self, drop: Drop, feeds: DataFrame, folder: str, tables: MetricTables, run_id: str):
+    def __init__(self, drop: Drop, feeds: DataFrame, folder: str, tables: MetricTables, journal: RunJournal):
         self.drop = drop
         self.feeds = feeds
         self.tables = tables
-        self.run_id = run_id
+        self.journal = journal
         self.zone = LandingZone(drop.spark, folder)
         self.converted = FileTable(drop.spark, subpath(folder, CONVERTED_PREFIX), STATION)
 
@@ -109,7 +107,7 @@ class _Run:
     def measure(self) -> None:
         """Append each passing feed's metrics to the two result tables."""
         metrics = self.drop.parse(self._landed_rows(), ["elevation"]).groupBy("feed_id").agg(*ELEVATION.metrics())
-        self.tables.append(self.feeds.join(metrics, "feed_id", "left").withColumn("run_id", F.lit(self.run_id)))
+        _append_for_run(self.journal, self.tables, self.feeds.join(metrics, "feed_id", "left"))
 
     def convert(self) -> None:
         """Replace the Parquet output of every landed CSV file."""
@@ -127,7 +125,7 @@ class _Run:
             .groupBy("feed_id")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        metrics = self.tables.read().where(F.col("run_id") == self.run_id)
+        metrics = self.tables.read().where(F.col("run_id") == self.journal.run_id)
         figures = self.feeds.join(counts, "feed_id", "left").join(metrics, "feed_id", "left")
         return figures.withColumn("status", F.lit(status))
 
@@ -136,6 +134,11 @@ class _Run:
         return only_rows(only_csv(self.zone.lines.read()))
 
 
+def _append_for_run(journal: RunJournal, tables: MetricTables, metrics: DataFrame) -> None:
+    """Both tables get their rows from one computation, also when the run stops between the two appends."""
+    tables.append(journal.keep("metrics", metrics).withColumn("run_id", F.lit(journal.run_id)))
+
+
 def _failed(statuses: dict[str, str]) -> str:
     return ",".join(step for step, status in statuses.items() if status == FAILED)
 

@@ -11,9 +11,9 @@ from slotwise.operators.store import landed_files
 from slotwise.schema import FILE_KEY
 from slotwise.sinks.file_table import FileTable
 from slotwise.sinks.snapshots import SnapshotTable
-from slotwise.sources.drop import Drop, open_drop
+from slotwise.sources.drop import Drop, FolderDrop, open_drop
 from slotwise.sources.objects import read_store_listing
-from slotwise.storage import checkpointed, refuse_overlap, subpath
+from slotwise.storage import checkpointed, is_within, refuse_overlap, subpath
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,8 @@ class LandingZone:
         The manifest follows once the lines are in. It counts what was stored, from the lengths beside the text.
         """
         refuse_overlap(drop.spark, self.folder, drop.folder)
+        if isinstance(drop, FolderDrop) and is_within(drop.spark, self.folder, drop.folder):
+            raise ValueError(f"{self.folder} lies in the drop, so its files would be landed by the next run")
         key = landed_key(F.col("file_name"))
         added = {"object_key": key, "line_bytes": F.octet_length("line")}
         self.lines.replace_files(drop.attach(drop.lines, files), files, derive=lambda lines: lines.withColumns(added))

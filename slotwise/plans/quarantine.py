@@ -45,7 +45,7 @@ def repair_rows(spark: SparkSession, input_folder: str, stations: DataFrame, out
     values = columns("line_no bigint", LISTED_STATION, "fields_filled int, outcome string, line string")
     table = FileTable(spark, output_folder, values, grain="day", split_by="verdict")
     verdict = F.when(F.col("outcome") == REPAIRED, REPAIRED).otherwise(QUARANTINE)
-    refilled = refill(drop.csv_rows().where(~is_valid()), stations)
+    refilled = refill(checkpointed(drop.csv_rows().where(~is_valid())), stations)
     table.replace_files(refilled.withColumn("verdict", verdict), drop.csv_files)
     return table.read()
 

@@ -9,8 +9,9 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.storage import children, subpath, write_text
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,11 @@ class RunJournal:
         entry = {"step": step, "status": status, "error": error, "ended_at": datetime.now(timezone.utc).isoformat()}
         write_text(self.spark, subpath(self.folder, f"{step}.{status}.{uuid.uuid4().hex}.json"), json.dumps(entry))
 
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute and store rows once per run. A later attempt gets the same ones, even if the input has changed."""
+        kept = SnapshotTable(self.spark, subpath(self.folder, f"_{name}"))
+        return kept.read() if kept.current() else kept.publish(rows)
+
     def is_complete(self) -> bool:
         """Whether the run as a whole has been recorded as done."""
         return self.is_done(_WHOLE_RUN)

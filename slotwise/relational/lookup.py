@@ -29,10 +29,13 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(sum(lengths, fixed))).first()[0] or 0
 
 
-def may_broadcast(spark: SparkSession, size_bytes: int | None) -> bool:
-    """Whether a size is known and within the limit. A session that turns automatic broadcasts off gets none."""
-    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return not turned_off and size_bytes is not None and size_bytes <= BROADCAST_BYTES
+def _fits(size_bytes: int | None) -> bool:
+    return size_bytes is not None and size_bytes <= BROADCAST_BYTES
+
+
+def _allows_broadcasts(spark: SparkSession) -> bool:
+    """A session that turns automatic broadcasts off gets none from here either."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
 def lookup(
@@ -51,14 +54,15 @@ def lookup(
     :param how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     :param at_most_bytes: a known bound on the table's size. Without one that allows a broadcast, the table is
         checkpointed and measured.
-    :param census: a DataFrame with about the same keys as ``rows`` that is cheaper to count.
+    :param census: a DataFrame with about the same keys as ``rows`` that is cheaper to count. Without one, salting
+        computes ``rows`` a second time, so costly rows should be checkpointed.
     """
-    spark = rows.sparkSession
-    if not may_broadcast(spark, at_most_bytes):
-        table = checkpointed(table)
-        at_most_bytes = measured_bytes(table)
-    if may_broadcast(spark, at_most_bytes):
-        return rows.join(F.broadcast(table), list(keys), how)
+    if _allows_broadcasts(rows.sparkSession):
+        if not _fits(at_most_bytes):
+            table = checkpointed(table)
+            at_most_bytes = measured_bytes(table)
+        if _fits(at_most_bytes):
+            return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows if census is None else census, keys)
     return _salted_join(rows, table, hot, list(keys), spread_by, how)
 

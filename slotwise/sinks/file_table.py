@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.functions.slots import stamp_in_name
+from slotwise.relational.chunks import in_chunks
 from slotwise.relational.lookup import lookup
 from slotwise.schema import FILE_KEY, columns
 from slotwise.sinks.formats import Derive, as_given
@@ -60,6 +61,8 @@ class FileTable(PartitionedTable):
 
     def replace_files(self, rows: DataFrame, files: DataFrame, derive: Derive = as_given) -> None:
         """Make ``rows`` all that the table holds of ``files``. A file without new rows loses its earlier ones."""
+        if "line_no" in rows.columns:
+            rows = in_chunks(rows, "line_no")
         self.replace(self._placed(rows), self._placed(files), FILE_KEY, derive)
 
     def read_near(self, files: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.functions.fields import conformed
+from slotwise.relational.chunks import in_chunks
 from slotwise.relational.lookup import lookup, measured_bytes
 from slotwise.sinks.formats import Derive, as_given, parquet_writer
 from slotwise.storage import cached, exists, first_entry, holds_data, no_rows, subpath
@@ -87,7 +88,7 @@ class PartitionedTable:
 
             if shared := [partition[innermost] for partition in partitions if partition.has_others]:
                 others = _outside_scope(stored.where(F.col(innermost).isin(shared)), scope, keys)
-                self.overwrite_partitions(conformed(derive(rows), self.schema).union(conformed(others, self.schema)))
+                self.overwrite_partitions(derive(rows).unionByName(others, allowMissingColumns=True))
             else:
                 self.overwrite_partitions(rows, derive)
         self._empty_skipped([partition for partition in partitions if not partition.has_others])
@@ -135,4 +136,5 @@ def with_place(stored: DataFrame) -> DataFrame:
 def _outside_scope(stored: DataFrame, scope: DataFrame, keys: Sequence[str]) -> DataFrame:
     replaced = scope.select(*keys)
     size = measured_bytes(replaced)
-    return lookup(with_place(stored), replaced, keys, spread_by=["_place"], how="left_anti", at_most_bytes=size)
+    kept = lookup(with_place(stored), replaced, keys, spread_by=["_place"], how="left_anti", at_most_bytes=size)
+    return in_chunks(kept, "_place")

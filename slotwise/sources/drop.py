@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from slotwise.functions.csv_text import decode_lines, is_row
 from slotwise.functions.fields import once_per_row
 from slotwise.functions.slots import file_name_of, is_csv, slot_of
+from slotwise.relational.chunks import CHUNK, chunk_of_split
 from slotwise.relational.latest import earliest_per_key, latest_per_key
 from slotwise.relational.lookup import lookup, measured_bytes
 from slotwise.schema import FILE_KEY, STATION
@@ -136,7 +137,7 @@ class Drop:
 
     def records_of(self, files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """The typed fields of the rows of the given deliveries. Lines of other deliveries are not parsed."""
-        return self.typed(self.scan(files), fields)
+        return self.typed(self.scan(files), fields).drop(CHUNK)
 
     def scan(self, files: DataFrame) -> DataFrame:
         """The first half of ``records_of``: the rows in the form that is cheapest to get. A writer may shuffle them."""
@@ -163,8 +164,10 @@ class FolderDrop(Drop):
 
     def scan(self, files: DataFrame) -> DataFrame:
         listed = self.listing.join(files.select("file_id"), "file_id", "left_semi")
-        rows = self._read_csv(modified_alongside(listed), F.col("_metadata.file_block_start").alias("_split"))
-        return lookup(rows, files, ["file_id"], spread_by=["_split"], at_most_bytes=self.per_file_bytes).drop("_split")
+        rows = self._read_csv(modified_alongside(listed), chunk_of_split())
+        # One row per megabyte shows which files are hot without reading any.
+        census = listed.select("file_id", F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / 2**20))))
+        return lookup(rows, files, ["file_id"], spread_by=[CHUNK], at_most_bytes=self.per_file_bytes, census=census)
 
     def typed(self, scanned: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         return scanned if fields is None else scanned.drop(*(name for name in self.schema.names if name not in fields))

@@ -22,6 +22,7 @@ DEFAULT_FEED = 0
 
 _FEED_FOLDER = r"\Afeed_id=([0-9]+)/"
 _ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_millis bigint"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Arrow and Hadoop may round the same modification time differently.
 _CLOCK_RESOLUTION = SECOND
 
@@ -45,12 +46,11 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of ``list_files`` for each file as it appears.
+    """The columns of ``list_files`` for each file as it appears. No file is opened.
 
     Spark's file stream notices a path once and passes over empty files, so a redelivery needs a subfolder of its own.
     """
-    reader = spark.readStream.format("binaryFile").schema("length bigint, modificationTime timestamp")
-    files = reader.load(folder, recursiveFileLookup=True)
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     return files.select(_describe(_source_path(spark, folder), F.col("length"), F.col("modificationTime")))
 
 

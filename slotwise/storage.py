@@ -68,10 +68,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder itself or lies below it."""
+    inner, outer = (qualified(spark, given).rstrip("/") + "/" for given in (path, folder))
+    return inner.startswith(outer)
+
+
 def refuse_overlap(spark: SparkSession, output: str, source: str) -> None:
     """Refuse an output that equals or contains the input, since replacing it could destroy what is being read."""
-    outer, inner = (qualified(spark, path).rstrip("/") + "/" for path in (output, source))
-    if inner.startswith(outer):
+    if is_within(spark, source, output):
         raise ValueError(f"the output {output} equals or contains the input {source}")
 
 

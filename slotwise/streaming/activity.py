@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.functions.json_text import decode_stations
 from slotwise.functions.measures import ELEVATION
-from slotwise.functions.slots import SLOT
+from slotwise.functions.slots import SLOT, stamp_of
 from slotwise.functions.times import MILLISECOND, elapsed, interval
 from slotwise.schema import columns
 from slotwise.sinks.partitioned import PartitionedTable
@@ -28,9 +28,9 @@ class StationSessions:
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SLOT):
         schema = columns(
             "id int, window_start timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, records bigint",
-            "min_elevation int, max_elevation int, window_date date",
+            "min_elevation int, max_elevation int, window_hour string",
         )
-        self._activity = PartitionedTable(spark, subpath(folder, "activity"), schema, ["window_date"])
+        self._activity = PartitionedTable(spark, subpath(folder, "activity"), schema, ["window_hour"])
         self._state_folder = subpath(folder, "state")
         self._gap = gap
 
@@ -46,9 +46,10 @@ class StationSessions:
             F.min("elevation").alias("min_elevation"),
             F.max("elevation").alias("max_elevation"),
         )
-        return increments.keep_updated(
-            increments.with_window_start(activity), self._activity, ["id", "window_start"], self._state_folder, every
-        )
+        # There is a row per station and window, so folders are hours, which an increment can afford to rewrite.
+        hour = stamp_of(F.col("window_start"), "hour")
+        windows = increments.with_window_start(activity).withColumn("window_hour", hour)
+        return increments.keep_updated(windows, self._activity, ["id", "window_start"], self._state_folder, every)
 
     def read(self) -> DataFrame:
         """Every session so far, open ones included."""

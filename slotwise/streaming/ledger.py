@@ -1,6 +1,8 @@
 """Storing each of the stream's records once, however often and however late it is handed over."""
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,8 @@ from slotwise.functions.times import time_literal
 from slotwise.schema import columns
 from slotwise.sinks.partitioned import PartitionedTable
 
+_MOST_SPANS = 32
+
 
 class RecordLedger(PartitionedTable):
     """Records in folders by ``destination`` and ``arrival_date``. Each destination is a table of its own.
@@ -38,14 +42,13 @@ class RecordLedger(PartitionedTable):
 
 
 def within_daily_spans(rows: DataFrame, time: str) -> Column:
-    """A filter for the times that lie, on some day, between the earliest and the latest of the given rows."""
-    spans = rows.groupBy(F.col(time).cast("date")).agg(F.min(time), F.max(time)).collect()
-    return _any_of([F.col(time).between(time_literal(first), time_literal(last)) for _, first, last in spans])
-
+    """A filter that passes at least the times of the given rows: on each day, from the earliest to the latest.
 
-def _any_of(conditions: list[Column]) -> Column:
-    """A disjunction as a balanced tree, which stays shallow for an increment that spans many days."""
-    if len(conditions) <= 1:
-        return conditions[0] if conditions else F.lit(False)
-    middle = len(conditions) // 2
-    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
+    Rows from very many days give one span over them all, so that the filter stays small.
+    """
+    days = rows.groupBy(F.col(time).cast("date")).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    spans = days.select("first", "last").take(_MOST_SPANS + 1)
+    if len(spans) > _MOST_SPANS:
+        spans = rows.agg(F.min(time), F.max(time)).collect()
+    conditions = (F.col(time).between(time_literal(first), time_literal(last)) for first, last in spans)
+    return reduce(operator.or_, conditions, F.lit(False))

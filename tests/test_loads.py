@@ -8,7 +8,7 @@ import pytest
 
 from slotwise.operators.completeness import IncompleteBatchError, check_batches
 from slotwise.operators.metrics import measure_columns
-from slotwise.plans.batch_etl import NoInputError, StepFailedError, run_batch_etl
+from slotwise.plans.batch_etl import NoInputError, StepFailedError, measure_and_convert, run_batch_etl
 from slotwise.plans.conversion import (
     apply_redeliveries,
     backfill,
@@ -107,6 +107,15 @@ def test_converting_again_replaces_the_same_files_only(spark, tmp_path, output,
     assert_same_rows(stored("output/parquet", "feed_id", "file_name", "elevation"), expected)
 
 
+def test_a_huge_file_of_repeated_lines_is_converted_by_many_tasks(spark, tmp_path, output, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"})
+    header, line = with_elevations(1)
+    convert_drop(spark, write_drop(tmp_path / "drop", Delivery(FIRST, [header] + [line] * 400_000)), output)
+    written = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "output")]
+    assert sum(written) == 400_000
+    assert max(written) <= 200_000
+
+
 def test_conversion_refuses_to_overwrite_its_input(spark, tmp_path):
     drop = write_drop(tmp_path / "parquet" / "drop", Delivery(FIRST, with_elevations(1)))
     with pytest.raises(ValueError, match="equals or contains"):
@@ -201,6 +210,15 @@ def test_failed_metrics_do_not_stop_conversion_and_are_resumed(spark, tmp_path,
     assert_same_rows(entries.select("run_id", "status"), [("night/1", "failed"), ("night/1", "done")])
 
 
+def test_a_resumed_run_appends_the_mean_of_the_rows_that_gave_its_range(spark, tmp_path, output, warehouse):
+    journal, converted = RunJournal(spark, f"{output}/journal", "1"), FileTable(spark, f"{output}/parquet", STATION)
+    attempts = {"first": (Unreachable(spark, warehouse.folder, "average"), (1, 3)), "second": (warehouse, (500,))}
+    for name, (reached, elevations) in attempts.items():
+        drop = open_drop(spark, write_drop(tmp_path / name, Delivery(FIRST, with_elevations(*elevations))))
+        measure_and_convert(drop, MetricTables(reached), converted, journal)
+    assert_same_rows(MetricTables(warehouse).read(), [("1", None, 1, 3, 2.0)])
+
+
 def test_a_failed_conversion_does_not_stop_the_metrics(spark, tmp_path, output, warehouse, requests, stored):
     drop = write_drop(tmp_path / "drop", Delivery(FIRST, with_elevations(1, 3)))
     (tmp_path / "output/parquet").mkdir(parents=True)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from slotwise.plans.conversion import backfill
+from slotwise.plans.landing import land_drop
 from slotwise.queries import catalog
 from slotwise.schema import HEADER, STATION
 from slotwise.sources.drop import open_drop, stream_arrivals
@@ -134,3 +135,9 @@ def test_plain_files_are_converted_as_they_appear(spark, tmp_path):
         job = ContinuousConversion(spark, str(drop), str(tmp_path / "output"))
         converted = catch_up(job, stream_arrivals(spark, str(drop)))
     assert_same_rows(converted.select("file_name", "rows_written", "max_elevation"), [("a.csv", 1, 3), ("b.csv", 1, 2)])
+
+
+def test_nothing_is_landed_inside_the_drop(spark, tmp_path):
+    put(tmp_path / "a.csv", "x")
+    with pytest.raises(ValueError, match="lies in the drop"):
+        land_drop(spark, str(tmp_path), str(tmp_path / "landed"))

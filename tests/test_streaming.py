@@ -129,6 +129,13 @@ def test_late_and_untimed_records_are_set_aside(spark, feed, folder):
     assert_same_rows(job.set_aside().select("sequence_no", "destination", "payload"), expected)
 
 
+def test_records_of_many_days_that_are_handed_over_again_count_once(spark, feed, folder):
+    records = [record(day, day * 24 * 60, sent_at=NOON + timedelta(days=day)) for day in range(40)]
+    feed(*records[:35])
+    counted = catch_up(SlotMetrics(spark, folder), feed(*records)).select("slot", "records")
+    assert_same_rows(counted, [(sent_at, 1) for _, _, sent_at, _, _ in records])
+
+
 def test_a_record_read_late_joins_two_sessions(spark, feed, folder):
     assert catch_up(StationSessions(spark, folder), feed(record(1, 5), record(2, 25))).count() == 2
     joined = catch_up(StationSessions(spark, folder), feed(record(3, 15, 7)))
