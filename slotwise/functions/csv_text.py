@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
-from slotwise.functions.fields import named, once_per_row, unpack
+from slotwise.functions.fields import named, unpack, with_column_once
 from slotwise.schema import STATION
 
 # Inside a quoted field a quote is doubled, and a backslash is plain text.
@@ -72,4 +72,4 @@ def _decode_integer(lines: DataFrame, schema: StructType, name: str) -> DataFram
     cut_out = F.substring_index(F.substring_index(padded, ",", position + 1), ",", -1)
     text = F.when(line.contains('"'), parse_csv(line, typed_only(schema, ()))[name]).otherwise(cut_out)
     digits = F.when(named(name).rlike(rf"\A{INTEGER_PATTERN}\z"), named(name))
-    return lines.withColumn(name, once_per_row(text)).withColumn(name, digits.try_cast(schema[name].dataType))
+    return with_column_once(lines, name, text).withColumn(name, digits.try_cast(schema[name].dataType))

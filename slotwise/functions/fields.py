@@ -32,17 +32,17 @@ def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def once_per_row(value: Column) -> Column:
-    """A costly value for ``withColumn`` that is computed just there.
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that is to be computed just once per row.
 
     The optimizer copies an ordinary column's expression into every filter on it, and pushes the copy down to the scan.
     Filters are not pushed below a generator.
     """
-    return F.explode(F.array(value))
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(named(name))))
 
 
 def unpack(record: Column) -> Column:
-    """A struct's fields as columns. As with ``once_per_row``, no filter on a field computes the struct again."""
+    """A struct's fields as columns. As in ``with_column_once``, no filter computes the struct again."""
     return F.inline(F.array(record))
 
 

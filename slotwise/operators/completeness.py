@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.fields import names_where
+from slotwise.functions.fields import names_where, with_column_once
 from slotwise.functions.slots import (
     SLOT,
     SLOTS_PER_BATCH,
@@ -42,7 +42,7 @@ def requests_for(feeds: DataFrame, date: str, hour: str) -> DataFrame:
 
 def with_batch(requests: DataFrame) -> DataFrame:
     """Add ``batch_start``, which is null for a malformed request."""
-    return requests.withColumn("batch_start", requested_batch(F.col("batch_date"), F.col("batch_hour")))
+    return with_column_once(requests, "batch_start", requested_batch(F.col("batch_date"), F.col("batch_hour")))
 
 
 def requested_batches(requests: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def malformed_requests(requests: DataFrame) -> DataFrame:
             "batch_hour": requested_batch(F.lit("19700101"), F.col("batch_hour")).isNull(),
         }
     )
-    return requests.withColumn("problem", problem).where(F.col("problem") != "")
+    return with_column_once(requests, "problem", problem).where(F.col("problem") != "")
 
 
 def expected_files(requests: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.fields import is_valid, once_per_row
+from slotwise.functions.fields import is_valid, with_column_once
 from slotwise.functions.json_text import decode_stations, is_json_object, json_type
 from slotwise.functions.measures import ELEVATION
 from slotwise.functions.slots import is_json
@@ -85,7 +85,7 @@ def member_types(records: DataFrame) -> DataFrame:
     payloads = once.groupBy("payload").agg(
         F.count("*").alias("records"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
     )
-    objects = payloads.withColumn("whole", once_per_row(is_json_object(F.col("payload")))).where("whole")
+    objects = with_column_once(payloads, "whole", is_json_object(F.col("payload"))).where("whole")
     members = F.explode(F.try_parse_json("payload").try_cast("map<string, variant>")).alias("member_name", "value")
     name = F.col("member_name")
     declared_type = F.when(name.isin(*TEXT_FIELDS), "string").when(name.isin(*FIELDS), "number")

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow import compute
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.times import MICROSECOND, time_literal
@@ -36,14 +37,15 @@ def export_sorted(
 def with_position(table: DataFrame) -> DataFrame:
     """Add each row's ``position``, from 1, when a Parquet folder's files are read in order of their names.
 
-    Only the row count of each file is ordered. The rows stay where they are and add their index within the file.
+    Only one count per file is gathered, which is less than Spark's own listing of the folder holds. The rows stay where
+    they are and add their index within the file.
     """
     rows = table.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    rows_before = F.zeroifnull(F.sum("count").over(earlier_files))
-    offsets = rows.groupBy("_file").count().select("_file", rows_before.alias("_rows_before"))
-    position = F.col("_rows_before") + F.col("_index") + 1
-    return lookup(rows, offsets, ["_file"], spread_by=["_index"]).select(position.alias("position"), *table.columns)
+    sizes = rows.groupBy("_file").count().toArrow().sort_by("_file")
+    rows_before = compute.subtract(compute.cumulative_sum(sizes["count"]), sizes["count"])
+    offsets = table.sparkSession.createDataFrame(sizes.append_column("_rows_before", rows_before))
+    placed = lookup(rows, offsets, ["_file"], spread_by=["_index"], at_most_bytes=2 * sizes.nbytes)
+    return placed.select((F.col("_rows_before") + F.col("_index") + 1).alias("position"), *table.columns)
 
 
 class TimedArchive:

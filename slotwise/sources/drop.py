@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.functions.csv_text import decode_lines, is_row
-from slotwise.functions.fields import once_per_row
+from slotwise.functions.fields import with_column_once
 from slotwise.functions.slots import file_name_of, is_csv, slot_of
 from slotwise.relational.chunks import CHUNK, chunk_of_split
 from slotwise.relational.latest import earliest_per_key, latest_per_key
@@ -62,7 +62,7 @@ def with_slot(files: DataFrame) -> DataFrame:
 
 def only_slotted(files: DataFrame) -> DataFrame:
     """The rows whose file name carries a slot, with that ``slot``."""
-    return with_slot(files).withColumn("slot", once_per_row(F.col("slot"))).where(F.col("slot").isNotNull())
+    return with_column_once(files, "slot", slot_of(F.col("file_name"))).where(F.col("slot").isNotNull())
 
 
 def only_rows(lines: DataFrame) -> DataFrame:
