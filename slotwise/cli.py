@@ -61,6 +61,7 @@ ARGUMENTS = {
     "--average-table": {"default": AVERAGE_TABLE},
     "--prefix": {"default": CONVERTED_PREFIX, "help": "where in the output folder the Parquet files go"},
     "--grain": {"default": "hour", "choices": STAMP_DIGITS, "help": "the period that one output folder holds"},
+    "--sort-by": {"nargs": "+", "default": (), "metavar": "COLUMN", "help": "sort each output file by these"},
     "--required": {"nargs": "+", "default": FIELDS, "choices": FIELDS, "help": "the fields that must be filled"},
     "--requests": {"help": "folder with the table batch_requests"},
     "--batch": {"nargs": 2, "metavar": ("DATE", "HOUR"), "help": "one batch for every feed, as in 20240228 7"},
@@ -82,7 +83,8 @@ def _metrics(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _convert(spark: SparkSession, given: Namespace) -> DataFrame:
     """Convert the CSV files to Parquet, replacing their earlier output."""
-    return convert_drop(spark, given.input, given.output, given.prefix, columns(given.schema or STATION), given.grain)
+    schema = columns(given.schema or STATION)
+    return convert_drop(spark, given.input, given.output, given.prefix, schema, given.grain, given.sort_by)
 
 
 def _land(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -206,7 +208,7 @@ def _query(spark: SparkSession, given: Namespace) -> DataFrame:
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]] = {
     "metrics": (_metrics, "input --warehouse --run-id --column --schema --min-max-table --average-table"),
-    "convert": (_convert, "input output --prefix --schema --grain"),
+    "convert": (_convert, "input output --prefix --schema --grain --sort-by"),
     "land": (_land, "input output"),
     "check": (_check, "input --batch --requests --on-incomplete"),
     "refetch": (_refetch, "input store output --batch --requests"),

@@ -122,7 +122,7 @@ def _with_cells(drop: Drop, files: DataFrame) -> DataFrame:
         return F.when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
     with_text = drop.lines.where(has_text(F.col("line")))
-    lines = lookup(with_text, files, ["file_id"], spread_by=["line_no"], census=drop.lines)
+    lines = lookup(with_text, files, ["file_id"], spread_by=["line_no"], census=drop.lines, selective=True)
     return lines.withColumn("cells", F.transform(raw_cells, unquoted))
 
 

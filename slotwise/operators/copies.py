@@ -40,7 +40,7 @@ def content_digests(drop: Drop) -> DataFrame:
     with_gaps = digests.where(~gapless).select("file_id")
     if with_gaps.isEmpty():
         return digests
-    lines = lookup(drop.lines, with_gaps, ["file_id"], spread_by=["line_no"], how="left_semi")
+    lines = lookup(drop.lines, with_gaps, ["file_id"], spread_by=["line_no"], how="left_semi", selective=True)
     return digests.where(gapless).unionByName(_digests(_renumbered(lines)))
 
 

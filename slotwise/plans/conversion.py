@@ -34,14 +34,18 @@ def convert_drop(
     prefix: str = CONVERTED_PREFIX,
     schema: StructType = STATION,
     grain: str = "hour",
+    sort_by: Sequence[str] = (),
 ) -> DataFrame:
     """Convert every CSV file to Parquet under ``output_folder/prefix`` and return what the output then holds.
 
     Earlier output of the same files is replaced, and that of other files stays.
+
+    :param grain: the period that one output folder holds: ``day``, ``hour`` or ``slot``.
+    :param sort_by: columns by which each output file is sorted.
     """
     folder = subpath(output_folder, prefix)
     refuse_overlap(spark, folder, input_folder)
-    drop, table = open_drop(spark, input_folder, schema), FileTable(spark, folder, schema, grain)
+    drop, table = open_drop(spark, input_folder, schema), FileTable(spark, folder, schema, grain, sort_by=sort_by)
     convert_files(drop, drop.csv_files, table)
     return table.read()
 

@@ -17,6 +17,8 @@ from slotwise.storage import checkpointed, is_within, refuse_overlap, subpath
 
 log = logging.getLogger(__name__)
 
+_SAME_DELIVERY = [*FILE_KEY, "file_id", "modified_at", "size_bytes", "deliveries"]
+
 
 class LandingZone:
     """Raw lines under ``data/`` and a ``manifest/`` with a row per file, which is the only trace of an empty one.
@@ -33,13 +35,15 @@ class LandingZone:
         self.manifest = FileTable(spark, subpath(folder, "manifest"), f"{delivery}, {totals}", grain="day")
 
     def land(self, drop: Drop, files: DataFrame) -> None:
-        """Store current files in place of earlier ones of the same key.
+        """Store current files in place of earlier ones of the same key. Those already stored are not copied again.
 
         The manifest follows once the lines are in. It counts what was stored, from the lengths beside the text.
         """
         refuse_overlap(drop.spark, self.folder, drop.folder)
         if isinstance(drop, FolderDrop) and is_within(drop.spark, self.folder, drop.folder):
             raise ValueError(f"{self.folder} lies in the drop, so its files would be landed by the next run")
+        if self.manifest.exists():
+            files = checkpointed(files.join(self.manifest.read_near(files), _SAME_DELIVERY, "left_anti"))
         key = landed_key(F.col("file_name"))
         added = {"object_key": key, "line_bytes": F.octet_length("line")}
         self.lines.replace_files(drop.attach(drop.lines, files), files, derive=lambda lines: lines.withColumns(added))

@@ -6,7 +6,7 @@ from slotwise.models.dialects import detect_dialects, recover_rows
 from slotwise.plans.learning import fill_elevations, learn_zones, score_drop
 from slotwise.sources.drop import open_drop
 from slotwise.sources.tables import read_table
-from slotwise.storage import work_folder
+from slotwise.storage import checkpointed, work_folder
 
 
 def station_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,4 +27,4 @@ def faulty_delivery_scores(spark: SparkSession, folder: str) -> DataFrame:
 def csv_dialect_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the CSV files that break the declared layout, each read in the dialect found for its file."""
     drop = open_drop(spark, folder)
-    return recover_rows(drop, detect_dialects(drop))
+    return recover_rows(drop, checkpointed(detect_dialects(drop)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from slotwise.session import shuffle_partitions
 from slotwise.storage import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
@@ -15,6 +16,8 @@ BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_VALUE = 8
 _BYTES_PER_ROW = 16
 _SHARES_PER_PARTITION = 4
+# A sieve has at most this many words of 64 bits. With ten million keys it lets 2 in 100 other rows through.
+_SIEVE_WORDS = 2**21
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -47,6 +50,7 @@ def lookup(
     how: str = "inner",
     at_most_bytes: int | None = None,
     census: DataFrame | None = None,
+    selective: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if the table is shown to be small, else with hot keys salted.
 
@@ -56,6 +60,8 @@ def lookup(
         checkpointed and measured.
     :param census: a DataFrame with about the same keys as ``rows`` that is cheaper to count. Without one, salting
         computes ``rows`` a second time, so costly rows should be checkpointed.
+    :param selective: whether many rows may have no partner. An inner or semi join then sifts most of those out before
+        it shuffles.
     """
     if _allows_broadcasts(rows.sparkSession):
         if not _fits(at_most_bytes):
@@ -64,9 +70,29 @@ def lookup(
         if _fits(at_most_bytes):
             return rows.join(F.broadcast(table), list(keys), how)
     hot = hot_keys(rows if census is None else census, keys)
+    if selective and how in ("inner", "left_semi"):
+        rows = sifted(rows, table, keys)
     return _salted_join(rows, table, hot, list(keys), spread_by, how)
 
 
+def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is in the table and a few others, without a shuffle of the rows.
+
+    The sieve is a blocked Bloom filter in the form of a table: each key sets two bits of one word. Its size is fixed,
+    so it can be broadcast however large the table is. Spark adds such a filter by itself only for very small tables.
+    """
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    first, second = (F.expr(f"shiftleft(1L, int(shiftright(_fingerprint, {start}) & 63))") for start in (40, 50))
+    place = {"_word": F.pmod("_fingerprint", F.lit(_SIEVE_WORDS)), "_bits": first.bitwiseOR(second)}
+
+    def placed(keyed: DataFrame) -> DataFrame:
+        return keyed.withColumn("_fingerprint", fingerprint).withColumns(place)
+
+    sieve = placed(table).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    passed = placed(rows).join(F.broadcast(sieve), "_word").where("_set & _bits = _bits")
+    return passed.drop("_fingerprint", "_word", "_bits", "_set")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that hold more than one fair share of the rows, with the number of ``_shards`` that each needs.
 
@@ -74,15 +100,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     fraction = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    shards = counts.select(*keys, F.ceil(fraction * _shares(rows.sparkSession)).alias("_shards"))
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    shards = counts.select(*keys, F.ceil(fraction * shares).alias("_shards"))
     return checkpointed(shards.where(F.col("_shards") > 1))
 
 
-def _shares(spark: SparkSession) -> int:
-    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return _SHARES_PER_PARTITION * int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _salted_join(
     rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
 ) -> DataFrame:

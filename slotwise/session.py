@@ -23,3 +23,9 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     """A session with the library's settings and then the given ones."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session cuts a shuffle, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

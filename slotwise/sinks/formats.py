@@ -3,14 +3,18 @@
 import secrets
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from slotwise.functions.csv_text import QUOTING
+from slotwise.functions.fields import named
 from slotwise.relational.chunks import CHUNK
+from slotwise.session import shuffle_partitions
 
-COMPRESSION = "gzip"
+COMPRESSION_SETTING = "spark.slotwise.compression"
+DEFAULT_COMPRESSION = "gzip"
 ROWS_PER_FILE = 10_000_000
+# A file's name has its task's number in five digits. With a sixth, names would no longer sort in task order.
+MOST_SORTING_TASKS = 100_000
 
 # Spark's defaults would trim text, quote empty text and cut times to milliseconds.
 _LOSSLESS_CSV = {
@@ -53,8 +57,7 @@ def parquet_writer(
         which get equal shares of the rows. Reading tasks get equal shares of the compressed bytes, so the one that
         meets a long run of repeated lines would do most of the work.
     """
-    writer = _in_folders(rows, partition_by, sort_by, derive)
-    return writer.format("parquet").options(compression=COMPRESSION, maxRecordsPerFile=ROWS_PER_FILE)
+    return _as_parquet(_in_folders(rows, partition_by, sort_by, derive), rows.sparkSession, ROWS_PER_FILE)
 
 
 def csv_writer(rows: DataFrame, partition_by: Sequence[str] = (), *, header: bool = True) -> DataFrameWriter:
@@ -71,6 +74,15 @@ def sorted_writer(
     :param tie_break: a deterministic value that tells rows with equal sort columns apart. A range partitioner never
         separates equal keys, so without it one frequent key would be sorted and written by one task.
     """
-    order = [F.col(name).asc_nulls_last() for name in sort_by]
-    ordered = rows.withColumn("_tie_break", tie_break).orderBy(*order, "_tie_break").drop("_tie_break")
-    return ordered.write.format("parquet").options(compression=COMPRESSION, maxRecordsPerFile=rows_per_file)
+    order = [*(named(name).asc_nulls_last() for name in sort_by), "_tie_break"]
+    keyed = rows.withColumn("_tie_break", tie_break)
+    if shuffle_partitions(rows.sparkSession) > MOST_SORTING_TASKS:
+        ordered = keyed.repartitionByRange(MOST_SORTING_TASKS, *order).sortWithinPartitions(*order)
+    else:
+        ordered = keyed.orderBy(*order)
+    return _as_parquet(ordered.drop("_tie_break").write, rows.sparkSession, rows_per_file)
+
+
+def _as_parquet(writer: DataFrameWriter, spark: SparkSession, rows_per_file: int) -> DataFrameWriter:
+    compression = spark.conf.get(COMPRESSION_SETTING, DEFAULT_COMPRESSION)
+    return writer.format("parquet").options(compression=compression, maxRecordsPerFile=rows_per_file)

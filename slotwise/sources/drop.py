@@ -109,11 +109,9 @@ class Drop:
         """A bound for tables with a row per delivery: its listed values and as much again for what is derived."""
         return 2 * measured_bytes(self.listing)
 
-    def attach(self, rows: DataFrame, files: DataFrame, spread_by: Sequence[str] = ("line_no",)) -> DataFrame:
-        """Keep the rows that come from the given files and add the files' columns. One file may hold most rows."""
-        return lookup(
-            rows, files, ["file_id"], spread_by=spread_by, at_most_bytes=self.per_file_bytes, census=self.lines
-        )
+    def attach(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """Keep the lines that come from the given files and add the files' columns. One file may hold most lines."""
+        return self._join_files(lines, files, "line_no", census=self.lines)
 
     def parse(self, lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """Add the typed fields of the column ``line``."""
@@ -147,6 +145,12 @@ class Drop:
         """The second half of ``records_of``."""
         return self.parse(scanned, fields).drop("line_no", "line")
 
+    def _join_files(self, rows: DataFrame, files: DataFrame, spread_by: str, census: DataFrame) -> DataFrame:
+        size = self.per_file_bytes
+        return lookup(
+            rows, files, ["file_id"], spread_by=[spread_by], at_most_bytes=size, census=census, selective=True
+        )
+
 
 class FolderDrop(Drop):
     """A drop of plain files.
@@ -167,7 +171,7 @@ class FolderDrop(Drop):
         rows = self._read_csv(modified_alongside(listed), chunk_of_split())
         # One row per megabyte shows which files are hot without reading any.
         census = listed.select("file_id", F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / 2**20))))
-        return lookup(rows, files, ["file_id"], spread_by=[CHUNK], at_most_bytes=self.per_file_bytes, census=census)
+        return self._join_files(rows, files, CHUNK, census)
 
     def typed(self, scanned: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         return scanned if fields is None else scanned.drop(*(name for name in self.schema.names if name not in fields))

@@ -8,7 +8,7 @@ from tests.tables import Delivery, slot_name, write_drop
 
 CALLS = {
     "metrics": ("{input} --warehouse {warehouse} --run-id 1 --column lat", "average_lat"),
-    "convert": ("{input} {output} --grain day", "slot_day"),
+    "convert": ("{input} {output} --grain day --sort-by id", "slot_day"),
     "land": ("{input} {output}", "text_bytes"),
     "check": ("{input} --requests {input}", "missing_minutes"),
     "refetch": ("{input} {input} {output} --batch 20240310 1", "batch_complete"),

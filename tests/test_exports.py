@@ -13,6 +13,7 @@ from slotwise.plans.archive import TimedArchive, compact_archive, export_sorted,
 from slotwise.plans.exports import export_json_records, export_slot_csv
 from slotwise.queries.formats import sorted_parquet_export
 from slotwise.schema import FIELDS, TABLES
+from slotwise.sinks import formats
 from slotwise.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import data_files, frame, slot_name
@@ -71,6 +72,14 @@ def test_identical_rows_are_sorted_by_many_tasks_into_bounded_files(spark, tmp_p
     assert len({name.split("-")[1] for name, keys in files.items() if 500 in keys}) >= 4
 
 
+def test_a_sort_uses_no_more_tasks_than_file_names_can_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(formats, "MOST_SORTING_TASKS", 3)
+    spark.range(1_000, 0, -1).write.parquet(str(tmp_path / "input"))
+    exported = export_sorted(spark.read.parquet(str(tmp_path / "input")), str(tmp_path / "output"), ["id"])
+    assert len(data_files(tmp_path / "output")) == 3
+    assert_same_rows(with_position(exported), [(number, number) for number in range(1, 1_001)])
+
+
 @pytest.mark.parametrize("end", [datetime(2024, 2, 26, 23, 50, 1), datetime(2024, 2, 27)])
 def test_a_range_opens_no_file_of_other_days(spark, tmp_path, end):
     names = [slot_name(23, 50, 25), slot_name(0, 0, 26), slot_name(23, 50, 26), slot_name(0, 0, 27), "odd.csv"]

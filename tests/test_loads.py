@@ -153,6 +153,16 @@ def test_landing_keeps_lines_unchanged_and_replaces_a_key(spark, tmp_path, outpu
     assert_same_rows(stored("output/manifest", "file_name", "line_count"), [(FIRST, 4), ("notes.txt", 0)])
 
 
+def test_landing_again_copies_only_what_is_new(spark, tmp_path, output, stored):
+    deliveries = [Delivery(FIRST, ["first"]), Delivery(SECOND, ["second"])]
+    land_drop(spark, write_drop(tmp_path / "drop", deliveries[0]), output)
+    landed = data_files(tmp_path / "output/data")
+    manifest = land_drop(spark, write_drop(tmp_path / "grown", *deliveries), output)
+    assert_same_rows(manifest.select("file_id", "text_bytes"), [(1, 5), (2, 6)])
+    assert_same_rows(stored("output/data", "line"), [("first",), ("second",)])
+    assert landed < data_files(tmp_path / "output/data")
+
+
 def test_refetching_lands_only_absent_files_and_only_once(spark, tmp_path, output, requests, stored, caplog):
     deliveries = Delivery(FIRST, ["stored"]), Delivery(SECOND, ["absent"]), Delivery(slot_name(13), ["not asked for"])
     drop = write_drop(tmp_path / "drop", *deliveries, store_objects=[(1, f"data/{FIRST}", 0, LATER)])

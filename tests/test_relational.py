@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slotwise.relational import lookup as lookups
 from slotwise.relational.components import connected_components
 from slotwise.relational.latest import earliest_per_key, latest_per_key
-from slotwise.relational.lookup import hot_keys, lookup, measured_bytes
+from slotwise.relational.lookup import hot_keys, lookup, measured_bytes, sifted
 from slotwise.relational.ranges import BLOCK, blocks_of_positions, blocks_of_ranges
 from slotwise.relational.timeline import running_sums, with_next
 from tests.comparison import assert_same_rows, plan_of
@@ -43,8 +43,19 @@ def events(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(skewed, table, without_broadcasts, how):
-    assert_same_rows(lookup(skewed, table, ["key"], spread_by=["id"], how=how), skewed.join(table, "key", how))
+@pytest.mark.parametrize("selective", [False, True])
+def test_a_salted_lookup_equals_a_plain_join(skewed, table, without_broadcasts, how, selective):
+    joined = lookup(skewed, table, ["key"], spread_by=["id"], how=how, selective=selective)
+    assert_same_rows(joined, skewed.join(table, "key", how))
+
+
+@pytest.mark.parametrize(("words", "most_passed"), [(1, 50_000), (256, 2_500)])
+def test_a_sieve_of_any_size_passes_every_row_with_a_partner(spark, monkeypatch, words, most_passed):
+    monkeypatch.setattr(lookups, "_SIEVE_WORDS", words)
+    rows, wanted = spark.range(50_000).select(F.col("id").cast("int")), range(0, 50_000, 50)
+    passed = [row.id for row in sifted(rows, spark.range(wanted.start, wanted.stop, wanted.step), ["id"]).collect()]
+    assert set(wanted) <= set(passed)
+    assert len(set(passed)) == len(passed) <= most_passed
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, table, without_broadcasts, configure):

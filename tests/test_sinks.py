@@ -2,6 +2,7 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def test_a_failed_rewrite_leaves_the_earlier_rows(spark, table):
     assert_same_rows(table.read(), ROWS)
 
 
+def test_writing_tasks_that_die_and_are_run_again_double_no_row(spark, table):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made to fail")
+
+    rows, scope = frame(spark, SCHEMA, [(3, 31, "b"), (5, 50, "d")]), frame(spark, SCHEMA, ROWS[3:4])
+    table.replace(rows, scope, ["key"], derive=lambda balanced: balanced.mapInArrow(die_once, SCHEMA))
+    assert_same_rows(table.read(), [*ROWS[:3], (3, 31, "b"), (4, 40, "c"), (5, 50, "d")])
+
+
 def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, table, tmp_path):
     # This is where the output of a finished task waits for the end of its job.
     shutil.copytree(tmp_path / "part=b", tmp_path / "_temporary/0/task_202402281200_0001_m_000000/part=d")
@@ -68,6 +80,12 @@ def test_files_are_gzip_compressed(table, tmp_path):
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"GZIP"}
 
 
+def test_the_session_may_choose_another_compression(spark, tmp_path, configure):
+    configure({"spark.slotwise.compression": "zstd"})
+    SnapshotTable(spark, str(tmp_path)).publish(spark.range(3))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"ZSTD"}
+
+
 def test_a_snapshot_counts_only_once_it_is_finished(spark, tmp_path):
     snapshots = SnapshotTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -103,9 +121,9 @@ def test_appending_once_adds_only_absent_keys(spark, tmp_path, in_catalog):
     assert_same_rows(warehouse.read("results", columns("value int")), [(0,), (10,), (20,), (20,)])
 
 
-def test_a_jdbc_warehouse_sends_absent_rows_with_the_sessions_options(spark, monkeypatch):
+def test_a_jdbc_warehouse_sends_absent_rows_with_the_sessions_options(spark, monkeypatch, configure):
     # No database is involved. The address and the login are made up for the test.
-    spark.conf.set("spark.slotwise.jdbc.user", "loader")
+    configure({"spark.slotwise.jdbc.user": "loader"})
     stored, sent = frame(spark, "KEY int, VALUE int, PART string", ROWS[:1]), []
     monkeypatch.setattr(DataFrameReader, "load", lambda reader, **options: stored)
     monkeypatch.setattr(DataFrameWriter, "save", lambda writer, **options: sent.append((writer._df, options)))
