@@ -36,14 +36,13 @@ from slotwise.streaming.increments import StreamingJob
 from slotwise.streaming.metrics import RunningMetrics, SlotMetrics, TrailingMetrics
 from slotwise.streaming.tables import FirstSightings, LiveMasterList, RecordTables
 
+WINDOWED_JOBS = {"trailing-metrics": TrailingMetrics, "sessions": StationSessions, "load-and-lag": LoadAndLag}
 RECORD_JOBS = {
     "tables": RecordTables,
     "first-sightings": FirstSightings,
     "master-list": LiveMasterList,
     "slot-metrics": SlotMetrics,
-    "trailing-metrics": TrailingMetrics,
-    "sessions": StationSessions,
-    "load-and-lag": LoadAndLag,
+    **WINDOWED_JOBS,
 }
 
 ARGUMENTS = {
@@ -52,7 +51,7 @@ ARGUMENTS = {
     "table": {"help": "a Parquet file or a folder of them"},
     "store": {"help": "the object store, or a folder with its listing as table store_objects"},
     "job": {"choices": RECORD_JOBS},
-    "name": {"help": "name of a function in slotwise.queries"},
+    "name": {"help": "one of the queries that docs/queries.md describes"},
     "--warehouse": {"required": True, "help": "where result tables are: a folder, catalog:NAMESPACE or a jdbc: URL"},
     "--run-id": {"required": True, "help": "names the run; give the same one to retry it"},
     "--column": {"default": "elevation", "help": "the column to measure"},
@@ -69,6 +68,7 @@ ARGUMENTS = {
     "--by": {"nargs": "+", "default": STATION_ORDER, "metavar": "COLUMN", "help": "the sort columns"},
     "--stations": {"help": "folder with the table stations, if the input has none"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running; without it, stop when caught up"},
+    "--horizon": {"type": int, "metavar": "HOURS", "help": "forget windows this old, and ignore later rows for them"},
     "--save": {"metavar": "FOLDER", "help": "publish the whole result there as Parquet"},
 }
 
@@ -178,7 +178,13 @@ def _stream_metrics(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, given: Namespace) -> DataFrame:
     """Keep one of the tables that are built from the JSON stream."""
-    return _follow(RECORD_JOBS[given.job](spark, given.output), stream_records(spark, given.input), given)
+    if given.horizon and given.job not in WINDOWED_JOBS:
+        raise SystemExit(f"only {', '.join(WINDOWED_JOBS)} take a horizon")
+    options = {"horizon": timedelta(hours=given.horizon)} if given.horizon else {}
+    job = RECORD_JOBS[given.job](spark, given.output, **options)
+    if isinstance(job, LiveMasterList):
+        job.add_listed(read_table(spark, given.stations or given.input, "stations"))
+    return _follow(job, stream_records(spark, given.input), given)
 
 
 def _stream_convert(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -223,7 +229,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]]
     "export-csv": (_export_csv, "table output"),
     "export-json": (_export_json, "table output"),
     "stream-metrics": (_stream_metrics, "input output --warehouse --min-max-table --average-table --every"),
-    "stream": (_stream, "job input output --every"),
+    "stream": (_stream, "job input output --every --horizon --stations"),
     "stream-convert": (_stream_convert, "input output --every"),
     "stream-notices": (_stream_notices, "input output --every"),
     "query": (_query, "name input --save"),

@@ -22,6 +22,7 @@ from slotwise.functions.slots import (
 from slotwise.functions.times import DAY, HOUR, MINUTE, SECOND, elapsed, floor_time, interval, times_from
 from slotwise.relational.lookup import lookup
 from slotwise.schema import FILE_KEY
+from slotwise.session import shuffle_partitions
 from slotwise.sources.drop import Drop, only_slotted
 from slotwise.storage import checkpointed
 
@@ -88,7 +89,7 @@ def undelivered_slots(requests: DataFrame, drop: Drop) -> DataFrame:
     days = times_from(first_day, elapsed(first_day, F.col("last"), DAY) + 1, DAY)
     owed = (
         spans.withColumn("day", F.explode(days))
-        .repartition(drop.spark.sparkContext.defaultParallelism, "feed_id", "day")
+        .repartition(shuffle_partitions(drop.spark), "feed_id", "day")
         .withColumn("slot", F.explode(times_from(F.col("day"), DAY // SLOT, SLOT)))
         .where(F.col("slot").between(F.col("first"), F.col("last")))
     )

@@ -49,9 +49,13 @@ def append_metrics(
 
 
 def log_preview(drop: Drop, count: int = PREVIEW_ROWS) -> None:
-    """Log the first rows that a scan of the largest CSV files meets. The scan stops as soon as it has enough."""
-    largest = drop.csv_files.orderBy(F.desc("size_bytes"), "file_id").select("file_id").take(count)
-    rows = drop.records().where(F.col("file_id").isin([file.file_id for file in largest])).drop("file_id").take(count)
+    """Log the first rows that a scan of the newest CSV files meets. The scan stops as soon as it has enough.
+
+    Whatever replaces one of the newest deliveries is among them too, so the listing need not be shuffled.
+    """
+    newest = only_csv(drop.deliveries).orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(count)
+    file_ids = [file.file_id for file in latest_per_key(newest, FILE_KEY, ARRIVAL_ORDER).collect()]
+    rows = drop.records().where(F.col("file_id").isin(file_ids)).drop("file_id").take(count)
     log.info("preview of %d rows in %s:\n%s", len(rows), drop.folder, "\n".join(str(tuple(row)) for row in rows))
 
 

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from slotwise.schema import TABLES
 from slotwise.storage import exists, subpath
 
+# A stream works off a backlog in increments of at most this size, and saves its progress after each.
+INCREMENT_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder keeps the table of this name."""
@@ -26,8 +29,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_incremen
     """A declared table as a stream, which grows as files are added to it."""
     if not has_table(spark, folder, name):
         raise FileNotFoundError(f"{folder} has no table {name}")
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    limit = {"maxFilesPerTrigger": files_per_increment} if files_per_increment else INCREMENT_LIMIT
+    reader = spark.readStream.schema(TABLES[name]).options(**limit)
     # A stream accepts a single file only as the match of a pattern.
     return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -23,9 +23,11 @@ class StationSessions:
     again in every increment. Here the stream keeps one summary per station and tumbling window as long as the gap.
     No session can break inside such a window, so sessions are chains of summaries, and a record that is read late
     joins two of them simply by filling the window in between.
+
+    :param horizon: bounds the state; see ``increments.by_arrival_window``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SLOT):
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SLOT, horizon: timedelta | None = None):
         schema = columns(
             "id int, window_start timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, records bigint",
             "min_elevation int, max_elevation int, window_hour string",
@@ -33,13 +35,12 @@ class StationSessions:
         self._activity = PartitionedTable(spark, subpath(folder, "activity"), schema, ["window_hour"])
         self._state_folder = subpath(folder, "state")
         self._gap = gap
+        self._horizon = horizon
 
-    def start(
-        self, records: DataFrame, every: timedelta | None = None, horizon: timedelta | None = None
-    ) -> StreamingQuery:
-        """Follow the records, keeping the summaries in ``activity/``. See ``by_arrival_window`` for ``horizon``."""
+    def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, keeping the summaries in ``activity/``."""
         identified = decode_stations(records, "payload", ["id", "elevation"]).where(F.col("id").isNotNull())
-        activity = increments.by_arrival_window(identified, ["id"], self._gap, horizon).agg(
+        activity = increments.by_arrival_window(identified, ["id"], self._gap, self._horizon).agg(
             F.min("arrived_at").alias("first_at"),
             F.max("arrived_at").alias("last_at"),
             F.count("*").alias("records"),
@@ -70,9 +71,13 @@ class LoadAndLag:
     """Volume and delay per shard key and ten minutes of arrival time. No payload is parsed.
 
     Nearly all records share one shard key, which is harmless because each task sums its own rows first.
+
+    :param horizon: bounds the state; see ``increments.by_arrival_window``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, delayed_after: timedelta = SLOT):
+    def __init__(
+        self, spark: SparkSession, folder: str, delayed_after: timedelta = SLOT, horizon: timedelta | None = None
+    ):
         schema = columns(
             "shard_key string, window_start timestamp_ntz, records bigint, payload_bytes bigint",
             "delayed_records bigint, ahead_records bigint, untimed_records bigint, max_lag_ms bigint, window_date date",
@@ -80,14 +85,13 @@ class LoadAndLag:
         self._windows = PartitionedTable(spark, subpath(folder, "windows"), schema, ["window_date"])
         self._state_folder = subpath(folder, "state")
         self._delayed_after = delayed_after
+        self._horizon = horizon
 
-    def start(
-        self, records: DataFrame, every: timedelta | None = None, horizon: timedelta | None = None
-    ) -> StreamingQuery:
-        """Follow the records, keeping the figures in ``windows/``. See ``by_arrival_window`` for ``horizon``."""
+    def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, keeping the figures in ``windows/``."""
         lagged = records.withColumn("lag", elapsed(F.col("sent_at"), F.col("arrived_at"), MILLISECOND))
         lag = F.col("lag")
-        load = increments.by_arrival_window(lagged, ["shard_key"], SLOT, horizon).agg(
+        load = increments.by_arrival_window(lagged, ["shard_key"], SLOT, self._horizon).agg(
             F.count("*").alias("records"),
             F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
             F.count_if(lag > self._delayed_after // MILLISECOND).alias("delayed_records"),

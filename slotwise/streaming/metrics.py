@@ -127,9 +127,11 @@ class TrailingMetrics:
 
     A sliding window would update 24 entries for each record. Here each record updates the summary of its hour, and
     only those summaries are merged into windows.
+
+    :param horizon: bounds the state; see ``increments.by_arrival_window``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, span: timedelta = DAY):
+    def __init__(self, spark: SparkSession, folder: str, span: timedelta = DAY, horizon: timedelta | None = None):
         if span <= timedelta() or span % HOUR:
             raise ValueError(f"the span must be a whole number of hours, not {span}")
         summary = "count_elevation bigint, sum_elevation double, min_elevation int, max_elevation int"
@@ -137,13 +139,12 @@ class TrailingMetrics:
         self._hours = PartitionedTable(spark, subpath(folder, "hours"), hours, ["window_date"])
         self._state_folder = subpath(folder, "state")
         self._span = span
+        self._horizon = horizon
 
-    def start(
-        self, records: DataFrame, every: timedelta | None = None, horizon: timedelta | None = None
-    ) -> StreamingQuery:
-        """Follow the records, keeping the summaries in ``hours/``. See ``by_arrival_window`` for ``horizon``."""
+    def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, keeping the summaries in ``hours/``."""
         measured = _with_elevation(records).where(F.col("elevation").isNotNull())
-        hours = increments.by_arrival_window(measured, [], HOUR, horizon).agg(*ELEVATION.summary())
+        hours = increments.by_arrival_window(measured, [], HOUR, self._horizon).agg(*ELEVATION.summary())
         return increments.keep_updated(
             increments.with_window_start(hours), self._hours, ["window_start"], self._state_folder, every
         )

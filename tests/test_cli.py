@@ -23,7 +23,7 @@ CALLS = {
     "export-csv": ("{input}/station_archive.parquet {output}", "stations.2024"),
     "export-json": ("{input}/stations.parquet {output}", "payload"),
     "stream-metrics": ("{input} {output} --warehouse {warehouse}", "average_elevation"),
-    "stream": ("sessions {input} {output}", "session_start"),
+    "stream": ("sessions {input} {output} --horizon 48", "session_start"),
     "stream-convert": ("{input} {output}", "rows_written"),
     "stream-notices": ("{input} {output}", "wait_seconds"),
     "query": ("delivery_gaps {input}", "gap_slots"),

@@ -1,6 +1,8 @@
 """Every query that has a statement in SQL gives that statement's result."""
 
+import re
 from inspect import getmodule
+from pathlib import Path
 
 import pytest
 
@@ -30,3 +32,8 @@ def test_on_awkward_tables_with_salted_joins_in_a_foreign_time_zone(
 @pytest.mark.parametrize(("query", "sql"), STATED)
 def test_on_empty_tables(spark, empty_folder, query, sql):
     assert_matches_sql(query(spark, empty_folder), sql, empty_folder)
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert set(re.findall(r"^### (\w+)$", guide, re.MULTILINE)) == set(catalog())

@@ -144,8 +144,8 @@ def test_a_record_read_late_joins_two_sessions(spark, feed, folder):
 
 def test_a_horizon_bounds_the_state_and_keeps_finished_windows(spark, feed, folder):
     feed(*(record(number, 10 * number) for number in range(20)))
-    job = LoadAndLag(spark, folder)
-    query = job.start(feed(record(20, 1_000)), horizon=timedelta(hours=1))
+    job = LoadAndLag(spark, folder, horizon=timedelta(hours=1))
+    query = job.start(feed(record(20, 1_000)))
     query.awaitTermination()
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
     assert job.read().count() == 21
