@@ -29,7 +29,7 @@ from slotwise.sinks.warehouse import open_warehouse
 from slotwise.sources.drop import open_drop, stream_arrivals
 from slotwise.sources.objects import stream_records
 from slotwise.sources.tables import read_table
-from slotwise.storage import no_rows
+from slotwise.storage import no_rows, refuse_overlap
 from slotwise.streaming.activity import LoadAndLag, StationSessions
 from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion
 from slotwise.streaming.increments import StreamingJob
@@ -150,24 +150,29 @@ def _merge(spark: SparkSession, given: Namespace) -> DataFrame:
     return merge_deliveries(spark, given.input, stations, given.output).groupBy("action").count()
 
 
+def _table(spark: SparkSession, given: Namespace) -> DataFrame:
+    refuse_overlap(spark, given.output, given.table)
+    return spark.read.parquet(given.table)
+
+
 def _sort(spark: SparkSession, given: Namespace) -> DataFrame:
     """Rewrite a Parquet table sorted within and across its files."""
-    return export_sorted(spark.read.parquet(given.table), given.output, given.by)
+    return export_sorted(_table(spark, given), given.output, given.by)
 
 
 def _compact(spark: SparkSession, given: Namespace) -> DataFrame:
     """Compact converted or archived rows into few files per day, without stored headers and repeats."""
-    return compact_archive(spark.read.parquet(given.table), given.output)
+    return compact_archive(_table(spark, given), given.output)
 
 
 def _export_csv(spark: SparkSession, given: Namespace) -> DataFrame:
     """Write converted or archived rows as CSV files by slot."""
-    return export_slot_csv(spark.read.parquet(given.table), given.output)
+    return export_slot_csv(_table(spark, given), given.output)
 
 
 def _export_json(spark: SparkSession, given: Namespace) -> DataFrame:
     """Write stations as JSON records in the senders' form."""
-    return export_json_records(spark.read.parquet(given.table), given.output)
+    return export_json_records(_table(spark, given), given.output)
 
 
 def _stream_metrics(spark: SparkSession, given: Namespace) -> DataFrame:

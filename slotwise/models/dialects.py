@@ -10,6 +10,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from slotwise.functions.csv_text import DECIMAL_PATTERN, INTEGER_PATTERN, field_pattern, has_fields, has_text
 from slotwise.functions.fields import is_valid, translated
+from slotwise.functions.geo import HIGHEST_METRES
 from slotwise.operators.file_checks import BYTE_ORDER_MARK, header_names
 from slotwise.relational.lookup import lookup
 from slotwise.schema import FIELDS, FILE_KEY, HEADER, STATION
@@ -129,8 +130,8 @@ def _with_cells(drop: Drop, files: DataFrame) -> DataFrame:
 def _positions_by_values(drop: Drop, files: DataFrame) -> DataFrame:
     """Guess the order of the first six columns from what they hold: two integers, two decimals and two texts.
 
-    The greater integer is the id. Texts and decimals are taken in the declared order, unless the second decimal is
-    too large for a latitude. Files whose columns do not fall into these kinds get no guess.
+    Each pair is taken in the declared order, unless its second is too large for an elevation or a latitude. Files whose
+    columns do not fall into these kinds get no guess.
     """
     cell = F.col("cell")
     is_decimal = _read_decimal(cell).isNotNull() & cell.rlike("[.,][0-9]*[1-9]")
@@ -164,7 +165,8 @@ def _positions_by_values(drop: Drop, files: DataFrame) -> DataFrame:
         return F.when(swap, second).otherwise(first), F.when(swap, first).otherwise(second)
 
     integers, decimals, (name, address) = pair("integer"), pair("decimal"), pair("text")
-    station_id, elevation = ordered(*integers, swap=integers[1]["magnitude"] > integers[0]["magnitude"] + 9_000)
+    second_is_id = integers[1]["magnitude"] > integers[0]["magnitude"] + HIGHEST_METRES
+    station_id, elevation = ordered(*integers, swap=second_is_id)
     lon, lat = ordered(*decimals, swap=decimals[1]["magnitude"] > 90)
     guess = F.array(station_id, name, address, lon, lat, elevation)["position"]
     complete = F.size(F.array_compact(guess)) == len(FIELDS)

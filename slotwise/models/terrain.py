@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.geo import is_placed
+from slotwise.functions.geo import HIGHEST_METRES, LOWEST_METRES, is_placed
 from slotwise.relational.lookup import lookup
 from slotwise.schema import UNKNOWN_ELEVATION
 from slotwise.sinks.snapshots import SnapshotTable
@@ -20,8 +20,6 @@ _BITS_PER_LEVEL = 2
 _TOP_LEVEL = 8
 # The fewest stations whose median outvotes one wrong value.
 _MIN_STATIONS = 3
-# Elevations are clamped to the Earth's relief, which bounds the number of different values that a median counts.
-_LOWEST_METRES, _HIGHEST_METRES = -11_000, 9_000
 
 _POSITION = ("east", "north")
 _CELL = ("level", "cell_east", "cell_north")
@@ -49,7 +47,8 @@ class Terrain:
     @classmethod
     def fit(cls, stations: DataFrame) -> "Terrain":
         """Learn from the placed stations whose elevation is known."""
-        clamped = F.least(F.greatest("elevation", F.lit(_LOWEST_METRES)), F.lit(_HIGHEST_METRES))
+        # Clamping to the Earth's relief bounds the number of different values that a median has to count.
+        clamped = F.least(F.greatest("elevation", F.lit(LOWEST_METRES)), F.lit(HIGHEST_METRES))
         return cls(
             _with_position(stations.where(F.col("elevation") != UNKNOWN_ELEVATION))
             .select(clamped.alias("elevation"), _enclosing_cells())

@@ -1,6 +1,7 @@
 """The jobs that compute metrics and keep them in tables."""
 
 import logging
+import operator
 from datetime import date, datetime, time
 from itertools import accumulate
 
@@ -19,7 +20,7 @@ from slotwise.schema import FILE_KEY, STATION, columns
 from slotwise.sinks.metric_tables import AVERAGE_TABLE, MIN_MAX_TABLE, MetricTables
 from slotwise.sinks.partitioned import PartitionedTable
 from slotwise.sinks.warehouse import Warehouse
-from slotwise.sources.drop import ARRIVAL_ORDER, Drop, current_files, only_csv, open_drop
+from slotwise.sources.drop import ARRIVAL_ORDER, Drop, current_files, deliveries_hash, only_csv, open_drop
 from slotwise.storage import checkpointed, subpath
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,7 @@ class DailyMetrics:
             "count_elevation bigint, sum_elevation double, min_elevation int, max_elevation int, load_date date",
         )
         history = columns(
-            "deliveries bigint, deliveries_so_far bigint, csv_files bigint, elevations bigint",
+            "deliveries bigint, hash_so_far bigint, csv_files bigint, elevations bigint",
             "min_elevation int, max_elevation int, average_elevation double, load_date date",
         )
         self._summaries = PartitionedTable(spark, subpath(state_folder, "summaries"), summaries, ["load_date"])
@@ -92,10 +93,11 @@ class DailyMetrics:
 
     def catch_up(self, drop: Drop) -> list[date]:
         """Load, in order, every day up to which the drop has deliveries that the history does not account for."""
-        per_day = sorted(only_csv(drop.deliveries).groupBy(F.col("modified_at").cast("date")).count().collect())
-        accounted = dict(self._history.read().select("load_date", "deliveries_so_far").collect())
-        so_far = accumulate(count for _, count in per_day)
-        due = [day for (day, _), total in zip(per_day, so_far) if accounted.get(day) != total]
+        by_day = only_csv(drop.deliveries).groupBy(F.col("modified_at").cast("date"))
+        hashes = dict(sorted(by_day.agg(deliveries_hash()).collect()))
+        accounted = dict(self._history.read().select("load_date", "hash_so_far").collect())
+        so_far = zip(hashes, accumulate(hashes.values(), operator.xor))
+        due = [day for day, hash_so_far in so_far if accounted.get(day) != hash_so_far]
         for day in due:
             self.load(drop, day)
         return due
@@ -103,20 +105,20 @@ class DailyMetrics:
     def load(self, drop: Drop, day: date) -> None:
         """Parse one day's deliveries and record the metrics as of its end. Repeating a load changes nothing."""
         midnight, arrival, today = datetime.combine(day, time()), F.col("modified_at"), F.lit(day)
-        on_day = (arrival >= time_literal(midnight)) & (arrival < time_literal(midnight + DAY))
-        files = current_files(only_csv(drop.deliveries).where(on_day))
+        so_far = only_csv(drop.deliveries).where(arrival < time_literal(midnight + DAY))
+        files = current_files(so_far.where(arrival >= time_literal(midnight)))
         summaries = summarize_files(drop.records_of(files.select("file_id"), ["elevation"]), files)
         self._summaries.overwrite_partitions(summaries.withColumn("load_date", today))
 
         known = self._summaries.read().where(F.col("load_date") <= today)
-        state = latest_per_key(known, FILE_KEY, ARRIVAL_ORDER, F.sum("deliveries").alias("so_far")).agg(
+        state = latest_per_key(known, FILE_KEY, ARRIVAL_ORDER).agg(
             F.zeroifnull(F.sum(F.when(F.col("load_date") == today, F.col("deliveries")))).alias("deliveries"),
-            F.zeroifnull(F.sum("so_far")).alias("deliveries_so_far"),
             F.count("*").alias("csv_files"),
             ELEVATION.merged_count().alias("elevations"),
             *ELEVATION.merged_metrics(),
         )
-        self._history.overwrite_partitions(state.withColumn("load_date", today))
+        stamp = {"load_date": today, "hash_so_far": so_far.select(deliveries_hash()).scalar()}
+        self._history.overwrite_partitions(state.withColumns(stamp))
 
 
 def update_station_sketches(archive: DataFrame, folder: str) -> DataFrame:

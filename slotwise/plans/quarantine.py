@@ -16,7 +16,7 @@ from slotwise.operators.rows import refill
 from slotwise.schema import FIELDS, FILE_KEY, LISTED_STATION, STATION, columns
 from slotwise.sinks.file_table import FileTable
 from slotwise.sinks.warehouse import Warehouse
-from slotwise.sources.drop import ARRIVAL_ORDER, Drop, open_drop
+from slotwise.sources.drop import Drop, deliveries_hash, open_drop
 from slotwise.storage import checkpointed, refuse_overlap
 
 VALID = "valid"
@@ -78,7 +78,7 @@ def load_complete_batches(
     )
     report = (
         files.groupBy(*BATCH_KEY, "slots_present", F.when(complete, "loaded").otherwise("held").alias("status"))
-        .agg(F.max("modified_at").alias("delivered_at"), F.bit_xor(F.xxhash64(*ARRIVAL_ORDER)).alias("deliveries_hash"))
+        .agg(F.max("modified_at").alias("delivered_at"), deliveries_hash())
         .join(totals, list(BATCH_KEY), "left")
         .fillna(0, ["rows_loaded", "rows_rejected"])
     )

@@ -69,7 +69,7 @@ class CatalogWarehouse(Warehouse):
 
 
 class JdbcWarehouse(Warehouse):
-    """Tables of a database, which its owner has created. The database's jar must be on Spark's class path.
+    """Tables of a database, created on their first append. The database's jar must be on Spark's class path.
 
     :param options: further options of Spark's JDBC source, such as the login.
     :param connections: how many tasks may write at once.
@@ -86,6 +86,11 @@ class JdbcWarehouse(Warehouse):
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.save(format="jdbc", mode="append", dbtable=table, numPartitions=self._connections, **self._options)
 
+    def append_once(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        # An error from reading would not tell an absent table from a lost connection, so create it if need be.
+        no_rows(self.spark, rows.schema).write.save(format="jdbc", mode="ignore", dbtable=table, **self._options)
+        super().append_once(table, rows, keys)
+
 
 def open_warehouse(spark: SparkSession, address: str) -> Warehouse:
     """The warehouse at a ``jdbc:`` URL, at ``catalog:<namespace>``, or else in a folder.

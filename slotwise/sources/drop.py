@@ -50,6 +50,11 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return earliest_per_key(deliveries, FILE_KEY, ARRIVAL_ORDER)
 
 
+def deliveries_hash() -> Column:
+    """An aggregate that stands for a set of deliveries, in any order. Those of two sets combine by exclusive or."""
+    return F.bit_xor(F.xxhash64(*ARRIVAL_ORDER)).alias("deliveries_hash")
+
+
 def only_csv(files: DataFrame) -> DataFrame:
     """The rows whose file name ends in ``.csv``."""
     return files.where(is_csv(F.col("file_name")))

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from slotwise.functions.csv_text import QUOTING
 from slotwise.functions.slots import CSV_SUFFIX, JSON_SUFFIX
 from slotwise.functions.times import SECOND, as_instant, as_wall_clock, time_literal
+from slotwise.sources.tables import INCREMENT_LIMIT
 from slotwise.storage import checkpointed, qualified
 
 DEFAULT_FEED = 0
@@ -50,7 +51,7 @@ def stream_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's file stream notices a path once and passes over empty files, so a redelivery needs a subfolder of its own.
     """
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **INCREMENT_LIMIT)
     return files.select(_describe(_source_path(spark, folder), F.col("length"), F.col("modificationTime")))
 
 
@@ -169,7 +170,7 @@ def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 def read_json_files(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """The listing's columns and the whole text, as ``body``, of every ``*.json`` file that is not empty."""
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.options(**INCREMENT_LIMIT) if streaming else spark.read
     bodies = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}")
     size, modified = F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
     return bodies.select(*_describe(_source_path(spark, folder), size, modified), F.col("value").alias("body"))

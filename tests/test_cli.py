@@ -59,6 +59,11 @@ def test_checking_one_batch_fails_only_for_that_batch(spark, tmp_path):
         main([*check, "24"])
 
 
+def test_a_table_is_not_exported_over_itself(spark, awkward_folder):
+    with pytest.raises(ValueError, match="equals or contains"):
+        main(["export-csv", f"{awkward_folder}/station_archive.parquet", awkward_folder])
+
+
 def test_a_querys_whole_result_can_be_saved(spark, awkward_folder, tmp_path):
     main(["query", "column_profile", awkward_folder, "--save", str(tmp_path)])
     assert SnapshotTable(spark, str(tmp_path)).read().count() == 6

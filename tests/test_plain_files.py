@@ -8,6 +8,7 @@ import pytest
 
 from slotwise.plans.conversion import backfill
 from slotwise.plans.landing import land_drop
+from slotwise.plans.metrics import DailyMetrics
 from slotwise.queries import catalog
 from slotwise.schema import HEADER, STATION
 from slotwise.sources.drop import open_drop, stream_arrivals
@@ -141,3 +142,11 @@ def test_nothing_is_landed_inside_the_drop(spark, tmp_path):
     put(tmp_path / "a.csv", "x")
     with pytest.raises(ValueError, match="lies in the drop"):
         land_drop(spark, str(tmp_path), str(tmp_path / "landed"))
+
+
+def test_a_file_overwritten_on_the_day_of_its_arrival_is_measured_again(spark, tmp_path):
+    metrics = DailyMetrics(spark, str(tmp_path / "state"))
+    for elevation, hour in ((900, 12), (20, 13)):
+        put(tmp_path / "drop/a.csv", "\n".join(with_elevations(elevation)), NOON.replace(hour=hour))
+        assert metrics.catch_up(open_drop(spark, str(tmp_path / "drop"))) == [NOON.date()]
+    assert_same_rows(metrics.history().select("max_elevation"), [(20,)])

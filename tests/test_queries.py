@@ -1,6 +1,7 @@
 """Every query that has a statement in SQL gives that statement's result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from inspect import getmodule
 from pathlib import Path
 
@@ -9,29 +10,38 @@ import pytest
 from slotwise.queries import catalog
 from tests.comparison import assert_matches_sql
 
-STATED = [
-    pytest.param(query, sql, id=name)
+STATED = {
+    name: (query, sql)
     for name, query in catalog().items()
     if (sql := getattr(getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_sample_tables(spark, sample_folder, query, sql):
-    assert_matches_sql(query(spark, sample_folder), sql, sample_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, awkward_folder, empty_folder):
+    """Runs the selected comparisons side by side, since a small query spends most of its time planning on one core.
 
+    The awkward tables are read in a foreign time zone, with the joins that tables too large to broadcast get.
+    """
+    harsh = spark.newSession()
+    harsh.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    harsh.conf.set("spark.sql.session.timeZone", "America/New_York")
+    inputs = {"sample": (spark, sample_folder), "awkward": (harsh, awkward_folder), "empty": (spark, empty_folder)}
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_awkward_tables_with_salted_joins_in_a_foreign_time_zone(
-    spark, awkward_folder, without_broadcasts, configure, query, sql
-):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
+    def compare(name, tables):
+        (query, sql), (session, folder) = STATED[name], inputs[tables]
+        assert_matches_sql(query(session, folder), sql, folder)
 
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize(("query", "sql"), STATED)
-def test_on_empty_tables(spark, empty_folder, query, sql):
-    assert_matches_sql(query(spark, empty_folder), sql, empty_folder)
+
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_a_query_gives_what_its_sql_gives(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 def test_every_query_is_documented():

@@ -130,7 +130,8 @@ def test_a_jdbc_warehouse_sends_absent_rows_with_the_sessions_options(spark, mon
 
     warehouse = open_warehouse(spark, "jdbc:example://db.invalid/x")
     warehouse.append_once("results", frame(spark, SCHEMA, ROWS[1:3]), ["key"])
-    [(rows, options)] = sent
+    [(template, creation), (rows, options)] = sent
+    assert (template.dtypes, template.count(), creation["mode"]) == (rows.dtypes, 0, "ignore")
     assert_same_rows(rows, [(2, 20, "a")])
     assert options == {
         "format": "jdbc",
