@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.functions.slots import CONVERTED_PREFIX, STAMP_DIGITS
+from slotwise.operators.audit import AGREES, conversion_verdicts
 from slotwise.operators.completeness import check_batches, requested_batches, requests_for
 from slotwise.operators.rows import PREVIEW_ROWS
 from slotwise.plans.archive import STATION_ORDER, compact_archive, export_sorted
@@ -23,13 +24,14 @@ from slotwise.plans.quarantine import load_complete_batches, split_rows
 from slotwise.queries import catalog
 from slotwise.schema import FIELDS, STATION, TABLES, columns
 from slotwise.session import build_session
+from slotwise.sinks.file_table import FileTable
 from slotwise.sinks.metric_tables import AVERAGE_TABLE, MIN_MAX_TABLE
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sinks.warehouse import open_warehouse
 from slotwise.sources.drop import open_drop, stream_arrivals
 from slotwise.sources.objects import stream_records
 from slotwise.sources.tables import read_table
-from slotwise.storage import no_rows, refuse_overlap
+from slotwise.storage import checkpointed, no_rows, refuse_overlap, subpath
 from slotwise.streaming.activity import LoadAndLag, StationSessions
 from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion
 from slotwise.streaming.increments import StreamingJob
@@ -87,6 +89,18 @@ def _convert(spark: SparkSession, given: Namespace) -> DataFrame:
     return convert_drop(spark, given.input, given.output, given.prefix, schema, given.grain, given.sort_by)
 
 
+def _audit(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Compare converted output with the CSV files, and fail if any file disagrees."""
+    schema = columns(given.schema or STATION)
+    converted = FileTable(spark, subpath(given.output, given.prefix), schema, given.grain).read()
+    verdicts = checkpointed(conversion_verdicts(open_drop(spark, given.input, schema), converted))
+    disagreeing = verdicts.where(F.col("verdict") != AGREES)
+    if count := disagreeing.count():
+        _show(disagreeing)
+        raise SystemExit(f"the output disagrees with the drop on {count} files")
+    return verdicts.agg(F.count("*").alias("files_checked"), F.sum("csv_rows").alias("rows_checked"))
+
+
 def _land(spark: SparkSession, given: Namespace) -> DataFrame:
     """Land every delivered file unchanged."""
     return land_drop(spark, given.input, given.output)
@@ -220,6 +234,7 @@ def _query(spark: SparkSession, given: Namespace) -> DataFrame:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]] = {
     "metrics": (_metrics, "input --warehouse --run-id --column --schema --min-max-table --average-table"),
     "convert": (_convert, "input output --prefix --schema --grain --sort-by"),
+    "audit": (_audit, "input output --prefix --schema --grain"),
     "land": (_land, "input output"),
     "check": (_check, "input --batch --requests --on-incomplete"),
     "refetch": (_refetch, "input store output --batch --requests"),
@@ -259,4 +274,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("slotwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"slotwise {given.command}")
-    given.run(spark, given).show(PREVIEW_ROWS, truncate=60)
+    _show(given.run(spark, given))
+
+
+def _show(result: DataFrame) -> None:
+    result.show(PREVIEW_ROWS, truncate=60)

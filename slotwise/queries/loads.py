@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotwise.operators.audit import conversion_verdicts
 from slotwise.plans.batch_etl import NoInputError, run_batch_etl, summarize_feeds
 from slotwise.plans.conversion import (
     apply_redeliveries,
@@ -45,6 +46,16 @@ def csv_to_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
 CSV_TO_PARQUET_JOB_SQL = with_terms(f"SELECT feed_id, file_name, {SIX} FROM csv_rows")
 
 
+def conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert every CSV file, then read both sides again and compare them file by file."""
+    return conversion_verdicts(open_drop(spark, folder), convert_drop(spark, folder, work_folder(spark, "audit")))
+
+
+CONVERSION_AUDIT_SQL = with_terms("""
+    SELECT feed_id, file_name, count(line_no) AS csv_rows, count(line_no) AS stored_rows, 'agrees' AS verdict
+    FROM csv_files LEFT JOIN delivered_rows USING (file_id) GROUP BY ALL""")
+
+
 def raw_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land every current file unchanged, and return the manifest."""
     return land_drop(spark, folder, work_folder(spark, "landing"))

@@ -9,6 +9,7 @@ from tests.tables import Delivery, slot_name, write_drop
 CALLS = {
     "metrics": ("{input} --warehouse {warehouse} --run-id 1 --column lat", "average_lat"),
     "convert": ("{input} {output} --grain day --sort-by id", "slot_day"),
+    "audit": ("{empty} {output}", "files_checked"),
     "land": ("{input} {output}", "text_bytes"),
     "check": ("{input} --requests {input}", "missing_minutes"),
     "refetch": ("{input} {input} {output} --batch 20240310 1", "batch_complete"),
@@ -31,10 +32,10 @@ CALLS = {
 
 
 @pytest.mark.parametrize("command", COMMANDS)
-def test_every_command_runs_and_shows_its_result(spark, awkward_folder, tmp_path, capsys, command):
+def test_every_command_runs_and_shows_its_result(spark, awkward_folder, empty_folder, tmp_path, capsys, command):
     arguments, shown = CALLS[command]
     folders = {"input": awkward_folder, "output": tmp_path / "output", "warehouse": tmp_path / "warehouse"}
-    main([command, *(argument.format(**folders) for argument in arguments.split())])
+    main([command, *(argument.format(empty=empty_folder, **folders) for argument in arguments.split())])
     assert shown in capsys.readouterr().out
 
 
@@ -59,6 +60,12 @@ def test_checking_one_batch_fails_only_for_that_batch(spark, tmp_path):
         main([*check, "24"])
 
 
+def test_an_audit_fails_if_files_were_not_converted(spark, awkward_folder, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="disagrees"):
+        main(["audit", awkward_folder, str(tmp_path)])
+    assert "absent" in capsys.readouterr().out
+
+
 def test_a_table_is_not_exported_over_itself(spark, awkward_folder):
     with pytest.raises(ValueError, match="equals or contains"):
         main(["export-csv", f"{awkward_folder}/station_archive.parquet", awkward_folder])

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pyarrow.parquet as pq
 import pytest
 
+from slotwise.operators.audit import conversion_verdicts
 from slotwise.operators.completeness import IncompleteBatchError, check_batches
 from slotwise.operators.metrics import measure_columns
 from slotwise.plans.batch_etl import NoInputError, StepFailedError, measure_and_convert, run_batch_etl
@@ -116,6 +117,26 @@ def test_a_huge_file_of_repeated_lines_is_converted_by_many_tasks(spark, tmp_pat
     assert max(written) <= 200_000
 
 
+def test_an_audit_sees_every_way_in_which_an_output_can_be_out_of_date(spark, tmp_path, output):
+    one, other = "1,a,,1,2,3", "1,,a,1,2,3"
+    converted_and_current = {
+        "reordered.csv": ([one, other], [other, one], "agrees"),
+        "no rows.csv": ([], [], "agrees"),
+        "null moved.csv": ([one, one], [other, other], "differs"),
+        "emptied.csv": ([one], [], "differs"),
+        "new.csv": (None, [one], "absent"),
+        "gone.csv": ([one], None, "orphaned"),
+    }
+
+    def drop_at(stage):
+        files = {name: case[stage] for name, case in converted_and_current.items() if case[stage] is not None}
+        return write_drop(tmp_path / str(stage), *(Delivery(name, [HEADER, *rows]) for name, rows in files.items()))
+
+    verdicts = conversion_verdicts(open_drop(spark, drop_at(1)), convert_drop(spark, drop_at(0), output))
+    expected = [(name, verdict) for name, (_, _, verdict) in converted_and_current.items()]
+    assert_same_rows(verdicts.select("file_name", "verdict"), expected)
+
+
 def test_conversion_refuses_to_overwrite_its_input(spark, tmp_path):
     drop = write_drop(tmp_path / "parquet" / "drop", Delivery(FIRST, with_elevations(1)))
     with pytest.raises(ValueError, match="equals or contains"):
