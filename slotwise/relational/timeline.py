@@ -1,7 +1,8 @@
 """Window functions over each key's rows in time order, without sending all of a key's rows to one task.
 
-A key's timeline is cut into stretches of a minute. One window runs inside each stretch, and a second one carries
-values across stretches, seeing at most two rows of each. Its size follows the calendar and not the number of rows.
+The rows, in order of key and time, are cut into stretches of about equal size, one per shuffle partition. One window
+runs inside each stretch, and a second one carries values across stretches, seeing at most two rows of each. So neither
+a long history nor a burst within one second makes a task large.
 """
 
 from collections.abc import Sequence
@@ -9,13 +10,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.times import MINUTE, floor_time
+from slotwise.storage import checkpointed
+
+
+def _in_stretches(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Add ``_stretch``, which rises with time. The cuts come from a sample, so they are fixed by a checkpoint."""
+    return checkpointed(rows.repartitionByRange(*keys, time).withColumn("_stretch", F.spark_partition_id()))
 
 
 def running_sums(events: DataFrame, keys: Sequence[str], time: str, amounts: Sequence[str]) -> DataFrame:
     """Per key and time, each amount summed at that time, up to it (``running_``) and overall (``total_``)."""
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in amounts]
-    steps = events.groupBy(*keys, time).agg(*sums).withColumn("_stretch", floor_time(F.col(time), MINUTE))
+    steps = _in_stretches(events.groupBy(*keys, time).agg(*sums), keys, time)
     stretch = [*keys, "_stretch"]
 
     whole = Window.partitionBy(*keys)
@@ -41,8 +47,8 @@ def running_sums(events: DataFrame, keys: Sequence[str], time: str, amounts: Seq
 
 def with_next(rows: DataFrame, keys: Sequence[str], time: str, column: str, alias: str) -> DataFrame:
     """Add ``column`` of the key's next row, null for its last. No two rows of a key may have the same time."""
-    inside = Window.partitionBy(*keys, floor_time(F.col(time), MINUTE)).orderBy(time)
-    linked = rows.withColumns(
+    inside = Window.partitionBy(*keys, "_stretch").orderBy(time)
+    linked = _in_stretches(rows, keys, time).withColumns(
         {
             alias: F.lead(column).over(inside),
             "_opens": F.lag(time).over(inside).isNull(),
@@ -51,4 +57,4 @@ def with_next(rows: DataFrame, keys: Sequence[str], time: str, column: str, alia
     )
     across = Window.partitionBy(*keys).orderBy(time)
     ends = linked.where(F.col("_opens") | F.col("_closes")).withColumn(alias, F.lead(column).over(across))
-    return linked.where(~F.col("_closes")).unionByName(ends.where("_closes")).drop("_opens", "_closes")
+    return linked.where(~F.col("_closes")).unionByName(ends.where("_closes")).drop("_stretch", "_opens", "_closes")

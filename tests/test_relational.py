@@ -31,7 +31,9 @@ def table(spark):
 
 
 @pytest.fixture
-def events(spark):
+def events(spark, configure):
+    """Few rows, which are nevertheless cut into several stretches."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(0)
     start = datetime(2024, 2, 28)
     rows = [
@@ -95,6 +97,14 @@ def test_the_next_value_equals_one_window_per_key(events):
     assert_same_rows(with_next(rows, ["key"], "at", "amount", "following"), expected)
 
 
+def test_a_burst_of_one_key_is_summed_by_many_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    burst = spark.range(12_000).select(F.lit(1).alias("key"), F.timestamp_micros("id").alias("at"), "id")
+    summed = running_sums(burst, ["key"], "at", ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.running_id == row.id * (row.id + 1) // 2 for row in summed)
+    assert max(Counter(row.task for row in summed).values()) < 12_000 / 5
+
+
 @pytest.mark.parametrize("size", [1, 2, 16, 21])
 def test_every_range_meets_each_of_its_positions_exactly_once(spark, size):
     ranges = [(start, stop) for start in range(size + 1) for stop in range(start, size + 1)]
