@@ -46,7 +46,11 @@ class FolderWarehouse(Warehouse):
         return self.spark.read.schema(schema).parquet(path)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        parquet_writer(rows).mode("append").save(subpath(self.folder, table))
+        path = subpath(self.folder, table)
+        # A catalog or a database refuses other columns by itself, but a folder would take them silently.
+        if holds_data(self.spark, path) and set(held := self.spark.read.parquet(path).columns) != set(rows.columns):
+            raise ValueError(f"table {table} has the columns {held}, not {rows.columns}")
+        parquet_writer(rows).mode("append").save(path)
 
 
 class CatalogWarehouse(Warehouse):

@@ -32,6 +32,8 @@ from slotwise.sources.tables import has_table, read_table, stream_table
 
 ARRIVAL_ORDER = ("modified_at", "file_id")
 
+_LINEAGE_NAMES = {"file_id", *FILE_KEY, "slot", "line_no", "line"}
+
 
 def named_deliveries(listing: DataFrame) -> DataFrame:
     """The deliveries of a listing with ``file_name`` in place of ``path``, and without the folder markers."""
@@ -83,6 +85,8 @@ class Drop:
     """
 
     def __init__(self, folder: str, listing: DataFrame, lines: DataFrame, schema: StructType = STATION):
+        if taken := [name for name in schema.names if name.lower() in _LINEAGE_NAMES]:
+            raise ValueError(f"rename the fields {', '.join(taken)}; these names say where a row came from")
         self.spark = listing.sparkSession
         self.folder = folder
         self.listing = listing

@@ -143,6 +143,11 @@ def test_conversion_refuses_to_overwrite_its_input(spark, tmp_path):
         convert_drop(spark, drop, str(tmp_path))
 
 
+def test_conversion_refuses_a_field_named_like_the_lineage(spark, empty_folder, output):
+    with pytest.raises(ValueError, match="rename the fields Line"):
+        convert_drop(spark, empty_folder, output, schema=columns("stop string, Line int"))
+
+
 def test_conversion_refuses_to_mix_grains(spark, tmp_path, output):
     drop = write_drop(tmp_path / "drop", Delivery(FIRST, with_elevations(1)))
     convert_drop(spark, drop, output)

@@ -121,6 +121,13 @@ def test_appending_once_adds_only_absent_keys(spark, tmp_path, in_catalog):
     assert_same_rows(warehouse.read("results", columns("value int")), [(0,), (10,), (20,), (20,)])
 
 
+def test_a_folder_table_refuses_rows_with_other_columns(spark, tmp_path):
+    warehouse, rows = open_warehouse(spark, str(tmp_path)), frame(spark, SCHEMA, ROWS)
+    warehouse.append("results", rows)
+    with pytest.raises(ValueError, match="has the columns"):
+        warehouse.append("results", rows.withColumnRenamed("value", "other"))
+
+
 def test_a_jdbc_warehouse_sends_absent_rows_with_the_sessions_options(spark, monkeypatch, configure):
     # No database is involved. The address and the login are made up for the test.
     configure({"spark.slotwise.jdbc.user": "loader"})
