@@ -9,7 +9,7 @@ are settled where they are read, and what remains of them is dealt out window by
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -37,16 +37,19 @@ from slotwise.llm.suffix_arrays import (
     unpacked,
 )
 from slotwise.session import shuffle_partitions
-from slotwise.storage import children, exists, subpath
+from slotwise.sinks.snapshots import SnapshotTable
+from slotwise.storage import children, subpath
 
 _MAX_HOT_ANCHORS = 2**20
 _HOT_SHARE_OF_SHARD = 1 / 8
 _SIGHTINGS_OF_HOT_ANCHOR = 32
 _MAX_PARTITIONS = 2**17
+# Parquet is read thousands of rows at a time, so a stored level is cut into small rows.
+_PAGE_SUFFIXES = 512
 
 _PARCEL = pa.schema([("shard", pa.int32()), ("suffixes", pa.binary())])
 _SPAN = [("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]
-_FINDING = pa.schema([*_SPAN, ("rank", pa.int32()), *_PARCEL])
+_FINDING = pa.schema([*_SPAN, ("rank", pa.int32()), ("page", pa.int32()), *_PARCEL])
 _REMAINDER = pa.struct(
     [
         ("kept_bytes", pa.binary()),
@@ -154,36 +157,33 @@ class SuffixIndex:
             layout = self._layout(texts)
             parcels = _parcels(texts, layout, self.sizes)
             work = parcels.unionByName(self.levels()) if done else parcels
-            with shuffles_released(self.spark):
-                _scan_shards(work, layout, self.sizes, keep_levels=True).write.parquet(self._path(delivery), "overwrite")
-        return self._findings(delivery).where(F.col("rank").isNull()).select("doc_id", "start", "end")
+            findings = _scan_shards(work, layout, self.sizes, keep_levels=True)
+            with self._findings(delivery).next_version() as folder, shuffles_released(self.spark):
+                findings.withColumn("delivery", F.lit(delivery).cast("long")).write.parquet(folder)
+        return self._findings(delivery).read().where(F.col("rank").isNull()).select("doc_id", "start", "end")
 
     def levels(self) -> DataFrame:
-        """``shard``, ``rank`` and the packed ``suffixes`` of every level that has not been merged into a larger one."""
-        written = self._findings(*self._deliveries()).where(F.col("rank").isNotNull())
+        """``shard``, ``rank`` and, ``page`` by page, the ``suffixes`` of the levels that have not been merged away."""
+        folders = (self._findings(delivery).current() for delivery in self._deliveries())
+        written = self.spark.read.parquet(*folders).where(F.col("rank").isNotNull())
         latest = written.groupBy("shard", "rank").agg(F.max("delivery").alias("delivery"))
         live = written.join(latest, ["shard", "rank", "delivery"], "left_semi").where(F.col("suffixes").isNotNull())
-        return live.select("shard", "rank", "suffixes")
+        return live.select("shard", "rank", "page", "suffixes")
 
-    def _path(self, delivery: int) -> str:
-        return subpath(self.folder, "findings", f"delivery={delivery}")
+    def _findings(self, delivery: int) -> SnapshotTable:
+        return SnapshotTable(self.spark, subpath(self.folder, "deliveries", str(delivery)))
 
     def _deliveries(self) -> list[int]:
-        begun = (int(name.partition("=")[2]) for name in children(self.spark, subpath(self.folder, "findings")))
-        return [delivery for delivery in begun if exists(self.spark, subpath(self._path(delivery), "_SUCCESS"))]
-
-    def _findings(self, *deliveries: int) -> DataFrame:
-        reader = self.spark.read.schema(from_arrow_schema(_FINDING).add("delivery", "long"))
-        return reader.option("basePath", subpath(self.folder, "findings")).parquet(*map(self._path, deliveries))
+        begun = map(int, children(self.spark, subpath(self.folder, "deliveries")))
+        return [delivery for delivery in begun if self._findings(delivery).current()]
 
     def _layout(self, texts: DataFrame) -> _Layout:
-        path = subpath(self.folder, "layout")
-        if not exists(self.spark, subpath(path, "_SUCCESS")):
+        table = SnapshotTable(self.spark, subpath(self.folder, "layout"))
+        if not table.current():
             layout = _plan_layout(texts, self.lengths, self.sizes, self.growth)
             row = (self.lengths.window, self.lengths.anchor, layout.shards, layout.hot_anchors.tolist())
-            table = self.spark.createDataFrame([row], "window int, anchor int, shards int, hot_anchors array<long>")
-            table.write.parquet(path, "overwrite")
-        window, anchor, shards, hot_anchors = self.spark.read.parquet(path).first()
+            table.publish(self.spark.createDataFrame([row], "window int, anchor int, shards int, hot array<long>"))
+        window, anchor, shards, hot_anchors = table.read().first()
         return _Layout(Lengths(window, anchor), shards, np.array(hot_anchors, np.int64))
 
 
@@ -270,7 +270,7 @@ def _parcels(texts: DataFrame, layout: _Layout, sizes: Sizes) -> DataFrame:
     while strides:
         grouped = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
         parcels = grouped.mapInArrow(partial(next_hop, stride=strides.pop()), schema)
-    return parcels.withColumn("rank", F.lit(None).cast("int"))
+    return parcels.withColumns(dict.fromkeys(("rank", "page"), F.lit(None).cast("int")))
 
 
 def _scan_shards(parcels: DataFrame, layout: _Layout, sizes: Sizes, keep_levels: bool) -> DataFrame:
@@ -281,21 +281,27 @@ def _scan_shards(parcels: DataFrame, layout: _Layout, sizes: Sizes, keep_levels:
         for shard, rows in groupby(rows_of(batches), itemgetter(0)):
             family = IndexFamily(lengths)
             for rank, same_rank in groupby(rows, itemgetter(1)):
-                parts = (unpacked(parcel, lengths) for _, _, parcel in same_rank)
+                parts = (unpacked(parcel, lengths) for *_, parcel in same_rank)
                 if rank is not None:
-                    family.levels[rank] = next(parts)
+                    family.levels[rank] = concatenated(list(parts))
                     continue
                 for batch in _batched(parts, sizes.batch_suffixes):
                     yield _findings(**family.add(batch)._asdict())
             for rank in family.changed_ranks if keep_levels else ():
-                level = packed(family.levels[rank]) if rank in family.levels else None
-                yield _findings(shard=[shard], rank=[rank], suffixes=[level])
+                pages = _pages(family.levels[rank]) if rank in family.levels else [None]
+                count = len(pages)
+                yield _findings(shard=[shard] * count, rank=[rank] * count, page=range(count), suffixes=pages)
+
+    tasks = min(layout.shards, _MAX_PARTITIONS)
+    placed = parcels.select("shard", "rank", "page", "suffixes").repartitionById(tasks, "shard")
+    return placed.sortWithinPartitions("shard", F.desc("rank"), "page").mapInArrow(scan, from_arrow_schema(_FINDING))
+
 
-    placed = parcels.select("shard", "rank", "suffixes").repartitionById(min(layout.shards, _MAX_PARTITIONS), "shard")
-    return placed.sortWithinPartitions("shard", F.desc("rank")).mapInArrow(scan, from_arrow_schema(_FINDING))
+def _pages(level: Suffixes) -> list[bytes]:
+    return [packed(level.take(rows)) for rows in np.array_split(np.arange(level.size), level.size // _PAGE_SUFFIXES + 1)]
 
 
-def _findings(**columns: np.ndarray | list) -> pa.RecordBatch:
+def _findings(**columns: Sequence) -> pa.RecordBatch:
     """Rows that are either spans or levels, with nulls in the columns of the other kind."""
     count = len(next(iter(columns.values())))
     return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in _FINDING], schema=_FINDING)
