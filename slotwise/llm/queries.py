@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotwise.llm.decontamination import contamination
 from slotwise.llm.frames import or_empty
 from slotwise.llm.language import fit_language_model, with_language
+from slotwise.llm.main_text import fit_content_model, main_text
 from slotwise.llm.mixing import Mixture, mix_sources
 from slotwise.llm.quality import with_quality
 from slotwise.llm.simhash import near_duplicate_groups
@@ -46,6 +47,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return with_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by a model learned from pages that mark their article and from specimen layouts."""
+    pages = read_table(spark, folder, "pages")
+    texts = pages.select("page_id", "url", main_text("html", fit_content_model(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every document, whether they overrun the context, and how many characters would fit into it."""
     documents = read_table(spark, folder, "documents")
