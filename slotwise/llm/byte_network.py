@@ -79,7 +79,7 @@ class ByteNetwork:
 
     @classmethod
     def fit(cls, examples: Sequence[Sequence[bytes]], design: Design = Design()) -> Self:
-        """Train on one list of texts per class. Classes are drawn equally often, in random crops, a third of them short."""
+        """Train on one list of texts per class. Classes are drawn equally often, in random crops of varying length."""
         random = np.random.default_rng(design.seed)
         taps = np.repeat(design.widths, design.filters_per_width) * design.embedding_size
         filters = random.normal(size=(taps.max(), len(taps))) / np.sqrt(taps) * (np.arange(taps.max())[:, None] < taps)

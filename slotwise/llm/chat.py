@@ -76,7 +76,9 @@ class Assembler:
         ranks = {base64.b64decode(token): int(rank) for token, _, rank in lines}
         self.template = template
         self.reserved = {marker: number for number, marker in enumerate(template.markers, max(ranks.values()) + 1)}
-        self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.reserved)
+        self.encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.reserved
+        )
         openings = (f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in template.markers)
         self._needs_escape = re.compile("|".join([r"\\", *openings]))
 
@@ -97,8 +99,8 @@ class Assembler:
 
     def _content(self, text: str) -> list[int]:
         """Very long texts are encoded in stretches, since one endless word would overrun the tokenizer's stack."""
-        escaped = self.escape(text)
-        stretches = (escaped[start : start + _CHARACTERS_AT_ONCE] for start in range(0, len(escaped), _CHARACTERS_AT_ONCE))
+        escaped, step = self.escape(text), _CHARACTERS_AT_ONCE
+        stretches = (escaped[start : start + step] for start in range(0, len(escaped), step))
         return list(chain.from_iterable(map(self.encoding.encode_ordinary, stretches)))
 
     @staticmethod
@@ -167,7 +169,7 @@ def format_conversations(
 
 
 def read_back(sequences: DataFrame, template: Template = Template()) -> DataFrame:
-    """For each formatted row, from its ids and mask alone: the ``turns``, the ``loss_text`` and the ``formatted`` text."""
+    """For each row, from its ids and mask alone: the ``turns``, the ``loss_text`` and the ``formatted`` text."""
     rank_file = vocabulary_bytes(template.vocabulary)
 
     def readings(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -197,7 +199,7 @@ def conversation_digests(readings: DataFrame) -> DataFrame:
                 formatted_chars += characters
             yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
 
-    parts = readings.select("conv_id", "section", "part", "turns", "loss_text", F.length("formatted").alias("characters"))
+    parts = readings.select(*_READING.names).withColumn("formatted", F.length("formatted"))
     return _map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part"), digests, _DIGEST)
 
 

@@ -82,7 +82,7 @@ def contamination(
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """The documents, with all their columns, whose id is not that of a row that ``contamination`` finds contaminated."""
+    """The documents, with all their columns, whose id is not that of a contaminated row."""
     return without_documents(documents, contamination(documents, benchmark, **options).where("contaminated"))
 
 
@@ -129,9 +129,9 @@ def _corpus_counts(documents: DataFrame, sieve: "_Sieve") -> DataFrame:
 def _prefixes(shingles: DataFrame, counts: DataFrame) -> DataFrame:
     """The rarest shingles of each window, as many as it can miss and one more, without those that occur nowhere."""
     counted = lookup(shingles, counts, ["shingle"], spread_by=["window"], how="left")
-    rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset"))
+    rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "shingle", "offset")
     may_miss = F.col("length") - F.col("width") + 1 - F.col("needs")
-    prefixes = counted.withColumn("rarity", rarity).where(F.col("rarity") <= may_miss + 1)
+    prefixes = counted.withColumn("rarity", F.row_number().over(rarest_first)).where(F.col("rarity") <= may_miss + 1)
     return prefixes.where(F.col("frequency").isNotNull()).drop("rarity", "frequency")
 
 
@@ -142,7 +142,8 @@ def _scan(text: Column, sieve: "_Sieve", margin: int) -> Column:
         words = _Words.of(texts)
         at, owner, shingles = sieve.passing(words)
         first, last = np.maximum(at - margin, words.bounds[owner]), np.minimum(at + margin, words.bounds[owner + 1] - 1)
-        contexts = [b" ".join(words.folded[start:end].split()) for start, end in zip(words.starts[first], words.ends[last])]
+        ranges = zip(words.starts[first], words.ends[last])
+        contexts = [b" ".join(words.folded[start:end].split()) for start, end in ranges]
         columns = [at - words.bounds[owner], shingles, pa.array(contexts, pa.string())]
         offsets = np.searchsorted(owner, np.arange(len(texts) + 1))
         probes = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, type=_PROBE))
@@ -180,7 +181,7 @@ def _hit_counts(occurrences: DataFrame) -> DataFrame:
 
 
 class _Words(NamedTuple):
-    """The words of several texts: their byte ranges in the folded text, their hashes, and each text's range of words."""
+    """The words of several texts: their byte ranges in the folded text, their hashes, and where each text begins."""
 
     folded: bytes
     starts: np.ndarray

@@ -13,7 +13,9 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def minimise(parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float) -> None:
+def minimise(
+    parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
+) -> None:
     """Change the parameters in place by Adam (Kingma and Ba, 2015), with a rate that falls to zero."""
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, steps + 1):

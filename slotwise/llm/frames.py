@@ -43,7 +43,8 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the unwanted. No text is shuffled if those are measured to be few."""
     packed = documents.select("doc_id", F.struct("*").alias("row"))
-    return lookup(packed, unwanted.select("doc_id"), ["doc_id"], spread_by=["row.text"], how="left_anti").select("row.*")
+    kept = lookup(packed, unwanted.select("doc_id"), ["doc_id"], spread_by=["row.text"], how="left_anti")
+    return kept.select("row.*")
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:

@@ -4,6 +4,7 @@ Their text is made-up filler: the model sees structure, lengths and links, but h
 """
 
 import random
+from collections.abc import Callable
 
 _WORDS = "a an the of river stone garden measure quietly northern harbour weather remembers between".split()
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter.", "Advertisement", "© All rights reserved.", "")
@@ -45,7 +46,7 @@ class _Writer:
     def words(self, typical: float) -> str:
         return " ".join(self.random.choices(_WORDS, k=1 + int(typical * self.random.lognormvariate(0, 0.9))))
 
-    def several(self, write, most: int) -> str:
+    def several(self, write: Callable[[], str], most: int) -> str:
         return "".join(write() for _ in range(self.random.randint(1, most)))
 
     def part(self, name: str, inner: str) -> str:
@@ -66,14 +67,22 @@ class _Writer:
         return "<ul>" + self.several(lambda: f"<li>{self.link(typical)}</li>", 8) + "</ul>"
 
     def remark(self, typical: float = 10) -> str:
-        text = f"{self.random.choice(_NOTICES) * self.sometimes()} {self.words(typical)} {self.link() * self.sometimes(0.3)}"
+        notice, link = self.random.choice(_NOTICES) * self.sometimes(), self.link() * self.sometimes(0.3)
+        text = f"{notice} {self.words(typical)} {link}"
         return f"<p>{text}</p>" if self.sometimes() else text
 
     def heading(self) -> str:
         return f"<h3>{self.words(1)}</h3>" * self.sometimes(0.7)
 
     def form(self) -> str:
-        return f"<form>{self.remark() * self.sometimes()}<label>{self.words(1)}</label><button>{self.words(1)}</button></form>"
+        controls = f"<label>{self.words(1)}</label><button>{self.words(1)}</button>"
+        return f"<form>{self.remark() * self.sometimes()}{controls}</form>"
+
+    def widget(self) -> str:
+        return self.heading() + self.links(3) + self.remark(20) * self.sometimes()
+
+    def some_of(self, parts: list[str], share: float) -> str:
+        return "".join(part for part in parts if self.sometimes(share))
 
     def comment(self) -> str:
         author = self.random.choice((f"<div>{self.link()}</div>", f"<b>{self.words(1)}</b>", ""))
@@ -89,7 +98,8 @@ class _Writer:
         if choice < 0.06:
             return "<ul>" + self.several(lambda: self.content("li", 6), 5) + "</ul>"
         if choice < 0.09:
-            return "<table>" + self.several(lambda: f"<tr>{self.content('td', 1)}{self.content('td', 2)}</tr>", 4) + "</table>"
+            rows = self.several(lambda: f"<tr>{self.content('td', 1)}{self.content('td', 2)}</tr>", 4)
+            return f"<table>{rows}</table>"
         if choice < 0.11:
             return f"<figure>{self.content('figcaption', 6)}</figure>"
         if choice < 0.15:
@@ -118,8 +128,9 @@ class _Writer:
         menu = self.part("menu", self.links(0.5))
         extras = [self.part(name, self.remark(self.random.choice((8, 30)))) for name in ("notice", "advert")]
         top = [self.part("header", logo + menu * self.sometimes(0.7)), menu, *extras]
-        sidebar = self.part("sidebar", self.several(lambda: self.heading() + self.links(3) + self.remark(20) * self.sometimes(), 2))
-        comments = self.part("comments", self.heading() + self.several(self.comment, 6) + self.form() * self.sometimes())
+        sidebar = self.part("sidebar", self.several(self.widget, 2))
+        thread = self.heading() + self.several(self.comment, 6)
+        comments = self.part("comments", thread + self.form() * self.sometimes())
         bottom = [self.form(), *extras, self.part("links", self.heading() + self.links(5))]
         footer = self.part("footer", self.links(1) * self.sometimes() + self.remark())
 
@@ -127,7 +138,8 @@ class _Writer:
             bare = self.random.choice(("{}", "{}", "<main>{}</main>")).format(self.article())
             return menu * self.sometimes() + bare + footer * (self.style != "opaque" and self.sometimes())
 
-        place = self.random.choice(("none", "none", "after", "outside", "after" if self.style == "opaque" else "inside"))
+        nearest = "after" if self.style == "opaque" else "inside"
+        place = self.random.choice(("none", "none", "after", "outside", nearest))
         article = self.part("article", self.article() + comments * (place == "inside"))
         middle = [article + comments * (place == "after"), sidebar * self.sometimes()]
         self.random.shuffle(middle)
@@ -135,7 +147,7 @@ class _Writer:
             columns = "<table><tr><td>{}</td><td>{}</td></tr></table>".format(*middle)
         else:
             columns = self.part("main", "".join(middle)) if self.sometimes() else "".join(middle)
-        before, after = ("".join(part * self.sometimes(share) for part in parts) for parts, share in ((top, 0.6), (bottom, 0.2)))
+        before, after = self.some_of(top, 0.6), self.some_of(bottom, 0.2)
         body = before + columns + comments * (place == "outside") + after + footer * self.sometimes(0.9)
         if self.style != "opaque" and self.sometimes(0.05):
             self.main_text.clear()

@@ -116,7 +116,8 @@ def _hint(attributes: str) -> Hint:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            hints.update(_HINT_OF.get(word.lower(), Hint.NONE) for word in _NAME_WORD.findall(_LAYOUT_NAME.sub("", value)))
+            words = _NAME_WORD.findall(_LAYOUT_NAME.sub("", value))
+            hints.update(_HINT_OF.get(word.lower(), Hint.NONE) for word in words)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             return Hint.FURNITURE
     strongest = max(hints, default=Hint.NONE)
@@ -149,7 +150,8 @@ class _Builder:
                 for _, kind, hint in self.elements[len(path) - 1 :]:
                     nodes.append(Node(path[-1], len(path), kind, hint))
                     path.append(len(nodes) - 1)
-                nodes.append(Node(path[-1], len(path), Kind.TEXT, Hint.NONE, length, self.link_characters, self.block, text))
+                run = length, self.link_characters, self.block, text
+                nodes.append(Node(path[-1], len(path), Kind.TEXT, Hint.NONE, *run))
             self.pieces, self.link_characters = [] if length or ends_block else [" "], 0
         self.block += ends_block
 

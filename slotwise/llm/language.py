@@ -70,13 +70,14 @@ def fit_language_model(
     ticket = F.shiftrightunsigned(digest, 11) / 2.0**53 * F.col("count")
     start = F.pmod(digest, F.greatest(F.lit(1), F.length("text") - excerpt_characters + 1)).cast("int") + 1
     drawn = lookup(usable, counts, ["lang"], spread_by=["text"]).where(ticket < quota)
-    excerpts = drawn.select(ticket.alias("ticket"), "lang", F.substring("text", start, excerpt_characters).alias("text"))
+    excerpts = drawn.select(ticket.alias("ticket"), "lang", F.substring("text", start, excerpt_characters))
 
     examples = defaultdict(list)
     for _, language, text in excerpts.distinct().orderBy("ticket", "lang").take(max_texts):
         examples[language].append(_prepared(text))
     languages = tuple(sorted(examples))
-    return LanguageModel(languages, ByteNetwork.fit([examples[name] for name in languages], design) if languages else None)
+    network = ByteNetwork.fit([examples[name] for name in languages], design) if languages else None
+    return LanguageModel(languages, network)
 
 
 def predicted_language(text: str | Column, model: LanguageModel) -> Column:

@@ -28,6 +28,10 @@ BOILERPLATE, CONTENT, FRAME = STATES = range(3)
 _NOTICE = re.compile("©|cookie|newsletter|advertisement|sponsored|rights reserved|privacy policy")
 _NOTICE_CHARACTERS = 400
 _TEXT_HOLDERS = (Kind.PARAGRAPH, Kind.HEADLINE, Kind.HEADING, Kind.ITEM, Kind.INLINE, Kind.LIST, Kind.TEXT)
+# Measures become features by the range that they fall into.
+_LINK_SHARES = (0.01, 0.2, 0.5, 0.8, 0.97)
+_PAGE_SHARES = (1e-9, 0.05, 0.2, 0.5, 0.8, 0.999)
+_RUN_LENGTHS = (12, 30, 80, 200)
 _FEATURE_GROUPS = 10
 _VALUES_PER_GROUP = 128
 _PAGES_PER_STEP = 32
@@ -112,18 +116,23 @@ def main_text(html: str | Column, model: TreeModel) -> Column:
 
     @F.arrow_udf("string")
     def extracted(pages: pa.Array) -> pa.Array:
-        return pa.array(chain.from_iterable(extract(part.to_pylist(), model) for part in slices(pages, _SLICE_BYTES)), pa.string())
+        parts = (extract(part.to_pylist(), model) for part in slices(pages, _SLICE_BYTES))
+        return pa.array(chain.from_iterable(parts), pa.string())
 
     return extracted(or_empty(html))
 
 
+def _is_notice(text: str) -> bool:
+    return 0 < len(text) < _NOTICE_CHARACTERS and _NOTICE.search(text.lower()) is not None
+
+
 class _Trees:
     """The nodes of several pages as arrays. They are in document order, so each subtree is a range."""
 
     def __init__(self, pages: Sequence[Sequence[Node]]) -> None:
         sizes = [len(nodes) for nodes in pages]
         *numbers, _, texts = zip(*chain.from_iterable(pages))
-        parent, depth, self.kind, self.hint, self.characters, self.link_characters = (np.fromiter(column, int) for column in numbers)
+        parent, depth, self.kind, self.hint, self.characters, self.link_characters = np.array(numbers, int)
         self.roots = np.cumsum([0, *sizes[:-1]])
         self.root = np.repeat(self.roots, sizes)
         self.parent = np.where(parent < 0, -1, parent + self.root)
@@ -131,7 +140,7 @@ class _Trees:
         self.index = np.arange(len(parent))
         self.end = self.index + self.summed(np.ones_like(parent))
         self.is_text = self.kind == Kind.TEXT
-        self.is_notice = np.array([0 < len(text) < _NOTICE_CHARACTERS and bool(_NOTICE.search(text.lower())) for text in texts])
+        self.is_notice = np.fromiter(map(_is_notice, texts), bool)
 
         # A form that holds most of the page is its frame, and a header inside the article holds the headline.
         is_minor = 2 * self.summed(self.characters) < self.summed(self.characters)[self.root]
@@ -168,9 +177,9 @@ class _Trees:
         characters, linked, runs = map(self.summed, (self.characters, self.link_characters, self.is_text))
         prose = (self.characters - self.link_characters) * ~self.in_furniture
         prose_below = self.summed(prose)
-        link_share = np.digitize(linked / np.maximum(characters, 1), (0.01, 0.2, 0.5, 0.8, 0.97))
-        page_share = np.digitize(prose_below / np.maximum(prose_below[self.root], 1), (1e-9, 0.05, 0.2, 0.5, 0.8, 0.999))
-        run_length = np.digitize(characters / np.maximum(runs, 1), (12, 30, 80, 200))
+        link_share = np.digitize(linked / np.maximum(characters, 1), _LINK_SHARES)
+        page_share = np.digitize(prose_below / np.maximum(prose_below[self.root], 1), _PAGE_SHARES)
+        run_length = np.digitize(characters / np.maximum(runs, 1), _RUN_LENGTHS)
 
         # A run belongs to the nearest element around it that is more than a wrapper of one block.
         is_holder = np.isin(self.kind, _TEXT_HOLDERS)
@@ -183,10 +192,14 @@ class _Trees:
 
         role = np.where(self.is_text, 0, np.where(is_holder, 1, 2))
         has_notice = 2 * self.summed(self.is_notice) >= np.maximum(runs, 1)
-        by_role = (self.hint, link_share, page_share, run_length, has_notice, 6 * to_core + to_headline, self.in_furniture)
-        in_marked = self.inherited(self.kind == Kind.ARTICLE) + 2 * self.inherited((self.kind == Kind.MAIN) | (self.hint == Hint.CONTENT))
+        # Which marks of main content lie around the node, next to those that its page has anywhere.
+        in_main = self.inherited((self.kind == Kind.MAIN) | (self.hint == Hint.CONTENT))
+        in_marked = self.inherited(self.kind == Kind.ARTICLE) + 2 * in_main
         marks = 4 * over_runs(np.bitwise_or, in_marked * ~self.in_furniture, self.roots) + in_marked
-        groups = [self.kind, 6 * self.kind + to_core, *(3 * values + role for values in (*by_role, marks))]
+
+        places = 6 * to_core + to_headline
+        by_role = (self.hint, link_share, page_share, run_length, has_notice, places, self.in_furniture, marks)
+        groups = [self.kind, 6 * self.kind + to_core, *(3 * values + role for values in by_role)]
         features = np.stack(groups, axis=1) + _VALUES_PER_GROUP * np.arange(_FEATURE_GROUPS)
         return Forest(self.parent, self.is_text.astype(int), features, self.levels)
 

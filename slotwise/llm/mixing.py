@@ -74,9 +74,10 @@ def mix_sources(
     key = F.struct("doc_id", "copy", "text_hash", "origin").alias("key")
     uses = pieces.groupBy(key).agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     used = rows.select("*", key).join(uses, "key", "left").fillna(0, "taken")
+    document = ("doc_id", "copy", "origin.source")
     return Mixture(
-        used.select("doc_id", "copy", "origin.source", "size", "source_size", "target", "taken", "first_slot"),
-        pieces.select("slot", "offset", "origin.source", "doc_id", "copy", "text_hash", "epoch", "first_word", "n_words"),
+        used.select(*document, "size", "source_size", "target", "taken", "first_slot"),
+        pieces.select("slot", "offset", *document, "text_hash", "epoch", "first_word", "n_words"),
     )
 
 
@@ -118,7 +119,7 @@ def _weighted(source_sizes: DataFrame, weights: Column | Sequence[float]) -> Dat
     grouped = checkpointed(named.repartitionByRange("unnamed", "source").withColumn("group", F.spark_partition_id()))
     if not isinstance(weights, Column):
         grouped = _sum_before(grouped, F.lit(1), [], ["unnamed", "source"], "place")
-        weights = F.get(F.array(*(F.lit(float(weight)) for weight in weights)), (F.col("place") % len(weights)).cast("int"))
+        weights = F.get(F.lit(list(map(float, weights))), (F.col("place") % len(weights)).cast("int"))
     weight = F.greatest(weights.cast("double"), F.lit(0.0))
     return checkpointed(grouped.select("origin", "source_size", weight.alias("weight")))
 
@@ -145,15 +146,24 @@ def _with_targets(sources: DataFrame, total_share: float, max_epochs: float) ->
 def _draws(rows: DataFrame, seed: int) -> DataFrame:
     """Each document once per epoch of its source, with its ``start`` in the source's stream and the words ``taken``."""
     epochs = F.greatest(F.lit(1), F.ceil(F.try_divide("quota", "source_size")))
-    drawn = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-    drawn = drawn.withColumn("ticket", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "doc_id", "copy", "text_hash"), 32))
-    group = F.col("epoch") * F.col("groups") + F.shiftright(F.col("ticket") * F.col("groups"), 32)
+    ticket = _ticket(F.lit(seed), "epoch", "doc_id", "copy", "text_hash")
+    drawn = rows.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1))).withColumn("ticket", ticket)
+    group = F.col("epoch") * F.col("groups") + _group_of_ticket(F.col("groups"))
     order = ["ticket", "doc_id", "copy", "text_hash"]
     placed = _sum_before(drawn.withColumn("group", group), F.col("size"), ["origin"], order, "start")
     taken = F.greatest(F.lit(0), F.least("size", F.col("quota") - F.col("start")))
     return placed.withColumn("taken", taken).drop("ticket", "group", "groups", "weight", "quota", "blocks")
 
 
+def _ticket(*values: Column | str) -> Column:
+    """A place in a shuffled order, of 32 bits. It is a hash, so a task that is run again gives the same."""
+    return F.shiftrightunsigned(F.xxhash64(*values), 32)
+
+
+def _group_of_ticket(groups: Column | int) -> Column:
+    return F.shiftright(F.col("ticket") * groups, 32)
+
+
 def _quotient(number: Column, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor))
 
@@ -195,14 +205,15 @@ def _schedule(sources: DataFrame) -> DataFrame:
     groups = _GROUPS_PER_PARTITION * shuffle_partitions(spark)
     per_group = slots // groups + 1
 
-    used = sources.where(F.col("blocks") > 0).select("origin", "blocks", F.shiftrightunsigned(F.xxhash64("origin"), 32).alias("ticket"))
-    grouped = used.withColumn("group", F.shiftright(F.col("ticket") * groups, 32))
+    used = sources.where(F.col("blocks") > 0).select("origin", "blocks", _ticket("origin").alias("ticket"))
+    grouped = used.withColumn("group", _group_of_ticket(groups))
     shares = _sum_before(grouped, F.col("blocks"), [], ["ticket", "origin"], "first_cell")
     first, last = F.col("first_cell"), F.col("first_cell") + F.col("blocks") - 1
     binned = shares.withColumn("bin", F.explode(F.sequence(_quotient(first, per_group), _quotient(last, per_group))))
 
     cell = (F.col("id").cast("decimal(19,0)") * golden_stride(slots) % max(1, slots)).cast("long")
-    points = spark.range(slots).select(F.col("id").alias("slot"), cell.alias("cell"), _quotient(cell, per_group).alias("bin"))
-    owned = points.join(binned, "bin").where(F.col("cell").between(first, last))
+    points = spark.range(slots).select(F.col("id").alias("slot"), cell.alias("cell"))
+    in_bin = _quotient(F.col("cell"), per_group) == F.col("bin")
+    owned = points.join(binned, in_bin & F.col("cell").between(first, last))
     ranked = owned.select("origin", "slot", _quotient(F.col("slot"), per_group).alias("group"))
     return _sum_before(ranked, F.lit(1), ["origin"], ["slot"], "block").drop("group")

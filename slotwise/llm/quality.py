@@ -80,10 +80,8 @@ def repeated_words(words: Column) -> Column:
     """
     starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WORDS + 1)
     hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _REPEAT_WORDS)))
-    windows = F.transform(
-        starts,
-        lambda start: F.struct(F.concat_ws(" ", F.slice(words, start, _REPEAT_WORDS)).alias("text"), start.alias("start")),
-    )
+    texts = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, _REPEAT_WORDS)))
+    windows = F.arrays_zip(texts.alias("text"), starts.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -92,7 +90,8 @@ def repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(found: Column) -> Column:
-        return _total(F.transform(found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(_REPEAT_WORDS))))
+        whole = F.lit(_REPEAT_WORDS)
+        return _total(F.transform(found, lambda start, place: F.least(start - F.get(found, place - 1), whole)))
 
     may_repeat = (F.size(words) > _REPEAT_WORDS) & (F.size(F.array_distinct(hashes)) <= F.size(words) - _REPEAT_WORDS)
     return F.when(may_repeat, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
@@ -133,8 +132,8 @@ def assessment(text: str | Column, rules: Rules = Rules()) -> Column:
         )
 
     def with_verdict(measures: Column) -> Column:
-        n_words = measures["n_words"]
-        base_failed = (n_words < rules.min_words) | (100 * measures["n_repeat_words"] > rules.max_repeat_percent * n_words)
+        n_words, repeated = measures["n_words"], measures["n_repeat_words"]
+        base_failed = (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
         lost_too_much = 100 * measures["lost_chars"] > rules.max_lost_percent * measures["word_chars"]
         return measures.withField("base_failed", base_failed).withField("kept", ~base_failed & ~lost_too_much)
 

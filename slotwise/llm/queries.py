@@ -8,7 +8,7 @@ from slotwise.llm.frames import or_empty
 from slotwise.llm.language import fit_language_model, with_language
 from slotwise.llm.main_text import fit_content_model, main_text
 from slotwise.llm.mixing import Mixture, mix_sources
-from slotwise.llm.quality import with_quality
+from slotwise.llm.quality import LINE_RULES, with_quality
 from slotwise.llm.simhash import near_duplicate_groups
 from slotwise.llm.substring_dedup import remove_spans, repeated_spans
 from slotwise.llm.token_counts import characters_within, with_token_counts
@@ -21,14 +21,12 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, of which items, and the verdict."""
     report = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("long")
-    return report.select(
-        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), F.sha2(listed, 256).alias("items_sha256"), "contaminated"
-    )
+    items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
+    return report.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def substring_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses, and a digest of what it keeps, when 50-byte strings of earlier documents are cut out."""
+    """What each document loses, and a digest of what it keeps, when 50-byte strings of earlier ones are cut out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_spans(documents, repeated_spans(documents)).select(
         "doc_id",
@@ -75,7 +73,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The measures and the verdict of every document, with what line cleaning would take from it."""
     assessed = with_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    removed = (F.col("removed_lines")[rule].alias(f"{rule}_lines") for rule in assessed.schema["removed_lines"].dataType.names)
+    removed = (F.col("removed_lines")[rule].alias(f"{rule}_lines") for rule in LINE_RULES)
     return assessed.select("doc_id", *measures, "base_failed", "kept", "lost_chars", *removed)
 
 

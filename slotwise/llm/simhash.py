@@ -21,6 +21,8 @@ from slotwise.relational.lookup import lookup
 from slotwise.storage import checkpointed
 
 _SEED = 42
+# A population count is one of 0 to 64.
+_COUNTS = 65
 _SHINGLES_AT_ONCE = 2**15
 _COMPARISONS_AT_ONCE = 2**18
 _FOREST_NODES = 2**18
@@ -114,7 +116,7 @@ def bucket_masks(count: int, radius: int, tile_size: int) -> list[int]:
 
 
 def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Arrays ``one`` and ``other`` of about ``tile_size`` fingerprints at most, for the tiles that could hold a link."""
+    """Arrays ``one`` and ``other``, of about ``tile_size`` fingerprints at most, that could hold a link."""
     masks = F.array(*(F.lit(mask).cast("long") for mask in bucket_masks(fingerprints.count(), radius, tile_size)))
     members = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"),
@@ -128,15 +130,16 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFram
     )
     cuts = buckets.where(F.col("size") > tile_size).select("bucket", F.inline("cuts"))
 
-    # A bucket that fits into one tile has no cuts, and is tile -1.
-    tile = F.coalesce(F.pmod(F.xxhash64("fingerprint"), "parts") * 65 + F.col("ones"), F.lit(-1))
+    # A tile's number holds its part and its population count. A bucket that needs no cuts is the one tile -1.
+    tile = F.coalesce(F.pmod(F.xxhash64("fingerprint"), "parts") * _COUNTS + F.col("ones"), F.lit(-1))
     placed = lookup(members, cuts, ["bucket", "ones"], spread_by=["fingerprint"], how="left")
     tiles = placed.groupBy("bucket", tile.alias("tile")).agg(F.collect_list("fingerprint").alias("members"))
     tiles = checkpointed(tiles.where((F.size("members") > 1) | (F.col("tile") >= 0)))
 
     cut = tiles.where(F.col("tile") >= 0)
     names = cut.groupBy("bucket").agg(F.collect_list("tile").alias("tiles"))
-    in_reach = F.filter("tiles", lambda other: (other > F.col("tile")) & (F.abs(other % 65 - F.col("tile") % 65) <= radius))
+    own = F.col("tile")
+    in_reach = F.filter("tiles", lambda other: (other > own) & (F.abs(other % _COUNTS - own % _COUNTS) <= radius))
     sent = lookup(cut, names, ["bucket"], spread_by=["tile"]).select(
         "bucket", F.explode(in_reach).alias("tile"), F.col("members").alias("one")
     )

@@ -298,13 +298,15 @@ def _scan_shards(parcels: DataFrame, layout: _Layout, sizes: Sizes, keep_levels:
 
 
 def _pages(level: Suffixes) -> list[bytes]:
-    return [packed(level.take(rows)) for rows in np.array_split(np.arange(level.size), level.size // _PAGE_SUFFIXES + 1)]
+    pages = np.array_split(np.arange(level.size), level.size // _PAGE_SUFFIXES + 1)
+    return [packed(level.take(rows)) for rows in pages]
 
 
 def _findings(**columns: Sequence) -> pa.RecordBatch:
     """Rows that are either spans or levels, with nulls in the columns of the other kind."""
     count = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(field.name, pa.nulls(count, field.type)) for field in _FINDING], schema=_FINDING)
+    filled = [columns.get(field.name, pa.nulls(count, field.type)) for field in _FINDING]
+    return pa.record_batch(filled, schema=_FINDING)
 
 
 def _remainder(text: bytes, ranges: pa.Array | None, whole_characters: bool) -> tuple[bytes, int, list]:

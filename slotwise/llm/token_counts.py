@@ -9,7 +9,7 @@ The table is stored as one byte per character. Truncation and budget questions a
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ _FIRST_OF_SPACES = re.compile("(?<=[^ ]) ")
 _NO_STEP = 128
 _REMEMBERED_ENTRIES = 2**19
 _REMEMBERED_LENGTH = 32
-# Runs of spaces, a ligature and a private-use character show whether a model normalises text or lacks byte fallback.
-_TRIAL_TEXT = " Sixty  quizzical\tjays,\n12 \N{LATIN SMALL LIGATURE FI}nches  unbelievably  "
+# Runs of spaces, a ligature and a rare character show whether a model normalises text or lacks byte fallback.
+_TRIAL_TEXT = " Sixty  quizzical\tjays,\n12 \N{LATIN SMALL LIGATURE FI}nches \N{GOTHIC LETTER AHSA} unbelievably  "
 
 
 def with_token_counts(documents: DataFrame, model: str = DEFAULT_MODEL) -> DataFrame:
@@ -72,11 +72,11 @@ def truncated(counted: DataFrame, budget: int) -> DataFrame:
     return cut.withColumn("n_tokens", tokens_in_prefix("token_steps", F.octet_length("token_steps")))
 
 
-def _answer(question, steps: str | Column, argument: Column) -> Column:
+def _answer(question: Callable[[np.ndarray, int], int], steps: str | Column, argument: Column) -> Column:
     @F.arrow_udf("long")
     def answer(tables: pa.Array, numbers: pa.Array) -> pa.Array:
         asked = ((table.as_py(), number.as_py()) for table, number in zip(tables, numbers))
-        answers = (None if None in (table, number) else question(prefix_counts(table), number) for table, number in asked)
+        answers = (None if None in pair else question(prefix_counts(pair[0]), pair[1]) for pair in asked)
         return pa.array(answers, pa.int64())
 
     return answer(steps, argument)
@@ -85,10 +85,10 @@ def _answer(question, steps: str | Column, argument: Column) -> Column:
 class _Memo(dict):
     """Computes absent entries on demand, and forgets all when it is full."""
 
-    def __init__(self, compute) -> None:
+    def __init__(self, compute: Callable) -> None:
         self.compute = compute
 
-    def __missing__(self, key):
+    def __missing__(self, key: Hashable) -> object:
         if len(self) > _REMEMBERED_ENTRIES:
             self.clear()
         return self.compute(key)
@@ -117,7 +117,7 @@ class PrefixCounter:
         separable = not any("\n" in piece or " " in piece.lstrip(" ") for piece in self.ids)
         expected = [len(self.tokenizer.encode(_TRIAL_TEXT[:end])) for end in range(len(_TRIAL_TEXT) + 1)]
         if not separable or prefix_counts(self.steps(_TRIAL_TEXT)).tolist() != expected:
-            raise ValueError("prefix counts need a BPE model with byte fallback that splits at spaces and keeps text as is")
+            raise ValueError("the model must be BPE with byte fallback, split at spaces and leave text as it is")
 
     def steps(self, text: str) -> bytes:
         """For each character, 128 plus the change in the token count that it brings."""

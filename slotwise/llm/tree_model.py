@@ -67,9 +67,13 @@ class TreeModel(NamedTuple):
 
     @classmethod
     def fit(
-        cls, batches: Sequence[tuple[Forest, np.ndarray]], shape: tuple[int, int, int], steps: int = 400, decay: float = 0.01
+        cls,
+        batches: Sequence[tuple[Forest, np.ndarray]],
+        shape: tuple[int, int, int],
+        steps: int = 400,
+        decay: float = 0.01,
     ) -> Self:
-        """Maximise the penalised likelihood of forests with known states. ``shape`` counts features, edge kinds, states."""
+        """Maximise the penalised likelihood of known states. ``shape`` counts features, kinds of edge and states."""
         features, edge_kinds, states = shape
         model, upcoming = cls(np.zeros((features, states)), np.zeros((edge_kinds, states, states))), cycle(batches)
 

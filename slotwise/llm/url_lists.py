@@ -14,8 +14,9 @@ from slotwise.storage import checkpointed
 
 ACTIONS = ("remove", "allow", "block")
 
-# Scheme, user, host (group 1), port and path (group 2).
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#]*@)?+(\[[0-9A-Fa-f:.]+\]|[^\s/?#:]+)(?::\d*)?(?=[/?#]|\s*\z)([^\s?#]*)"
+_SCHEME_AND_USER = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#]*@)?+"
+_HOST_AND_PORT = r"(\[[0-9A-Fa-f:.]+\]|[^\s/?#:]+)(?::\d*)?(?=[/?#]|\s*\z)"
+_URL = rf"{_SCHEME_AND_USER}{_HOST_AND_PORT}([^\s?#]*)"
 
 
 def _labels(host: Column) -> Column:
@@ -29,8 +30,8 @@ def _segments(path: Column) -> Column:
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each rule was in force, from entries ``list_name, domain, path_prefix, action, effective_at``.
 
-    An entry that says ``block`` or ``allow`` holds from ``valid_from`` until the next different entry for the same list,
-    domain and prefix, at ``valid_to``, which is exclusive and null if there is none. ``remove`` only ends a rule.
+    An entry that says ``block`` or ``allow`` holds from ``valid_from`` until the next different one for the same
+    list, domain and prefix, at ``valid_to``, which is exclusive and null if there is none. ``remove`` only ends a rule.
 
     Of entries at one time ``block`` beats ``allow`` and that beats ``remove``. Repeats count once. A null prefix is the
     whole site and a null list is a list. Entries without a domain, a time or one of the three actions are ignored.
@@ -43,7 +44,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.array_position(F.lit(list(ACTIONS)), F.col("action")).cast("int").alias("strength"),
     ).where((F.col("domain") != "") & F.col("valid_from").isNotNull() & (F.col("strength") > 0))
     rule = ["list_name", "domain", "path_prefix"]
-    settled = stated.groupBy(*rule, "valid_from").agg(F.element_at(F.lit(list(ACTIONS)), F.max("strength")).alias("action"))
+    strongest = F.element_at(F.lit(list(ACTIONS)), F.max("strength"))
+    settled = stated.groupBy(*rule, "valid_from").agg(strongest.alias("action"))
 
     def changes(rows: DataFrame, *within: Column) -> DataFrame:
         before = F.lag("action").over(Window.partitionBy(*rule, *within).orderBy("valid_from"))
@@ -73,7 +75,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
     most_labels, most_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).first()
 
     capture = F.struct(F.col(id_column).alias("id"), "url", "fetched_at").alias("capture")
-    labels, segments = (parts(F.regexp_extract("capture.url", _URL, group)) for group, parts in ((1, _labels), (2, _segments)))
+    labels = _labels(F.regexp_extract("capture.url", _URL, 1))
+    segments = _segments(F.regexp_extract("capture.url", _URL, 2))
     candidates = checkpointed(captures.groupBy(capture).count()).select(
         "capture",
         "count",

@@ -15,7 +15,8 @@ from tests.tables import frame
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 MARKERS = Template().markers
 
-hostile = st.lists(st.sampled_from([*MARKERS, "\\", "<", "[", "/s>", "\n", " "]) | st.text(max_size=3), max_size=12).map("".join)
+fragments = st.sampled_from([*MARKERS, "\\", "<", "[", "/s>", "\n", " "]) | st.text(max_size=3)
+hostile = st.lists(fragments, max_size=12).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,8 @@ def assembler():
 def digests(conv_id, turns):
     whole = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")
-    return conv_id, len(turns), hashlib.sha256(whole.encode()).hexdigest(), len(loss), hashlib.sha256(loss.encode()).hexdigest()
+    of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (whole, loss))
+    return conv_id, len(turns), of_turns, len(loss), of_loss
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)

@@ -9,8 +9,9 @@ ITEM, PASSAGE = prose(100, 30), prose(101, 60)
 
 
 def write_inputs(spark, folder, texts):
-    rows = [(doc_id, text, "xx", f"source {doc_id % 3}", text and len(text) or None) for doc_id, text in texts.items()]
-    with_clashing(frame(spark, DOCUMENTS, rows), "score", "row").coalesce(2).write.parquet(f"{folder}/documents.parquet")
+    rows = [(doc_id, text, "xx", f"source {doc_id % 3}", len(text or "")) for doc_id, text in texts.items()]
+    documents = with_clashing(frame(spark, DOCUMENTS, rows), "score", "row")
+    documents.coalesce(2).write.parquet(f"{folder}/documents.parquet")
     frame(spark, "item_id bigint, text string", [(1, ITEM)]).write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 

@@ -47,7 +47,8 @@ def test_odd_rows(spark, without_broadcasts):
     texts += [f"{window} {prose(1, 247)}", f"{prose(1, 248)} {window}", f"{prose(2, 100_000)} {whole}"]
     rows = [*enumerate(texts), (3, texts[3]), (3, "same id, other text"), (None, whole)]
     table = with_clashing(documents(spark, rows), "n_words", "document", "window", "scan")
-    assert_same_rows(contamination(table, with_clashing(benchmark(spark, items), "window")), list(brute_force(rows, items)))
+    report = contamination(table, with_clashing(benchmark(spark, items), "window"))
+    assert_same_rows(report, list(brute_force(rows, items)))
 
 
 def test_a_lower_containment_lets_a_changed_word_through(spark):

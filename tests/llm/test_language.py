@@ -49,7 +49,7 @@ def test_odd_rows(spark, model):
     table = with_clashing(documents(spark, rows), "score", "lang_pred", "lang")
     predicted = with_language(table, model).collect()
     expected = ["und", "und", "und", "cyrillic", "cyrillic", "latin", "greek"]
-    assert {(row.text, row.lang_pred) for row in predicted} == {(text, name) for (_, text), name in zip(rows, expected)}
+    assert {(row.text, row.lang_pred) for row in predicted} == set(zip((text for _, text in rows), expected))
     assert all(row.score == 0 if row.lang_pred == "und" else 0.5 < row.score <= 1 for row in predicted)
     assert_same_rows(keep_identified(table, model), table.where("doc_id is null or doc_id > 3"))
     assert with_language(documents(spark, []), model).collect() == []
@@ -66,7 +66,8 @@ def test_without_labels_everything_is_undetermined(spark):
 
 def test_a_small_sample_has_every_language_and_ignores_the_order_of_rows(spark):
     rows = LABELLED + [(prose(seed, 40, ALPHABETS["latin"]), "latin") for seed in range(20, 2_000)]
-    one, other = (fit_language_model(labelled(spark, order), max_texts=30, design=QUICK) for order in (rows, rows[::-1]))
+    tables = labelled(spark, rows), labelled(spark, rows[::-1])
+    one, other = (fit_language_model(table, max_texts=30, design=QUICK) for table in tables)
     assert one.languages == tuple(sorted(ALPHABETS))
     assert np.array_equal(one.network.weights, other.network.weights)
 
@@ -74,5 +75,6 @@ def test_a_small_sample_has_every_language_and_ignores_the_order_of_rows(spark):
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_folder):
     truth = dict(stored_rows(sample_folder, "documents", "doc_id", "lang"))
     predicted = document_languages(spark, sample_folder).collect()
-    assert {(row.doc_id, row.held_out) for row in predicted} == {(one, zlib.crc32(b"%d" % one) % 4 == 2) for one in truth}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in predicted} == held_out
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in predicted if row.held_out]) >= 0.98

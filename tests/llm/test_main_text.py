@@ -108,4 +108,5 @@ def test_the_query_gives_the_articles_of_the_sample(spark, sample_folder):
         return "\n".join(filter(None, (" ".join(html.unescape(part).split()) for part in parts)))
 
     pages = stored_rows(sample_folder, "pages", "page_id", "url", "html")
-    assert_same_rows(page_texts(spark, sample_folder), [(*key, article(page), len(article(page))) for *key, page in pages])
+    expected = [(*key, article(page), len(article(page))) for *key, page in pages]
+    assert_same_rows(page_texts(spark, sample_folder), expected)

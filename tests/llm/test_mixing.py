@@ -48,20 +48,23 @@ def assert_meets_targets(result, rows):
 
 
 def test_odd_rows(spark, without_broadcasts):
-    rows = [(number, prose(number, number % 40), ["hot", "hot", "B", "é", None, "😀", "ｚ"][number % 7]) for number in range(200)]
-    rows += [(200, None, "blank"), (201, "", ""), (None, "no id", "B"), (202, prose(0, 30_000), "long"), rows[9], rows[9]]
+    sources = ["hot", "hot", "B", "é", None, "😀", "ｚ"]
+    rows = [(number, prose(number, number % 40), sources[number % 7]) for number in [*range(200), 9, 9]]
+    rows += [(200, None, "blank"), (201, "", ""), (None, "no id", "B"), (202, prose(0, 30_000), "long")]
     table = with_clashing(frame(spark, DOCUMENTS, rows), "size", "target", "origin", "count", "key")
     mixture = standard_mixture(table)
     result = mixture.documents.collect()
     assert_meets_targets(result, rows)
-    assert sum(len(piece.text.split()) for piece in with_texts(mixture.pieces, table).collect()) == sum(row.taken for row in result)
+    pieces = with_texts(mixture.pieces, table).collect()
+    assert sum(len(piece.text.split()) for piece in pieces) == sum(row.taken for row in result)
 
 
 def test_blocks_are_equal_shuffled_and_evenly_scheduled_whatever_the_partitioning(spark):
     rows = [(number, prose(number, 5 + number % 50), "abcd"[number % 4]) for number in range(800)]
     table, shares = frame(spark, DOCUMENTS, rows), {"a": 0.6, "b": 0.3, "c": 0.1}
     weights = F.create_map(*(F.lit(part) for pair in shares.items() for part in pair))[F.col("source")]
-    mixture, again = (mix_sources(each, weights, total_share=0.7, block_words=16) for each in (table, table.repartition(5)))
+    tables = table, table.repartition(5)
+    mixture, again = (mix_sources(each, weights, total_share=0.7, block_words=16) for each in tables)
     assert_same_rows(mixture.pieces, again.pieces)
 
     pieces = sorted(with_texts(mixture.pieces, table).collect(), key=lambda piece: (piece.slot, piece.offset))

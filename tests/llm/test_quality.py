@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from slotwise.llm.quality import keep_clean, with_quality
+from slotwise.llm.quality import LINE_RULES, keep_clean, with_quality
 from slotwise.llm.queries import document_quality
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing
@@ -54,7 +54,7 @@ def test_each_line_fails_its_own_rule(spark):
         "Read more": "punctuation",
     }
     assessed = with_quality(documents(spark, enumerate(expected))).collect()
-    failed = {row.text: next((rule for rule, count in row.removed_lines.asDict().items() if count), None) for row in assessed}
+    failed = {row.text: next((rule for rule in LINE_RULES if row.removed_lines[rule]), None) for row in assessed}
     assert failed == expected
 
 

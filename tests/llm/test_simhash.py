@@ -42,8 +42,9 @@ def brute_force(rows):
     prints = [(doc_id, simhash(text)) for doc_id, text in rows]
     distinct = {value for _, value in prints}
     group = components(distinct, close_pairs(distinct))
+    named = [(doc_id, value) for doc_id, value in prints if doc_id is not None]
     return [
-        (doc_id, value, min((other for other, near in prints if near in group[value] and other is not None), default=None))
+        (doc_id, value, min((other for other, near in named if near in group[value]), default=None))
         for doc_id, value in prints
     ]
 
@@ -90,8 +91,8 @@ def test_odd_rows(spark, without_broadcasts):
     texts = [None, "", " \t\n", "one", "ONE", "one two", "a b c d", "É\xa0x y", "é\xa0x y", long, long + " more", "one"]
     rows = [*enumerate(texts), (3, "one"), (None, "one two"), (None, "alone")]
     table = with_clashing(documents(spark, rows), "fingerprint", "component_id", "row", "_shard")
-    expected = brute_force(rows)
-    assert_same_rows(near_duplicate_groups(table), [(doc_id, signed(value), first) for doc_id, value, first in expected])
+    expected = [(doc_id, signed(value), first) for doc_id, value, first in brute_force(rows)]
+    assert_same_rows(near_duplicate_groups(table), expected)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id, _, first in expected if doc_id in (first, None)])
@@ -102,5 +103,6 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_on_the_sample(spark, sample_folder):
-    expected = brute_force(stored_rows(sample_folder, "documents", "doc_id", "text"))
-    assert_same_rows(simhash_groups(spark, sample_folder), [(one, f"{value:016x}", first) for one, value, first in expected])
+    groups = brute_force(stored_rows(sample_folder, "documents", "doc_id", "text"))
+    expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
+    assert_same_rows(simhash_groups(spark, sample_folder), expected)

@@ -12,7 +12,8 @@ from slotwise.llm.token_counts import PrefixCounter, prefix_counts, tokens_in_pr
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\0", "</s>", "<0x41>", "the", "ing", "a", "=", "====", "é", "😀", "語"]
+FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "\0", "</s>", "<0x41>"]
+FRAGMENTS += ["the", "ing", "a", "=", "====", "é", "😀", "語"]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def test_truncation_takes_the_longest_prefix_although_counts_can_fall(spark, cou
     counted = with_token_counts(documents(spark, [(1, text), (2, None)])).cache()
     for budget in (0, 6, 100):
         length = max(end for end, count in enumerate(counts) if count <= budget)
-        assert_same_rows(truncated(counted, budget).select("text", "n_tokens"), [(text[:length], counts[length]), (None, 0)])
+        expected = [(text[:length], counts[length]), (None, 0)]
+        assert_same_rows(truncated(counted, budget).select("text", "n_tokens"), expected)
     asked = (tokens_in_prefix("token_steps", F.lit(length).cast("int")) for length in (20, 1000, None))
     assert_same_rows(counted.select(*asked), [(counts[20], counts[-1], None), (0, 0, None)])
     counted.unpersist()

@@ -60,9 +60,8 @@ def test_boundaries_and_odd_rows(spark):
     ]
     numbered = [*enumerate(cases), (1, cases[1]), (None, cases[1])]
     captures = frame(spark, CAPTURES, [(number, url, time) for number, (url, time, _) in numbered])
-    judged = judge_captures(
-        with_clashing(captures, "domain", "count", "verdict"), with_clashing(frame(spark, ENTRIES, HISTORY), "url", "day")
-    )
+    entries = with_clashing(frame(spark, ENTRIES, HISTORY), "url", "day")
+    judged = judge_captures(with_clashing(captures, "domain", "count", "verdict"), entries)
     expected = [(number, verdict, verdict in ("allow", "unlisted")) for number, (*_, verdict) in numbered]
     assert_same_rows(judged.select("page_id", "verdict", "kept"), expected)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(judged))
@@ -71,8 +70,9 @@ def test_boundaries_and_odd_rows(spark):
 def test_random_histories_with_a_hot_host(spark, without_broadcasts):
     choose = random.Random(0).choice
     hosts, paths = ["example", "a.example", "b.example", "x.a.example", "y.x.a.example"], ["", "/p", "/p/q", "/r"]
-    entries = [(choose("lm"), choose(hosts), choose(paths), choose(ACTIONS), hour(choose(range(120)))) for _ in range(150)]
-    captures = [(choose([*hosts, *["x.a.example"] * 5]), choose(paths), hour(choose(range(130)))) for _ in range(1_500)]
+    times = list(map(hour, range(130)))
+    entries = [(choose("lm"), choose(hosts), choose(paths), choose(ACTIONS), choose(times[:120])) for _ in range(150)]
+    captures = [(choose([*hosts, *["x.a.example"] * 5]), choose(paths), choose(times)) for _ in range(1_500)]
 
     def replayed(host, path, time):
         known = sorted((at, ACTIONS.index(action), *rule) for *rule, action, at in entries if at <= time)
@@ -84,7 +84,8 @@ def test_random_histories_with_a_hot_host(spark, without_broadcasts):
         ]
         return max(matching)[2:] if matching else ("unlisted", None)
 
-    table = frame(spark, CAPTURES, [(number, f"http://{host}{path}", time) for number, (host, path, time) in enumerate(captures)])
+    rows = [(number, f"http://{host}{path}", time) for number, (host, path, time) in enumerate(captures)]
+    table = frame(spark, CAPTURES, rows)
     judged = judge_captures(table, frame(spark, ENTRIES, entries)).select("page_id", "verdict", "list_name")
     assert_same_rows(judged, [(number, *replayed(*capture)) for number, capture in enumerate(captures)])
 
