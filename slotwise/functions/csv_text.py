@@ -12,6 +12,8 @@ from slotwise.schema import STATION
 # Inside a quoted field a quote is doubled, and a backslash is plain text.
 QUOTING = {"quote": '"', "escape": '"'}
 
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 INTEGER_PATTERN = r"[+-]?[0-9]++"
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -53,7 +55,9 @@ def parse_csv(line: Column, schema: StructType = STATION) -> Column:
     """A line as a struct. Extra fields are ignored; an absent, empty or unreadable field alone becomes null."""
     may_overflow = (F.octet_length(line) >= _PARSER_FIELD_LIMIT - 1) & has_fields(line, len(schema))
     declared = F.when(may_overflow, F.regexp_extract(line, _leading_fields(len(schema)), 0)).otherwise(line)
-    return F.from_csv(declared, F.lit(schema.json()), QUOTING)
+    # The parser drops a byte order mark from the start of its input, so a line that has one is given another.
+    spare_mark = F.when(line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    return F.from_csv(F.concat(spare_mark, declared), F.lit(schema.json()), QUOTING)
 
 
 def decode_lines(lines: DataFrame, schema: StructType = STATION, fields: Sequence[str] | None = None) -> DataFrame:

@@ -27,11 +27,13 @@ def parse_json(text: Column, schema: StructType = STATION) -> Column:
     """Text as a struct, or null unless it is one whole JSON object. A mistyped member alone becomes null.
 
     Spark's parser stops at the first closing brace and ignores what follows. Parsing the text as a member of an
-    enclosing object shows whether anything did: only then is the member after it never reached.
+    enclosing object shows whether anything did: only then is the member after it never reached. A tail such as
+    ``, "lon": 1`` would pass for a further member there, so the text must also be the only element of an array.
     """
     envelope = StructType([StructField("record", schema), StructField("whole", BooleanType())])
     parsed = F.from_json(F.concat(F.lit('{"record":'), text, F.lit(',"whole":true}')), envelope, _STRICT)
-    return F.get(F.filter(F.array(parsed), lambda candidate: candidate["whole"]), 0)["record"]
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.get(F.filter(F.array(parsed), lambda candidate: candidate["whole"] & is_one_value), 0)["record"]
 
 
 def is_json_object(text: Column) -> Column:

@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
-from slotwise.functions.csv_text import DECIMAL_PATTERN, INTEGER_PATTERN, field_pattern, has_fields, has_text
+from slotwise.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    field_pattern,
+    has_fields,
+    has_text,
+)
 from slotwise.functions.fields import is_valid, translated
 from slotwise.functions.geo import HIGHEST_METRES
-from slotwise.operators.file_checks import BYTE_ORDER_MARK, header_names
+from slotwise.operators.file_checks import header_names
 from slotwise.relational.lookup import lookup
 from slotwise.schema import FIELDS, FILE_KEY, HEADER, STATION
 from slotwise.sources.drop import Drop
@@ -128,14 +135,18 @@ def _with_cells(drop: Drop, files: DataFrame) -> DataFrame:
 
 
 def _positions_by_values(drop: Drop, files: DataFrame) -> DataFrame:
-    """Guess the order of the first six columns from what they hold: two integers, two decimals and two texts.
+    """Guess where the six fields are from what all columns hold: two integers, two decimals and two texts.
 
+    Where a kind has more than two columns, a running number or a lower-case word, such as a state, gives way.
     Each pair is taken in the declared order, unless its second is too large for an elevation or a latitude. Files whose
     columns do not fall into these kinds get no guess.
     """
     cell = F.col("cell")
     is_decimal = _read_decimal(cell).isNotNull() & cell.rlike("[.,][0-9]*[1-9]")
     is_integer = _read_decimal(cell).isNotNull() & ~is_decimal
+    # Blank and repeated lines let a running number fall behind the line number.
+    counts_lines = _read_decimal(cell).between(0.8 * F.col("line_no") - 2, F.col("line_no"))
+    is_word = cell.rlike(r"\A[a-z_]*+\z")
     kind = (
         F.when(F.count_if(is_decimal) * 2 > F.count("*"), "decimal")
         .when(F.count_if(is_integer | is_decimal) * 2 > F.count("*"), "integer")
@@ -144,22 +155,24 @@ def _positions_by_values(drop: Drop, files: DataFrame) -> DataFrame:
     per_column = (
         _with_cells(drop, files)
         .where(F.size("cells") >= len(FIELDS))
-        .select("file_id", "line_no", F.posexplode(F.slice("cells", 1, len(FIELDS))).alias("position", "cell"))
+        .select("file_id", "line_no", F.posexplode("cells").alias("position", "cell"))
         .groupBy("file_id", "position")
         .agg(
             kind.alias("kind"),
+            (F.count_if(F.when(is_integer, counts_lines).otherwise(is_word)) * 2 > F.count("*")).alias("is_extra"),
             F.percentile_approx(F.abs(_read_decimal(cell)), 0.5, 100).alias("magnitude"),
             F.bool_or((F.col("line_no") == 1) & (is_integer | is_decimal)).alias("number_in_first_line"),
         )
     )
     per_file = per_column.groupBy("file_id").agg(
-        F.array_sort(F.collect_list(F.struct("position", "kind", "magnitude"))).alias("six_columns"),
+        F.array_sort(F.collect_list(F.struct("is_extra", "position", "kind", "magnitude"))).alias("columns"),
         F.bool_or("number_in_first_line").alias("starts_with_row"),
     )
 
     def pair(of_kind: str) -> tuple[Column, Column]:
-        matching = F.filter("six_columns", lambda column: column["kind"] == of_kind)
-        return F.get(matching, 0), F.get(matching, 1)
+        likeliest = F.slice(F.filter("columns", lambda column: column["kind"] == of_kind), 1, 2)
+        in_file_order = F.array_sort(F.transform(likeliest, lambda column: column.dropFields("is_extra")))
+        return F.get(in_file_order, 0), F.get(in_file_order, 1)
 
     def ordered(first: Column, second: Column, swap: Column) -> tuple[Column, Column]:
         return F.when(swap, second).otherwise(first), F.when(swap, first).otherwise(second)

@@ -6,14 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField
 
-from slotwise.functions.csv_text import DECIMAL_PATTERN, INTEGER_PATTERN, field_pattern, has_fields, is_row
+from slotwise.functions.csv_text import (
+    BYTE_ORDER_MARK,
+    DECIMAL_PATTERN,
+    INTEGER_PATTERN,
+    field_pattern,
+    has_fields,
+    is_row,
+)
 from slotwise.functions.fields import is_valid
 from slotwise.schema import FIELDS, FILE_KEY, HEADER, STATION
 from slotwise.sources.drop import Drop
 from slotwise.storage import checkpointed
 
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 _STRICT_NUMBERS = {IntegerType(): INTEGER_PATTERN, DoubleType(): f"{DECIMAL_PATTERN}|NaN"}
 _PROBLEMS = ["too_few_fields", *(field.name for field in STATION if field.dataType in _STRICT_NUMBERS)]
 

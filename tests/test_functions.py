@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.csv_text import decode_lines, has_fields, parse_csv
 from slotwise.functions.fields import null_fields, unpack
-from slotwise.functions.json_text import decode_stations
+from slotwise.functions.globs import matches_glob
+from slotwise.functions.json_text import decode_stations, is_json_object
 from slotwise.functions.slots import SLOT, file_name_of, name_of_slot, requested_batch, slot_of, slots_of_batch
 from slotwise.functions.times import EPOCH, SECOND, as_instant, as_wall_clock, elapsed, floor_time, time_literal
 from tests.awkward import BAD_LINES, GOOD_LINES
 from tests.comparison import assert_same_rows
 from tests.tables import frame
 
+JSON_TOKENS = [*"{}[],: ", "1", "null", "true", '"record":', ',"whole":', ',"lon":2', '{"id":2}']
+
 examples = settings(max_examples=15, deadline=None, database=None, derandomize=True)
 
 integers = st.integers(-(2**31), 2**31 - 1)
@@ -105,6 +108,7 @@ def test_an_unreadable_field_alone_becomes_null(spark):
         '1,"", ,x,2,3': "name,lon",
         "1,a,b,1": "lat,elevation",
         "#1,a,b,1,2,3": "id",
+        "\ufeff7,a,b,1,2,3": "id",
     }
     lines = frame(spark, "line string", [(line,) for line in expected])
     assert dict(lines.select("*", unpack(parse_csv(F.col("line")))).select("line", null_fields()).collect()) == expected
@@ -113,6 +117,7 @@ def test_an_unreadable_field_alone_becomes_null(spark):
 @pytest.mark.parametrize("field", ["id", "elevation"])
 def test_a_field_decoded_alone_is_what_the_whole_line_gives(spark, field):
     odd = ["5", "1,2,3,4,5", "1,2,3,4,5,6,7", "+,a,b,1,2,-", "1 ,a,b,1,2,3 ", "1e2,,,,,0x10", f"{0:030},,,,,{7:030}"]
+    odd += ["\ufeff7,a,b,1,2,3", '\ufeff7,"a",b,1,2,3']
     lines = frame(spark, "line string", [(line,) for line in GOOD_LINES + BAD_LINES + odd])
     assert_same_rows(decode_lines(lines, fields=[field]), decode_lines(lines).select("line", field))
 
@@ -150,6 +155,33 @@ def test_records_in_the_senders_form_are_decoded_exactly(spark, rows, ascii_only
 def test_no_part_of_a_record_and_nothing_longer_passes_for_a_record(spark):
     whole = '{"id": 7, "lon": "x", "mast": {"id": 2}, "name": "\\"A}\\"", "lat": [1, {}], "elevation": 5}'
     broken = [whole[:length] for length in range(len(whole))] + [whole + tail for tail in ("x", "}", ",", " {}", "]")]
+    broken += [f'{whole},"id":2', f'null,"record":{whole}', f'{whole},"whole":true}}', f'{whole}],"x":[1']
     payloads = frame(spark, "payload string", [(text,) for text in [f" {whole}\n", *broken]])
     decoded = decode_stations(payloads, "payload").drop("payload").dropna(how="all")
     assert_same_rows(decoded, [(7, "A}", None, None, None, 5)])
+
+
+@examples
+@given(tails=st.lists(st.lists(st.sampled_from(JSON_TOKENS), max_size=5).map("".join), min_size=150, max_size=200))
+def test_text_is_a_json_object_exactly_if_the_json_module_says_so(spark, tails):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    expected = {text: is_object(text) for tail in tails for text in (tail, f'{{"id":1}}{tail}', f'{{"id":{tail}}}')}
+    assert evaluate(spark, is_json_object(F.col("value")), expected) == expected
+
+
+@pytest.mark.parametrize(
+    ("glob", "matching", "others"),
+    [
+        ("csv/*.csv", ["csv/a.csv", "csv/.csv", "csv/_a.csv"], ["csv/b/a.csv", "csv/a.CSV", "/csv/a.csv", "csv/acsv"]),
+        ("{a,b{c,d}}[0-1]?", ["a0x", "bd1é"], ["b0x", "a2x", "a0/", "a0", "a0x\n"]),
+        (r"a[!b]\*,(+}", ["ac*,(+}"], ["ab*,(+}", "a/*,(+}", "acx,(+}"]),
+    ],
+)
+def test_a_glob_matches_whole_paths(spark, glob, matching, others):
+    expected = dict.fromkeys(matching, True) | dict.fromkeys(others, False)
+    assert evaluate(spark, matches_glob(F.col("value"), glob), expected) == expected
