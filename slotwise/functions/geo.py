@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_METRES = 6_371_000
 # No point on Earth is lower or higher than these.
-LOWEST_METRES, HIGHEST_METRES = -11_000, 9_000
+HIGHEST_METRES = 9_000
 
 
 def is_placed() -> Column:

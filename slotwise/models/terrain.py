@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotwise.functions.geo import HIGHEST_METRES, LOWEST_METRES, is_placed
+from slotwise.functions.geo import is_placed
 from slotwise.relational.lookup import lookup
 from slotwise.schema import UNKNOWN_ELEVATION
 from slotwise.sinks.snapshots import SnapshotTable
@@ -47,11 +47,13 @@ class Terrain:
     @classmethod
     def fit(cls, stations: DataFrame) -> "Terrain":
         """Learn from the placed stations whose elevation is known."""
-        # Clamping to the Earth's relief bounds the number of different values that a median has to count.
-        clamped = F.least(F.greatest("elevation", F.lit(LOWEST_METRES)), F.lit(HIGHEST_METRES))
+        # A median counts each different value. Four significant digits bound their number and alter no elevation on
+        # land, and unlike with a sketch the result does not depend on the order in which tasks end.
+        unit = F.pow(10, F.greatest(F.length(F.abs(F.col("elevation").cast("bigint")).cast("string")) - 4, F.lit(0)))
+        rounded = F.round(F.col("elevation") / unit) * unit
         return cls(
             _with_position(stations.where(F.col("elevation") != UNKNOWN_ELEVATION))
-            .select(clamped.alias("elevation"), _enclosing_cells())
+            .select(rounded.alias("elevation"), _enclosing_cells())
             .groupBy(*_CELL)
             .agg(F.count("*").alias("stations"), F.median("elevation").alias("median"))
             .where((F.col("stations") >= _MIN_STATIONS) | (F.col("level") == _TOP_LEVEL))

@@ -1,12 +1,13 @@
 """Looking at CSV rows one by one: previews, headerless files, and the repair of rows with null fields."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotwise.functions.csv_text import has_text
 from slotwise.functions.fields import is_valid
 from slotwise.relational.lookup import lookup, measured_bytes
 from slotwise.schema import FIELDS, FILE_KEY, HEADER, VALUE_FIELDS
+from slotwise.session import shuffle_partitions
 from slotwise.sources.drop import Drop, only_rows
 
 PREVIEW_ROWS = 50
@@ -31,17 +32,20 @@ def sample_per_feed(drop: Drop, count: int = PREVIEW_ROWS, seed: int = 0) -> Dat
     """A uniform sample of each feed's CSV rows that the same data and seed always repeat.
 
     The sample is the rows with the least hash. For a rank filter of up to 1,000 rows Spark keeps the best of each feed
-    inside every task, before the shuffle, so a feed's rows never meet in one place.
+    inside every task, before the shuffle. A larger sample is first drawn from many parts of each feed. Either way a
+    feed's rows never meet in one place.
     """
     rows = only_rows(drop.lines)
     files = drop.csv_files.select("file_id", *FILE_KEY)
-    lottery = Window.partitionBy("feed_id").orderBy("ticket", "file_name", "line_no")
-    drawn = (
-        drop.attach(rows, files)
-        .withColumn("ticket", F.xxhash64(F.lit(seed), *FILE_KEY, "line_no"))
-        .withColumn("place", F.row_number().over(lottery))
-        .where(F.col("place") <= count)
-    )
+
+    def best(entries: DataFrame, *within: Column) -> DataFrame:
+        lottery = Window.partitionBy("feed_id", *within).orderBy("ticket", "file_name", "line_no")
+        return entries.withColumn("place", F.row_number().over(lottery)).where(F.col("place") <= count)
+
+    entries = drop.attach(rows, files).withColumn("ticket", F.xxhash64(F.lit(seed), *FILE_KEY, "line_no"))
+    if count > int(drop.spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        entries = best(entries, F.pmod("ticket", F.lit(shuffle_partitions(drop.spark))))
+    drawn = best(entries)
     per_file = rows.groupBy("file_id").count()
     sizes = files.join(per_file, "file_id").groupBy("feed_id").agg(F.sum("count").alias("feed_rows"))
     return drop.parse(drawn.join(sizes, "feed_id")).select(*FILE_KEY, "line_no", *drop.schema.names, "feed_rows")

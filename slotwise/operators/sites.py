@@ -79,7 +79,8 @@ def _linked_cells(cells: DataFrame, points: DataFrame) -> DataFrame:
         found = pairs.where("linked").select("a", "b").distinct()
         links = links.union(found)
         undecided = lookup(pairs, found, ["a", "b"], spread_by=["box_a", "box_b"], how="left_anti")
-    return links.union(undecided.select("a", "b"))
+    # What is left are single points, and the last test has found those out of reach.
+    return links
 
 
 def _nearby_cells(cells: DataFrame) -> DataFrame:
