@@ -1,5 +1,7 @@
 """JSON station records, from one-record objects and from the stream, on which senders replay their whole list."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from slotwise.functions.fields import is_valid, with_column_once
 from slotwise.functions.json_text import decode_stations, is_json_object, json_type
 from slotwise.functions.measures import ELEVATION
 from slotwise.functions.slots import is_json
+from slotwise.functions.times import EPOCH, MICROSECOND, elapsed, time_literal
 from slotwise.relational.latest import latest_per_key
-from slotwise.schema import FIELDS, TEXT_FIELDS
+from slotwise.schema import FIELDS, TEXT_FIELDS, VALUE_FIELDS
 
 STREAM_ORDER = ("arrived_at", "sequence_no")
 
@@ -44,21 +47,26 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 
 def collapse_replays(records: DataFrame) -> DataFrame:
-    """One row per station: its latest values, how often it was sent, and in how many variants."""
-    sendings = valid_records(records).select(*STREAM_ORDER, *FIELDS).distinct()
-    variants = latest_per_key(
-        sendings, FIELDS, STREAM_ORDER, F.count("*").alias("sent"), F.min("arrived_at").alias("first_seen")
+    """One row per station: its latest values, how often it was sent, and in how many variants.
+
+    One pass groups the records both by number and by values. So text is shuffled once per variant and task, and a
+    sending only as two numbers.
+    """
+    # Time and number as one decimal, because the greatest of a struct would need the records sorted.
+    micros = elapsed(time_literal(EPOCH), F.col("arrived_at"), MICROSECOND).cast("decimal(18, 0)")
+    placed = valid_records(records).withColumn("place", micros * F.lit(Decimal(2**64)) + F.col("sequence_no"))
+    groups = placed.groupingSets([("id", "sequence_no"), FIELDS], *FIELDS, "sequence_no").agg(
+        F.max("place").alias("place"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at")
     )
-    stations = latest_per_key(
-        variants,
-        ["id"],
-        STREAM_ORDER,
-        F.sum("sent").alias("times_sent"),
-        F.count("*").alias("variants"),
-        F.min("first_seen").alias("first_arrived_at"),
+    is_variant = F.col("sequence_no").isNull()
+    stations = groups.groupBy("id").agg(
+        F.max_by(F.struct(*VALUE_FIELDS), F.when(is_variant, F.col("place"))).alias("latest"),
+        F.count("sequence_no").alias("times_sent"),
+        F.count_if(is_variant).alias("variants"),
+        F.min("first_at").alias("first_arrived_at"),
+        F.max("last_at").alias("last_arrived_at"),
     )
-    last_arrived_at = F.col("arrived_at").alias("last_arrived_at")
-    return stations.select(*FIELDS, "times_sent", "variants", "first_arrived_at", last_arrived_at)
+    return stations.select("id", "latest.*", "times_sent", "variants", "first_arrived_at", "last_arrived_at")
 
 
 def daily_station_metrics(records: DataFrame) -> DataFrame:
