@@ -2,9 +2,9 @@
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -18,6 +18,9 @@ _BYTES_PER_ROW = 16
 _SHARES_PER_PARTITION = 4
 # A sieve has at most this many words of 64 bits. With ten million keys it lets 2 in 100 other rows through.
 _SIEVE_WORDS = 2**21
+# With more keys than this it would let over a quarter through, and is not worth its cost.
+_MOST_SIFTED_KEYS = 45_000_000
+_MOST_LISTED_KEYS = 256
 
 
 def measured_bytes(table: DataFrame) -> int:
@@ -41,6 +44,19 @@ def _allows_broadcasts(spark: SparkSession) -> bool:
     return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
 
 
+class Census:
+    """The hot keys of some rows, counted when a join first needs them and kept for later joins."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def hot(self) -> DataFrame:
+        """What ``hot_keys`` gives."""
+        return hot_keys(self._rows, self._keys)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -49,8 +65,9 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     at_most_bytes: int | None = None,
-    census: DataFrame | None = None,
+    census: DataFrame | Census | None = None,
     selective: bool = False,
+    all_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if the table is shown to be small, else with hot keys salted.
 
@@ -62,6 +79,7 @@ def lookup(
         computes ``rows`` a second time, so costly rows should be checkpointed.
     :param selective: whether many rows may have no partner. An inner or semi join then sifts most of those out before
         it shuffles.
+    :param all_keys: a row for every key that ``rows`` can have. The join is selective if the table has under half.
     """
     if _allows_broadcasts(rows.sparkSession):
         if not _fits(at_most_bytes):
@@ -69,10 +87,24 @@ def lookup(
             at_most_bytes = measured_bytes(table)
         if _fits(at_most_bytes):
             return rows.join(F.broadcast(table), list(keys), how)
-    hot = hot_keys(rows if census is None else census, keys)
-    if selective and how in ("inner", "left_semi"):
-        rows = sifted(rows, table, keys)
-    return _salted_join(rows, table, hot, list(keys), spread_by, how)
+    if not isinstance(census, Census):
+        census = Census(rows if census is None else census, keys)
+    if (selective or all_keys is not None) and how in ("inner", "left_semi"):
+        wanted = table.count()
+        if wanted <= _MOST_SIFTED_KEYS and (selective or 2 * wanted < all_keys.count()):
+            rows = sifted(rows, table, keys)
+    # A hash join spares the rows a sort, but holds each partition of the table in memory.
+    hashable = at_most_bytes is not None and _fits(at_most_bytes // shuffle_partitions(rows.sparkSession))
+    return _salted_join(rows, table, census.hot, list(keys), spread_by, how, "shuffle_hash" if hashable else "merge")
+
+
+def among(table: DataFrame, key: str) -> Column:
+    """A filter that passes at least a table's values of a key, in a form with which a scan can skip whole files."""
+    values = table.select(key).dropna().distinct()
+    listed = [row[0] for row in values.take(_MOST_LISTED_KEYS + 1)]
+    if len(listed) <= _MOST_LISTED_KEYS:
+        return F.col(key).isin(listed)
+    return F.col(key).between(*values.agg(F.min(key), F.max(key)).first())
 
 
 def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -106,7 +138,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], spread_by: Sequence[str], how: str
+    rows: DataFrame, table: DataFrame, hot: DataFrame, keys: list[str], spread_by: Sequence[str], how: str, hint: str
 ) -> DataFrame:
     """Deal each hot key's rows over its shards and repeat its table row once per shard.
 
@@ -121,4 +153,4 @@ def _salted_join(
 
     dealt = rows.join(F.broadcast(hot), keys, "left").withColumn("_shard", shard).drop("_shards")
     repeated = table.join(F.broadcast(hot), keys, "left").withColumn("_shard", every_shard).drop("_shards")
-    return dealt.join(repeated.hint("merge"), [*keys, "_shard"], how).drop("_shard")
+    return dealt.join(repeated.hint(hint), [*keys, "_shard"], how).drop("_shard")

@@ -5,6 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # The writers shuffle on a few days or hours, and leave it to adaptive execution to split those by size.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     # Above 2,000 shuffle partitions Spark averages block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -29,3 +32,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session cuts a shuffle, before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``128MB`` in bytes."""
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))

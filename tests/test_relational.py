@@ -73,11 +73,19 @@ def test_only_keys_above_a_fair_share_are_hot(skewed):
 
 def test_a_table_is_broadcast_only_if_its_measured_size_allows(skewed, table, monkeypatch):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", measured_bytes(table))
-    assert "SortMergeJoin" not in plan_of(lookup(skewed, table, ["key"], spread_by=["id"]))
+    assert "hashpartitioning" not in plan_of(lookup(skewed, table, ["key"], spread_by=["id"]))
     wider = table.withColumn("label", F.concat("label", F.lit("x")))
+    assert "ShuffledHashJoin" in plan_of(lookup(skewed, wider, ["key"], spread_by=["id"]))
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", measured_bytes(table) // 8)
     assert "SortMergeJoin" in plan_of(lookup(skewed, wider, ["key"], spread_by=["id"]))
 
 
+@pytest.mark.parametrize(("all_keys", "is_sifted"), [(12_000, False), (12_001, True)])
+def test_rows_are_sifted_only_for_under_half_of_the_keys(skewed, table, without_broadcasts, all_keys, is_sifted):
+    joined = lookup(skewed, table, ["key"], spread_by=["id"], all_keys=table.sparkSession.range(all_keys))
+    assert ("bit_or" in plan_of(joined)) == is_sifted
+
+
 def test_all_values_of_the_chosen_row_come_from_that_row(spark):
     rows = frame(spark, "key int, at int, tie int, text string", [(1, 5, 1, "z"), (1, 5, 2, None), (1, None, 9, "y")])
     assert_same_rows(latest_per_key(rows, ["key"], ["at", "tie"], F.count("*")), [(1, 3, 5, 2, None)])
