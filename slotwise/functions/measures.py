@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, NumericType, StructField, StructType
 
 from slotwise.functions.fields import named
 
@@ -37,6 +37,14 @@ class Measure:
         """The names of the three metrics."""
         return [self.name(metric) for metric in ("min", "max", "average")]
 
+    def metric_columns(self, kind: DataType) -> StructType:
+        """The columns that ``metrics`` gives for values of this type."""
+        return self._columns(min=kind, max=kind, average=DoubleType())
+
+    def summary_columns(self, kind: DataType) -> StructType:
+        """The columns that ``summary`` gives for values of this type."""
+        return self._columns(count=LongType(), sum=DoubleType(), min=kind, max=kind)
+
     def metrics(self) -> list[Column]:
         """Least, greatest and mean over rows. Nulls are skipped."""
         value = named(self.column)
@@ -70,6 +78,9 @@ class Measure:
     def _part(self, metric: str) -> Column:
         return named(self.name(metric))
 
+    def _columns(self, **kinds: DataType) -> StructType:
+        return StructType([StructField(self.name(metric), kind) for metric, kind in kinds.items()])
+
     def _label(self, **aggregates: Column) -> list[Column]:
         return [aggregate.alias(self.name(metric)) for metric, aggregate in aggregates.items()]
 

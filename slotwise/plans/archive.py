@@ -1,7 +1,9 @@
 """Rewriting the archive: in one overall order, by time, or compacted."""
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyarrow import compute
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +17,12 @@ from slotwise.sinks.formats import ROWS_PER_FILE, sorted_writer
 from slotwise.sinks.partitioned import PartitionedTable
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sources.drop import with_slot
+from slotwise.storage import children, refuse_overlap
 
 STATION_ORDER = ("id", "file_name", "feed_id")
 
+_PART_OF_EXPORT = re.compile(r"part-.*\.parquet|_SUCCESS|_temporary")
+
 
 def export_sorted(
     table: DataFrame, output_folder: str, sort_by: Sequence[str] = STATION_ORDER, rows_per_file: int = ROWS_PER_FILE
@@ -25,13 +30,17 @@ def export_sorted(
     """Replace the output by a Parquet table's rows, sorted within and across files, and return what was written.
 
     Rows with equal sort columns are told apart by their place in the input, so even a flood of identical rows is
-    sorted and written by many tasks.
+    sorted and written by many tasks. The output is a plain Parquet folder, so one that holds the input, or anything
+    but an earlier export, is refused.
     """
     spark = table.sparkSession
+    for source in {unquote(file.rpartition("/")[0]) for file in table.inputFiles()}:
+        refuse_overlap(spark, output_folder, source)
+    if foreign := [name for name in children(spark, output_folder) if not _PART_OF_EXPORT.fullmatch(name)]:
+        raise ValueError(f"{output_folder} holds {foreign[0]}, which is no part of an earlier export")
     place_in_input = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    with SnapshotTable(spark, output_folder).next_version() as folder:
-        sorted_writer(table, sort_by, place_in_input, rows_per_file).save(folder)
-    return spark.read.schema(table.schema).parquet(folder)
+    sorted_writer(table, sort_by, place_in_input, rows_per_file).mode("overwrite").save(output_folder)
+    return spark.read.schema(table.schema).parquet(output_folder)
 
 
 def with_position(table: DataFrame) -> DataFrame:

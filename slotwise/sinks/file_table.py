@@ -8,11 +8,14 @@ from pyspark.sql.types import StructType
 
 from slotwise.functions.slots import stamp_in_name
 from slotwise.relational.chunks import in_chunks
-from slotwise.relational.lookup import lookup
+from slotwise.relational.lookup import among, lookup
 from slotwise.schema import FILE_KEY, columns
 from slotwise.sinks.formats import Derive, as_given
 from slotwise.sinks.partitioned import PartitionedTable, with_place
+from slotwise.storage import no_rows
 
+# What tells two deliveries of a file apart. A plain file that is overwritten in place keeps its id.
+DELIVERY = ("file_id", "modified_at", "size_bytes")
 LINEAGE = "feed_id bigint, file_name string, file_id bigint, slot timestamp_ntz"
 NO_SLOT = "none"
 
@@ -65,16 +68,42 @@ class FileTable(PartitionedTable):
             rows = in_chunks(rows, "line_no")
         self.replace(self._placed(rows), self._placed(files), FILE_KEY, derive)
 
+    def remove_files(self, files: DataFrame) -> None:
+        """Leave the table without any row of the given files."""
+        if self.exists():
+            self.replace_files(no_rows(self.spark, self.schema), files)
+
     def read_near(self, files: DataFrame) -> DataFrame:
         """The rows in the folders that the given files belong to."""
         return self.read_partitions_of(self._placed(files))
 
     def rows_of(self, files: DataFrame, *carried: str) -> DataFrame:
         """The stored rows of exactly the given deliveries, with the named columns of ``files``."""
-        if not self.exists():
-            return self.read().join(files.select("file_id", *carried), "file_id")
-        rows = with_place(self.read_near(files))
-        return lookup(rows, files.select("file_id", *carried), ["file_id"], spread_by=["_place"]).drop("_place")
+        key = [*FILE_KEY, "file_id"]
+        wanted, stored = files.select(*key, *carried), self._scan_partitions_of(self._placed(files))
+        if stored is None:
+            return no_rows(self.spark, self.schema).join(wanted, key)
+        rows = with_place(stored).where(among(files, "file_id"))
+        return lookup(rows, wanted, key, spread_by=["_place"]).drop("_place")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(slot_folders(self.grain))
+
+
+class FileLedger(FileTable):
+    """One row per file, empty ones included, about the delivery that a step has dealt with and what it found there.
+
+    A step enters a delivery after its other writes, so one that stops in between is done again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, findings: str | StructType):
+        super().__init__(spark, folder, columns("modified_at timestamp_ntz, size_bytes bigint", findings), grain="day")
+
+    def lacking(self, files: DataFrame, finding: str) -> DataFrame:
+        """The given deliveries that have no entry with this finding."""
+        return files.join(self.read_near(files).dropna(subset=finding), [*FILE_KEY, *DELIVERY], "left_anti")
+
+    def outdated(self, files: DataFrame) -> DataFrame:
+        """The given files whose entry is about another delivery."""
+        entries = self.read_near(files)
+        return files.join(entries, list(FILE_KEY), "left_semi").join(entries, [*FILE_KEY, *DELIVERY], "left_anti")

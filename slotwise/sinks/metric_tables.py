@@ -28,14 +28,23 @@ class MetricTables:
     min_max: str = MIN_MAX_TABLE
     average: str = AVERAGE_TABLE
 
-    def append(self, metrics: DataFrame, measure: Measure = ELEVATION) -> None:
-        """Append rows that have a ``run_id`` and the three metrics, computing them once. A retry adds nothing."""
+    def append(self, metrics: DataFrame, measure: Measure = ELEVATION, run_id: str | None = None) -> None:
+        """Append rows that have the three metrics, computing them once. A retry adds nothing.
+
+        :param run_id: the run of all the rows. Without it, each has its own in a column of that name.
+        """
+        with cached(metrics if run_id is None else metrics.withColumn("run_id", F.lit(run_id))) as runs:
+            for table, rows in self.split(runs, measure).items():
+                self.warehouse.append_once(table, rows, _KEY, run_id)
+
+    def split(self, runs: DataFrame, measure: Measure = ELEVATION) -> dict[str, DataFrame]:
+        """By name of table, what it receives of rows that have a ``run_id`` and the three metrics."""
+        if self.min_max == self.average:
+            raise ValueError(f"the two result tables cannot both be called {self.average}")
         least, greatest, mean = map(named, measure.metric_names)
-        feed = F.col("feed_id") if "feed_id" in metrics.columns else F.lit(None).cast("bigint")
-        keyed = metrics.select(F.col("run_id").cast("string"), feed.alias("feed_id"), least, greatest, mean)
-        with cached(keyed):
-            self.warehouse.append_once(self.min_max, keyed.select(*_KEY, least, greatest), _KEY)
-            self.warehouse.append_once(self.average, keyed.select(*_KEY, mean), _KEY)
+        feed = F.col("feed_id") if "feed_id" in runs.columns else F.lit(None).cast("bigint")
+        key = F.col("run_id").cast("string"), feed.alias("feed_id")
+        return {self.min_max: runs.select(*key, least, greatest), self.average: runs.select(*key, mean)}
 
     def read_min_max(self, measure: Measure = ELEVATION, kind: DataType = IntegerType()) -> DataFrame:
         """The first table's rows. ``kind`` is the type of the measured column."""

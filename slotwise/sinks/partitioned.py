@@ -1,6 +1,8 @@
 """A plain, partitioned Parquet folder that is changed partition by partition."""
 
+import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +12,24 @@ from slotwise.functions.fields import conformed
 from slotwise.relational.chunks import in_chunks
 from slotwise.relational.lookup import lookup, measured_bytes
 from slotwise.sinks.formats import Derive, as_given, parquet_writer
-from slotwise.storage import cached, exists, first_entry, holds_data, no_rows, subpath
+from slotwise.storage import cached, exists, first_entry, holds_data, matching, no_rows, subpath
+
+# Up to this many partitions are opened by name, without a listing of the whole table.
+_PARTITIONS_BY_NAME = 32
+_PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
+_WRITES_AT_ONCE = 16
+
+
+class UnfinishedSwapError(RuntimeError):
+    """An earlier write left a table half replaced. Going on would lose rows without a trace."""
 
 
 class PartitionedTable:
     """Any Parquet reader can use the folder. Changes open and rewrite only the partitions that they touch.
 
     Rewrites use Spark's dynamic partition overwrite, which stages new files and swaps them in once every task has
-    succeeded. A failed job or a lost executor therefore leaves the earlier rows in place. There is one writer at a
+    succeeded. A failed job or a lost executor therefore leaves the earlier rows in place. If the process dies during
+    the swap itself, further writes are refused until the staged folders have been put in. There is one writer at a
     time.
     """
 
@@ -48,11 +60,8 @@ class PartitionedTable:
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose innermost partition value, never null, also occurs in the given rows."""
-        if not self.exists():
-            return self.read()
-        innermost = self.partition_by[-1]
-        values = [row[0] for row in rows.select(innermost).distinct().collect()]
-        return self.read().where(F.col(innermost).isin(values))
+        stored = self._scan_partitions_of(rows)
+        return no_rows(self.spark, self.schema) if stored is None else stored
 
     def append(self, rows: DataFrame, derive: Derive = as_given) -> None:
         """Add rows, whatever the table already holds. ``derive`` is explained at ``parquet_writer``."""
@@ -80,8 +89,8 @@ class PartitionedTable:
             return
         innermost = self.partition_by[-1]
         with cached(scope.select(*dict.fromkeys([*keys, innermost]))) as scope:
-            stored = self.read_partitions_of(scope)
-            partitions = self._contents(stored, scope, keys)
+            stored = self._scan_partitions_of(scope)
+            partitions = [] if stored is None else self._contents(stored, scope, keys)
             if not any(partition.has_stale for partition in partitions):
                 self.append(rows, derive)
                 return
@@ -93,6 +102,30 @@ class PartitionedTable:
                 self.overwrite_partitions(rows, derive)
         self._empty_skipped([partition for partition in partitions if not partition.has_others])
 
+    def _scan_partitions_of(self, rows: DataFrame) -> DataFrame | None:
+        """A file scan for ``read_partitions_of``, or None if there is no such partition."""
+        if not self.exists():
+            return None
+        *outer, innermost = self.partition_by
+        values = [row[0] for row in rows.select(innermost).distinct().collect()]
+        names = list(map(str, values))
+        if len(names) > _PARTITIONS_BY_NAME or not all(map(_PLAIN_VALUE.fullmatch, names)):
+            return self.read().where(F.col(innermost).isin(values))
+        wanted = subpath(self.folder, *(f"{name}=*" for name in outer), f"{innermost}={{{','.join(names)}}}")
+        folders = matching(self.spark, wanted) if names else []
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*folders) if folders else None
+
+    def _refuse_unfinished_swap(self) -> None:
+        """Spark gathers all new partitions in a staging folder, drops ``_temporary``, then moves them one by one."""
+        for staging in matching(self.spark, subpath(self.folder, ".spark-staging-*")):
+            staged = matching(self.spark, subpath(staging, *(f"{name}=*" for name in self.partition_by)))
+            if staged and not exists(self.spark, subpath(staging, "_temporary")):
+                raise UnfinishedSwapError(
+                    f"a write stopped while it replaced partitions, and {staging} may hold the only copy of some rows; "
+                    f"put its {len(staged)} partition folders in place of those in {self.folder}, then run again"
+                )
+
     def _check_layout(self) -> None:
         """Refuse a folder that holds something else, since writing into it would spoil both."""
         levels, folder = [], self.folder
@@ -116,12 +149,17 @@ class PartitionedTable:
     def _empty_skipped(self, vacated: list[Row]) -> None:
         """A dynamic overwrite skips partitions that receive no row, so each gets an empty file in place of its rows."""
         values = StructType([field for field in self.schema if field.name not in self.partition_by])
-        for partition in vacated:
+
+        def empty(partition: Row) -> None:
             folder = subpath(self.folder, *(f"{name}={partition[name]}" for name in self.partition_by))
             if exists(self.spark, subpath(folder, partition.one_file)):
                 parquet_writer(no_rows(self.spark, values)).mode("overwrite").save(folder)
 
+        with ThreadPoolExecutor(_WRITES_AT_ONCE) as pool:
+            list(pool.map(empty, vacated))
+
     def _write(self, rows: DataFrame, mode: str, derive: Derive) -> None:
+        self._refuse_unfinished_swap()
         writer = parquet_writer(
             rows, self.partition_by, self.sort_by, lambda balanced: conformed(derive(balanced), self.schema)
         )

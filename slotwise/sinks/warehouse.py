@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.sinks.formats import parquet_writer
@@ -26,9 +27,14 @@ class Warehouse(ABC):
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, whatever the table already holds."""
 
-    def append_once(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add the rows whose keys the table lacks, so that a retry completes a partial append and doubles nothing."""
+    def append_once(self, table: str, rows: DataFrame, keys: Sequence[str], run_id: str | None = None) -> None:
+        """Add the rows whose keys the table lacks, so that a retry completes a partial append and doubles nothing.
+
+        :param run_id: the value that all the rows have in the key of that name. Only that run's keys are then read.
+        """
         present = self.read(table, rows.select(*keys).schema)
+        if run_id is not None:
+            present = present.where(F.col("run_id") == run_id)
         self.append(table, rows.join(present, [rows[key].eqNullSafe(present[key]) for key in keys], "left_anti"))
 
 
@@ -38,6 +44,7 @@ class FolderWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = folder
+        self._columns: dict[str, list[str]] = {}
 
     def read(self, table: str, schema: StructType) -> DataFrame:
         path = subpath(self.folder, table)
@@ -48,7 +55,9 @@ class FolderWarehouse(Warehouse):
     def append(self, table: str, rows: DataFrame) -> None:
         path = subpath(self.folder, table)
         # A catalog or a database refuses other columns by itself, but a folder would take them silently.
-        if holds_data(self.spark, path) and set(held := self.spark.read.parquet(path).columns) != set(rows.columns):
+        if table not in self._columns and holds_data(self.spark, path):
+            self._columns[table] = self.spark.read.parquet(path).columns
+        if set(held := self._columns.get(table, rows.columns)) != set(rows.columns):
             raise ValueError(f"table {table} has the columns {held}, not {rows.columns}")
         parquet_writer(rows).mode("append").save(path)
 
@@ -90,10 +99,10 @@ class JdbcWarehouse(Warehouse):
     def append(self, table: str, rows: DataFrame) -> None:
         rows.write.save(format="jdbc", mode="append", dbtable=table, numPartitions=self._connections, **self._options)
 
-    def append_once(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def append_once(self, table: str, rows: DataFrame, keys: Sequence[str], run_id: str | None = None) -> None:
         # An error from reading would not tell an absent table from a lost connection, so create it if need be.
         no_rows(self.spark, rows.schema).write.save(format="jdbc", mode="ignore", dbtable=table, **self._options)
-        super().append_once(table, rows, keys)
+        super().append_once(table, rows, keys, run_id)
 
 
 def open_warehouse(spark: SparkSession, address: str) -> Warehouse:

@@ -19,10 +19,15 @@ def subpath(folder: str, *names: str) -> str:
     return posixpath.join(folder, *names)
 
 
+def _store_settings(spark: SparkSession) -> JavaObject:
+    """Hadoop's configuration as Spark's readers and writers get it, with the session's own settings laid over it."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects, for which PySpark has no public interface."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(_store_settings(spark)), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -58,6 +63,48 @@ def holds_data(spark: SparkSession, folder: str) -> bool:
     return first_entry(spark, folder) is not None
 
 
+def matching(spark: SparkSession, glob: str) -> list[str]:
+    """The paths that a glob in Hadoop's syntax matches."""
+    file_system, location = _locate(spark, glob)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """Each file at any depth: its path within the folder, its bytes and its modification time in milliseconds.
+
+    Stores that list in pages are asked for the next page only when the last has been consumed.
+    """
+    file_system, root = _locate(spark, folder)
+
+    def below(location: JavaObject, prefix: str) -> Iterator[tuple[str, int, int]]:
+        statuses = file_system.listStatusIterator(location)
+        while statuses.hasNext():
+            status = statuses.next()
+            path = status.getPath()
+            if status.isDirectory():
+                yield from below(path, f"{prefix}{path.getName()}/")
+            else:
+                yield prefix + path.getName(), status.getLen(), status.getModificationTime()
+
+    if not file_system.isDirectory(root):
+        raise NotADirectoryError(f"there is no folder {folder}")
+    return below(root, "")
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, as a stream, also between file systems. It is an error if the target is already there."""
+    delete_source = overwrite = False
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *_locate(spark, source), *_locate(spark, target), delete_source, overwrite, _store_settings(spark)
+    )
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file. It is an error if the file is already there."""
     file_system, location = _locate(spark, path)

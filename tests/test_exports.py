@@ -106,3 +106,16 @@ def test_compaction_splits_a_large_day(spark, tmp_path, sample_folder, configure
     configure({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     compact_archive(read_table(spark, sample_folder, "station_archive"), str(tmp_path))
     assert len(data_files(next(tmp_path.glob("*/slot_date=2024-02-26")))) > 1
+
+
+def test_a_sorted_export_replaces_the_earlier_one_and_nothing_else(spark, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "the input"))
+    table = spark.read.parquet(str(tmp_path / "the input"))
+    for _ in range(2):
+        export_sorted(table, str(tmp_path / "output"), ["id"])
+    assert pq.read_table(tmp_path / "output")["id"].to_pylist() == list(range(5))
+    with pytest.raises(ValueError, match="equals or contains"):
+        export_sorted(table, str(tmp_path / "the input"), ["id"])
+    (tmp_path / "output/notes.txt").write_text("kept")
+    with pytest.raises(ValueError, match="no part of an earlier export"):
+        export_sorted(table, str(tmp_path / "output"), ["id"])

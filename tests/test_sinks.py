@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from slotwise.schema import columns
-from slotwise.sinks.partitioned import PartitionedTable
+from slotwise.sinks.merged import MergedTable
+from slotwise.sinks.partitioned import PartitionedTable, UnfinishedSwapError
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sinks.warehouse import open_warehouse
 from tests.comparison import assert_same_rows
@@ -76,6 +77,40 @@ def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tab
     assert_same_rows(table.read(), [*ROWS, (3, 30, "d")])
 
 
+def test_writes_are_refused_until_an_interrupted_swap_is_finished(table, tmp_path):
+    # This is what is left if the process dies after the old folder has gone and before the new one is in.
+    staging = tmp_path / ".spark-staging-1"
+    staging.mkdir()
+    (tmp_path / "part=a").rename(staging / "part=a")
+    with pytest.raises(UnfinishedSwapError, match="only copy"):
+        replace(table, [(1, 12, "a")], [(1, "a")])
+    (staging / "part=a").rename(tmp_path / "part=a")
+    replace(table, [(1, 12, "a")], [(1, "a")])
+    assert_same_rows(table.read(), [(1, 12, "a"), *ROWS[2:]])
+
+
+def test_a_merged_table_compacts_small_runs_and_counts_each_increment_once(spark, tmp_path):
+    def reopened():
+        def add_up(rows):
+            return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+        return MergedTable(spark, str(tmp_path), columns("key bigint, value bigint"), ["key"], add_up)
+
+    def ones(keys):
+        return spark.range(keys).select(F.col("id").alias("key"), F.lit(1).alias("value"))
+
+    reopened().add(ones(50_000), 0)
+    [large] = tmp_path.iterdir()
+    with pytest.raises(PySparkException, match="made to fail"):
+        reopened().add(failing(ones(2)), 1)
+    for increment in (1, 1, 2, 3, 4, 4, 5):
+        reopened().add(ones(2), increment)
+    assert_same_rows(reopened().read().groupBy("value").count(), [(1, 49_998), (6, 2)])
+    live = set(map(str, tmp_path.iterdir())) - set(reopened().superseded())
+    assert len(live) == 3
+    assert str(large) in live
+
+
 def test_files_are_gzip_compressed(table, tmp_path):
     assert {pq.read_metadata(file).row_group(0).column(0).compression for file in data_files(tmp_path)} == {"GZIP"}
 
