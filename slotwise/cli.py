@@ -21,6 +21,7 @@ from slotwise.plans.landing import land_drop, refetch_batches
 from slotwise.plans.master_list import merge_deliveries
 from slotwise.plans.metrics import DailyMetrics, append_metrics
 from slotwise.plans.quarantine import load_complete_batches, split_rows
+from slotwise.plans.store_check import check_store, needs_work
 from slotwise.queries import catalog
 from slotwise.schema import FIELDS, STATION, TABLES, columns
 from slotwise.session import build_session
@@ -28,27 +29,28 @@ from slotwise.sinks.file_table import FileTable
 from slotwise.sinks.metric_tables import AVERAGE_TABLE, MIN_MAX_TABLE
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sinks.warehouse import open_warehouse
-from slotwise.sources.drop import open_drop, stream_arrivals
-from slotwise.sources.objects import stream_records
+from slotwise.sources.drop import open_drop
+from slotwise.sources.objects import stream_records, stream_source
 from slotwise.sources.tables import read_table
 from slotwise.storage import checkpointed, no_rows, refuse_overlap, subpath
 from slotwise.streaming.activity import LoadAndLag, StationSessions
-from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion
+from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion, record_arrivals, stream_arrivals
 from slotwise.streaming.increments import StreamingJob
 from slotwise.streaming.metrics import RunningMetrics, SlotMetrics, TrailingMetrics
-from slotwise.streaming.tables import FirstSightings, LiveMasterList, RecordTables
+from slotwise.streaming.tables import FirstSightings, LiveMasterList, RawRecords, RecordTables
 
-WINDOWED_JOBS = {"trailing-metrics": TrailingMetrics, "sessions": StationSessions, "load-and-lag": LoadAndLag}
 RECORD_JOBS = {
     "tables": RecordTables,
     "first-sightings": FirstSightings,
     "master-list": LiveMasterList,
     "slot-metrics": SlotMetrics,
-    **WINDOWED_JOBS,
+    "trailing-metrics": TrailingMetrics,
+    "sessions": StationSessions,
+    "load-and-lag": LoadAndLag,
 }
 
 ARGUMENTS = {
-    "input": {"help": "folder with plain files or with the input tables"},
+    "input": {"help": "folder with plain files or with the input tables, or a glob over plain files"},
     "output": {"help": "folder that the job writes to"},
     "table": {"help": "a Parquet file or a folder of them"},
     "store": {"help": "the object store, or a folder with its listing as table store_objects"},
@@ -70,7 +72,11 @@ ARGUMENTS = {
     "--by": {"nargs": "+", "default": STATION_ORDER, "metavar": "COLUMN", "help": "the sort columns"},
     "--stations": {"help": "folder with the table stations, if the input has none"},
     "--every": {"type": int, "metavar": "SECONDS", "help": "keep running; without it, stop when caught up"},
-    "--horizon": {"type": int, "metavar": "HOURS", "help": "forget windows this old, and ignore later rows for them"},
+    "--glob": {"help": "load only the deliveries whose path matches, as in 'csv/*.csv'"},
+    "--state": {"required": True, "metavar": "FOLDER", "help": "where the stream's progress is kept"},
+    "--format": {"help": "read the stream from this Spark source, with the input as its path, or - for none"},
+    "--option": {"action": "append", "default": [], "metavar": "NAME=VALUE", "help": "an option of that source"},
+    "--field": {"action": "append", "default": [], "metavar": "COLUMN=SQL", "help": "where it has a record's column"},
     "--save": {"metavar": "FOLDER", "help": "publish the whole result there as Parquet"},
 }
 
@@ -106,6 +112,11 @@ def _land(spark: SparkSession, given: Namespace) -> DataFrame:
     return land_drop(spark, given.input, given.output)
 
 
+def _check_store(spark: SparkSession, given: Namespace) -> DataFrame:
+    """List the files that an output folder still lacks, landed or converted, in their current version."""
+    return check_store(spark, given.input, given.output, given.output, given.grain).where(needs_work())
+
+
 def _check(spark: SparkSession, given: Namespace) -> DataFrame:
     """Report the requested or begun batches that lack some of their six files."""
     drop = open_drop(spark, given.input)
@@ -132,7 +143,8 @@ def _refetch(spark: SparkSession, given: Namespace) -> DataFrame:
 def _etl(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run or resume the whole load."""
     warehouse = open_warehouse(spark, given.warehouse)
-    return run_batch_etl(spark, given.input, _requests(spark, given), given.output, warehouse, given.run_id)
+    choices = given.glob, given.column, given.min_max_table, given.average_table
+    return run_batch_etl(spark, given.input, _requests(spark, given), given.output, warehouse, given.run_id, *choices)
 
 
 def _validated_load(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -192,36 +204,58 @@ def _export_json(spark: SparkSession, given: Namespace) -> DataFrame:
 def _stream_metrics(spark: SparkSession, given: Namespace) -> DataFrame:
     """Append the running metrics of the JSON stream to the two result tables."""
     job = RunningMetrics(open_warehouse(spark, given.warehouse), given.output, given.min_max_table, given.average_table)
-    return _follow(job, stream_records(spark, given.input), given)
+    return _follow_records(spark, job, given)
+
+
+def _stream_land(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Land the stream's records unchanged. The output can be the input of the other stream jobs."""
+    return _follow_records(spark, RawRecords(spark, given.output, given.state), given)
 
 
 def _stream(spark: SparkSession, given: Namespace) -> DataFrame:
     """Keep one of the tables that are built from the JSON stream."""
-    if given.horizon and given.job not in WINDOWED_JOBS:
-        raise SystemExit(f"only {', '.join(WINDOWED_JOBS)} take a horizon")
-    options = {"horizon": timedelta(hours=given.horizon)} if given.horizon else {}
-    job = RECORD_JOBS[given.job](spark, given.output, **options)
+    job = RECORD_JOBS[given.job](spark, given.output)
     if isinstance(job, LiveMasterList):
         job.add_listed(read_table(spark, given.stations or given.input, "stations"))
-    return _follow(job, stream_records(spark, given.input), given)
+    return _follow_records(spark, job, given)
 
 
 def _stream_convert(spark: SparkSession, given: Namespace) -> DataFrame:
     """Convert CSV files as they arrive."""
-    job = ContinuousConversion(spark, given.input, given.output)
-    return _follow(job, stream_arrivals(spark, given.input), given)
+    return _follow_arrivals(spark, ContinuousConversion(spark, given.input, given.output), given)
 
 
 def _stream_notices(spark: SparkSession, given: Namespace) -> DataFrame:
     """Write a notice for each batch as soon as its sixth file arrives."""
-    return _follow(BatchNotices(spark, given.output), stream_arrivals(spark, given.input), given)
+    return _follow_arrivals(spark, BatchNotices(spark, given.output), given)
+
+
+def _follow_records(spark: SparkSession, job: StreamingJob, given: Namespace) -> DataFrame:
+    if given.format:
+        options, fields = (dict(pair.partition("=")[::2] for pair in pairs) for pairs in (given.option, given.field))
+        path = {} if given.input == "-" else {"path": given.input}
+        records = stream_source(spark, given.format, path | options, fields)
+    elif given.option or given.field:
+        raise SystemExit("--option and --field need a --format")
+    else:
+        records = stream_records(spark, given.input)
+    job.start(records, _interval(given)).awaitTermination()
+    return job.read()
 
 
-def _follow(job: StreamingJob, stream: DataFrame, given: Namespace) -> DataFrame:
-    job.start(stream, timedelta(seconds=given.every) if given.every else None).awaitTermination()
+def _follow_arrivals(spark: SparkSession, job: StreamingJob, given: Namespace) -> DataFrame:
+    log_folder = subpath(given.output, "arrivals")
+    query = job.start(stream_arrivals(spark, given.input, log_folder), _interval(given))
+    while given.every and not query.awaitTermination(given.every):
+        record_arrivals(spark, given.input, log_folder)
+    query.awaitTermination()
     return job.read()
 
 
+def _interval(given: Namespace) -> timedelta | None:
+    return timedelta(seconds=given.every) if given.every else None
+
+
 def _query(spark: SparkSession, given: Namespace) -> DataFrame:
     """Run any query by its name."""
     queries = catalog()
@@ -231,14 +265,17 @@ def _query(spark: SparkSession, given: Namespace) -> DataFrame:
     return SnapshotTable(spark, given.save).publish(result) if given.save else result
 
 
+_STREAM = "--every --format --option --field"
+
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]] = {
     "metrics": (_metrics, "input --warehouse --run-id --column --schema --min-max-table --average-table"),
     "convert": (_convert, "input output --prefix --schema --grain --sort-by"),
     "audit": (_audit, "input output --prefix --schema --grain"),
     "land": (_land, "input output"),
     "check": (_check, "input --batch --requests --on-incomplete"),
+    "check-store": (_check_store, "input output --grain"),
     "refetch": (_refetch, "input store output --batch --requests"),
-    "etl": (_etl, "input output --warehouse --run-id --requests"),
+    "etl": (_etl, "input output --warehouse --run-id --requests --glob --column --min-max-table --average-table"),
     "validated-load": (_validated_load, "input output --warehouse"),
     "backfill": (_backfill, "input store output"),
     "quarantine": (_quarantine, "input output --required"),
@@ -248,8 +285,9 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], DataFrame], str]]
     "compact": (_compact, "table output"),
     "export-csv": (_export_csv, "table output"),
     "export-json": (_export_json, "table output"),
-    "stream-metrics": (_stream_metrics, "input output --warehouse --min-max-table --average-table --every"),
-    "stream": (_stream, "job input output --every --horizon --stations"),
+    "stream-metrics": (_stream_metrics, f"input output --warehouse --min-max-table --average-table {_STREAM}"),
+    "stream-land": (_stream_land, f"input output --state {_STREAM}"),
+    "stream": (_stream, f"job input output --stations {_STREAM}"),
     "stream-convert": (_stream_convert, "input output --every"),
     "stream-notices": (_stream_notices, "input output --every"),
     "query": (_query, "name input --save"),

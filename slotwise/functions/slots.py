@@ -16,6 +16,11 @@ CSV_SUFFIX = ".csv"
 JSON_SUFFIX = ".json"
 LANDED_PREFIX = "data/"
 CONVERTED_PREFIX = "parquet/"
+FINISHED_MARKER = "_SUCCESS"
+
+# Beside those two, the library's jobs record which delivery of each file they have landed and converted.
+MANIFEST_FOLDER = "manifest"
+LEDGER_FOLDER = "loaded"
 
 # How many leading digits of YYYYmmddHHMM name a period of each grain.
 STAMP_DIGITS = {"day": 8, "hour": 10, "slot": 12}

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.functions.slots import CONVERTED_PREFIX, LANDED_PREFIX, file_name_of, is_csv, is_json, slot_of
+from slotwise.functions.slots import (
+    CONVERTED_PREFIX,
+    FINISHED_MARKER,
+    LANDED_PREFIX,
+    file_name_of,
+    is_csv,
+    is_json,
+    slot_of,
+)
 from slotwise.schema import FILE_KEY
 
-FINISHED_MARKER = "_SUCCESS"
-
 
 def data_manifest(listing: DataFrame) -> DataFrame:
     """Each object under ``data/`` once, with its file name, kind and slot."""

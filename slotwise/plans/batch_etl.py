@@ -1,32 +1,30 @@
 """The whole load: gate, landing, then metrics and conversion side by side, then a summary."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotwise.functions.fields import is_valid
-from slotwise.functions.measures import ELEVATION
-from slotwise.functions.slots import CONVERTED_PREFIX
+from slotwise.functions.measures import ELEVATION, Measure
 from slotwise.functions.times import as_wall_clock
 from slotwise.operators.completeness import expected_files, feeds_with_input
 from slotwise.operators.metrics import drop_metrics
-from slotwise.plans.conversion import convert_files
+from slotwise.plans.conversion import TrackedConversion, convert_files
 from slotwise.plans.landing import LandingZone
 from slotwise.plans.steps import FAILED, RunJournal, run_steps
 from slotwise.relational.lookup import lookup
-from slotwise.schema import FILE_KEY, STATION, columns
-from slotwise.sinks.file_table import FileTable
-from slotwise.sinks.metric_tables import MetricTables
+from slotwise.schema import FILE_KEY, STATION, TABLES, columns
+from slotwise.sinks.file_table import FileLedger, FileTable
+from slotwise.sinks.metric_tables import AVERAGE_TABLE, MIN_MAX_TABLE, MetricTables
 from slotwise.sinks.warehouse import Warehouse
 from slotwise.sources.drop import Drop, only_csv, only_rows, open_drop
-from slotwise.storage import checkpointed, refuse_overlap, subpath
+from slotwise.storage import checkpointed, no_rows, refuse_overlap, subpath
 
 SUMMARY_TABLE = "run_summary"
 
 _COUNTS = ["files_landed", "rows_converted", "rows_invalid", "slots_missing"]
-_SUMMARY_COLUMNS = (
-    "feed_id bigint, status string, files_landed bigint, rows_converted bigint, rows_invalid bigint, "
-    "slots_missing bigint, min_elevation int, max_elevation int, average_elevation double"
-)
 
 
 class NoInputError(RuntimeError):
@@ -38,42 +36,71 @@ class StepFailedError(RuntimeError):
 
 
 def run_batch_etl(
-    spark: SparkSession, input_folder: str, requests: DataFrame, output_folder: str, warehouse: Warehouse, run_id: str
+    spark: SparkSession,
+    input_folder: str,
+    requests: DataFrame | None,
+    output_folder: str,
+    warehouse: Warehouse,
+    run_id: str,
+    glob: str | None = None,
+    column: str = "elevation",
+    min_max_table: str = MIN_MAX_TABLE,
+    average_table: str = AVERAGE_TABLE,
 ) -> DataFrame:
     """Run or resume a load and return its summary, one row per feed.
 
-    The output folder receives ``data/`` and ``manifest/`` (landing), ``parquet/`` (conversion) and ``journal/``. Both
-    consumers read all that has been landed, so they see the same rows. Missing slots are counted but stop nothing.
-    If one consumer fails the other still ends and the summary is still appended, before the failure is raised.
+    The output folder receives ``data/`` and ``manifest/`` (landing), ``parquet/`` and ``loaded/`` (conversion),
+    ``measured/`` and ``journal/``. Both consumers take the landed current files of the feeds that pass the gate, so
+    they see the same rows. Each keeps its figures per file and parses only deliveries that it has not seen, so a later
+    run costs what is new. Missing slots are counted but stop nothing. If one consumer fails the other still ends and
+    the summary is still appended, before the failure is raised.
+
+    :param requests: the requested batches, if missing slots are to be counted.
+    :param glob: loads only the deliveries whose path matches. A folder of plain files may also end in one itself.
+    :param column: what is measured. The summary goes to ``run_summary``, or for another column ``run_summary_COLUMN``.
     """
+    measure = Measure.of(STATION, column)
+    requests = no_rows(spark, columns(TABLES["batch_requests"])) if requests is None else requests
     refuse_overlap(spark, output_folder, input_folder)
-    drop = open_drop(spark, input_folder)
+    drop = open_drop(spark, input_folder, glob=glob)
     files = checkpointed(drop.current_files)
     passing = checkpointed(feeds_with_input(only_csv(files)))
     if passing.isEmpty():
-        raise NoInputError(f"no feed has a CSV file with content in {input_folder}")
+        raise NoInputError(f"no feed has a CSV file with content in {subpath(input_folder, glob or '')}")
 
     journal = RunJournal(spark, subpath(output_folder, "journal"), run_id)
-    run = _Run(drop, passing, output_folder, MetricTables(warehouse), journal)
-    _raise_if_failed(journal, _failed(run_steps(journal, {"land": lambda: run.land(files)})))
-    failed = _failed(run_steps(journal, {"metrics": run.measure, "convert": run.convert}))
-
+    tables = MetricTables(warehouse, min_max_table, average_table)
+    run = _Run(drop, files, passing, output_folder)
+    _raise_if_failed(journal, _failed(run_steps(journal, {"land": run.land})))
+    steps = {"metrics": lambda: _append_for_run(journal, tables, run.measure(measure), measure), "convert": run.convert}
+    failed = _failed(run_steps(journal, steps))
+
+    metrics = tables.read(measure, STATION[column].dataType).where(F.col("run_id") == run_id)
+    loaded = run.counts(requests).withColumn("status", F.lit(FAILED if failed else "complete"))
+    summary = summarize_feeds(drop, requests, loaded.join(metrics, "feed_id", "left"), measure)
     stamp = {"run_id": F.lit(run_id), "failed_steps": F.lit(failed), "ended_at": as_wall_clock(F.current_timestamp())}
-    summary = summarize_feeds(drop, requests, run.outcome(requests, FAILED if failed else "complete"))
-    warehouse.append_once(SUMMARY_TABLE, summary.withColumns(stamp), ["run_id", "feed_id", "failed_steps"])
+    summary_table = SUMMARY_TABLE if measure == ELEVATION else f"{SUMMARY_TABLE}_{column}"
+    warehouse.append_once(summary_table, summary.withColumns(stamp), ["run_id", "feed_id", "failed_steps"], run_id)
     _raise_if_failed(journal, failed)
     journal.record_completion()
 
-    stored = warehouse.read(SUMMARY_TABLE, columns(_SUMMARY_COLUMNS, "run_id string, failed_steps string"))
+    stored = warehouse.read(summary_table, columns(_summary_columns(measure), "run_id string, failed_steps string"))
     return stored.where((F.col("run_id") == run_id) & (F.col("failed_steps") == "")).drop("run_id", "failed_steps")
 
 
-def summarize_feeds(drop: Drop, requests: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+def _summary_columns(measure: Measure) -> StructType:
+    counts = ", ".join(f"{name} bigint" for name in _COUNTS)
+    return columns("feed_id bigint, status string", counts, measure.metric_columns(STATION[measure.column].dataType))
+
+
+def summarize_feeds(
+    drop: Drop, requests: DataFrame, loaded: DataFrame | None = None, measure: Measure = ELEVATION
+) -> DataFrame:
     """A summary row for every feed that delivered or was asked for. Those not in ``loaded`` had ``no_input``."""
     feeds = drop.listing.select("feed_id").union(requests.select("feed_id")).distinct()
     if loaded is not None:
         feeds = feeds.join(loaded, "feed_id", "left")
-    return feeds.to(columns(_SUMMARY_COLUMNS)).fillna({"status": "no_input", **dict.fromkeys(_COUNTS, 0)})
+    return feeds.to(_summary_columns(measure)).fillna({"status": "no_input", **dict.fromkeys(_COUNTS, 0)})
 
 
 def measure_and_convert(drop: Drop, tables: MetricTables, output: FileTable, journal: RunJournal) -> dict[str, str]:
@@ -89,54 +116,94 @@ def measure_and_convert(drop: Drop, tables: MetricTables, output: FileTable, jou
 
 
 class _Run:
-    """The steps of one load for the feeds that passed the gate."""
+    """The steps of one load, given the drop's current files and the feeds that passed the gate."""
 
-    def __init__(self, drop: Drop, feeds: DataFrame, folder: str, tables: MetricTables, journal: RunJournal):
+    def __init__(self, drop: Drop, files: DataFrame, feeds: DataFrame, folder: str):
         self.drop = drop
+        self.files = files
         self.feeds = feeds
-        self.tables = tables
-        self.journal = journal
+        self.folder = folder
         self.zone = LandingZone(drop.spark, folder)
-        self.converted = FileTable(drop.spark, subpath(folder, CONVERTED_PREFIX), STATION)
+        self.output = TrackedConversion(drop.spark, folder)
+        # In a first run all that is stored is its own, so nothing need be picked out.
+        self.is_first = not any(table.exists() for table in (self.zone.lines, self.zone.manifest, self.output.rows))
 
-    def land(self, files: DataFrame) -> None:
+    def land(self) -> None:
         """Land those of the current files that belong to a passing feed."""
-        passed = lookup(files, self.feeds, ["feed_id"], spread_by=["file_id"], at_most_bytes=self.drop.per_file_bytes)
-        self.zone.land(self.drop, passed)
-
-    def measure(self) -> None:
-        """Append each passing feed's metrics to the two result tables."""
-        metrics = self.drop.parse(self._landed_rows(), ["elevation"]).groupBy("feed_id").agg(*ELEVATION.metrics())
-        _append_for_run(self.journal, self.tables, self.feeds.join(metrics, "feed_id", "left"))
+        self._withdraw(self.zone.manifest, self.zone.lines)
+        self.zone.land(self.drop, self._files_of_feeds("left_semi"))
+
+    def measure(self, measure: Measure) -> DataFrame:
+        """Summarise the CSV files that have no summary yet, and give each passing feed's metrics."""
+        values = measure.summary_columns(STATION[measure.column].dataType)
+        ledger = FileLedger(self.drop.spark, subpath(self.folder, "measured", measure.column), values)
+        if (due := self._due(ledger, measure.name("count"))) is not None:
+            rows = self.drop.parse(self._landed_rows(due), [measure.column])
+            summaries = due.join(rows.groupBy(*FILE_KEY).agg(*measure.summary()), list(FILE_KEY), "left")
+            ledger.replace_files(summaries.fillna(0, measure.name("count")), due)
+        metrics = self._own(ledger).groupBy("feed_id").agg(*measure.merged_metrics())
+        return self.feeds.join(metrics, "feed_id", "left")
 
     def convert(self) -> None:
-        """Replace the Parquet output of every landed CSV file."""
-        self.converted.replace_files(self._landed_rows(), only_csv(self.zone.manifest.read()), derive=self.drop.parse)
-
-    def outcome(self, requests: DataFrame, status: str) -> DataFrame:
-        """Per passing feed, the figures of the summary as read back from what the steps wrote."""
-        manifest = self.zone.manifest.read()
-        missing = expected_files(requests).join(manifest, list(FILE_KEY), "left_anti")
-        converted = self.converted.read().withColumn("rows_invalid", (~is_valid()).cast("int"))
+        """Replace the Parquet output of the CSV files that it lacks in their landed version, and count it."""
+        rows, ledger = self.output.rows, self.output.ledger
+        self._withdraw(ledger, rows)
+        if (due := self._due(ledger, "rows_converted")) is not None:
+            rows.replace_files(self._landed_rows(due), due, derive=self.drop.parse)
+            written = (rows.read() if self.is_first else rows.rows_of(due)).groupBy(*FILE_KEY)
+            counts = written.agg(F.count("*").alias("rows_converted"), F.count_if(~is_valid()).alias("rows_invalid"))
+            ledger.replace_files(due.join(counts, list(FILE_KEY), "left").fillna(0, self.output.COUNTS), due)
+
+    def counts(self, requests: DataFrame) -> DataFrame:
+        """Per passing feed, the counts of the summary as read back from what the steps wrote."""
+        missing = expected_files(requests).join(self._landed, list(FILE_KEY), "left_anti")
         counts = (
-            converted.select("feed_id", F.lit(1).alias("rows_converted"), "rows_invalid")
-            .unionByName(manifest.select("feed_id", F.lit(1).alias("files_landed")), allowMissingColumns=True)
+            self._own(self.output.ledger)
+            .select("feed_id", *self.output.COUNTS)
+            .unionByName(self._landed.select("feed_id", F.lit(1).alias("files_landed")), allowMissingColumns=True)
             .unionByName(missing.select("feed_id", F.lit(1).alias("slots_missing")), allowMissingColumns=True)
             .groupBy("feed_id")
             .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         )
-        metrics = self.tables.read().where(F.col("run_id") == self.journal.run_id)
-        figures = self.feeds.join(counts, "feed_id", "left").join(metrics, "feed_id", "left")
-        return figures.withColumn("status", F.lit(status))
-
-    def _landed_rows(self) -> DataFrame:
-        """Landed lines already carry their feed and file, so neither consumer needs a join."""
-        return only_rows(only_csv(self.zone.lines.read()))
-
-
-def _append_for_run(journal: RunJournal, tables: MetricTables, metrics: DataFrame) -> None:
+        return self.feeds.join(counts, "feed_id", "left")
+
+    def _files_of_feeds(self, how: str) -> DataFrame:
+        size = self.drop.per_file_bytes
+        return lookup(self.files, self.feeds, ["feed_id"], spread_by=["file_id"], how=how, at_most_bytes=size)
+
+    def _withdraw(self, ledger: FileLedger, rows: FileTable) -> None:
+        """Nothing is loaded for a feed without input, but the CSV files that it has replaced lose their rows."""
+        if ledger.exists():
+            replaced = checkpointed(ledger.outdated(only_csv(self._files_of_feeds("left_anti"))))
+            if not replaced.isEmpty():
+                rows.remove_files(replaced)
+                ledger.remove_files(replaced)
+
+    def _own(self, ledger: FileLedger) -> DataFrame:
+        """A ledger's entries for the current files of the passing feeds."""
+        if self.is_first:
+            return ledger.read()
+        return ledger.read().join(self._files_of_feeds("left_semi"), list(FILE_KEY), "left_semi")
+
+    @cached_property
+    def _landed(self) -> DataFrame:
+        return self._own(self.zone.manifest)
+
+    def _due(self, ledger: FileLedger, finding: str) -> DataFrame | None:
+        if not ledger.exists():
+            return only_csv(self._landed)
+        due = checkpointed(ledger.lacking(only_csv(self._landed), finding))
+        return None if due.isEmpty() else due
+
+    def _landed_rows(self, due: DataFrame) -> DataFrame:
+        return only_rows(only_csv(self.zone.lines.read()) if self.is_first else self.zone.lines.rows_of(due))
+
+
+def _append_for_run(
+    journal: RunJournal, tables: MetricTables, metrics: DataFrame, measure: Measure = ELEVATION
+) -> None:
     """Both tables get their rows from one computation, also when the run stops between the two appends."""
-    tables.append(journal.keep("metrics", metrics).withColumn("run_id", F.lit(journal.run_id)))
+    tables.append(journal.keep("metrics", metrics), measure, journal.run_id)
 
 
 def _failed(statuses: dict[str, str]) -> str:

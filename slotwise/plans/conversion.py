@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 
 from slotwise.functions.fields import named
 from slotwise.functions.measures import Measure
-from slotwise.functions.slots import CONVERTED_PREFIX
+from slotwise.functions.slots import CONVERTED_PREFIX, LEDGER_FOLDER
 from slotwise.operators.stations import combine_formats
 from slotwise.operators.store import files_to_backfill
 from slotwise.schema import FILE_KEY, STATION
-from slotwise.sinks.file_table import FileTable
+from slotwise.sinks.file_table import FileLedger, FileTable
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sources.drop import ARRIVAL_ORDER, Drop, first_deliveries, only_csv, open_drop, with_slot
 from slotwise.sources.files import read_csv
@@ -43,11 +43,11 @@ def convert_drop(
     :param grain: the period that one output folder holds: ``day``, ``hour`` or ``slot``.
     :param sort_by: columns by which each output file is sorted.
     """
-    folder = subpath(output_folder, prefix)
-    refuse_overlap(spark, folder, input_folder)
-    drop, table = open_drop(spark, input_folder, schema), FileTable(spark, folder, schema, grain, sort_by=sort_by)
-    convert_files(drop, drop.csv_files, table)
-    return table.read()
+    refuse_overlap(spark, subpath(output_folder, prefix), input_folder)
+    drop = open_drop(spark, input_folder, schema)
+    output = TrackedConversion(spark, output_folder, prefix, schema, grain, sort_by)
+    output.load(drop, drop.csv_files)
+    return output.rows.read()
 
 
 def convert_first_deliveries(drop: Drop, table: FileTable) -> None:
@@ -75,12 +75,25 @@ def apply_redeliveries(drop: Drop, table: FileTable) -> DataFrame:
 class TrackedConversion:
     """Converted rows under ``parquet/``, with a ledger under ``loaded/`` of the delivery that each file came from.
 
-    The ledger also lists empty files, and is written after the rows. A load that stops in between is done again.
+    Under any other prefix the ledger lies inside the output, where Parquet readers pass over it. A load that reports
+    on its rows also keeps their counts there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, grain: str = "hour"):
-        self.rows = FileTable(spark, subpath(folder, CONVERTED_PREFIX), STATION, grain)
-        self.ledger = FileTable(spark, subpath(folder, "loaded"), "modified_at timestamp_ntz", grain="day")
+    COUNTS = ("rows_converted", "rows_invalid")
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        prefix: str = CONVERTED_PREFIX,
+        schema: StructType = STATION,
+        grain: str = "hour",
+        sort_by: Sequence[str] = (),
+    ):
+        is_usual = prefix.strip("/") == CONVERTED_PREFIX.strip("/")
+        ledger = subpath(folder, LEDGER_FOLDER) if is_usual else subpath(folder, prefix, f"_{LEDGER_FOLDER}", "files")
+        self.rows = FileTable(spark, subpath(folder, prefix), schema, grain, sort_by=sort_by)
+        self.ledger = FileLedger(spark, ledger, ", ".join(f"{name} bigint" for name in self.COUNTS))
 
     def not_yet_loaded(self, files: DataFrame) -> DataFrame:
         """The files that are later than the loaded delivery of their name. ``replaces`` says whether there is one."""
@@ -94,7 +107,7 @@ class TrackedConversion:
     def load(self, drop: Drop, files: DataFrame) -> None:
         """Convert the given deliveries and then enter them in the ledger."""
         convert_files(drop, files, self.rows)
-        self.ledger.replace_files(files, files)
+        self.ledger.replace_files(files.withColumns(dict.fromkeys(self.COUNTS, F.lit(None))), files)
 
 
 def backfill(spark: SparkSession, input_folder: str, store_folder: str, output_folder: str) -> DataFrame:

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotwise.functions.slots import landed_key
+from slotwise.functions.slots import LANDED_PREFIX, MANIFEST_FOLDER, landed_key
 from slotwise.operators.completeness import BATCH_KEY, expected_files, malformed_requests, requests_for
 from slotwise.operators.store import landed_files
 from slotwise.schema import FILE_KEY
-from slotwise.sinks.file_table import FileTable
+from slotwise.sinks.file_table import DELIVERY, FileLedger, FileTable
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sources.drop import Drop, FolderDrop, open_drop
 from slotwise.sources.objects import read_store_listing
@@ -17,7 +17,7 @@ from slotwise.storage import checkpointed, is_within, refuse_overlap, subpath
 
 log = logging.getLogger(__name__)
 
-_SAME_DELIVERY = [*FILE_KEY, "file_id", "modified_at", "size_bytes", "deliveries"]
+_SAME_DELIVERY = [*FILE_KEY, *DELIVERY, "deliveries"]
 
 
 class LandingZone:
@@ -27,12 +27,11 @@ class LandingZone:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        delivery = "object_key string, modified_at timestamp_ntz"
-        text = "line_no bigint, line string, line_bytes int"
-        totals = "size_bytes bigint, deliveries bigint, line_count bigint, text_bytes bigint"
+        text = "object_key string, modified_at timestamp_ntz, line_no bigint, line string, line_bytes int"
+        totals = "object_key string, deliveries bigint, line_count bigint, text_bytes bigint"
         self.folder = folder
-        self.lines = FileTable(spark, subpath(folder, "data"), f"{delivery}, {text}")
-        self.manifest = FileTable(spark, subpath(folder, "manifest"), f"{delivery}, {totals}", grain="day")
+        self.lines = FileTable(spark, subpath(folder, LANDED_PREFIX), text)
+        self.manifest = FileLedger(spark, subpath(folder, MANIFEST_FOLDER), totals)
 
     def land(self, drop: Drop, files: DataFrame) -> None:
         """Store current files in place of earlier ones of the same key. Those already stored are not copied again.
@@ -44,11 +43,14 @@ class LandingZone:
             raise ValueError(f"{self.folder} lies in the drop, so its files would be landed by the next run")
         if self.manifest.exists():
             files = checkpointed(files.join(self.manifest.read_near(files), _SAME_DELIVERY, "left_anti"))
+            if files.isEmpty():
+                return
+        holds_others = self.lines.exists()
         key = landed_key(F.col("file_name"))
         added = {"object_key": key, "line_bytes": F.octet_length("line")}
-        self.lines.replace_files(drop.attach(drop.lines, files), files, derive=lambda lines: lines.withColumns(added))
+        self.lines.replace_files(drop.raw_lines_of(files), files, derive=lambda lines: lines.withColumns(added))
 
-        stored = self.lines.read_near(files).groupBy(*FILE_KEY)
+        stored = (self.lines.rows_of(files) if holds_others else self.lines.read()).groupBy(*FILE_KEY)
         totals = stored.agg(F.count("*").alias("line_count"), F.sum("line_bytes").alias("text_bytes"))
         entries = files.join(totals, list(FILE_KEY), "left").fillna(0, ["line_count", "text_bytes"])
         self.manifest.replace_files(entries.withColumn("object_key", key), files)

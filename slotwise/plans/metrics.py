@@ -2,25 +2,26 @@
 
 import logging
 import operator
-from datetime import date, datetime, time
+from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slotwise.functions.fields import named
 from slotwise.functions.measures import ELEVATION, Measure
-from slotwise.functions.times import DAY, time_literal
 from slotwise.operators.estimates import daily_station_sketches, station_estimates
 from slotwise.operators.metrics import drop_metrics, summarize_files
 from slotwise.operators.past_runs import metrics_seen_by_runs
-from slotwise.operators.rows import PREVIEW_ROWS
+from slotwise.operators.rows import PREVIEW_ROWS, first_rows
 from slotwise.relational.latest import latest_per_key
 from slotwise.schema import FILE_KEY, STATION, columns
+from slotwise.sinks.file_table import slot_folders
 from slotwise.sinks.metric_tables import AVERAGE_TABLE, MIN_MAX_TABLE, MetricTables
 from slotwise.sinks.partitioned import PartitionedTable
 from slotwise.sinks.warehouse import Warehouse
-from slotwise.sources.drop import ARRIVAL_ORDER, Drop, current_files, deliveries_hash, only_csv, open_drop
+from slotwise.sources.drop import ARRIVAL_ORDER, Drop, deliveries_hash, only_csv, open_drop, with_slot
 from slotwise.storage import checkpointed, subpath
 
 log = logging.getLogger(__name__)
@@ -44,19 +45,22 @@ def append_metrics(
     drop = open_drop(spark, input_folder, schema)
     log_preview(drop)
     tables = MetricTables(warehouse, min_max_table, average_table)
-    tables.append(drop_metrics(drop, measure).withColumn("run_id", F.lit(run_id)), measure)
+    tables.append(drop_metrics(drop, measure), measure, run_id)
     appended = tables.read(measure, schema[column].dataType)
     return appended.where((F.col("run_id") == run_id) & F.col("feed_id").isNull()).drop("run_id", "feed_id")
 
 
 def log_preview(drop: Drop, count: int = PREVIEW_ROWS) -> None:
-    """Log the first rows that a scan of the newest CSV files meets. The scan stops as soon as it has enough.
+    """Log ``count`` CSV rows, or all if the drop has fewer.
 
-    Whatever replaces one of the newest deliveries is among them too, so the listing need not be shuffled.
+    The newest deliveries are tried first: whatever replaces one is among them too, so the listing need not be shuffled,
+    and the scan stops as soon as it has enough. If they have too few rows, the whole drop is searched.
     """
     newest = only_csv(drop.deliveries).orderBy(*map(F.desc, ARRIVAL_ORDER)).limit(count)
     file_ids = [file.file_id for file in latest_per_key(newest, FILE_KEY, ARRIVAL_ORDER).collect()]
     rows = drop.records().where(F.col("file_id").isin(file_ids)).drop("file_id").take(count)
+    if len(rows) < count:
+        rows = first_rows(drop, count).select(*map(named, drop.schema.names)).collect()
     log.info("preview of %d rows in %s:\n%s", len(rows), drop.folder, "\n".join(str(tuple(row)) for row in rows))
 
 
@@ -70,21 +74,26 @@ def append_run_history(requests: DataFrame, drop: Drop, tables: MetricTables) ->
 class DailyMetrics:
     """Overall elevation metrics, kept up to date from each day's deliveries alone.
 
-    The state is one summary per file and day of delivery. The metrics merge each file's latest summary, which takes
-    back a replaced file's values, its minimum and maximum included, without reading any earlier line again.
+    ``summaries/`` has one row per file and day of delivery. Each counts from that day until the file's next, which
+    takes back a replaced file's values, its minimum and maximum included, without reading any earlier line again.
+    ``totals/`` adds up the summaries that share a slot day and such a span, and the history is drawn from those. Any
+    number of days is loaded in one scan, and only the slot days that they deliver to are added up again.
     """
 
     def __init__(self, spark: SparkSession, state_folder: str):
-        summaries = columns(
-            "feed_id bigint, file_name string, file_id bigint, modified_at timestamp_ntz, deliveries bigint",
-            "count_elevation bigint, sum_elevation double, min_elevation int, max_elevation int, load_date date",
-        )
-        history = columns(
-            "deliveries bigint, hash_so_far bigint, csv_files bigint, elevations bigint",
-            "min_elevation int, max_elevation int, average_elevation double, load_date date",
-        )
-        self._summaries = PartitionedTable(spark, subpath(state_folder, "summaries"), summaries, ["load_date"])
-        self._history = PartitionedTable(spark, subpath(state_folder, "history"), history, ["load_date"])
+        kind = STATION["elevation"].dataType
+        summary = ELEVATION.summary_columns(kind)
+        delivery = "feed_id bigint, file_name string, file_id bigint, deliveries bigint"
+        span = "first_date date, replaced_on date, csv_files bigint, deliveries bigint"
+        counts = "deliveries bigint, hash_so_far bigint, csv_files bigint, elevations bigint"
+
+        def table(name: str, keys: str, values: StructType, partitions: str) -> PartitionedTable:
+            schema = columns(keys, values, partitions)
+            return PartitionedTable(spark, subpath(state_folder, name), schema, columns(partitions).names)
+
+        self._summaries = table("summaries", delivery, summary, "load_date date, slot_day string")
+        self._totals = table("totals", span, summary, "slot_day string")
+        self._history = table("history", counts, ELEVATION.metric_columns(kind), "load_date date")
 
     def history(self) -> DataFrame:
         """One row per loaded day, with the state after that day's load."""
@@ -92,33 +101,55 @@ class DailyMetrics:
         return self._history.read().select("load_date", *counts, *ELEVATION.metric_names)
 
     def catch_up(self, drop: Drop) -> list[date]:
-        """Load, in order, every day up to which the drop has deliveries that the history does not account for."""
-        by_day = only_csv(drop.deliveries).groupBy(F.col("modified_at").cast("date"))
-        hashes = dict(sorted(by_day.agg(deliveries_hash()).collect()))
+        """Load every day up to which the drop has deliveries that the history does not account for."""
         accounted = dict(self._history.read().select("load_date", "hash_so_far").collect())
-        so_far = zip(hashes, accumulate(hashes.values(), operator.xor))
-        due = [day for day, hash_so_far in so_far if accounted.get(day) != hash_so_far]
-        for day in due:
-            self.load(drop, day)
-        return due
+        due = {day: so_far for day, so_far in _hashes_so_far(drop).items() if accounted.get(day) != so_far}
+        self._load(drop, due)
+        return list(due)
 
     def load(self, drop: Drop, day: date) -> None:
         """Parse one day's deliveries and record the metrics as of its end. Repeating a load changes nothing."""
-        midnight, arrival, today = datetime.combine(day, time()), F.col("modified_at"), F.lit(day)
-        so_far = only_csv(drop.deliveries).where(arrival < time_literal(midnight + DAY))
-        files = current_files(so_far.where(arrival >= time_literal(midnight)))
-        summaries = summarize_files(drop.records_of(files.select("file_id"), ["elevation"]), files)
-        self._summaries.overwrite_partitions(summaries.withColumn("load_date", today))
-
-        known = self._summaries.read().where(F.col("load_date") <= today)
-        state = latest_per_key(known, FILE_KEY, ARRIVAL_ORDER).agg(
-            F.zeroifnull(F.sum(F.when(F.col("load_date") == today, F.col("deliveries")))).alias("deliveries"),
-            F.count("*").alias("csv_files"),
-            ELEVATION.merged_count().alias("elevations"),
-            *ELEVATION.merged_metrics(),
+        self._load(drop, {loaded: so_far for loaded, so_far in _hashes_so_far(drop).items() if loaded == day})
+
+    def _load(self, drop: Drop, hashes: dict[date, int]) -> None:
+        if not hashes:
+            return
+        day = F.col("load_date")
+        dated = only_csv(drop.deliveries).withColumn("load_date", F.col("modified_at").cast("date"))
+        count = F.count("*").alias("deliveries")
+        latest = latest_per_key(dated.where(day.isin(*hashes)), [*FILE_KEY, "load_date"], ARRIVAL_ORDER, count)
+        files = checkpointed(with_slot(latest).withColumns(slot_folders("day")))
+        records = drop.records_of(files.select("file_id"), ["elevation"])
+        self._summaries.overwrite_partitions(summarize_files(records, files))
+
+        next_day = F.lead(day).over(Window.partitionBy(*FILE_KEY).orderBy(day))
+        self._totals.overwrite_partitions(
+            self._summaries.read_partitions_of(files)
+            .withColumn("replaced_on", next_day)
+            .groupBy("slot_day", day.alias("first_date"), "replaced_on")
+            .agg(F.count("*").alias("csv_files"), F.sum("deliveries").alias("deliveries"), *ELEVATION.merged_summary())
         )
-        stamp = {"load_date": today, "hash_so_far": so_far.select(deliveries_hash()).scalar()}
-        self._history.overwrite_partitions(state.withColumns(stamp))
+
+        loads = F.arrays_zip(F.lit(list(hashes)).alias("load_date"), F.lit(list(hashes.values())).alias("hash_so_far"))
+        self._history.overwrite_partitions(
+            self._totals.read()
+            .select("*", F.inline(loads))
+            .where((F.col("first_date") <= day) & F.coalesce(day < F.col("replaced_on"), F.lit(True)))
+            .groupBy(day, "hash_so_far")
+            .agg(
+                F.sum(F.when(F.col("first_date") == day, F.col("deliveries"))).alias("deliveries"),
+                F.sum("csv_files").alias("csv_files"),
+                ELEVATION.merged_count().alias("elevations"),
+                *ELEVATION.merged_metrics(),
+            )
+        )
+
+
+def _hashes_so_far(drop: Drop) -> dict[date, int]:
+    """For each day with a CSV delivery, in order, a hash of all such deliveries up to its end."""
+    by_day = only_csv(drop.deliveries).groupBy(F.col("modified_at").cast("date"))
+    hashes = dict(sorted(by_day.agg(deliveries_hash()).collect()))
+    return dict(zip(hashes, accumulate(hashes.values(), operator.xor)))
 
 
 def update_station_sketches(archive: DataFrame, folder: str) -> DataFrame:

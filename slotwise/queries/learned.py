@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.models.dialects import detect_dialects, recover_rows
 from slotwise.plans.learning import fill_elevations, learn_zones, score_drop
-from slotwise.sources.drop import open_drop
+from slotwise.sources.drop import open_drop, open_manual_drop
 from slotwise.sources.tables import read_table
 from slotwise.storage import checkpointed, work_folder
 
@@ -28,3 +28,9 @@ def csv_dialect_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the CSV files that break the declared layout, each read in the dialect found for its file."""
     drop = open_drop(spark, folder)
     return recover_rows(drop, checkpointed(detect_dialects(drop)))
+
+
+def manual_list_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the lists that were exported by hand, each of which has a layout of its own."""
+    drop = open_manual_drop(spark, folder)
+    return recover_rows(drop, checkpointed(detect_dialects(drop)))

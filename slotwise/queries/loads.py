@@ -1,33 +1,41 @@
 """The batch loads, from landing to the result tables."""
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotwise.functions.measures import Measure
+from slotwise.functions.times import time_literal
 from slotwise.operators.audit import conversion_verdicts
 from slotwise.plans.batch_etl import NoInputError, run_batch_etl, summarize_feeds
 from slotwise.plans.conversion import (
+    TrackedConversion,
     apply_redeliveries,
     backfill,
     convert_drop,
     convert_first_deliveries,
     convert_mixed_prefix,
 )
-from slotwise.plans.landing import land_drop, refetch_batches
+from slotwise.plans.landing import LandingZone, land_drop, refetch_batches
 from slotwise.plans.metrics import append_metrics
 from slotwise.plans.quarantine import load_complete_batches
 from slotwise.plans.restart_drill import rehearse_restart
+from slotwise.plans.store_check import check_store
 from slotwise.queries.terms import METRICS, SIX, SLOT_NAME, VALID, with_terms
-from slotwise.schema import FIELDS, FILE_KEY, STATION
+from slotwise.schema import FIELDS, FILE_KEY, STATION, columns
 from slotwise.sinks.file_table import FileTable
 from slotwise.sinks.warehouse import FolderWarehouse
 from slotwise.sources.drop import open_drop
 from slotwise.sources.tables import read_table
-from slotwise.storage import subpath, work_folder
+from slotwise.storage import no_rows, subpath, work_folder
 
 log = logging.getLogger(__name__)
 
 FIRST_RUN = "1"
+GLOB_RUNS = (("csv/*.csv", "elevation"), ("*/stations.{20240229,20240301}[01]??0.csv", "lat"))
+STORE_LOADS = (datetime(2024, 2, 29, 12), datetime(2024, 3, 1, 12))
 
 
 def elevation_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,9 +54,11 @@ def csv_to_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
 CSV_TO_PARQUET_JOB_SQL = with_terms(f"SELECT feed_id, file_name, {SIX} FROM csv_rows")
 
 
-def conversion_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Convert every CSV file, then read both sides again and compare them file by file."""
-    return conversion_verdicts(open_drop(spark, folder), convert_drop(spark, folder, work_folder(spark, "audit")))
+def conversion_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Compare the CSV files, one by one, with their conversion in an output folder, or else with a fresh one."""
+    if output is None:
+        convert_drop(spark, folder, output := work_folder(spark, "audit"))
+    return conversion_verdicts(open_drop(spark, folder), TrackedConversion(spark, output).rows.read())
 
 
 CONVERSION_AUDIT_SQL = with_terms("""
@@ -112,6 +122,63 @@ BATCH_ETL_JOB_SQL = with_terms(f"""
     FROM (SELECT feed_id FROM drop_files UNION SELECT feed_id FROM batch_requests) ANTI JOIN passing USING (feed_id)""")
 
 
+def glob_etl_job(spark: SparkSession, folder: str, runs: tuple[tuple[str, str], ...] = GLOB_RUNS) -> DataFrame:
+    """Run the whole load for each glob and column, into outputs of its own, and report the feeds that it loaded."""
+    counts = "run_no int, feed_id bigint, measured_column string, csv_files bigint, rows_converted bigint"
+    report = no_rows(spark, columns(counts, "min_value double, max_value double, average_value double"))
+    for run_no, (glob, column) in enumerate(runs, start=1):
+        output = work_folder(spark, "glob-etl")
+        warehouse, tables = FolderWarehouse(spark, subpath(output, "warehouse")), (f"{column}_range", f"{column}_mean")
+        try:
+            summary = run_batch_etl(spark, folder, None, output, warehouse, str(run_no), glob, column, *tables)
+        except NoInputError as error:
+            log.warning("nothing was loaded: %s", error)
+            continue
+        loaded = summary.join(TrackedConversion(spark, output).ledger.read().groupBy("feed_id").count(), "feed_id")
+        figures = ("count", "rows_converted", *Measure(column).metric_names)
+        report = report.union(loaded.select(F.lit(run_no), "feed_id", F.lit(column), *figures))
+    return report
+
+
+GLOB_ETL_JOB_SQL = with_terms(r"""
+    WITH chosen AS (
+        SELECT * FROM csv_deliveries JOIN (VALUES
+            (1, 'elevation', 'csv/[^/]*\.csv'), (2, 'lat', '[^/]*/stations\.(20240229|20240301)[01][^/][^/]0\.csv'))
+            runs(run_no, measured_column, pattern) ON regexp_full_match(path, pattern)
+        QUALIFY row_number() OVER (PARTITION BY run_no, feed_id, file_name ORDER BY modified_at DESC, file_id DESC) = 1)
+    SELECT run_no, feed_id, measured_column, count(DISTINCT file_id) AS csv_files, count(line_no) AS rows_converted,
+        min(value) AS min_value, max(value) AS max_value, avg(value) AS average_value
+    FROM (SELECT *, if(run_no = 1, elevation, lat) AS value FROM chosen LEFT JOIN delivered_rows USING (file_id))
+    GROUP BY ALL HAVING max(size_bytes) > 0""")
+
+
+def own_store_check_job(spark: SparkSession, folder: str, loads: tuple[datetime, datetime] = STORE_LOADS) -> DataFrame:
+    """Land and convert what had come by one time, only land at a later one, and check that store against the drop."""
+    drop, store = open_drop(spark, folder), work_folder(spark, "own-store")
+    first, second = (drop.where(F.col("modified_at") < time_literal(time)) for time in loads)
+    LandingZone(spark, store).land(first, first.current_files)
+    TrackedConversion(spark, store).load(first, first.csv_files)
+    LandingZone(spark, store).land(second, second.current_files)
+    return check_store(spark, folder, store, store)
+
+
+OWN_STORE_CHECK_JOB_SQL = with_terms(f"""
+    WITH held AS (
+        SELECT feed_id, file_name, last(file_id ORDER BY modified_at, file_id) AS current_id,
+            last(file_id ORDER BY modified_at, file_id) FILTER (modified_at < '{STORE_LOADS[1]}') AS landed_file_id,
+            last(file_id ORDER BY modified_at, file_id)
+                FILTER (modified_at < '{STORE_LOADS[0]}' AND ends_with(file_name, '.csv')) AS converted_file_id
+        FROM deliveries WHERE file_name <> '' GROUP BY ALL)
+    SELECT feed_id, file_name, landed_file_id, converted_file_id,
+        CASE WHEN landed_file_id IS NULL THEN 'not_landed' WHEN landed_file_id = current_id THEN 'ok' ELSE 'outdated'
+        END AS landing,
+        CASE WHEN landed_file_id IS NULL OR NOT ends_with(file_name, '.csv') THEN NULL
+            WHEN converted_file_id IS NULL THEN 'unconverted' WHEN converted_file_id = landed_file_id THEN 'ok'
+            ELSE 'outdated' END AS conversion,
+        (SELECT count(*) FROM delivered_rows WHERE file_id = converted_file_id) AS rows_converted
+    FROM held""")
+
+
 def batch_etl_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run between its two metric appends, resume it, run another, and show the outputs after each attempt."""
     return rehearse_restart(spark, folder, work_folder(spark, "restart-drill"))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.queries.terms import METRICS, SIX, VALID, with_terms
 from slotwise.sinks.warehouse import FolderWarehouse
-from slotwise.sources.objects import stream_records
-from slotwise.sources.tables import read_table, stream_table
+from slotwise.sources.objects import stream_records, stream_source
+from slotwise.sources.tables import read_table, stream_options
 from slotwise.storage import subpath, work_folder
 from slotwise.streaming.activity import LoadAndLag, StationSessions
-from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion
+from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion, stream_arrivals
 from slotwise.streaming.increments import catch_up
 from slotwise.streaming.metrics import RunningMetrics, SlotMetrics, TrailingMetrics
-from slotwise.streaming.tables import FirstSightings, LiveMasterList, RecordTables
+from slotwise.streaming.tables import FirstSightings, LiveMasterList, RawRecords, RecordTables
 
 
 def stream_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +25,20 @@ STREAM_METRICS_JOB_SQL = with_terms(f"""
     SELECT count(*) AS records, count(elevation) AS elevations, {METRICS} FROM stream""")
 
 
+def stream_raw_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each of the stream's records once and unchanged, and describe what is stored per shard key and hour."""
+    output = work_folder(spark, "raw-records")
+    records = stream_source(spark, "parquet", stream_options(spark, folder, "stream_records"))
+    return catch_up(RawRecords(spark, subpath(output, "landed"), subpath(output, "state")), records)
+
+
+STREAM_RAW_LANDING_JOB_SQL = """
+    SELECT shard_key, date_trunc('hour', arrived_at) AS arrival_hour, count(*) AS records,
+        count(*) FILTER (payload IS NULL) AS null_payloads, coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes,
+        min(sequence_no) AS first_sequence_no, max(sequence_no) AS last_sequence_no
+    FROM (SELECT DISTINCT * FROM stream_records) GROUP BY ALL"""
+
+
 def stream_table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Every record exactly once, from the typed table or the quarantine."""
     return catch_up(RecordTables(spark, work_folder(spark, "record-tables")), stream_records(spark, folder))
@@ -74,7 +88,7 @@ STREAM_STATION_UPSERT_SQL = with_terms(f"""
 def stream_csv_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Convert CSV files as they arrive, and return each file's winning delivery with the rows written for it."""
     job = ContinuousConversion(spark, folder, work_folder(spark, "continuous-conversion"))
-    return catch_up(job, stream_table(spark, folder, "drop_files"))
+    return catch_up(job, stream_arrivals(spark, folder, work_folder(spark, "arrivals")))
 
 
 STREAM_CSV_CONVERSION_SQL = with_terms(f"""
@@ -84,7 +98,8 @@ STREAM_CSV_CONVERSION_SQL = with_terms(f"""
 
 def stream_batch_completion(spark: SparkSession, folder: str) -> DataFrame:
     """One notice for each feed's hour whose six files have arrived."""
-    return catch_up(BatchNotices(spark, work_folder(spark, "notices")), stream_table(spark, folder, "drop_files"))
+    job = BatchNotices(spark, work_folder(spark, "notices"))
+    return catch_up(job, stream_arrivals(spark, folder, work_folder(spark, "arrivals")))
 
 
 STREAM_BATCH_COMPLETION_SQL = with_terms("""

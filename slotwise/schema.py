@@ -30,10 +30,14 @@ UNKNOWN_ELEVATION = -9999
 FILE_KEY = ("feed_id", "file_name")
 
 _LISTED_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in LISTED_STATION)
+_DELIVERY_COLUMNS = "file_id bigint, feed_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz"
+_LINE_COLUMNS = "file_id bigint, line_no bigint, line string"
 
 TABLES = {
-    "drop_files": "file_id bigint, feed_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz",
-    "drop_lines": "file_id bigint, line_no bigint, line string",
+    "drop_files": _DELIVERY_COLUMNS,
+    "drop_lines": _LINE_COLUMNS,
+    "manual_files": _DELIVERY_COLUMNS,
+    "manual_lines": _LINE_COLUMNS,
     "store_objects": "feed_id bigint, object_key string, size_bytes bigint, stored_at timestamp_ntz",
     "batch_requests": "run_id bigint, feed_id bigint, batch_date string, batch_hour string, requested_at timestamp_ntz",
     "stream_records": (

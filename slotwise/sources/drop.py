@@ -14,21 +14,13 @@ from pyspark.sql.types import StructType
 
 from slotwise.functions.csv_text import decode_lines, is_row
 from slotwise.functions.fields import with_column_once
+from slotwise.functions.globs import matches_glob
 from slotwise.functions.slots import file_name_of, is_csv, slot_of
-from slotwise.relational.chunks import CHUNK, chunk_of_split
 from slotwise.relational.latest import earliest_per_key, latest_per_key
-from slotwise.relational.lookup import lookup, measured_bytes
+from slotwise.relational.lookup import Census, among, lookup, measured_bytes
 from slotwise.schema import FILE_KEY, STATION
-from slotwise.sources.files import (
-    is_readable,
-    list_files,
-    modified_alongside,
-    read_csv,
-    read_lines,
-    source_file_id,
-    stream_files,
-)
-from slotwise.sources.tables import has_table, read_table, stream_table
+from slotwise.sources.files import PlainFiles
+from slotwise.sources.tables import has_table, read_table
 
 ARRIVAL_ORDER = ("modified_at", "file_id")
 
@@ -84,14 +76,23 @@ class Drop:
     Methods that take ``fields`` convert and return only those fields of the schema, by default all of them.
     """
 
-    def __init__(self, folder: str, listing: DataFrame, lines: DataFrame, schema: StructType = STATION):
+    def __init__(self, folder: str, listing: DataFrame, lines: DataFrame | None, schema: StructType = STATION):
         if taken := [name for name in schema.names if name.lower() in _LINEAGE_NAMES]:
             raise ValueError(f"rename the fields {', '.join(taken)}; these names say where a row came from")
         self.spark = listing.sparkSession
         self.folder = folder
         self.listing = listing
-        self.lines = lines
         self.schema = schema
+        self._lines = lines
+
+    def where(self, condition: Column) -> "Drop":
+        """The drop as if only the deliveries that meet a condition on the listing had been made."""
+        return Drop(self.folder, self.listing.where(condition), self.lines, self.schema)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """file_id, line_no and line of all deliveries, and perhaps of unlisted ones."""
+        return self._lines_near(None)
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -120,7 +121,8 @@ class Drop:
 
     def attach(self, lines: DataFrame, files: DataFrame) -> DataFrame:
         """Keep the lines that come from the given files and add the files' columns. One file may hold most lines."""
-        return self._join_files(lines, files, "line_no", census=self.lines)
+        known = {"at_most_bytes": self.per_file_bytes, "census": self._census, "all_keys": self.listing}
+        return lookup(lines, files, ["file_id"], spread_by=["line_no"], **known)
 
     def parse(self, lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """Add the typed fields of the column ``line``."""
@@ -136,69 +138,89 @@ class Drop:
 
     def records(self, fields: Sequence[str] | None = None) -> DataFrame:
         """file_id and typed fields of the rows of all deliveries, for work that aggregates by file before joining."""
-        return self.parse(only_rows(self.lines), fields).drop("line_no", "line")
+        return self.typed(only_rows(self._csv_lines_near(None)), fields)
+
+    def raw_lines_of(self, files: DataFrame) -> DataFrame:
+        """Every line of the given deliveries, with its line_no."""
+        return self.attach(self._lines_near(files), files)
 
     def lines_of(self, files: DataFrame) -> DataFrame:
         """The line_no and raw line of the rows of the given deliveries."""
-        return self.attach(only_rows(self.lines), files)
+        return self.attach(only_rows(self._lines_near(files)), files)
 
     def records_of(self, files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-        """The typed fields of the rows of the given deliveries. Lines of other deliveries are not parsed."""
-        return self.typed(self.scan(files), fields).drop(CHUNK)
+        """The typed fields of the rows of the given CSV deliveries. Lines of other deliveries are not parsed."""
+        return self.typed(self.scan(files), fields)
 
     def scan(self, files: DataFrame) -> DataFrame:
-        """The first half of ``records_of``: the rows in the form that is cheapest to get. A writer may shuffle them."""
-        return self.lines_of(files)
+        """The first half of ``records_of``: raw rows, for a writer to shuffle. Their line_no only gives their order."""
+        return self.attach(only_rows(self._csv_lines_near(files)), files)
 
     def typed(self, scanned: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """The second half of ``records_of``."""
         return self.parse(scanned, fields).drop("line_no", "line")
 
-    def _join_files(self, rows: DataFrame, files: DataFrame, spread_by: str, census: DataFrame) -> DataFrame:
-        size = self.per_file_bytes
-        return lookup(
-            rows, files, ["file_id"], spread_by=[spread_by], at_most_bytes=size, census=census, selective=True
-        )
+    @cached_property
+    def _census(self) -> Census:
+        return Census(self.lines, ["file_id"])
 
+    def _lines_near(self, files: DataFrame | None) -> DataFrame:
+        """The lines of at least the given deliveries, or of all."""
+        return self._lines
 
-class FolderDrop(Drop):
-    """A drop of plain files.
+    def _csv_lines_near(self, files: DataFrame | None) -> DataFrame:
+        """The same for CSV deliveries, with numbers that need only rise from 1."""
+        return self._lines
 
-    Numbering lines takes a shuffle, so work that needs no line numbers uses Spark's CSV reader instead. Given some of
-    the files, that reader opens only those from the same span of modification times.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType = STATION):
-        listing = list_files(spark, folder).where(is_readable(F.col("path")))
-        super().__init__(folder, listing, read_lines(spark, folder), schema)
+class FolderDrop(Drop):
+    """A drop of plain files. They are read as lines of text, which then meet the same rules as those of a table."""
 
-    def records(self, fields: Sequence[str] | None = None) -> DataFrame:
-        return self.typed(self._read_csv(F.lit(True)), fields)
+    def __init__(self, files: PlainFiles, listing: DataFrame, schema: StructType = STATION):
+        super().__init__(files.folder, listing.drop("location"), None, schema)
+        self._files = files
+        self._located = listing
 
-    def scan(self, files: DataFrame) -> DataFrame:
-        listed = self.listing.join(files.select("file_id"), "file_id", "left_semi")
-        rows = self._read_csv(modified_alongside(listed), chunk_of_split())
+    def where(self, condition: Column) -> Drop:
+        return FolderDrop(self._files, self._located.where(condition), self.schema)
+
+    @cached_property
+    def _census(self) -> Census:
         # One row per megabyte shows which files are hot without reading any.
-        census = listed.select("file_id", F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / 2**20))))
-        return self._join_files(rows, files, CHUNK, census)
+        megabytes = F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / 2**20)))
+        return Census(self.listing.select("file_id", megabytes), ["file_id"])
 
-    def typed(self, scanned: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-        return scanned if fields is None else scanned.drop(*(name for name in self.schema.names if name not in fields))
+    def _lines_near(self, files: DataFrame | None) -> DataFrame:
+        return self._files.lines(self._locate(files))
+
+    def _csv_lines_near(self, files: DataFrame | None) -> DataFrame:
+        return self._files.csv_lines(self._locate(files))
 
-    def _read_csv(self, wanted: Column, *added: Column) -> DataFrame:
-        rows = read_csv(self.spark, self.folder, self.schema).where(wanted)
-        return rows.select(source_file_id(self.spark, self.folder), "*", *added)
+    def _locate(self, files: DataFrame | None) -> DataFrame:
+        return self._located if files is None else self._located.join(files.select("file_id"), "file_id", "left_semi")
+
+
+def open_drop(spark: SparkSession, folder: str, schema: StructType = STATION, glob: str | None = None) -> Drop:
+    """The drop in a folder: its tables ``drop_files`` and ``drop_lines`` if it has them, else its plain files.
+
+    :param folder: for plain files it may itself end in a glob, as in ``drop/*.csv``.
+    :param glob: counts only the deliveries whose path within their feed matches it.
+    """
+    if has_table(spark, folder, "drop_files"):
+        drop = Drop(folder, read_table(spark, folder, "drop_files"), read_table(spark, folder, "drop_lines"), schema)
+    else:
+        files = PlainFiles(spark, folder)
+        drop = FolderDrop(files, files.listing(), schema)
+    return drop if glob is None else drop.where(matches_glob(F.col("path"), glob))
 
 
-def open_drop(spark: SparkSession, folder: str, schema: StructType = STATION) -> Drop:
-    """The drop in a folder: its tables ``drop_files`` and ``drop_lines`` if it has them, else its plain files."""
-    if not has_table(spark, folder, "drop_files"):
-        return FolderDrop(spark, folder, schema)
-    return Drop(folder, read_table(spark, folder, "drop_files"), read_table(spark, folder, "drop_lines"), schema)
+def open_deliveries(spark: SparkSession, folder: str, arrivals: DataFrame) -> Drop:
+    """A drop of just some arrivals. It lists nothing, and skips the text of other deliveries where that is possible."""
+    if has_table(spark, folder, "drop_files"):
+        return Drop(folder, arrivals, read_table(spark, folder, "drop_lines").where(among(arrivals, "file_id")))
+    return FolderDrop(PlainFiles(spark, folder), arrivals)
 
 
-def stream_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """The listing of the drop in a folder, as a stream."""
-    if not has_table(spark, folder, "drop_files"):
-        return stream_files(spark, folder)
-    return stream_table(spark, folder, "drop_files")
+def open_manual_drop(spark: SparkSession, folder: str) -> Drop:
+    """The lists that were exported by hand, from the tables ``manual_files`` and ``manual_lines``."""
+    return Drop(folder, read_table(spark, folder, "manual_files"), read_table(spark, folder, "manual_lines"))

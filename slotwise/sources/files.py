@@ -1,93 +1,148 @@
 """Folders of plain files: their listing, their lines, and their CSV or JSON records under a declared schema.
 
 Files below a subfolder ``feed_id=<number>/`` belong to that feed, all others to feed 0. A file's ``file_id`` is a hash
-of its path within the folder. As everywhere in Spark, readers pass over names that begin with a dot or an underscore.
+of its ``location``, the path within the folder.
 """
 
-import re
 from collections.abc import Iterator
+from functools import cached_property, partial
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
-from pyarrow import compute, fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.functions.csv_text import QUOTING
+from slotwise.functions.globs import literal_glob, matches_glob, split_glob
 from slotwise.functions.slots import CSV_SUFFIX, JSON_SUFFIX
-from slotwise.functions.times import SECOND, as_instant, as_wall_clock, time_literal
+from slotwise.functions.times import as_instant, as_wall_clock, time_literal
+from slotwise.schema import TABLES, columns
+from slotwise.session import size_setting
 from slotwise.sources.tables import INCREMENT_LIMIT
-from slotwise.storage import checkpointed, qualified
+from slotwise.storage import checkpointed, copy_file, exists, no_rows, qualified, subpath, walk, work_folder
 
+LOCATED_FILES = f"{TABLES['drop_files']}, location string"
 DEFAULT_FEED = 0
 
 _FEED_FOLDER = r"\Afeed_id=([0-9]+)/"
-_ENTRY = "path string, is_folder boolean, size_bytes bigint, modified_millis bigint"
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-# Arrow and Hadoop may round the same modification time differently.
-_CLOCK_RESOLUTION = SECOND
+# The paths that Spark's readers pass over, even when they are asked for them by name.
+_HIDDEN = r"(?:\A|/)[._]|\._COPYING_(?:/|\z)"
+_ENTRY = "location string, size_bytes bigint, modified_millis bigint"
+_TEXT = "file_id bigint, file_bytes bigint, split_start bigint, line string"
+_FILES_PER_PAGE = 200_000
+# Spark looks up this many paths directly, and starts a job for more.
+_FILES_BY_NAME = 32
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file at any depth: file_id, feed_id, path, size_bytes and modified_at. No file is opened.
+class PlainFiles:
+    """The files at any depth of a folder, or those that a glob such as ``drop/*.csv`` selects.
 
-    Spark's own scans leave out zero-byte files and markers such as ``_SUCCESS``, but a file that arrived empty is not
-    a missing one. So tasks walk the folder through Arrow's file systems, sharing out its first two levels.
+    Listing and reading both go through Hadoop's file systems, and so share the session's endpoints and credentials.
+    Unlike in Spark's own scans, empty files and names that begin with a dot or an underscore count like any other.
     """
-    # Arrow knows Hadoop's s3a and s3n as s3.
-    root = re.sub(r"\As3[an]:", "s3:", qualified(spark, folder)).removeprefix("file:")
-    tasks = spark.sparkContext.defaultParallelism
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    entries = _open_folders(entries.to(StructType.fromDDL(_ENTRY)), root, recursive=False)
-    for recursive in (False, True):
-        entries = _open_folders(entries.repartition(tasks, "path"), root, recursive)
-    files = entries.where(~F.col("path").rlike(r"(?:\A|/)\."))
-    modified = F.timestamp_millis("modified_millis")
-    return checkpointed(files.select(_describe(F.col("path"), F.col("size_bytes"), modified)))
-
-
-def stream_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of ``list_files`` for each file as it appears. No file is opened.
-
-    Spark's file stream notices a path once and passes over empty files, so a redelivery needs a subfolder of its own.
-    """
-    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, **INCREMENT_LIMIT)
-    return files.select(_describe(_source_path(spark, folder), F.col("length"), F.col("modificationTime")))
-
-
-def modified_alongside(files: DataFrame) -> Column:
-    """A filter for scans that passes the span of the listed files' ``modified_at``. Spark opens no file outside it."""
-    first, last = files.agg(F.min("modified_at"), F.max("modified_at")).first()
-    if first is None:
-        return F.lit(False)
-    bounds = (as_instant(time_literal(time)) for time in (first - _CLOCK_RESOLUTION, last + _CLOCK_RESOLUTION))
-    return F.col("_metadata.file_modification_time").between(*bounds)
-
-
-def is_readable(path: Column) -> Column:
-    """Whether Spark's readers open a listed file."""
-    return ~path.rlike(r"(?:\A|/)_")
-
-
-def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace each folder by its entries, or with ``recursive`` by all the files below it."""
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = (fs.LocalFileSystem(), root) if root.startswith("/") else fs.FileSystem.from_uri(root)
-        base = base.rstrip("/") + "/"
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder, self._glob = (path, None) if exists(spark, path) else split_glob(path)
+
+    def listing(self) -> DataFrame:
+        """One row per file: file_id, feed_id, path, size_bytes, modified_at and location. No file is opened.
+
+        The store's answer is passed on to the shared folder page by page, so nothing holds all of it.
+        """
+        entries = no_rows(self.spark, columns(_ENTRY))
+        for page in batched(walk(self.spark, self.folder), _FILES_PER_PAGE):
+            table = pa.table(list(map(list, zip(*page))), names=entries.columns)
+            entries = entries.union(checkpointed(self.spark.createDataFrame(table, _ENTRY)))
+        location = F.col("location")
+        if self._glob is not None:
+            entries = entries.where(matches_glob(location, self._glob))
+        modified = F.timestamp_millis("modified_millis")
+        return entries.select(*_describe(location, F.col("size_bytes"), modified), location)
+
+    def lines(self, listed: DataFrame) -> DataFrame:
+        """file_id, line_no from 1, and line, of at least the listed files.
+
+        Files too small to be split are numbered where they are read. The lines of a larger one are numbered within
+        their split and shifted by the lengths of the splits before it, so that no task sees the whole file.
+        """
+        limits = (size_setting(self.spark, f"spark.sql.files.{name}Bytes") for name in ("maxPartition", "openCostIn"))
+        text, is_whole = self._text(listed), F.col("file_bytes") <= min(limits)
+        split = ["file_id", "split_start"]
+        large = text.where(~is_whole).withColumn("read_order", F.monotonically_increasing_id())
+        earlier = Window.partitionBy("file_id").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+        lines_before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
+        offsets = large.groupBy(*split).count().select(*split, lines_before.alias("lines_before"))
+        line_no = F.col("lines_before") + F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
+        numbered = large.join(offsets, split).select("file_id", line_no.alias("line_no"), "line")
+        return _in_read_order(text.where(is_whole)).union(numbered)
+
+    def csv_lines(self, listed: DataFrame) -> DataFrame:
+        """``lines`` of the ``*.csv`` files without any shuffle. Numbers rise from 1, but may skip in a large file."""
+        return _in_read_order(self._text(listed, CSV_SUFFIX))
+
+    def json_bodies(self) -> DataFrame:
+        """The listing's columns and the whole text, as ``body``, of every ``*.json`` file. An empty one has null."""
+        listed = self.listing().where(F.col("path").endswith(JSON_SUFFIX))
+        bodies = self._text(listed, JSON_SUFFIX, whole=True).select("file_id", F.col("line").alias("body"))
+        return listed.drop("location").join(bodies, "file_id", "left")
+
+    def _text(self, listed: DataFrame, suffix: str = "", whole: bool = False) -> DataFrame:
+        """A few files are opened by name. For many the folder is scanned, except files older than all of them."""
+        filled = listed.where((F.col("size_bytes") > 0) & F.col("location").endswith(suffix))
+        is_hidden = F.col("location").rlike(_HIDDEN)
+        overview = filled.agg(F.count_if(~is_hidden), F.count_if(is_hidden), F.min("modified_at"))
+        visible, hidden, oldest = overview.first()
+        read, source = partial(_reader(self.spark, suffix).text, wholetext=whole), _source_path(self.spark, self.folder)
+        parts = ("_metadata.file_size", "_metadata.file_block_start", "value")
+
+        text = no_rows(self.spark, columns(_TEXT))
+        if visible > _FILES_BY_NAME:
+            is_recent = F.col("_metadata.file_modification_time") >= as_instant(time_literal(oldest))
+            scanned = read(self.folder).where(is_recent & ~source.rlike(_HIDDEN))
+            text = text.union(scanned.select(F.xxhash64(source), *parts))
+        elif visible:
+            paths = [literal_glob(subpath(self.folder, file.location)) for file in filled.where(~is_hidden).collect()]
+            text = text.union(read(paths).select(F.xxhash64(source), *parts))
+        if hidden:
+            for file in filled.where(is_hidden).toLocalIterator():
+                self._copy_to_visible_name(file.file_id, file.location)
+            file_id = F.substring_index("_metadata.file_name", ".", 1).cast("bigint")
+            text = text.union(read(self._copies).select(file_id, *parts))
+        return text
+
+    @cached_property
+    def _copies(self) -> str:
+        return work_folder(self.spark, "hidden-files")
+
+    def _copy_to_visible_name(self, file_id: int, location: str) -> None:
+        extension = location.rpartition(".")[2]
+        copy = subpath(self._copies, f"{file_id}.{extension if extension.isalnum() else 'txt'}")
+        if not exists(self.spark, copy):
+            copy_file(self.spark, subpath(self.folder, location), copy)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file in a folder or glob: file_id, feed_id, path, size_bytes and modified_at."""
+    return PlainFiles(spark, path).listing().drop("location")
+
+
+def _in_read_order(text: DataFrame) -> DataFrame:
+    """Number the lines of each split onwards from its offset in bytes. A window would shuffle the text for this."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_split, counted = None, 0
         for batch in batches:
-            yield batch.filter(compute.invert(batch["is_folder"]))
-            for folder in batch.filter(batch["is_folder"])["path"].to_pylist():
-                found = file_system.get_file_info(fs.FileSelector(base + folder, recursive=recursive))
-                rows = [
-                    (info.path.removeprefix(base), not info.is_file, info.size, (info.mtime_ns or 0) // 10**6)
-                    for info in found
-                    if info.is_file or (info.type == fs.FileType.Directory and not recursive)
-                ]
-                if rows:
-                    yield pa.record_batch(list(map(list, zip(*rows))), schema=batch.schema)
+            file_id, start = batch["file_id"].to_numpy(), batch["split_start"].to_numpy()
+            changes = (file_id[1:] != file_id[:-1]) | (start[1:] != start[:-1])
+            begins, index = np.append((file_id[0], start[0]) != last_split, changes), np.arange(len(batch))
+            place = index + 1 - np.maximum.accumulate(np.where(begins, index, -counted))
+            last_split, counted = (file_id[-1], start[-1]), place[-1]
+            yield pa.record_batch({"file_id": file_id, "line_no": start + place, "line": batch["line"]})
 
-    return entries.mapInArrow(expand, _ENTRY)
+    return text.drop("file_bytes").mapInArrow(number, TABLES["drop_lines"])
 
 
 def _describe(path: Column, size: Column, modified: Column) -> list[Column]:
@@ -112,39 +167,10 @@ def _source_path(spark: SparkSession, folder: str) -> Column:
     return F.substr(path, F.instr(path, root) + len(root))
 
 
-def source_file_id(spark: SparkSession, folder: str) -> Column:
-    """The ``file_id``, as ``list_files`` gives it, of the file that a row was read from."""
-    return F.xxhash64(_source_path(spark, folder)).alias("file_id")
-
-
 def _reader(spark: SparkSession, suffix: str = "") -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file: file_id, line_no from 1, and line.
-
-    A large file is read in many splits. Lines are numbered within their split and shifted by the lengths of the
-    splits before it, so that no task sees a whole file.
-    """
-    split = ["file_id", "split_start"]
-    lines = (
-        _reader(spark)
-        .text(folder)
-        .select(
-            source_file_id(spark, folder),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("read_order"),
-            F.col("value").alias("line"),
-        )
-    )
-    earlier = Window.partitionBy("file_id").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
-    lines_before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
-    offsets = lines.groupBy(*split).count().select(*split, lines_before.alias("lines_before"))
-    line_no = F.col("lines_before") + F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    return lines.join(offsets, split).select("file_id", line_no.alias("line_no"), "line")
-
-
 def read_csv(
     spark: SparkSession,
     folder: str,
@@ -154,7 +180,7 @@ def read_csv(
     line_breaks: bool = False,
     partitioned: bool = False,
 ) -> DataFrame:
-    """All ``*.csv`` files of a folder as one table, with fields taken by position.
+    """A table that a program wrote as ``*.csv`` files, through Spark's CSV reader. Deliveries are read as a ``Drop``.
 
     :param line_breaks: whether quoted text may span lines. Such files cannot be split between tasks.
     :param partitioned: whether the schema's last columns come from subfolders named ``column=value``.
@@ -164,13 +190,13 @@ def read_csv(
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """All ``*.json`` files of a folder as one table, with one record per line."""
+    """A table that a program wrote as ``*.json`` files, with one record per line."""
     return _reader(spark, JSON_SUFFIX).schema(schema).json(folder)
 
 
-def read_json_files(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """The listing's columns and the whole text, as ``body``, of every ``*.json`` file that is not empty."""
-    reader = spark.readStream.options(**INCREMENT_LIMIT) if streaming else spark.read
+def stream_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing's columns and the whole text, as ``body``, of each ``*.json`` file that Spark's file stream sees."""
+    reader = spark.readStream.options(**INCREMENT_LIMIT)
     bodies = reader.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"*{JSON_SUFFIX}")
     size, modified = F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
     return bodies.select(*_describe(_source_path(spark, folder), size, modified), F.col("value").alias("body"))

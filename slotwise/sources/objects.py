@@ -1,40 +1,95 @@
 """The object store and the JSON records, read from their tables or, where a folder has none, from its plain files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from slotwise.sources.files import list_files, read_json_files
+from slotwise.functions.fields import conformed
+from slotwise.functions.slots import CONVERTED_PREFIX, FINISHED_MARKER, LEDGER_FOLDER, MANIFEST_FOLDER, landed_key
+from slotwise.functions.times import as_wall_clock
+from slotwise.schema import TABLES, columns
+from slotwise.sources.files import PlainFiles, list_files, stream_json_files
 from slotwise.sources.tables import has_table, read_table, stream_table
+from slotwise.storage import holds_data, subpath
+
+_FILE_FORMATS = ("csv", "json", "orc", "parquet")
+
+# Where the columns of a record are in sources that have names of their own. Offsets are unique within a partition.
+_KNOWN_FIELDS = {
+    "kafka": {
+        "sequence_no": "shiftleft(bigint(`partition`), 48) + `offset`",
+        "shard_key": "coalesce(string(key), string(`partition`))",
+        "sent_at": "if(timestampType = 0, `timestamp`, null)",
+        "arrived_at": "`timestamp`",
+        "payload": "value",
+    }
+}
 
 
 def read_store_listing(spark: SparkSession, folder: str) -> DataFrame:
-    """feed_id, object_key, size_bytes and stored_at of every object. An object may be listed more than once."""
+    """feed_id, object_key, size_bytes and stored_at of every object. An object may be listed more than once.
+
+    The library's own jobs pack many files into each Parquet file. Such a store is listed from its manifest and ledger,
+    as if each file had its own copy and its own finished output, stored at the time of its delivery.
+    """
     if has_table(spark, folder, "store_objects"):
         return read_table(spark, folder, "store_objects")
-    listing = list_files(spark, folder).drop("file_id")
-    return listing.withColumnsRenamed({"path": "object_key", "modified_at": "stored_at"})
+    if not holds_data(spark, subpath(folder, MANIFEST_FOLDER)):
+        listing = list_files(spark, folder).drop("file_id")
+        return listing.withColumnsRenamed({"path": "object_key", "modified_at": "stored_at"})
+
+    def objects(record: str, key: Column, size: Column) -> DataFrame:
+        entries = spark.read.parquet(subpath(folder, record)).select("feed_id", key, size, "modified_at")
+        return entries.toDF(*columns(TABLES["store_objects"]).names)
+
+    landed = objects(MANIFEST_FOLDER, landed_key(F.col("file_name")), F.col("size_bytes"))
+    if not holds_data(spark, subpath(folder, LEDGER_FOLDER)):
+        return landed
+    marker = F.concat(F.lit(CONVERTED_PREFIX), "file_name", F.lit(f"/{FINISHED_MARKER}"))
+    return landed.union(objects(LEDGER_FOLDER, marker, F.lit(0)))
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """put_id, feed_id, object_key, put_at and body of every upload of a one-record JSON object."""
     if has_table(spark, folder, "json_objects"):
         return read_table(spark, folder, "json_objects")
-    files = read_json_files(spark, folder).drop("size_bytes")
+    files = PlainFiles(spark, folder).json_bodies().drop("size_bytes")
     return files.withColumnsRenamed({"file_id": "put_id", "path": "object_key", "modified_at": "put_at"})
 
 
 def stream_records(spark: SparkSession, folder: str) -> DataFrame:
-    """A stream of sequence_no, shard_key, sent_at, arrived_at and payload.
+    """A stream of sequence_no, shard_key, sent_at, arrived_at and payload, from a table or a folder of landed records.
 
-    Plain JSON files are one record each and carry no sending time. Any other source, such as a message bus, can be
-    handed to the streaming jobs once it is given these five columns.
+    Plain JSON files are one record each and carry no sending time. ``stream_source`` opens any other source.
     """
     if has_table(spark, folder, "stream_records"):
         return stream_table(spark, folder, "stream_records")
-    return read_json_files(spark, folder, streaming=True).select(
+    return stream_json_files(spark, folder).select(
         F.col("file_id").alias("sequence_no"),
         F.col("feed_id").cast("string").alias("shard_key"),
         F.lit(None).cast("timestamp_ntz").alias("sent_at"),
         F.col("modified_at").alias("arrived_at"),
         F.col("body").alias("payload"),
     )
+
+
+def stream_source(
+    spark: SparkSession, source_format: str, options: Mapping[str, object], fields: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The five columns of ``stream_records`` from any streaming source that Spark has, by its format and options.
+
+    Files are read under the declared schema, and Kafka's columns are known.
+
+    :param fields: SQL expressions over the source's own columns, for those of the five that it does not have.
+    """
+    schema = columns(TABLES["stream_records"])
+    expressions = {**_KNOWN_FIELDS.get(source_format, {}), **(fields or {})}
+    if unknown := [name for name in expressions if name not in schema.names]:
+        raise ValueError(f"a record has no {', '.join(unknown)}; its columns are {', '.join(schema.names)}")
+    reader = spark.readStream.format(source_format).options(**options)
+    source = (reader.schema(schema) if source_format in _FILE_FORMATS else reader).load()
+    records = source.select([F.expr(expressions.get(name, name)).alias(name) for name in schema.names])
+    instants = (field.name for field in records.schema if field.dataType == TimestampType())
+    return conformed(records.withColumns({name: as_wall_clock(F.col(name)) for name in instants}), schema)

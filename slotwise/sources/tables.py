@@ -25,11 +25,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_increment: int | None = None) -> DataFrame:
-    """A declared table as a stream, which grows as files are added to it."""
+def stream_options(spark: SparkSession, folder: str, name: str, files_per_increment: int | None = None) -> dict:
+    """The options with which Spark's Parquet source follows a table as files are added to it, at any depth."""
     if not has_table(spark, folder, name):
         raise FileNotFoundError(f"{folder} has no table {name}")
     limit = {"maxFilesPerTrigger": files_per_increment} if files_per_increment else INCREMENT_LIMIT
-    reader = spark.readStream.schema(TABLES[name]).options(**limit)
     # A stream accepts a single file only as the match of a pattern.
-    return reader.parquet(table_path(folder, f"{{{name}}}"))
+    return {"path": table_path(folder, f"{{{name}}}"), "recursiveFileLookup": True, **limit}
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_increment: int | None = None) -> DataFrame:
+    """A declared table as a stream, which grows as files are added to it."""
+    options = stream_options(spark, folder, name, files_per_increment)
+    return spark.readStream.load(format="parquet", schema=TABLES[name], **options)

@@ -1,4 +1,7 @@
-"""Watching the stream itself: when each station is sending, and how loaded and delayed each shard is."""
+"""Watching the stream itself: when each station is sending, and how loaded and delayed each shard is.
+
+Both jobs store what each increment brings and keep no state in the stream, so no record is ever too late.
+"""
 
 from datetime import timedelta
 
@@ -8,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.functions.json_text import decode_stations
 from slotwise.functions.measures import ELEVATION
-from slotwise.functions.slots import SLOT, stamp_of
-from slotwise.functions.times import MILLISECOND, elapsed, interval
+from slotwise.functions.slots import SLOT
+from slotwise.functions.times import MILLISECOND, elapsed, floor_time, interval
 from slotwise.schema import columns
-from slotwise.sinks.partitioned import PartitionedTable
+from slotwise.sinks.merged import MergedTable
 from slotwise.storage import subpath
 from slotwise.streaming import increments
 
@@ -20,49 +23,50 @@ class StationSessions:
     """The spells in which a station sends without a pause longer than ``gap``.
 
     Spark's session windows shuffle every record of a station to one task and, without a watermark, emit all sessions
-    again in every increment. Here the stream keeps one summary per station and tumbling window as long as the gap.
-    No session can break inside such a window, so sessions are chains of summaries, and a record that is read late
-    joins two of them simply by filling the window in between.
-
-    :param horizon: bounds the state; see ``increments.by_arrival_window``.
+    again in every increment. Here records are first reduced by tumbling windows as long as the gap, inside which no
+    session can break. An increment stores its own sessions, and those of a station that come close enough are merged,
+    so a record that is read late can join two of them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SLOT, horizon: timedelta | None = None):
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SLOT):
         schema = columns(
-            "id int, window_start timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, records bigint",
-            "min_elevation int, max_elevation int, window_hour string",
+            "id int, session_start timestamp_ntz, last_arrived_at timestamp_ntz, records bigint",
+            "min_elevation int, max_elevation int",
         )
-        self._activity = PartitionedTable(spark, subpath(folder, "activity"), schema, ["window_hour"])
+        self._sessions = MergedTable(spark, subpath(folder, "sessions"), schema, ["id"], self._merge)
         self._state_folder = subpath(folder, "state")
         self._gap = gap
-        self._horizon = horizon
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Follow the records, keeping the summaries in ``activity/``."""
+        """Follow the records, keeping their sessions in ``sessions/``."""
         identified = decode_stations(records, "payload", ["id", "elevation"]).where(F.col("id").isNotNull())
-        activity = increments.by_arrival_window(identified, ["id"], self._gap, self._horizon).agg(
-            F.min("arrived_at").alias("first_at"),
-            F.max("arrived_at").alias("last_at"),
-            F.count("*").alias("records"),
-            F.min("elevation").alias("min_elevation"),
-            F.max("elevation").alias("max_elevation"),
-        )
-        # There is a row per station and window, so folders are hours, which an increment can afford to rewrite.
-        hour = stamp_of(F.col("window_start"), "hour")
-        windows = increments.with_window_start(activity).withColumn("window_hour", hour)
-        return increments.keep_updated(windows, self._activity, ["id", "window_start"], self._state_folder, every)
+        needed = identified.select("id", "arrived_at", "elevation")
+        return increments.start(needed, self._add, self._state_folder, every)
 
     def read(self) -> DataFrame:
         """Every session so far, open ones included."""
-        in_order = Window.partitionBy("id").orderBy("window_start")
-        continues = F.col("first_at") <= F.lag("last_at").over(in_order) + interval(self._gap)
+        return self._sessions.read()
+
+    def _add(self, increment: DataFrame, number: int) -> None:
+        spells = increment.groupBy("id", floor_time(F.col("arrived_at"), self._gap).alias("window_start")).agg(
+            F.min("arrived_at").alias("session_start"),
+            F.max("arrived_at").alias("last_arrived_at"),
+            F.count("*").alias("records"),
+            *ELEVATION.summary(),
+        )
+        self._sessions.add(spells, number)
+
+    def _merge(self, spells: DataFrame) -> DataFrame:
+        start, in_order = F.col("session_start"), Window.partitionBy("id").orderBy("session_start")
+        reached = F.max("last_arrived_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
-            self._activity.read()
-            .withColumn("begun_at", F.when(continues, None).otherwise(F.col("first_at")))
+            spells.withColumn("begun_at", F.when(start <= reached + interval(self._gap), None).otherwise(start))
             .withColumn("session_start", F.max("begun_at").over(in_order))
             .groupBy("id", "session_start")
             .agg(
-                F.max("last_at").alias("last_arrived_at"), F.sum("records").alias("records"), *ELEVATION.merged_range()
+                F.max("last_arrived_at").alias("last_arrived_at"),
+                F.sum("records").alias("records"),
+                *ELEVATION.merged_range(),
             )
         )
 
@@ -71,38 +75,36 @@ class LoadAndLag:
     """Volume and delay per shard key and ten minutes of arrival time. No payload is parsed.
 
     Nearly all records share one shard key, which is harmless because each task sums its own rows first.
-
-    :param horizon: bounds the state; see ``increments.by_arrival_window``.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, delayed_after: timedelta = SLOT, horizon: timedelta | None = None
-    ):
-        schema = columns(
-            "shard_key string, window_start timestamp_ntz, records bigint, payload_bytes bigint",
-            "delayed_records bigint, ahead_records bigint, untimed_records bigint, max_lag_ms bigint, window_date date",
-        )
-        self._windows = PartitionedTable(spark, subpath(folder, "windows"), schema, ["window_date"])
+    _KEYS = ("shard_key", "window_start")
+    _SUMS = ("records", "payload_bytes", "delayed_records", "ahead_records", "untimed_records")
+
+    def __init__(self, spark: SparkSession, folder: str, delayed_after: timedelta = SLOT):
+        figures = ", ".join(f"{name} bigint" for name in (*self._SUMS, "max_lag_ms"))
+        schema = columns("shard_key string, window_start timestamp_ntz", figures)
+        self._windows = MergedTable(spark, subpath(folder, "windows"), schema, self._KEYS, self._merge)
         self._state_folder = subpath(folder, "state")
         self._delayed_after = delayed_after
-        self._horizon = horizon
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the records, keeping the figures in ``windows/``."""
-        lagged = records.withColumn("lag", elapsed(F.col("sent_at"), F.col("arrived_at"), MILLISECOND))
-        lag = F.col("lag")
-        load = increments.by_arrival_window(lagged, ["shard_key"], SLOT, self._horizon).agg(
-            F.count("*").alias("records"),
-            F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
-            F.count_if(lag > self._delayed_after // MILLISECOND).alias("delayed_records"),
-            F.count_if(lag < 0).alias("ahead_records"),
-            F.count_if(lag.isNull()).alias("untimed_records"),
-            F.max(lag).alias("max_lag_ms"),
-        )
-        return increments.keep_updated(
-            increments.with_window_start(load), self._windows, ["shard_key", "window_start"], self._state_folder, every
+        lag = F.col("max_lag_ms")
+        kinds = {"delayed": lag > self._delayed_after // MILLISECOND, "ahead": lag < 0, "untimed": lag.isNull()}
+        figures = records.withColumn("max_lag_ms", elapsed(F.col("sent_at"), F.col("arrived_at"), MILLISECOND)).select(
+            "shard_key",
+            floor_time(F.col("arrived_at"), SLOT).alias("window_start"),
+            F.lit(1).alias("records"),
+            F.zeroifnull(F.octet_length("payload")).alias("payload_bytes"),
+            *(F.when(holds, 1).otherwise(0).alias(f"{kind}_records") for kind, holds in kinds.items()),
+            lag,
         )
+        return increments.start(figures, self._windows.add, self._state_folder, every)
 
     def read(self) -> DataFrame:
         """One row per shard key and window that has had records."""
-        return self._windows.read().drop("window_date")
+        return self._windows.read()
+
+    def _merge(self, figures: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self._SUMS)
+        return figures.groupBy(*self._KEYS).agg(*sums, F.max("max_lag_ms").alias("max_lag_ms"))

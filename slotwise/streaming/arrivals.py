@@ -11,12 +11,39 @@ from slotwise.functions.times import SECOND, elapsed
 from slotwise.operators.completeness import BATCH_KEY, batch_arrivals
 from slotwise.plans.conversion import TrackedConversion
 from slotwise.schema import FILE_KEY, columns
+from slotwise.sinks.file_table import DELIVERY
+from slotwise.sinks.formats import parquet_writer
 from slotwise.sinks.partitioned import PartitionedTable
-from slotwise.sources.drop import current_files, named_deliveries, only_csv, open_drop
-from slotwise.storage import cached, subpath
+from slotwise.sources.drop import current_files, named_deliveries, only_csv, open_deliveries
+from slotwise.sources.files import LOCATED_FILES, PlainFiles
+from slotwise.sources.tables import INCREMENT_LIMIT, has_table, stream_table
+from slotwise.storage import checkpointed, holds_data, subpath
 from slotwise.streaming import increments
 
 
+def record_arrivals(spark: SparkSession, drop_folder: str, log_folder: str) -> None:
+    """List a drop of plain files and append what is new to a log. A drop of tables is its own log.
+
+    Spark's file stream would miss empty files, hidden names and files that are overwritten in place.
+    """
+    if has_table(spark, drop_folder, "drop_files"):
+        return
+    new = PlainFiles(spark, drop_folder).listing()
+    if holds_data(spark, log_folder):
+        new = checkpointed(new.join(spark.read.schema(LOCATED_FILES).parquet(log_folder), list(DELIVERY), "left_anti"))
+        if new.isEmpty():
+            return
+    parquet_writer(new).mode("append").save(log_folder)
+
+
+def stream_arrivals(spark: SparkSession, drop_folder: str, log_folder: str) -> DataFrame:
+    """The listing of a drop as a stream. While it runs, ``record_arrivals`` makes it see further plain files."""
+    if has_table(spark, drop_folder, "drop_files"):
+        return stream_table(spark, drop_folder, "drop_files")
+    record_arrivals(spark, drop_folder, log_folder)
+    return spark.readStream.load(log_folder, "parquet", LOCATED_FILES, **INCREMENT_LIMIT)
+
+
 class ContinuousConversion:
     """Converts CSV files to Parquet as they arrive. A file's latest delivery wins in whatever order they are read.
 
@@ -41,8 +68,9 @@ class ContinuousConversion:
         return files.join(totals, list(FILE_KEY), "left").fillna(0, ["rows_written"])
 
     def _convert(self, deliveries: DataFrame, _: int) -> None:
-        with cached(self._output.not_yet_loaded(current_files(deliveries))) as files:
-            self._output.load(open_drop(self._spark, self._drop_folder), files)
+        files = checkpointed(self._output.not_yet_loaded(current_files(deliveries)))
+        if not files.isEmpty():
+            self._output.load(open_deliveries(self._spark, self._drop_folder, files), files)
 
 
 class BatchNotices:

@@ -4,11 +4,10 @@ from collections.abc import Callable, Sequence
 from datetime import timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from slotwise.functions.times import SECOND, as_instant, as_wall_clock
+from slotwise.functions.times import SECOND
 from slotwise.sinks.partitioned import PartitionedTable
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -70,23 +69,3 @@ def keep_updated(
 ) -> StreamingQuery:
     """Mirror a streaming aggregate in a table. Each increment rewrites only the partitions of the changed rows."""
     return start(aggregate, lambda changed, _: table.upsert(changed, keys), state_folder, every, mode="update")
-
-
-def by_arrival_window(
-    records: DataFrame, keys: Sequence[str], length: timedelta, horizon: timedelta | None = None
-) -> GroupedData:
-    """Group a stream by keys and a tumbling ``window`` of ``arrived_at``.
-
-    :param horizon: how far out of order rows may be read. With it, older windows leave the state and rows for them
-        are ignored. Without it no row is ever too late, and the state keeps one small entry per window.
-    """
-    timed = records.withColumn("arrival", as_instant(F.col("arrived_at")))
-    if horizon is not None:
-        timed = timed.withWatermark("arrival", _seconds(horizon))
-    return timed.groupBy(*keys, F.window("arrival", _seconds(length)))
-
-
-def with_window_start(windows: DataFrame) -> DataFrame:
-    """Replace ``window`` by its ``window_start`` and ``window_date``."""
-    first = as_wall_clock(F.col("window.start"))
-    return windows.withColumns({"window_start": first, "window_date": first.cast("date")}).drop("window")

@@ -1,7 +1,6 @@
 """Storing each of the stream's records once, however often and however late it is handed over."""
 
 import operator
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,45 +9,52 @@ from pyspark.sql.types import StructType
 
 from slotwise.functions.times import time_literal
 from slotwise.schema import columns
+from slotwise.sinks.formats import Derive, as_given
 from slotwise.sinks.partitioned import PartitionedTable
 
 _MOST_SPANS = 32
 
 
 class RecordLedger(PartitionedTable):
-    """Records in folders by ``destination`` and ``arrival_date``. Each destination is a table of its own.
+    """Records in folders by ``arrival_date``.
 
     The ledger is its own memory of what has been seen. Remembering every sequence number in the stream's state would
     grow without end, and a watermark would forget some. But copies of a record share their arrival time, so an
     increment is checked only against the stored rows of its own span of time, found by folder and file statistics.
+
+    :param split_by: a text column whose values become top-level folders, each of them a table of its own.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, values: str | StructType):
-        identity = "sequence_no bigint, arrived_at timestamp_ntz"
-        schema = columns(identity, values, "destination string, arrival_date date")
-        super().__init__(spark, folder, schema, ["destination", "arrival_date"], sort_by=["arrived_at"])
+    def __init__(self, spark: SparkSession, folder: str, values: str | StructType, split_by: str | None = None):
+        folders = columns(f"{split_by} string, arrival_date date" if split_by else "arrival_date date")
+        schema = columns("sequence_no bigint, arrived_at timestamp_ntz", values, folders)
+        super().__init__(spark, folder, schema, folders.names, sort_by=["arrived_at"])
+
+    def read_days_of(self, records: DataFrame) -> DataFrame:
+        """The stored records that arrived on the same days as the given ones."""
+        return self.read_partitions_of(_dated(records))
 
-    def append_unseen(self, increment: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> None:
-        """Append the records that the ledger lacks. ``prepare`` adds their values and their ``destination``."""
-        arrival_date = F.col("arrived_at").cast("date")
+    def append_unseen(self, increment: DataFrame, prepare: Derive = as_given) -> None:
+        """Append the records that the ledger lacks. ``prepare`` adds the values that they do not have yet."""
         unseen = increment.distinct()
         if self.exists():
-            same_days = self.read_partitions_of(increment.withColumn("arrival_date", arrival_date))
-            seen = same_days.where(within_daily_spans(increment, "arrived_at")).select("sequence_no")
+            seen = self.read_days_of(increment).where(_within_daily_spans(increment)).select("sequence_no")
             # An anti join would be pushed below the distinct, where a record's many copies would meet in one task.
             marked = unseen.join(seen.withColumn("_seen", F.lit(True)), "sequence_no", "left")
             unseen = marked.where(F.col("_seen").isNull())
-        self.append(prepare(unseen).withColumn("arrival_date", arrival_date))
+        self.append(_dated(prepare(unseen)))
+
+
+def _dated(records: DataFrame) -> DataFrame:
+    return records.withColumn("arrival_date", F.col("arrived_at").cast("date"))
 
 
-def within_daily_spans(rows: DataFrame, time: str) -> Column:
-    """A filter that passes at least the times of the given rows: on each day, from the earliest to the latest.
+def _within_daily_spans(records: DataFrame) -> Column:
+    """A filter that passes, on each of the records' days, at least the times from their earliest to their latest.
 
-    Rows from very many days give one span over them all, so that the filter stays small.
+    An increment over very many days is a backlog, which is checked against those days as a whole.
     """
-    days = rows.groupBy(F.col(time).cast("date")).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-    spans = days.select("first", "last").take(_MOST_SPANS + 1)
-    if len(spans) > _MOST_SPANS:
-        spans = rows.agg(F.min(time), F.max(time)).collect()
-    conditions = (F.col(time).between(time_literal(first), time_literal(last)) for first, last in spans)
-    return reduce(operator.or_, conditions, F.lit(False))
+    time = F.col("arrived_at")
+    spans = _dated(records).groupBy("arrival_date").agg(F.min(time), F.max(time)).take(_MOST_SPANS + 1)
+    conditions = (time.between(time_literal(first), time_literal(last)) for _, first, last in spans)
+    return reduce(operator.or_, conditions, F.lit(len(spans) > _MOST_SPANS))

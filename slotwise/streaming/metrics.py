@@ -11,17 +11,18 @@ from slotwise.functions.json_text import decode_stations
 from slotwise.functions.measures import ELEVATION
 from slotwise.functions.slots import SLOT
 from slotwise.functions.times import DAY, HOUR, floor_time, interval, times_from
-from slotwise.schema import columns
+from slotwise.schema import STATION, columns
+from slotwise.sinks.merged import MergedTable
 from slotwise.sinks.metric_tables import AVERAGE_TABLE, MIN_MAX_TABLE, MetricTables
 from slotwise.sinks.partitioned import PartitionedTable
 from slotwise.sinks.warehouse import Warehouse
 from slotwise.storage import cached, children, subpath, write_text
 from slotwise.streaming import increments
-from slotwise.streaming.ledger import RecordLedger, within_daily_spans
+from slotwise.streaming.ledger import RecordLedger
 
 PROGRESS_TABLE = "stream_progress"
 
-_METRICS = "min_elevation int, max_elevation int, average_elevation double"
+_SUMMARY = ELEVATION.summary_columns(STATION["elevation"].dataType)
 
 
 def _with_elevation(records: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ class RunningMetrics:
     """The metrics over every record so far, appended to the two result tables after each increment.
 
     The state is a single row. Each increment counts as a run, with an id made of the stream's own and the
-    increment's number, so one that is retried appends nothing twice. Record counts go to ``stream_progress``.
+    increment's number. Only the first after a start can be a retry, so only that one looks for its id in the tables.
+    Record counts go to ``stream_progress``.
     """
 
     def __init__(
@@ -46,9 +48,11 @@ class RunningMetrics:
         self._tables = MetricTables(warehouse, min_max_table, average_table)
         self._progress_folder = subpath(state_folder, "progress")
         self._stream_id = _stream_id(warehouse.spark, subpath(state_folder, "id"))
+        self._last_appended: int | None = None
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the records, appending one row to each table per increment."""
+        self._last_appended = None
         totals = _with_elevation(records).agg(
             F.count("*").alias("records"), F.count("elevation").alias("elevations"), *ELEVATION.metrics()
         )
@@ -64,9 +68,16 @@ class RunningMetrics:
         )
 
     def _append(self, totals: DataFrame, number: int) -> None:
-        with cached(totals.withColumn("run_id", F.lit(f"{self._stream_id}-{number:012d}"))) as run:
-            self._tables.append(run)
-            self._warehouse.append_once(PROGRESS_TABLE, run.select("run_id", "records", "elevations"), ["run_id"])
+        run_id = f"{self._stream_id}-{number:012d}"
+        is_new, self._last_appended = self._last_appended == number - 1, None
+        with cached(totals.withColumn("run_id", F.lit(run_id))) as run:
+            tables = {**self._tables.split(run), PROGRESS_TABLE: run.select("run_id", "records", "elevations")}
+            for table, row in tables.items():
+                if is_new:
+                    self._warehouse.append(table, row)
+                else:
+                    self._warehouse.append_once(table, row, ["run_id"], run_id)
+        self._last_appended = number
 
 
 def _stream_id(spark: SparkSession, folder: str) -> str:
@@ -85,10 +96,11 @@ class SlotMetrics:
     """
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = SLOT):
-        slots = columns(f"slot timestamp_ntz, records bigint, {_METRICS}, slot_date date")
-        values = "sent_at timestamp_ntz, slot timestamp_ntz, elevation int, payload string"
+        counts = "slot timestamp_ntz, increment bigint, records bigint"
+        slots = columns(counts, _SUMMARY, "average_elevation double, slot_date date")
+        values = "sent_at timestamp_ntz, slot timestamp_ntz, elevation int, payload string, increment bigint"
         self._slots = PartitionedTable(spark, subpath(folder, "slots"), slots, ["slot_date"])
-        self._records = RecordLedger(spark, subpath(folder, "records"), values)
+        self._records = RecordLedger(spark, subpath(folder, "records"), values, split_by="destination")
         self._state_folder = subpath(folder, "state")
         self._patience = patience
 
@@ -104,50 +116,56 @@ class SlotMetrics:
 
     def read(self) -> DataFrame:
         """One row per slot with a counted record, the latest slots included."""
-        return self._slots.read().drop("slot_date")
+        return self._slots.read().select("slot", "records", *ELEVATION.metric_names)
 
     def set_aside(self) -> DataFrame:
         """The records that were late or had no sending time."""
         return self._records.read().where(F.col("destination") != "counted")
 
-    def _update(self, increment: DataFrame, _: int) -> None:
-        """Store the new records, then recompute their slots from the store, which gives the same when repeated."""
+    def _update(self, increment: DataFrame, number: int) -> None:
+        """Store the new records under the increment's number, then add them to the summaries of their slots.
+
+        A slot remembers the last increment added to it, so a retry adds only to the slots that it had not reached.
+        """
         counted = F.col("destination") == "counted"
+        added = {"payload": F.when(~counted, F.col("payload")), "increment": F.lit(number)}
         with cached(increment):
-            self._records.append_unseen(
-                increment, lambda new: _with_elevation(new).withColumn("payload", F.when(~counted, F.col("payload")))
+            self._records.append_unseen(increment, lambda new: _with_elevation(new).withColumns(added))
+            own = self._records.read_days_of(increment).where(counted & (F.col("increment") == number))
+        by_slot = own.groupBy("slot", F.col("slot").cast("date").alias("slot_date"))
+        with cached(by_slot.agg(F.count("*").alias("records"), *ELEVATION.summary())) as news:
+            stored = self._slots.read_partitions_of(news)
+            due = news.join(stored.where(F.col("increment") == number), "slot", "left_anti")
+            both = stored.unionByName(due.withColumn("increment", F.lit(number)), allowMissingColumns=True)
+            self._slots.overwrite_partitions(
+                both.groupBy("slot", "slot_date").agg(
+                    F.max("increment").alias("increment"),
+                    F.sum("records").alias("records"),
+                    *ELEVATION.merged_summary(),
+                    ELEVATION.merged_average().alias("average_elevation"),
+                )
             )
-            touched = self._records.read().where(counted & within_daily_spans(increment.where(counted), "slot"))
-        slots = touched.groupBy("slot").agg(F.count("*").alias("records"), *ELEVATION.metrics())
-        self._slots.upsert(slots.withColumn("slot_date", F.col("slot").cast("date")), ["slot"])
 
 
 class TrailingMetrics:
     """The metrics over the ``span`` before every full hour of arrival time.
 
-    A sliding window would update 24 entries for each record. Here each record updates the summary of its hour, and
-    only those summaries are merged into windows.
-
-    :param horizon: bounds the state; see ``increments.by_arrival_window``.
+    A sliding window would update 24 entries for each record. Here each record goes into the summary of its hour, and
+    only those summaries are merged into windows. The stream keeps no state, so no record is ever too late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, span: timedelta = DAY, horizon: timedelta | None = None):
+    def __init__(self, spark: SparkSession, folder: str, span: timedelta = DAY):
         if span <= timedelta() or span % HOUR:
             raise ValueError(f"the span must be a whole number of hours, not {span}")
-        summary = "count_elevation bigint, sum_elevation double, min_elevation int, max_elevation int"
-        hours = columns(f"window_start timestamp_ntz, {summary}, window_date date")
-        self._hours = PartitionedTable(spark, subpath(folder, "hours"), hours, ["window_date"])
+        schema = columns("window_start timestamp_ntz", _SUMMARY)
+        self._hours = MergedTable(spark, subpath(folder, "hours"), schema, ["window_start"], self._merge)
         self._state_folder = subpath(folder, "state")
         self._span = span
-        self._horizon = horizon
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the records, keeping the summaries in ``hours/``."""
-        measured = _with_elevation(records).where(F.col("elevation").isNotNull())
-        hours = increments.by_arrival_window(measured, [], HOUR, self._horizon).agg(*ELEVATION.summary())
-        return increments.keep_updated(
-            increments.with_window_start(hours), self._hours, ["window_start"], self._state_folder, every
-        )
+        measured = _with_elevation(records).where(F.col("elevation").isNotNull()).select("arrived_at", "elevation")
+        return increments.start(measured, self._add, self._state_folder, every)
 
     def read(self) -> DataFrame:
         """One row per full hour whose preceding span holds an elevation."""
@@ -158,3 +176,11 @@ class TrailingMetrics:
             .groupBy("window_end")
             .agg(ELEVATION.merged_count().alias("elevations"), *ELEVATION.merged_metrics())
         )
+
+    def _add(self, increment: DataFrame, number: int) -> None:
+        hour = floor_time(F.col("arrived_at"), HOUR).alias("window_start")
+        self._hours.add(increment.groupBy(hour).agg(*ELEVATION.summary()), number)
+
+    @staticmethod
+    def _merge(summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("window_start").agg(*ELEVATION.merged_summary())

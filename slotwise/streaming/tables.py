@@ -8,22 +8,58 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slotwise.functions.fields import is_valid
 from slotwise.functions.json_text import decode_stations
+from slotwise.functions.times import HOUR, floor_time
 from slotwise.operators.records import valid_records
 from slotwise.relational.latest import latest_per_key
 from slotwise.schema import FIELDS, LISTED_STATION, STATION, columns
+from slotwise.sinks.merged import MergedTable
 from slotwise.sinks.partitioned import PartitionedTable
-from slotwise.storage import cached, subpath
+from slotwise.sinks.warehouse import FolderWarehouse
+from slotwise.sources.tables import table_path
+from slotwise.storage import subpath
 from slotwise.streaming import increments
 from slotwise.streaming.ledger import RecordLedger
 
 
+class RawRecords:
+    """Every record once and unchanged, by date of arrival, so that it outlasts the stream's retention.
+
+    The landing folder receives a table ``stream_records``, and so can be the input of any other job on the stream.
+    """
+
+    def __init__(self, spark: SparkSession, landing_folder: str, state_folder: str):
+        values = "shard_key string, sent_at timestamp_ntz, payload string"
+        self._records = RecordLedger(spark, table_path(landing_folder, "stream_records"), values)
+        self._state_folder = state_folder
+
+    def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
+        """Follow the records, appending those that have not been landed yet."""
+        return increments.start(records, lambda new, _: self._records.append_unseen(new), self._state_folder, every)
+
+    def read(self) -> DataFrame:
+        """What is stored, per shard key and hour of arrival."""
+        hour = floor_time(F.col("arrived_at"), HOUR).alias("arrival_hour")
+        return (
+            self._records.read()
+            .groupBy("shard_key", hour)
+            .agg(
+                F.count("*").alias("records"),
+                F.count_if(F.col("payload").isNull()).alias("null_payloads"),
+                F.zeroifnull(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
+                F.min("sequence_no").alias("first_sequence_no"),
+                F.max("sequence_no").alias("last_sequence_no"),
+            )
+        )
+
+
 class RecordTables:
     """Every record exactly once: valid ones in ``records/destination=table``, by arrival date, and the others in
     ``records/destination=quarantine`` with their readable fields and their raw payload.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._records = RecordLedger(spark, subpath(folder, "records"), columns(STATION, "raw_payload string"))
+        values = columns(STATION, "raw_payload string")
+        self._records = RecordLedger(spark, subpath(folder, "records"), values, split_by="destination")
         self._state_folder = subpath(folder, "state")
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
@@ -80,38 +116,31 @@ class LiveMasterList:
 
     A record's time is the earlier of ``sent_at`` and ``arrived_at``, so a clock that runs ahead gains nothing. A stored
     row gives way only to a greater time or, at equal times, a greater sequence number. Merging therefore gives the
-    same table in any order and however often it is repeated.
-
-    :param buckets: into how many folders stations are hashed. An increment rewrites only the folders that it
-        changes. The number must stay the same for the life of the table.
+    same table in any order and however often it is repeated. An increment writes only the stations that it brings, to
+    ``reported/``; the stations that the list began with are in ``listed/``.
     """
 
     _ORDER = ("as_of", "sequence_no")
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
-        schema = columns(LISTED_STATION, "as_of timestamp_ntz, sequence_no bigint, bucket int")
-        self._table = PartitionedTable(spark, subpath(folder, "stations"), schema, ["bucket"])
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = columns(LISTED_STATION, "as_of timestamp_ntz, sequence_no bigint")
+        self._tables = FolderWarehouse(spark, folder)
+        self._reported = MergedTable(
+            spark, subpath(folder, "reported"), schema, ["id"], lambda rows: latest_per_key(rows, ["id"], self._ORDER)
+        )
         self._state_folder = subpath(folder, "state")
-        self._buckets = buckets
 
     def add_listed(self, stations: DataFrame) -> None:
         """Add the listed stations that the table lacks. Any record takes precedence over their values."""
-        absent = stations.join(self._table.read(), "id", "left_anti")
-        self._table.append(self._bucketed(absent.withColumns(dict.fromkeys(self._ORDER, F.lit(None)))))
+        self._tables.append_once("listed", stations.to(LISTED_STATION), ["id"])
 
     def start(self, records: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Follow the records, merging each increment into the table."""
         timed = valid_records(records).select(*FIELDS, F.least("sent_at", "arrived_at").alias("as_of"), "sequence_no")
-        return increments.start(timed, self._merge, self._state_folder, every)
+        return increments.start(timed, self._reported.add, self._state_folder, every)
 
     def read(self) -> DataFrame:
         """Every station, with the time and the number of the record that it came from."""
-        return self._table.read().drop("bucket")
-
-    def _merge(self, increment: DataFrame, _: int) -> None:
-        with cached(self._bucketed(latest_per_key(increment, ["id"], self._ORDER))) as newest:
-            candidates = newest.unionByName(self._table.read_partitions_of(newest))
-            self._table.overwrite_partitions(latest_per_key(candidates, ["id"], self._ORDER))
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.hash(F.col("id").cast("bigint")), F.lit(self._buckets)))
+        reported = self._reported.read()
+        silent = self._tables.read("listed", LISTED_STATION).join(reported, "id", "left_anti")
+        return reported.unionByName(silent, allowMissingColumns=True)

@@ -12,8 +12,9 @@ CALLS = {
     "audit": ("{empty} {output}", "files_checked"),
     "land": ("{input} {output}", "text_bytes"),
     "check": ("{input} --requests {input}", "missing_minutes"),
+    "check-store": ("{input} {output}", "not_landed"),
     "refetch": ("{input} {input} {output} --batch 20240310 1", "batch_complete"),
-    "etl": ("{input} {output} --warehouse {warehouse} --run-id 1", "complete"),
+    "etl": ("{input} {output} --warehouse {warehouse} --run-id 1 --glob */*.csv --column lon", "average_lon"),
     "validated-load": ("{input} {output} --warehouse {warehouse}", "loaded"),
     "backfill": ("{input} {input} {output}", "reason"),
     "quarantine": ("{input} {output} --required id elevation", "id,elevation"),
@@ -24,7 +25,8 @@ CALLS = {
     "export-csv": ("{input}/station_archive.parquet {output}", "stations.2024"),
     "export-json": ("{input}/stations.parquet {output}", "payload"),
     "stream-metrics": ("{input} {output} --warehouse {warehouse}", "average_elevation"),
-    "stream": ("sessions {input} {output} --horizon 48", "session_start"),
+    "stream-land": ("{input}/stream_r* {output} --state {warehouse} --format parquet", "null_payloads"),
+    "stream": ("sessions {input} {output}", "session_start"),
     "stream-convert": ("{input} {output}", "rows_written"),
     "stream-notices": ("{input} {output}", "wait_seconds"),
     "query": ("delivery_gaps {input}", "gap_slots"),

@@ -1,7 +1,7 @@
 """What the batch loads write, and what happens when they are run again or fail halfway."""
 
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,7 +28,7 @@ from slotwise.sinks.formats import csv_writer
 from slotwise.sinks.metric_tables import MetricTables
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sinks.warehouse import FolderWarehouse
-from slotwise.sources.drop import open_drop
+from slotwise.sources.drop import Drop, open_drop
 from tests.comparison import assert_same_rows, rows_of
 from tests.tables import Delivery, data_files, frame, slot_name, with_elevations, write_drop
 
@@ -87,6 +87,14 @@ def test_metrics_are_named_after_their_column_and_follow_a_preview(spark, tmp_pa
     assert caplog.text.count("Hill Road") == 50
 
 
+def test_the_preview_finds_its_rows_behind_newer_empty_files(spark, tmp_path, warehouse, caplog):
+    empty = (Delivery(f"{number}.csv", [], LATER) for number in range(50))
+    drop = write_drop(tmp_path / "drop", Delivery(FIRST, with_elevations(*range(100))), *empty)
+    with caplog.at_level(logging.INFO, "slotwise"):
+        append_metrics(spark, drop, warehouse, "1")
+    assert caplog.text.count("Hill Road") == 50
+
+
 @pytest.mark.parametrize(("names", "message"), [(["height"], "unknown"), (["name"], "not numeric"), ([], "at least")])
 def test_only_numeric_columns_are_measured(spark, names, message):
     with pytest.raises(ValueError, match=message):
@@ -112,7 +120,7 @@ def test_a_huge_file_of_repeated_lines_is_converted_by_many_tasks(spark, tmp_pat
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "64"})
     header, line = with_elevations(1)
     convert_drop(spark, write_drop(tmp_path / "drop", Delivery(FIRST, [header] + [line] * 400_000)), output)
-    written = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "output")]
+    written = [pq.read_metadata(file).num_rows for file in data_files(tmp_path / "output/parquet")]
     assert sum(written) == 400_000
     assert max(written) <= 200_000
 
@@ -137,6 +145,13 @@ def test_an_audit_sees_every_way_in_which_an_output_can_be_out_of_date(spark, tm
     assert_same_rows(verdicts.select("file_name", "verdict"), expected)
 
 
+def test_another_prefix_stays_a_plain_parquet_folder(spark, tmp_path, output, stored):
+    drop = write_drop(tmp_path / "drop", Delivery(FIRST, with_elevations(1)))
+    for _ in range(2):
+        convert_drop(spark, drop, output, prefix="typed/")
+    assert_same_rows(stored("output/typed", "elevation"), [(1,)])
+
+
 def test_conversion_refuses_to_overwrite_its_input(spark, tmp_path):
     drop = write_drop(tmp_path / "parquet" / "drop", Delivery(FIRST, with_elevations(1)))
     with pytest.raises(ValueError, match="equals or contains"):
@@ -224,6 +239,38 @@ def test_the_load_writes_nothing_without_input(spark, tmp_path, output, warehous
     assert [path.name for path in tmp_path.iterdir()] == ["drop"]
 
 
+def test_a_second_load_touches_only_what_changed_and_equals_a_fresh_one(spark, tmp_path, output, warehouse, stored):
+    first = [
+        Delivery(FIRST, with_elevations(1, 2, 3)),
+        Delivery(FIRST, with_elevations(900), feed=2),
+        Delivery(slot_name(15), with_elevations(10, ""), feed=2),
+    ]
+    run_batch_etl(spark, write_drop(tmp_path / "first", *first), None, output, warehouse, "1")
+    # The untouched hour is deliberately corrupted for the second load, so that opening it would fail that load.
+    untouched = {file: file.read_bytes() for file in data_files(tmp_path / "output") if "2024022815" in str(file)}
+    for file, content in untouched.items():
+        file.write_bytes(bytes(len(content)))
+
+    again = Delivery(FIRST, [], LATER), Delivery(FIRST, with_elevations(20), LATER, feed=2)
+    second = write_drop(tmp_path / "second", *first, *again)
+    expected = [(1, "no_input", 0, 0, 0, 0, None, None, None), (2, "complete", 2, 3, 1, 0, 10, 20, 15.0)]
+    for run_id, folder in (("2", output), ("3", output), ("fresh", str(tmp_path / "fresh"))):
+        assert_same_rows(run_batch_etl(spark, second, None, folder, warehouse, run_id), expected)
+    assert len(set(untouched) & data_files(tmp_path / "output")) == 2
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert_same_rows(stored("output/parquet", "feed_id", "elevation"), [(2, 10), (2, None), (2, 20)])
+    assert_same_rows(stored("output/data", "feed_id").distinct(), [(2,)])
+
+
+def test_the_load_takes_a_glob_a_column_and_table_names(spark, tmp_path, output, warehouse, stored):
+    drop = write_drop(tmp_path / "drop", Delivery(FIRST, with_elevations(1)), Delivery(f"retry/{FIRST}", [], LATER))
+    summary = run_batch_etl(spark, drop, None, output, warehouse, "1", "csv/*.csv", "lat", "range", "mean")
+    assert_same_rows(summary.select("rows_converted", "max_lat"), [(1, 2.5)])
+    assert_same_rows(stored("warehouse/range", "run_id", "feed_id", "min_lat"), [("1", 1, 2.5)])
+    assert_same_rows(stored("warehouse/mean", "run_id", "feed_id", "average_lat"), [("1", 1, 2.5)])
+
+
 def test_failed_metrics_do_not_stop_conversion_and_are_resumed(spark, tmp_path, output, warehouse, requests, stored):
     drop = write_drop(tmp_path / "drop", Delivery(FIRST, with_elevations(1, 3, "")), Delivery(FIRST, feed=2))
     journal = RunJournal(spark, f"{output}/journal", "night/1")
@@ -351,6 +398,17 @@ def test_a_daily_load_needs_no_earlier_line_to_take_back_a_maximum(spark, tmp_pa
     assert_same_rows(metrics.history(), expected)
 
 
+def test_ten_due_days_are_loaded_in_one_scan(spark, tmp_path, output, monkeypatch):
+    scans, scan = [], Drop.scan
+    monkeypatch.setattr(Drop, "scan", lambda drop, files: scans.append(files.count()) or scan(drop, files))
+    deliveries = [Delivery(FIRST, with_elevations(100 - day), LATER + timedelta(days=day)) for day in range(11)]
+    metrics = DailyMetrics(spark, output)
+    for days in (10, 11):
+        metrics.catch_up(open_drop(spark, write_drop(tmp_path / str(days), *deliveries[:days])))
+    assert scans == [10, 1]
+    assert_same_rows(metrics.history().select("csv_files", "max_elevation"), [(1, 100 - day) for day in range(11)])
+
+
 def test_merging_the_same_files_again_changes_no_station(spark, tmp_path, output):
     drop = write_drop(tmp_path / "drop", Delivery(FIRST, with_elevations(1, 2)))
     listed = frame(spark, TABLES["stations"], [(1, None, "Hill Road", 1.5, 2.5, 1), (3, "Weir", None, None, None, 3)])

@@ -11,7 +11,13 @@ from slotwise.models.habits import delivery_traits, score_deliveries
 from slotwise.models.terrain import Terrain
 from slotwise.models.zones import Zones
 from slotwise.plans.learning import fill_elevations, learn_zones, score_drop
-from slotwise.queries.learned import csv_dialect_recovery, elevation_model_fill, faulty_delivery_scores, station_zones
+from slotwise.queries.learned import (
+    csv_dialect_recovery,
+    elevation_model_fill,
+    faulty_delivery_scores,
+    manual_list_recovery,
+    station_zones,
+)
 from slotwise.queries.terms import VALID, with_terms
 from slotwise.schema import FIELDS, HEADER
 from slotwise.sinks.snapshots import SnapshotTable
@@ -90,6 +96,11 @@ def test_the_terrain_ignores_a_wrong_unit_and_covers_the_globe(spark):
     assert_same_rows(Terrain.fit(asked).predict(asked).select("predicted_elevation"), [(None,)] * 3)
 
 
+def test_the_terrain_learns_values_of_any_size(spark):
+    town = frame(spark, PLACES, [(number, 5.0, 5.0, value) for number, value in enumerate((-(2**31), 63_500, 70_000))])
+    assert_same_rows(Terrain.fit(town).predict(town).select("predicted_elevation"), [(63_500.0,)] * 3)
+
+
 def ordinary_day(feed, stations, level, delay):
     chance = random.Random(feed)
     for step in range(60):
@@ -170,6 +181,18 @@ def test_stations_written_in_any_dialect_come_back_exactly(spark, tmp_path):
     assert_same_rows(recovered, expected)
 
 
+def test_leading_extra_columns_do_not_hide_the_fields_of_a_headerless_file(spark, tmp_path):
+    lines = [f"{number};active;{line}" for number, line in enumerate(written_in(";", FIELDS, None, "."), start=1)]
+    recovered = csv_dialect_recovery(spark, write_drop(tmp_path, Delivery("a.csv", lines)))
+    assert_same_rows(recovered.select(*FIELDS), STATIONS)
+
+
+def test_most_rows_of_lists_exported_by_hand_match_the_master_list(spark, sample_folder):
+    listed = {row.id: row for row in read_table(spark, sample_folder, "stations").collect()}
+    rows = manual_list_recovery(spark, sample_folder).collect()
+    assert sum(row.recovered and row.id in listed for row in rows) >= 0.8 * len(rows) > 0
+
+
 def test_numbers_are_recovered_from_their_usual_decorations_only(spark, tmp_path):
     elevations = {"1.635": 1_635, " 700 m": 700, "635,0": 635, "635,5": None, "n/a": None}
     lines = [HEADER.replace(",", ";"), *(f"1;a;b;1,5°;2,5;{text}" for text in elevations)]

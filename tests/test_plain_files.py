@@ -6,14 +6,21 @@ from pathlib import Path
 
 import pytest
 
-from slotwise.plans.conversion import backfill
+from slotwise.operators.store import conversion_findings, landing_findings
+from slotwise.plans.batch_etl import NoInputError, run_batch_etl
+from slotwise.plans.conversion import backfill, convert_drop
 from slotwise.plans.landing import land_drop
-from slotwise.plans.metrics import DailyMetrics
+from slotwise.plans.metrics import DailyMetrics, append_metrics
+from slotwise.plans.quarantine import split_rows
+from slotwise.plans.store_check import check_store, needs_work
 from slotwise.queries import catalog
 from slotwise.schema import HEADER, STATION
-from slotwise.sources.drop import open_drop, stream_arrivals
-from slotwise.sources.files import list_files, read_csv, read_json_lines, read_lines
-from slotwise.streaming.arrivals import ContinuousConversion
+from slotwise.sinks.warehouse import FolderWarehouse
+from slotwise.sources import files
+from slotwise.sources.drop import open_drop
+from slotwise.sources.files import list_files, read_csv, read_json_lines
+from slotwise.sources.objects import read_store_listing
+from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion, stream_arrivals
 from slotwise.streaming.increments import catch_up
 from tests.awkward import BAD_LINES, GOOD_LINES
 from tests.comparison import assert_same_rows, plan_of
@@ -82,10 +89,13 @@ def test_a_stores_markers_are_listed(spark, tmp_path):
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_splits(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "1000"})
     lines = ["" if number % 7 == 0 else str(number) for number in range(1, 2_001)]
     put(tmp_path / "long.csv", "\n".join(lines))
-    numbered = read_lines(spark, str(tmp_path))
-    assert_same_rows(numbered.drop("file_id"), list(enumerate(lines, start=1)))
+    drop = open_drop(spark, str(tmp_path))
+    assert_same_rows(drop.lines.drop("file_id"), list(enumerate(lines, start=1)))
+    assert_same_rows(drop.records(["id"]).select("id"), [(int(line),) for line in lines[1:] if line])
+    assert "Exchange" not in plan_of(drop.records())
 
 
 def test_each_reader_takes_only_its_own_suffix(spark, tmp_path):
@@ -134,9 +144,20 @@ def test_plain_files_are_converted_as_they_appear(spark, tmp_path):
     for path, elevation, hour in (("a.csv", 1, 12), ("b.csv", 2, 13), ("retry/a.csv", 3, 14)):
         put(drop / path, "\n".join(with_elevations(elevation)), NOON.replace(hour=hour))
         job = ContinuousConversion(spark, str(drop), str(tmp_path / "output"))
-        converted = catch_up(job, stream_arrivals(spark, str(drop)))
+        converted = catch_up(job, stream_arrivals(spark, str(drop), str(tmp_path / "log")))
     assert_same_rows(converted.select("file_name", "rows_written", "max_elevation"), [("a.csv", 1, 3), ("b.csv", 1, 2)])
 
+    put(drop / "b.csv", "", NOON.replace(hour=15))
+    emptied = catch_up(job, stream_arrivals(spark, str(drop), str(tmp_path / "log")))
+    assert_same_rows(emptied.select("file_name", "rows_written"), [("a.csv", 1), ("b.csv", 0)])
+
+
+def test_one_filled_and_five_empty_files_complete_an_hour(spark, tmp_path):
+    for minute in range(0, 60, 10):
+        put(tmp_path / "drop" / slot_name(12, minute), "" if minute else HEADER)
+    arrivals = stream_arrivals(spark, str(tmp_path / "drop"), str(tmp_path / "log"))
+    assert_same_rows(catch_up(BatchNotices(spark, str(tmp_path / "output")), arrivals).select("batch_start"), [(NOON,)])
+
 
 def test_nothing_is_landed_inside_the_drop(spark, tmp_path):
     put(tmp_path / "a.csv", "x")
@@ -150,3 +171,54 @@ def test_a_file_overwritten_on_the_day_of_its_arrival_is_measured_again(spark, t
         put(tmp_path / "drop/a.csv", "\n".join(with_elevations(elevation)), NOON.replace(hour=hour))
         assert metrics.catch_up(open_drop(spark, str(tmp_path / "drop"))) == [NOON.date()]
     assert_same_rows(metrics.history().select("max_elevation"), [(20,)])
+
+
+@pytest.mark.parametrize("by_name", [0, 32])
+def test_every_job_reads_hidden_names_and_strange_lines_by_one_rule(spark, tmp_path, monkeypatch, by_name):
+    monkeypatch.setattr(files, "_FILES_BY_NAME", by_name)
+    monkeypatch.setattr(files, "_FILES_PER_PAGE", 4)
+    texts = {
+        "blank first [1].csv": "\n1,a,b,1,2,10\n2,a,b,1,2,20\n",
+        "wide.csv": f"{HEADER}\n3,a,b,1,2,30{',' * 21_000}\n\ufeff4,a,b,1,2,40",
+        "_late.csv": f"{HEADER}\n5,a,b,1,2,901",
+        ".retry/.hidden.csv": f"{HEADER}\r\n6,a,b,1,2,60",
+        "_day=1/seen.csv": f"{HEADER}\n7,a,b,1,2,59",
+    }
+    for name, text in texts.items():
+        put(tmp_path / "drop" / name, text)
+    drop, warehouse = str(tmp_path / "drop"), FolderWarehouse(spark, str(tmp_path / "warehouse"))
+    valid, invalid = [(1, 10), (2, 20), (3, 30), (5, 901), (6, 60), (7, 59)], [(None, 40)]
+
+    assert_same_rows(convert_drop(spark, drop, str(tmp_path / "converted")).select("id", "elevation"), valid + invalid)
+    assert_same_rows(append_metrics(spark, drop, warehouse, "1"), [(10, 901, 160.0)])
+    for table, expected in zip(split_rows(spark, drop, str(tmp_path / "split")), (valid, invalid)):
+        assert_same_rows(table.select("id", "elevation"), expected)
+    summary = run_batch_etl(spark, drop, None, str(tmp_path / "loaded"), warehouse, "2")
+    assert_same_rows(summary, [(0, "complete", 5, 7, 1, 0, 10, 901, 160.0)])
+
+
+def test_a_glob_selects_files_in_a_store_that_only_the_sessions_settings_reach(spark, tmp_path, configure):
+    for name, elevation in {"data/a.csv": 1, "data/_b.csv": 3, "data/old/a.csv": 500, "other/c.csv": 600}.items():
+        put(tmp_path / "drop" / name, "\n".join(with_elevations(elevation)))
+    configure({"fs.viewfs.mounttable.deliveries.link./drop": (tmp_path / "drop").as_uri()})
+    warehouse = FolderWarehouse(spark, str(tmp_path / "warehouse"))
+    assert_same_rows(append_metrics(spark, "viewfs://deliveries/drop/data/*.csv", warehouse, "1"), [(1, 3, 2.0)])
+    with pytest.raises(NoInputError, match="nothing"):
+        run_batch_etl(spark, f"{tmp_path}/drop/*/nothing*.csv", None, str(tmp_path / "output"), warehouse, "2")
+    assert not (tmp_path / "output").exists()
+
+
+def test_a_drop_just_landed_and_converted_gives_no_finding(spark, tmp_path):
+    for name, text in {"a.csv": "\n".join(with_elevations(1)), "empty.csv": "", "notes.txt": "x"}.items():
+        put(tmp_path / "drop" / name, text)
+    drop, store = str(tmp_path / "drop"), str(tmp_path / "store")
+    land_drop(spark, drop, store)
+    assert conversion_findings(read_store_listing(spark, store)).count() == 2
+    convert_drop(spark, drop, store)
+    assert landing_findings(open_drop(spark, drop).current_files, read_store_listing(spark, store)).isEmpty()
+    assert conversion_findings(read_store_listing(spark, store)).isEmpty()
+    assert check_store(spark, drop, store, store).where(needs_work()).isEmpty()
+
+    put(tmp_path / "drop/a.csv", "\n".join(with_elevations(2)), NOON.replace(hour=13))
+    findings = check_store(spark, drop, store, store).where(needs_work())
+    assert_same_rows(findings.select("file_name", "landing", "conversion"), [("a.csv", "outdated", "ok")])

@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from slotwise.queries import streams
 from slotwise.sinks.warehouse import FolderWarehouse
+from slotwise.sources.objects import stream_records, stream_source
 from slotwise.sources.tables import read_table, stream_table
 from slotwise.streaming import increments
 from slotwise.streaming.activity import LoadAndLag, StationSessions
 from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion
 from slotwise.streaming.increments import catch_up
 from slotwise.streaming.metrics import RunningMetrics, SlotMetrics, TrailingMetrics
-from slotwise.streaming.tables import FirstSightings, LiveMasterList, RecordTables
+from slotwise.streaming.tables import FirstSightings, LiveMasterList, RawRecords, RecordTables
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import Delivery, add_part, data_files, drop_tables, slot_name, with_elevations, write_drop
@@ -27,7 +28,7 @@ def running_metrics(spark, folder, _):
 
 
 def master_list(spark, folder, tables):
-    job = LiveMasterList(spark, folder, buckets=4)
+    job = LiveMasterList(spark, folder)
     job.add_listed(read_table(spark, tables, "stations"))
     return job
 
@@ -36,12 +37,17 @@ def conversion(spark, folder, tables):
     return ContinuousConversion(spark, tables, folder)
 
 
+def raw_records(spark, folder, _):
+    return RawRecords(spark, f"{folder}/landed", f"{folder}/state")
+
+
 def plain(job):
     return lambda spark, folder, _: job(spark, folder)
 
 
 JOBS = {
     "running metrics": (running_metrics, "stream_records", streams.STREAM_METRICS_JOB_SQL),
+    "raw records": (raw_records, "stream_records", streams.STREAM_RAW_LANDING_JOB_SQL),
     "record tables": (plain(RecordTables), "stream_records", streams.STREAM_TABLE_APPEND_SQL),
     "slot metrics": (plain(SlotMetrics), "stream_records", streams.STREAM_SLOT_METRICS_SQL),
     "first sightings": (plain(FirstSightings), "stream_records", streams.STREAM_DEDUP_REPLAY_SQL),
@@ -142,13 +148,44 @@ def test_a_record_read_late_joins_two_sessions(spark, feed, folder):
     assert_same_rows(joined, [(1, record(1, 5)[3], record(2, 25)[3], 3, 7, 100)])
 
 
-def test_a_horizon_bounds_the_state_and_keeps_finished_windows(spark, feed, folder):
-    feed(*(record(number, 10 * number) for number in range(20)))
-    job = LoadAndLag(spark, folder, horizon=timedelta(hours=1))
-    query = job.start(feed(record(20, 1_000)))
+@pytest.mark.parametrize(
+    "job", [RecordTables, SlotMetrics, LiveMasterList, StationSessions, TrailingMetrics, LoadAndLag]
+)
+def test_one_record_after_thirty_days_opens_no_earlier_file_and_needs_no_state(spark, tmp_path, feed, folder, job):
+    *history, latest = (record(day, day * 24 * 60, sent_at=NOON + timedelta(days=day)) for day in range(31))
+    job(spark, folder).start(feed(*history)).awaitTermination()
+    # The earlier files are deliberately corrupted, so that opening one would fail the increment.
+    earlier = {file: file.read_bytes() for file in data_files(tmp_path / "output")}
+    for file, content in earlier.items():
+        file.write_bytes(bytes(len(content)))
+    query = job(spark, folder).start(feed(latest))
     query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    assert job.read().count() == 21
+    assert not query.lastProgress.stateOperators
+    assert set(earlier) < data_files(tmp_path / "output")
+
+
+def test_only_the_first_increment_after_a_start_reads_the_result_tables(spark, feed, folder, monkeypatch):
+    reads, read = [], FolderWarehouse.read
+    monkeypatch.setattr(FolderWarehouse, "read", lambda *arguments: reads.append(arguments[1]) or read(*arguments))
+    for number in range(3):
+        stream = feed(record(number, 0))
+    running_metrics(spark, folder, None).start(stream).awaitTermination()
+    assert reads == ["min_max", "average", "stream_progress"]
+    assert spark.read.parquet(f"{folder}/warehouse/average").count() == 3
+
+
+def test_records_landed_from_another_format_feed_the_other_jobs(spark, tmp_path, awkward_folder, folder):
+    read_table(spark, awkward_folder, "stream_records").write.orc(str(tmp_path / "bus"))
+    catch_up(raw_records(spark, folder, None), stream_source(spark, "orc", {"path": str(tmp_path / "bus")}))
+    typed = catch_up(RecordTables(spark, f"{folder}/typed"), stream_records(spark, f"{folder}/landed"))
+    assert_matches_sql(typed, streams.STREAM_TABLE_APPEND_SQL, awkward_folder)
+
+
+def test_a_source_with_other_columns_is_given_those_of_a_record(spark, feed):
+    fields = {"sequence_no": "value", "shard_key": "1", "sent_at": "null", "arrived_at": "timestamp", "payload": "'{}'"}
+    assert stream_source(spark, "rate", {"rowsPerSecond": 1}, fields).dtypes == feed().dtypes
+    with pytest.raises(ValueError, match="has no body"):
+        stream_source(spark, "rate", {}, {"body": "value"})
 
 
 def test_a_job_with_an_interval_keeps_running(spark, feed, folder):
