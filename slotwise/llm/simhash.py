@@ -85,7 +85,8 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: i
 def spanning_links(fingerprints: DataFrame, radius: int = 3, tile_size: int = 2048) -> DataFrame:
     """Links ``a``, ``b`` that connect distinct fingerprints exactly as all pairs within the radius do.
 
-    Each task gives a spanning forest of the pairs that it finds, so a dense group never becomes all its pairs.
+    Each task gives a spanning forest of the pairs that it finds, so a dense group never becomes all its pairs. A task
+    that is run again may give another forest, so each is stored whole before any of it is shuffled.
     """
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ def spanning_links(fingerprints: DataFrame, radius: int = 3, tile_size: int = 20
                     yield forest.take_links()
         yield forest.take_links()
 
-    return tile_pairs(fingerprints, radius, tile_size).mapInArrow(compare, "a long, b long")
+    return checkpointed(tile_pairs(fingerprints, radius, tile_size).mapInArrow(compare, "a long, b long"))
 
 
 def bucket_masks(count: int, radius: int, tile_size: int) -> list[int]:

@@ -11,7 +11,7 @@ are settled where they are read, and what remains of them is dealt out window by
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -97,8 +97,11 @@ def repeated_spans(documents: DataFrame, lengths: Lengths = Lengths(), sizes: Si
     """
     texts = _texts(documents)
     layout = _plan_layout(texts, lengths, sizes, growth=1)
-    findings = _scan_shards(_parcels(texts, layout, sizes), layout, sizes, keep_levels=False)
-    return stored(findings.select("doc_id", "start", "end"), "repeated-spans")
+    # Each hop is a shuffle of its own. With as many waves of shards as hops, the disks hold no more than for one.
+    waves = len(_strides(layout.shards, sizes.fan_out))
+    parcels = (_parcels(texts, layout, sizes, wave, waves) for wave in range(waves))
+    findings = (_scan_shards(wave, layout, sizes, keep_levels=False) for wave in parcels)
+    return reduce(DataFrame.union, (stored(wave.select("doc_id", "start", "end"), "spans") for wave in findings))
 
 
 def remove_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool = False) -> DataFrame:
@@ -252,24 +255,31 @@ def _deal(parts: Iterable[Suffixes], layout: _Layout, sizes: Sizes, stride: int)
         yield pa.record_batch([group[order[starts]], parcels], schema=_PARCEL)
 
 
-def _parcels(texts: DataFrame, layout: _Layout, sizes: Sizes) -> DataFrame:
-    """The suffixes in parcels by shard. Very many shards are reached in hops, so that parcels never become tiny."""
+def _strides(shards: int, fan_out: int) -> list[int]:
+    """For each hop, how many shards share a parcel. No task deals to more than ``fan_out`` groups at a time."""
+    hops = next(number for number in range(1, 33) if fan_out**number >= shards)
+    return [math.ceil(shards ** (1 / hops)) ** later for later in reversed(range(hops))]
+
+
+def _parcels(texts: DataFrame, layout: _Layout, sizes: Sizes, wave: int = 0, waves: int = 1) -> DataFrame:
+    """The suffixes of one wave of shards, in parcels. Many shards are reached in hops, so that no parcel is tiny."""
 
     def first_hop(batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
-        parts = _batched(_suffixes(batches, layout.lengths), sizes.batch_suffixes)
-        return _deal(_cooled(parts, layout), layout, sizes, stride)
+        parts = _cooled(_batched(_suffixes(batches, layout.lengths), sizes.batch_suffixes), layout)
+        if waves > 1:
+            parts = (part.take(np.flatnonzero(layout.shard_of(part) % waves == wave)) for part in parts)
+        return _deal(parts, layout, sizes, stride)
 
     def next_hop(batches: Iterable[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         return _deal((unpacked(parcel, layout.lengths) for _, parcel in rows_of(batches)), layout, sizes, stride)
 
-    strides = [1]
-    while strides[-1] * sizes.fan_out < layout.shards:
-        strides.append(strides[-1] * sizes.fan_out)
+    first_stride, *later_strides = _strides(layout.shards, sizes.fan_out)
     schema = from_arrow_schema(_PARCEL)
-    parcels = texts.mapInArrow(partial(first_hop, stride=strides.pop()), schema)
-    while strides:
+    # What is settled early depends on the order of the rows, which must be the same if a task is run again.
+    parcels = texts.sortWithinPartitions("doc_id", "text").mapInArrow(partial(first_hop, stride=first_stride), schema)
+    for stride in later_strides:
         grouped = parcels.hint("rebalance", "shard").sortWithinPartitions("shard")
-        parcels = grouped.mapInArrow(partial(next_hop, stride=strides.pop()), schema)
+        parcels = grouped.mapInArrow(partial(next_hop, stride=stride), schema)
     return parcels.withColumns(dict.fromkeys(("rank", "page"), F.lit(None).cast("int")))
 
 
