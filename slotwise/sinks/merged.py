@@ -7,6 +7,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.functions.fields import conformed
@@ -34,8 +35,8 @@ class MergedTable:
     So there are few runs, and a row is rewritten a logarithmic number of times. A run counts once its marker exists
     and until another covers its increments; nothing is changed in place. There is one writer at a time.
 
-    :param merge: reduces rows of the schema to fewer, combining only rows with equal ``keys``, which are never null.
-        Its result must not depend on how the rows were grouped for earlier merges.
+    :param merge: reduces rows of the schema to fewer, combining only rows with equal ``keys``. Its result
+        must not depend on how the rows were grouped for earlier merges.
     """
 
     def __init__(
@@ -55,6 +56,8 @@ class MergedTable:
     def add(self, rows: DataFrame, increment: int) -> None:
         """Store the rows of an increment, unless an earlier attempt has."""
         runs = self._written_runs
+        if runs and increment < runs[-1].last:
+            raise ValueError(f"{self.folder} already has increment {runs[-1].last}; it belongs to another stream")
         if not runs or runs[-1].last < increment:
             runs.append(self._write(rows, increment, increment))
 
@@ -69,11 +72,13 @@ class MergedTable:
         runs = self._live_runs()
         if len(runs) < 2:
             return self._rows(runs) if runs else no_rows(self.spark, self.schema)
-        oldest, newer = self._rows(runs[:1]), self._rows(runs[1:])
-        touched = newer.select(*self._keys).distinct()
+        # As fields of a struct, null keys match each other.
+        key = F.struct(*self._keys).alias("_key")
+        oldest, newer = self._rows(runs[:1]).select("*", key), self._rows(runs[1:])
+        touched = newer.select(key).distinct()
         size = measured_bytes(touched)
         changed, unchanged = (
-            lookup(oldest, touched, self._keys, spread_by=oldest.columns, how=how, at_most_bytes=size)
+            lookup(oldest, touched, ["_key"], spread_by=self.schema.names, how=how, at_most_bytes=size).drop("_key")
             for how in ("left_semi", "left_anti")
         )
         return self._merged(changed.unionByName(newer)).unionByName(unchanged)

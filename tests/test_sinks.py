@@ -97,7 +97,7 @@ def test_a_merged_table_compacts_small_runs_and_counts_each_increment_once(spark
         return MergedTable(spark, str(tmp_path), columns("key bigint, value bigint"), ["key"], add_up)
 
     def ones(keys):
-        return spark.range(keys).select(F.col("id").alias("key"), F.lit(1).alias("value"))
+        return spark.range(keys).select(F.nullif("id", F.lit(0)).alias("key"), F.lit(1).alias("value"))
 
     reopened().add(ones(50_000), 0)
     [large] = tmp_path.iterdir()
@@ -109,6 +109,8 @@ def test_a_merged_table_compacts_small_runs_and_counts_each_increment_once(spark
     live = set(map(str, tmp_path.iterdir())) - set(reopened().superseded())
     assert len(live) == 3
     assert str(large) in live
+    with pytest.raises(ValueError, match="another stream"):
+        reopened().add(ones(2), 0)
 
 
 def test_files_are_gzip_compressed(table, tmp_path):
