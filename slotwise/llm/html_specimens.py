@@ -119,7 +119,15 @@ class _Writer:
     def article(self) -> str:
         headline = self.content(self.random.choice(("h1", "h1", "h1", "h2")), 6) if self.sometimes(0.85) else ""
         paragraph = self.random.choice(("p", "p", "p", "p", "div", "span"))
-        body = self.several(lambda: self.passage(paragraph) + self.interruption(), self.random.choice((1, 3, 10, 25)))
+        wrapper = "section" if self.style == "opaque" or self.sometimes(0.7) else "div"
+
+        def passages(most: int) -> str:
+            return self.several(lambda: self.passage(paragraph) + self.interruption(), most)
+
+        if self.sometimes(0.2):
+            body = self.several(lambda: f"<{wrapper}>{passages(4)}</{wrapper}>{self.interruption()}", 6)
+        else:
+            body = passages(self.random.choice((1, 3, 10, 25)))
         title = self.part("title", headline) if self.sometimes(0.15) else headline
         return title + (f"<div>{body}</div>" if self.sometimes(0.3) else body)
 

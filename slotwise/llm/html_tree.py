@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 Kind = IntEnum(
     "Kind",
-    "ROOT TEXT PARAGRAPH HEADLINE HEADING ITEM INLINE LIST TABLE BOX FIGURE ARTICLE MAIN HEADER FORM FURNITURE",
+    "ROOT TEXT PARAGRAPH HEADLINE HEADING ITEM INLINE LIST TABLE BOX SECTION FIGURE ARTICLE MAIN HEADER FORM FURNITURE",
     start=0,
 )
 Hint = IntEnum("Hint", "NONE CONTENT MIXED HEADER COMMENT FURNITURE", start=0)
@@ -22,7 +22,8 @@ _TAGS = {
     Kind.ITEM: "li dt dd",
     Kind.LIST: "ul ol dl",
     Kind.TABLE: "table thead tbody tfoot tr",
-    Kind.BOX: "div section center details hgroup td th",
+    Kind.BOX: "div center details hgroup td th",
+    Kind.SECTION: "section",
     Kind.FIGURE: "figure figcaption",
     Kind.ARTICLE: "article",
     Kind.MAIN: "main",

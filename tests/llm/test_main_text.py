@@ -33,6 +33,8 @@ LAYOUTS = {
         <div class="x4"><h3>More</h3><ul><li>{LINKS}<li>{LINKS}</ul></div></div><div class="x5">&copy; {ASIDE}</div>""",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{STORY}<TR><TD>&copy; {ASIDE} {LINKS}</TABLE>",
     "form": f"<form><nav>{LINKS}</nav><main>{STORY}</main></form><form><p>{ASIDE}</p><input name=q></form>",
+    "sections": f"""<nav>{LINKS}</nav><main><h1>{LINES[0]}</h1><section><p>{LINES[1]}<p>{LINES[2]}</section>
+        <div class="advert">{ASIDE}</div><section><p>{LINES[3]}<p>{LINES[4]}</section></main>""",
     "bare": STORY,
 }
 
