@@ -59,7 +59,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or without a letter are passed over.
 
-    The driver receives at most ``max_texts`` distinct excerpts of ``excerpt_characters``, about equally many per
+    Training takes at most ``max_texts`` distinct excerpts of ``excerpt_characters``, about equally many per
     language. Hashes of the texts choose them and their places, so the same rows give the same model in any order.
     """
     usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
