@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slotwise.llm.decontamination import drop_contaminated
 from slotwise.llm.frames import WORD, stored
-from slotwise.llm.language import fit_language_model, keep_identified
+from slotwise.llm.language import fit_language_model, has_letter, keep_identified
 from slotwise.llm.mixing import with_texts
 from slotwise.llm.queries import standard_mixture
 from slotwise.llm.simhash import drop_near_duplicates
@@ -19,8 +19,12 @@ from slotwise.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the corpus has labels for."""
-    return keep_identified(docs, fit_language_model(docs))
+    """Keep the documents that are more likely than not in one of the languages that the corpus has labels for.
+
+    If ``lang`` is null throughout there is nothing to learn from, and only texts without a letter go.
+    """
+    model = fit_language_model(docs)
+    return keep_identified(docs, model) if model.languages else docs.where(has_letter(F.col("text")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -54,6 +54,11 @@ def _prepared(text: str) -> bytes:
     return f" {text.lower()} ".encode()
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text can be in a language at all."""
+    return text.rlike(r"\p{L}")
+
+
 def fit_language_model(
     labelled: DataFrame, max_texts: int = 8000, excerpt_characters: int = 1024, design: Design = Design()
 ) -> LanguageModel:
@@ -62,7 +67,7 @@ def fit_language_model(
     Training takes at most ``max_texts`` distinct excerpts of ``excerpt_characters``, about equally many per
     language. Hashes of the texts choose them and their places, so the same rows give the same model in any order.
     """
-    usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.select("text", "lang").where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     counts = checkpointed(usable.groupBy("lang").count())
     quota = max_texts / max(1, counts.count())
 

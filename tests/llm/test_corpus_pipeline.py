@@ -1,6 +1,7 @@
 """Every stage acts on what its predecessor kept."""
 
 import corpus_pipeline
+from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, with_clashing
 from tests.tables import frame
 
@@ -39,5 +40,15 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert abs(sum(len(piece.text.split()) for piece in pieces) - 1.5 * words) <= 2
 
 
+def test_every_stage_takes_nulls_in_any_column_and_repeated_rows(spark, tmp_path):
+    folder, text = write_inputs(spark, tmp_path, {}), prose(0, 40)
+    rows = [(1, text, None, None, None)] * 2 + [(None, prose(1, 40), None, "a", 0), (2, None, None, "a", 0)]
+    docs = frame(spark, DOCUMENTS, [*rows, (3, "", None, "a", 0)]).coalesce(1)
+    *filters, (_, mix) = corpus_pipeline.STAGES
+    for (_, stage), textless in zip(filters, [[], [2], [], [2, 3]]):
+        assert_same_rows(stage(spark, docs, folder).select("doc_id"), list(zip([1, 1, None, *textless])))
+    assert sum(len(piece.text.split()) for piece in mix(spark, docs, folder).collect()) == 180
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, {})).collect() == []
