@@ -55,3 +55,9 @@ def slices(texts: pa.Array, size_bytes: int) -> Iterator[pa.Array]:
     starts = run_starts(flat_bytes(texts)[1][:-1] // size_bytes)
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts[start:end]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -7,12 +7,18 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotwise.functions.fields import with_column_once
 from slotwise.relational.lookup import lookup
 from slotwise.storage import work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # Shuffle files are freed when their action ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, by the JVM and by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20),
+}
 
 
 def or_empty(text: str | Column) -> Column:
@@ -34,9 +40,9 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """The rows with each field of a struct as a column. Columns of the same names are replaced."""
+    """The rows with each field of a costly struct as a column. Columns of the same names are replaced."""
     name = unused_name(rows, "fields")
-    packed = rows.withColumn(name, fields)
+    packed = with_column_once(rows, name, fields)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
@@ -50,20 +56,22 @@ def without_documents(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """The rows, computed once into a Parquet table in the shared folder. It is far smaller than a checkpoint."""
     folder = work_folder(rows.sparkSession, purpose)
-    with shuffles_released(rows.sparkSession):
+    with frugal(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action in the block when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of a block with settings that spare disk and memory, and that change no result."""
+    before = {name: spark.conf.get(name) for name in _FRUGAL_SETTINGS}
     try:
+        for name, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def vocabulary_bytes(path: str) -> bytes:

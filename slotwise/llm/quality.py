@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotwise.llm.frames import WORD, let, or_empty, unused_name
+from slotwise.llm.frames import WORD, let, or_empty, with_fields
 
 SYMBOL = r"[#*$%&|<>]"
 LINE_RULES = ("boilerplate", "navigation", "symbols", "shouting", "punctuation")
@@ -150,11 +150,7 @@ def with_quality(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     A null text is empty: its counts are 0 and it is not kept. Rows are judged alone, so copies get the same verdict.
     """
-    name = unused_name(documents, "assessment")
-    # Filters cannot be pushed through a generator, so one on the verdict does not assess the text a second time.
-    assessed = documents.withColumn(name, F.explode_outer(F.array(assessment("text", rules))))
-    fields = assessed.schema[name].dataType.names
-    return assessed.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+    return with_fields(documents, assessment("text", rules))
 
 
 def keep_clean(documents: DataFrame, rules: Rules = Rules()) -> DataFrame:

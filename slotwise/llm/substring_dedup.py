@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
-from slotwise.llm.arrays import flat_bytes, mixed, rows_of, run_starts
-from slotwise.llm.frames import or_empty, shuffles_released, stored, unused_name, with_fields
+from slotwise.llm.arrays import flat_bytes, mixed, release_memory, rows_of, run_starts
+from slotwise.llm.frames import frugal, or_empty, stored, unused_name, with_fields
 from slotwise.llm.suffix_arrays import (
     IndexFamily,
     Lengths,
@@ -161,7 +161,7 @@ class SuffixIndex:
             parcels = _parcels(texts, layout, self.sizes)
             work = parcels.unionByName(self.levels()) if done else parcels
             findings = _scan_shards(work, layout, self.sizes, keep_levels=True)
-            with self._findings(delivery).next_version() as folder, shuffles_released(self.spark):
+            with self._findings(delivery).next_version() as folder, frugal(self.spark):
                 findings.withColumn("delivery", F.lit(delivery).cast("long")).write.parquet(folder)
         return self._findings(delivery).read().where(F.col("rank").isNull()).select("doc_id", "start", "end")
 
@@ -247,12 +247,16 @@ def _cooled(parts: Iterable[Suffixes], layout: _Layout) -> Iterator[Suffixes]:
 
 def _deal(parts: Iterable[Suffixes], layout: _Layout, sizes: Sizes, stride: int) -> Iterator[pa.RecordBatch]:
     """Compressed parcels, each for one group of ``stride`` shards."""
-    for suffixes in _batched(parts, sizes.shard_suffixes):
+
+    def parcels_of(suffixes: Suffixes) -> pa.RecordBatch:
         group = layout.shard_of(suffixes) // stride
         order = np.argsort(group, kind="stable")
         starts = run_starts(group[order])
         parcels = [packed(suffixes.take(rows)) for rows in np.split(order, starts[1:])]
-        yield pa.record_batch([group[order[starts]], parcels], schema=_PARCEL)
+        return pa.record_batch([group[order[starts]], parcels], schema=_PARCEL)
+
+    yield from map(parcels_of, _batched(parts, sizes.shard_suffixes))
+    release_memory()
 
 
 def _strides(shards: int, fan_out: int) -> list[int]:
@@ -301,6 +305,8 @@ def _scan_shards(parcels: DataFrame, layout: _Layout, sizes: Sizes, keep_levels:
                 pages = _pages(family.levels[rank]) if rank in family.levels else [None]
                 count = len(pages)
                 yield _findings(shard=[shard] * count, rank=[rank] * count, page=range(count), suffixes=pages)
+            family.levels.clear()
+        release_memory()
 
     tasks = min(layout.shards, _MAX_PARTITIONS)
     placed = parcels.select("shard", "rank", "page", "suffixes").repartitionById(tasks, "shard")

@@ -14,7 +14,7 @@ from slotwise.llm.arrays import flat_bytes
 from slotwise.llm.queries import substring_removal
 from slotwise.llm.substring_dedup import Sizes, SuffixIndex, remove_repeats, remove_spans, repeated_spans
 from slotwise.llm.suffix_arrays import IndexFamily, Lengths, sampled_suffixes
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing
 
 
@@ -105,6 +105,7 @@ def test_texts_are_cut_at_whole_characters_and_keep_their_columns(spark):
     remaining = remove_repeats(table)
     assert remaining.columns == table.columns
     assert_same_rows(remaining.select("doc_id", "text"), [rows[0], (2, "ǩè"), rows[2]])
+    assert plan_of(remaining.where("text != ''")).count("remainders(") == 1
 
 
 def test_no_documents_give_no_rows(spark):
