@@ -64,16 +64,18 @@ def near_duplicate_groups(
     A row without an id links others but never names a group. Other columns are ignored.
     """
     signed = checkpointed(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
-    distinct = checkpointed(signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    distinct = checkpointed(distinct)
     components = connected_components(spanning_links(distinct.select("fingerprint"), radius, tile_size))
 
     linked = checkpointed(components.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"))
-    names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup(linked, names, ["component"], spread_by=["fingerprint"]).select("fingerprint", "component_id")
-    groups = distinct.join(named, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
-    )
-    return lookup(signed, groups, ["fingerprint"], spread_by=["doc_id"]).select("doc_id", "fingerprint", "component_id")
+    names = linked.groupBy("component").agg(F.min("first_id").alias("first_id"))
+    named = lookup(linked.drop("first_id"), names, ["component"], spread_by=["fingerprint"]).drop("component")
+    # Most documents are alone in their group and name it themselves, so they stay out of the table that is joined.
+    shared = named.unionByName(distinct.where(F.col("copies") > 1))
+    groups = shared.groupBy("fingerprint").agg(F.min("first_id").alias("first_id"))
+    grouped = lookup(signed, groups, ["fingerprint"], spread_by=["doc_id"], how="left")
+    return grouped.select("doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
