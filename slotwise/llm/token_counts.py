@@ -9,7 +9,8 @@ The table is stored as one byte per character. Truncation and budget questions a
 """
 
 import re
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 _FIRST_OF_SPACES = re.compile("(?<=[^ ]) ")
+_UNSUPPORTED = "the model must be BPE with byte fallback, split at spaces and leave text as it is"
 _NO_STEP = 128
-_REMEMBERED_ENTRIES = 2**19
+_STEM_LENGTH = 5
+_REMEMBERED_ENTRIES = 800_000
 _REMEMBERED_LENGTH = 32
 # Runs of spaces, a ligature and a rare character show whether a model normalises text or lacks byte fallback.
 _TRIAL_TEXT = " Sixty  quizzical\tjays,\n12 \N{LATIN SMALL LIGATURE FI}nches \N{GOTHIC LETTER AHSA} unbelievably  "
@@ -46,6 +49,7 @@ def with_token_counts(documents: DataFrame, model: str = DEFAULT_MODEL) -> DataF
             steps = pa.array((counter.steps(text.as_py()) for text in texts), pa.binary())
             totals = pa.array((prefix_counts(one.as_py())[-1] for one in steps), pa.int64())
             yield pa.StructArray.from_arrays([totals, steps], ["n_tokens", "token_steps"])
+        counter.forget()
 
     return with_fields(documents, count(or_empty("text")))
 
@@ -83,15 +87,16 @@ def _answer(question: Callable[[np.ndarray, int], int], steps: str | Column, arg
 
 
 class _Memo(dict):
-    """Computes absent entries on demand, and forgets all when it is full."""
+    """Computes absent entries on demand."""
 
-    def __init__(self, compute: Callable) -> None:
+    def __init__(self, compute: Callable[[str], object]) -> None:
         self.compute = compute
 
-    def __missing__(self, key: Hashable) -> object:
-        if len(self) > _REMEMBERED_ENTRIES:
-            self.clear()
-        return self.compute(key)
+    def __missing__(self, key: str) -> object:
+        value = self.compute(key)
+        if len(key) <= _REMEMBERED_LENGTH:
+            self[key] = value
+        return value
 
 
 class PrefixCounter:
@@ -99,7 +104,7 @@ class PrefixCounter:
 
     No piece has a space after another character, so a text falls apart before each run of spaces and the parts are
     worked out alone. A part's *row* has two bytes per character: the length of the last piece of the prefix that ends
-    there, and the change in the count. Rows are remembered by prefix, so a new word costs only its new ending.
+    there, and the change in the count. Rows of words and stems are remembered, so a new word costs only its ending.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -107,9 +112,9 @@ class PrefixCounter:
         special = (tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_byte)
         ordinary = (number for number in range(tokenizer.vocab_size()) if not any(test(number) for test in special))
         self.ids = {tokenizer.id_to_piece(number).replace(_SPACE, " "): number for number in ordinary}
-        self.endings = {piece[start:] for piece in self.ids for start in range(len(piece))}
         self.rows = _Memo(self._row)
-        self.may_follow = _Memo(self._may_follow)
+        self.may_follow = _Memo(lambda before: _Memo(partial(self._may_follow, before)))
+        self.remembered = 0
         self.line_tokens = len(tokenizer.encode("\n"))
 
     def require_supported_model(self) -> None:
@@ -117,7 +122,7 @@ class PrefixCounter:
         separable = not any("\n" in piece or " " in piece.lstrip(" ") for piece in self.ids)
         expected = [len(self.tokenizer.encode(_TRIAL_TEXT[:end])) for end in range(len(_TRIAL_TEXT) + 1)]
         if not separable or prefix_counts(self.steps(_TRIAL_TEXT)).tolist() != expected:
-            raise ValueError("the model must be BPE with byte fallback, split at spaces and leave text as it is")
+            raise ValueError(_UNSUPPORTED)
 
     def steps(self, text: str) -> bytes:
         """For each character, 128 plus the change in the token count that it brings."""
@@ -129,38 +134,64 @@ class PrefixCounter:
         # The model puts a space before the text. Its step goes to the first character.
         return bytes([steps[0] + steps[1] - _NO_STEP]) + steps[2:]
 
+    def forget(self) -> None:
+        """Free the remembered answers."""
+        self.remembered = 0
+        self.rows.clear()
+        self.may_follow.clear()
+
     def _row(self, word: str) -> bytes:
-        """The row of a word with one space before it, continued from its longest remembered prefix."""
-        rows, ids, endings, may_follow = self.rows, self.ids, self.endings, self.may_follow
-        known = min(len(word), _REMEMBERED_LENGTH)
-        while known and word[:known] not in rows:
-            known -= 1
-        row, part = bytearray(rows[word[:known]] if known else (1, _NO_STEP + 1)), " " + word
-        for end in range(known + 2, len(part) + 1):
-            start = end - 1
-            while start and part[start - 1 : end] in endings:
-                start -= 1
-            while start < end - 1:
-                if part[start:end] in ids:
-                    before = row[2 * start - 2] if start else 0
-                    if may_follow[part[start - before : end], before]:
-                        break
-                start += 1
-            piece = part[start:end]
-            taken_back = sum(row[2 * start + 1 :: 2]) - _NO_STEP * (end - 1 - start)
-            row += bytes((end - start, _NO_STEP + (1 if piece in ids else len(piece.encode())) - taken_back))
-            if end <= _REMEMBERED_LENGTH:
-                rows[part[1:end]] = bytes(row)
-        return bytes(row)
+        """The row of a word with one space before it, continued from that of its stem.
 
-    def _may_follow(self, pair: tuple[str, int]) -> bool:
-        """Whether a text is encoded as the two pieces that a cut gives, or as one if the cut is at its start.
+        Only one piece can end a prefix, so the likeliest are tried first: the last piece grown by the new character,
+        and that character alone.
+        """
+        self._make_room()
+        ids, may_follow = self.ids, self.may_follow
+        stem = word[:_STEM_LENGTH] if len(word) > _STEM_LENGTH else word[:-1]
+        row, part = bytearray(self.rows[stem] if word else (1, _NO_STEP + 1)), " " + word
+        before, last = _last_two(part, row, len(stem) + 1 - row[-2], len(stem) + 1)
+        for character in word[len(stem) :]:
+            if (grown := last + character) in ids and may_follow[before][grown]:
+                last, step = grown, 0
+            elif character not in ids:
+                before, last, step = last, character, len(character.encode())
+            elif may_follow[last][character]:
+                before, last, step = last, character, 1
+            else:
+                before, last, step = self._search(part, row)
+            row.append(len(last))
+            row.append(_NO_STEP + step)
+        return bytes(row)
 
-        A line break merges with nothing, and keeps the model's own leading space away from the text.
+    def _search(self, part: str, row: bytearray) -> tuple[str, str, int]:
+        """The last two pieces of the next prefix, whose new character cuts it anew, and the change in the count."""
+        end, step = len(row) // 2 + 1, 1
+        for start in reversed(range(end - 1)):
+            step -= row[2 * start + 1] - _NO_STEP
+            if part[start:end] in self.ids:
+                before, last = _last_two(part, row, start, end)
+                if self.may_follow[before][last]:
+                    return before, last, step
+        raise ValueError(_UNSUPPORTED)
+
+    def _may_follow(self, before: str, last: str) -> bool:
+        """Whether two pieces are the encoding of their text. The first may be empty or an unknown character.
+
+        A line break merges with nothing, so one in front keeps the model's own leading space away from the text.
         """
-        text, cut = pair
-        pieces = [self.ids.get(piece) for piece in (text[:cut], text[cut:]) if piece]
-        encoded = self.tokenizer.encode("\n" + text)[self.line_tokens :]
-        fits = encoded == pieces if pieces[0] is not None else encoded[len(text[:cut].encode()) :] == pieces[1:]
-        self.may_follow[pair] = fits
-        return fits
+        self._make_room()
+        pieces = [piece for piece in (before, last) if piece in self.ids]
+        encoded = self.tokenizer.encode("\n" + "".join(pieces))[self.line_tokens :]
+        return encoded == [self.ids[piece] for piece in pieces]
+
+    def _make_room(self) -> None:
+        """Count one more remembered answer, and forget all when there are too many."""
+        self.remembered += 1
+        if self.remembered > _REMEMBERED_ENTRIES:
+            self.forget()
+
+
+def _last_two(part: str, row: bytearray, start: int, end: int) -> tuple[str, str]:
+    """The last piece of the prefix that ends at ``start``, and the text from there to ``end``."""
+    return part[start - row[2 * start - 2] : start] if start else "", part[start:end]
