@@ -75,14 +75,16 @@ def fit_content_model(
 ) -> TreeModel:
     """Learn from pages with ``html``, and from a number of labelled specimens of common layouts.
 
-    The driver receives at most ``max_pages`` pages of up to ``max_page_bytes``, chosen by a hash of their HTML.
+    Training takes at most ``max_pages`` pages of up to ``max_page_bytes``, chosen by a hash of their HTML.
 
     :param label_column: holds the known main text; pages where it is null are passed over. Without it, pages are
         labelled by their own ``<article>`` element if they have one.
     """
     small = pages.where(F.octet_length("html") <= max_page_bytes)
     usable = small.select("html", label_column).dropna() if label_column else small.select("html")
-    sample = usable.orderBy(F.xxhash64("html"), *usable.columns).take(max_pages)
+    # Without the filter, every task would send in its own best pages.
+    ticket = F.shiftrightunsigned(F.xxhash64("html"), 11) / 2.0**53 * usable.count()
+    sample = usable.where(ticket < max_pages).distinct().orderBy(ticket, *usable.columns).take(max_pages)
     label = LabelledPage.by_text if label_column else LabelledPage.by_markup
     labelled = [page for row in sample if (page := label(*row))]
     return fit_labelled(labelled + [LabelledPage.by_text(*specimen_page(seed)) for seed in range(specimens)])
