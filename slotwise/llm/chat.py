@@ -11,12 +11,12 @@ import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched, chain, groupby
-from operator import itemgetter
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CHARACTERS_AT_ONCE = 2**16
 _ROWS_PER_BATCH = 64
-_PLACE = [("conv_id", pa.int64()), ("section", pa.int64()), ("part", pa.int32())]
+_PLACE = [("conv_id", pa.int64()), ("section", pa.int64()), ("part", pa.int32()), ("is_whole", pa.bool_())]
 _SEQUENCE = pa.schema([*_PLACE, ("input_ids", pa.list_(pa.int32())), ("loss_mask", pa.list_(pa.bool_()))])
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 _READING = pa.schema([*_PLACE, ("turns", _TURNS), ("loss_text", pa.string()), ("formatted", pa.string())])
@@ -131,30 +131,34 @@ def format_conversations(
 ) -> DataFrame:
     """``conv_id``, ``section``, ``part``, ``input_ids`` and ``loss_mask`` from rows ``conv_id, turn, role, text``.
 
-    An ordinary conversation is one row. An endless one is shared out in sections of ``section_turns`` turn numbers, and
-    a new part begins after the turn that reaches ``part_tokens``; its rows in order of section and part are the whole.
+    An ordinary conversation is one row, in section 0, and is marked by ``is_whole``. An endless one is shared out in
+    sections of ``section_turns`` turn numbers, and a new part begins after the turn that reaches ``part_tokens``; its
+    rows in order of section and part are the whole.
 
     Turns go by number, null last, and ties by role and text. Repeated rows are repeated turns. A null role or text is
     empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored.
     """
     rank_file = vocabulary_bytes(template.vocabulary)
 
-    def parts(assembler: Assembler, rows: Iterable[tuple]) -> Iterator[list]:
+    def parts(assembler: Assembler, rows: Iterable[tuple], is_whole: bool) -> Iterator[tuple[list, bool]]:
         segments, tokens = [], 0
         for *_, role, text in rows:
+            if role is None:
+                is_whole = False
+                continue
+            if segments and tokens >= part_tokens:
+                yield segments, False
+                segments, tokens, is_whole = [], 0, False
             segments += (added := assembler.segments(role, text))
             tokens += sum(len(ids) for ids, _ in added)
-            if tokens >= part_tokens:
-                yield segments
-                segments, tokens = [], 0
         if segments:
-            yield segments
+            yield segments, is_whole
 
     def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         assembler = Assembler(template, rank_file)
-        for place, rows in groupby(rows_of(batches), itemgetter(0, 1)):
-            for part, segments in enumerate(parts(assembler, rows)):
-                yield *place, part, *assembler.splice(segments)
+        for (conv_id, section), rows in groupby(rows_of(batches), itemgetter(0, 1)):
+            for part, (segments, is_whole) in enumerate(parts(assembler, rows, is_whole=section == 0)):
+                yield conv_id, section, part, is_whole, *assembler.splice(segments)
 
     # Unnumbered turns come after all others, so they get the last section.
     section = F.coalesce(F.floor(F.col("turn") / section_turns), F.lit(2**63 - 1))
@@ -165,7 +169,10 @@ def format_conversations(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    return _map_rows(rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns), sequences, _SEQUENCE)
+    # A row without a role tells section 0 that its conversation goes on elsewhere.
+    notices = rows.where(F.col("section") != 0).select("conv_id").distinct().withColumn("section", F.lit(0))
+    placed = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "section")
+    return _map_rows(placed.sortWithinPartitions(*rows.columns), sequences, _SEQUENCE)
 
 
 def read_back(sequences: DataFrame, template: Template = Template()) -> DataFrame:
@@ -185,21 +192,34 @@ def read_back(sequences: DataFrame, template: Template = Template()) -> DataFram
 def conversation_digests(readings: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation, by which ``read_back`` can be held against the source.
 
-    A digest can only be taken in order, so a conversation's parts stream through one task, one at a time.
+    A whole conversation is digested where it is, so its text is not shuffled. A digest can only be taken in order, so
+    the parts of any other stream through one task, one at a time.
     """
 
+    def digest_if_whole(text: Column) -> Column:
+        return F.when(F.col("is_whole"), F.unhex(F.sha2(text, 256))).otherwise(text.cast("binary"))
+
     def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, parts in groupby(rows_of(batches), itemgetter(0)):
-            of_turns, of_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-            for *_, turns, loss_text, characters in parts:
-                of_turns.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns).encode())
-                of_loss.update(loss_text.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss_text)
-                formatted_chars += characters
-            yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-
-    parts = readings.select(*_READING.names).withColumn("formatted", F.length("formatted"))
+            of_turns, of_loss, totals = hashlib.sha256(), hashlib.sha256(), (0, 0, 0)
+            for _, _, _, is_whole, transcript, loss, *counts in parts:
+                of_turns.update(transcript)
+                of_loss.update(loss)
+                totals = tuple(map(add, totals, counts))
+            if not is_whole:
+                transcript, loss = of_turns.digest(), of_loss.digest()
+            n_turns, loss_chars, formatted_chars = totals
+            yield conv_id, n_turns, transcript.hex(), loss_chars, loss.hex(), formatted_chars
+
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    parts = readings.select(
+        *(name for name, _ in _PLACE),
+        digest_if_whole(F.array_join(lines, "")).alias("transcript"),
+        digest_if_whole(F.col("loss_text")).alias("loss"),
+        F.size("turns").alias("n_turns"),
+        F.length("loss_text").alias("loss_chars"),
+        F.length("formatted").alias("formatted_chars"),
+    )
     return _map_rows(parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part"), digests, _DIGEST)
 
 

@@ -73,6 +73,17 @@ def test_an_endless_conversation_is_cut_into_small_rows_that_add_up(spark):
     assert_same_rows(conversation_digests(read_back(formatted)).drop("formatted_chars"), [digests(7, turns)])
 
 
+def test_only_a_conversation_in_one_row_is_marked_whole(spark):
+    # In one row; over two sections; with an unnumbered or a negative turn; in two parts; without a first section.
+    numbers = {1: [0, 3], 2: [0, 4], 3: [0, None], 4: [-1, 0], 5: [0, 1, 2], 6: [4, 8], None: [0, 4]}
+    said = {conv_id: [("assistant", f"turn {place}") for place in range(len(own))] for conv_id, own in numbers.items()}
+    rows = [(conv_id, number, *turn) for conv_id in numbers for number, turn in zip(numbers[conv_id], said[conv_id])]
+    formatted = format_conversations(frame(spark, TURNS, rows), section_turns=4, part_tokens=12)
+    assert_same_rows(formatted.where("is_whole").select("conv_id"), [(1,)])
+    scattered = read_back(formatted.repartition(5))
+    assert_same_rows(conversation_digests(scattered).drop("formatted_chars"), [digests(*one) for one in said.items()])
+
+
 def test_markers_that_could_not_be_escaped_are_refused():
     with pytest.raises(ValueError, match="markers"):
         Template(end="\n")
