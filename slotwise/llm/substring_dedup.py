@@ -44,6 +44,7 @@ _MAX_HOT_ANCHORS = 2**20
 _HOT_SHARE_OF_SHARD = 1 / 8
 _SIGHTINGS_OF_HOT_ANCHOR = 32
 _MAX_PARTITIONS = 2**17
+_PACKED_AT_ONCE = 2**13
 # Parquet is read thousands of rows at a time, so a stored level is cut into small rows.
 _PAGE_SUFFIXES = 512
 
@@ -252,7 +253,11 @@ def _deal(parts: Iterable[Suffixes], layout: _Layout, sizes: Sizes, stride: int)
         group = layout.shard_of(suffixes) // stride
         order = np.argsort(group, kind="stable")
         starts = run_starts(group[order])
-        parcels = [packed(suffixes.take(rows)) for rows in np.split(order, starts[1:])]
+        # A few parcels are packed at a time: enough to share the cost of a call, and no second copy of the batch.
+        bundles = np.split(starts, run_starts(starts // _PACKED_AT_ONCE)[1:])
+        parcels = []
+        for bundle, rows in zip(bundles, np.split(order, [bundle[0] for bundle in bundles[1:]])):
+            parcels += packed(suffixes.take(rows), bundle - bundle[0], layout.lengths)
         return pa.record_batch([group[order[starts]], parcels], schema=_PARCEL)
 
     yield from map(parcels_of, _batched(parts, sizes.shard_suffixes))
@@ -302,7 +307,7 @@ def _scan_shards(parcels: DataFrame, layout: _Layout, sizes: Sizes, keep_levels:
                 for batch in _batched(parts, sizes.batch_suffixes):
                     yield _findings(**family.add(batch)._asdict())
             for rank in family.changed_ranks if keep_levels else ():
-                pages = _pages(family.levels[rank]) if rank in family.levels else [None]
+                pages = _pages(family.levels[rank], lengths) if rank in family.levels else [None]
                 count = len(pages)
                 yield _findings(shard=[shard] * count, rank=[rank] * count, page=range(count), suffixes=pages)
             family.levels.clear()
@@ -313,9 +318,9 @@ def _scan_shards(parcels: DataFrame, layout: _Layout, sizes: Sizes, keep_levels:
     return placed.sortWithinPartitions("shard", F.desc("rank"), "page").mapInArrow(scan, from_arrow_schema(_FINDING))
 
 
-def _pages(level: Suffixes) -> list[bytes]:
-    pages = np.array_split(np.arange(level.size), level.size // _PAGE_SUFFIXES + 1)
-    return [packed(level.take(rows)) for rows in pages]
+def _pages(level: Suffixes, lengths: Lengths) -> list[bytes | None]:
+    """A level without suffixes is stored like one that was merged away."""
+    return packed(level, np.arange(0, level.size, _PAGE_SUFFIXES), lengths) if level.size else [None]
 
 
 def _findings(**columns: Sequence) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ around it that its windows cover, so matches are decided by comparing bytes, nev
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -18,7 +19,8 @@ from slotwise.llm.arrays import eight_bytes_at, mixed, over_runs, run_starts
 
 _WINDOWS_AT_ONCE = 2**16
 _ONE = np.uint64(1)
-_NUMBER_TYPES = (np.int64, np.int32, np.int32, np.uint64, np.uint64)
+# A suffix in a parcel, apart from its text: where that lies in the context, then the other fields of ``Suffixes``.
+_NUMBERS = np.dtype("u2, u2, i8, i4, i4, u8, u8").newbyteorder("<")
 
 
 @dataclass(frozen=True)
@@ -64,23 +66,57 @@ def concatenated(parts: Sequence[Suffixes]) -> Suffixes:
     return Suffixes(*map(np.concatenate, zip(*parts)))
 
 
-def packed(suffixes: Suffixes) -> bytes:
-    """The suffixes as one compressed value, for a shuffle or a table."""
-    return zstandard.compress(b"".join(column.tobytes() for column in suffixes))
+def packed(suffixes: Suffixes, starts: np.ndarray, lengths: Lengths) -> list[bytes]:
+    """One compressed value, for a shuffle or a table, for the suffixes from each of the starts to the next.
+
+    Contexts lose their padding, ids become differences, and a mask keeps only what the context's extent does not imply.
+    The numbers are then mostly zero, and are compressed apart from the text, byte position by byte position.
+    """
+    used = suffixes.context != 0
+    first, end = used.argmax(axis=1), used.shape[1] - used[:, ::-1].argmax(axis=1)
+    text, offsets = suffixes.context[_between(first, end, lengths)], np.append(0, np.cumsum(end - first))
+    steps = np.diff(suffixes.doc_id, prepend=0)
+    steps[starts] = suffixes.doc_id[starts]
+    unexpected = suffixes.held ^ _windows_between(first, end, lengths)
+    fields = [first, end, steps, suffixes.position, suffixes.stretch, unexpected, suffixes.lost]
+    numbers = np.frombuffer(np.rec.fromarrays(fields, _NUMBERS), np.uint8).reshape(-1, _NUMBERS.itemsize)
+    compress = zstandard.ZstdCompressor().compress
+    return [
+        compress(numbers[start:stop].T.tobytes()) + compress(text[offsets[start] : offsets[stop]])
+        for start, stop in pairwise([*starts, suffixes.size])
+    ]
 
 
 def unpacked(parcel: bytes, lengths: Lengths) -> Suffixes:
-    data = bytearray(zstandard.decompress(parcel))
-    types = [np.dtype((np.uint8, (lengths.window + lengths.reach,))), *map(np.dtype, _NUMBER_TYPES)]
-    offsets = np.cumsum([0, *(kind.itemsize for kind in types)])
-    count = len(data) // offsets[-1]
-    return Suffixes(*(np.frombuffer(data, kind, count, count * offset) for kind, offset in zip(types, offsets)))
+    """The suffixes in one of the values that ``packed`` gives."""
+    frames = zstandard.ZstdDecompressor()
+    first_frame = frames.decompressobj()
+    numbers = np.frombuffer(first_frame.decompress(parcel), np.uint8).reshape(_NUMBERS.itemsize, -1)
+    records = numbers.T.ravel().view(_NUMBERS)
+    first, end, steps, position, stretch, unexpected, lost = (records[name].copy() for name in _NUMBERS.names)
+    used = _between(first, end, lengths)
+    context = np.zeros(used.shape, np.uint8)
+    context[used] = np.frombuffer(frames.decompress(first_frame.unused_data), np.uint8)
+    held = unexpected ^ _windows_between(first, end, lengths)
+    return Suffixes(context, np.cumsum(steps), position, stretch, held, lost)
+
+
+def _between(first: np.ndarray, end: np.ndarray, lengths: Lengths) -> np.ndarray:
+    """For each context, which of its bytes lie from column ``first`` up to column ``end``."""
+    width = lengths.window + lengths.reach
+    before_column = np.tri(width + 1, width, -1, bool)
+    return before_column.take(end, axis=0) ^ before_column.take(first, axis=0)
+
+
+def _windows_between(first: np.ndarray, end: np.ndarray, lengths: Lengths) -> np.ndarray:
+    """For each context, the mask of the windows that lie from column ``first`` up to column ``end``."""
+    every = np.uint64(2 ** (lengths.reach + 1) - 1)
+    return (every >> first.astype(np.uint64)) & (every << (lengths.window + lengths.reach - end).astype(np.uint64))
 
 
 def sampled_suffixes(data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray, lengths: Lengths) -> Iterator[Suffixes]:
     """Suffixes that between them hold every window of the texts once, in pieces of bounded size."""
     reach, width = lengths.reach, lengths.window + lengths.reach
-    from_column = np.triu(np.full((width + 1, width), 255, np.uint8))
     for base in range(0, len(data) - lengths.window + 1, _WINDOWS_AT_ONCE):
         piece = data[base : base + _WINDOWS_AT_ONCE + lengths.window - 1]
         chosen = _anchor_of_each_window(piece, lengths)
@@ -91,10 +127,10 @@ def sampled_suffixes(data: np.ndarray, bounds: np.ndarray, doc_ids: np.ndarray,
         last = np.minimum(last, bounds[text + 1] - base - lengths.window)
         anchor, text, first, last = (column[first <= last] for column in (anchor, text, first, last))
 
-        most, least = anchor - first, anchor - last
+        extent = reach - (anchor - first), width - (anchor - last)
         context = sliding_window_view(np.pad(piece, reach), width)[anchor]
-        context &= from_column.take(reach - most, axis=0) & ~from_column.take(width - least, axis=0)
-        held = ((2 << most) - (1 << least)).astype(np.uint64)
+        context *= _between(*extent, lengths)
+        held = _windows_between(*extent, lengths)
         position = (base + anchor - bounds[text]).astype(np.int32)
         yield _folded(Suffixes(context, doc_ids[text], position, np.zeros_like(position), held, np.zeros_like(held)))
 

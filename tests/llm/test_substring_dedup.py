@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from slotwise.llm.arrays import flat_bytes
 from slotwise.llm.queries import substring_removal
 from slotwise.llm.substring_dedup import Sizes, SuffixIndex, remove_repeats, remove_spans, repeated_spans
-from slotwise.llm.suffix_arrays import IndexFamily, Lengths, sampled_suffixes
+from slotwise.llm.suffix_arrays import IndexFamily, Lengths, concatenated, packed, sampled_suffixes, unpacked
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing
 
@@ -118,3 +118,18 @@ def test_the_query_on_the_sample(spark, sample_folder):
         for doc_id, kept, removed, spans in expected_cuts(stored_rows(sample_folder, "documents", "doc_id", "text"))
     ]
     assert_same_rows(substring_removal(spark, sample_folder), expected)
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(
+    rows=st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.text("ab\0é", min_size=60, max_size=90)), min_size=1),
+    lengths=st.sampled_from([Lengths(), Lengths(8, 8), Lengths(60, 8)]),
+    lost=st.integers(0, 2**53 - 1),
+    per_parcel=st.integers(1, 9),
+)
+def test_parcels_give_back_exactly_what_was_packed(rows, lengths, lost, per_parcel):
+    suffixes = concatenated([part for row in rows for part in suffixes_of(*row, lengths)])
+    suffixes.lose(slice(None, None, 2), suffixes.held[::2] & np.uint64(lost))
+    parcels = packed(suffixes, np.arange(0, suffixes.size, per_parcel), lengths)
+    for before, after in zip(suffixes, concatenated([unpacked(parcel, lengths) for parcel in parcels])):
+        np.testing.assert_array_equal(after, before, strict=True)
