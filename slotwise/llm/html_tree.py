@@ -61,7 +61,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_NAME = re.compile(r"\b(?:has|no|with|without)[-_]\w+")
+_LAYOUT_NAME = re.compile(r"\b(?:(?:has|no|with|without)[-_]\w+|comments[-_](?:open|closed|enabled|disabled))")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # The standard decoder refuses numbers of thousands of digits.
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -112,11 +112,12 @@ def blocks(runs: Iterable[Node]) -> list[str]:
     return [" ".join("".join(run.text for run in same).split()) for _, same in groupby(runs, lambda run: run.block)]
 
 
-def _hint(attributes: str) -> Hint:
+def _hint(attributes: str, kind: Kind) -> Hint:
+    """What an element's names say it is for. The id of a heading is passed over, since it tends to repeat its text."""
     hints = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
+        if name in ("class", "role", "itemprop") or (name == "id" and kind not in (Kind.HEADLINE, Kind.HEADING)):
             words = _NAME_WORD.findall(_LAYOUT_NAME.sub("", value))
             hints.update(_HINT_OF.get(word.lower(), Hint.NONE) for word in words)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
@@ -159,7 +160,8 @@ class _Builder:
     def open(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self.link_depth = len(self.elements) if "href" in attributes.lower() else None
-        kind, hint = _KIND_OF.get(tag, Kind.INLINE), _hint(attributes) if attributes else Hint.NONE
+        kind = _KIND_OF.get(tag, Kind.INLINE)
+        hint = _hint(attributes, kind) if attributes else Hint.NONE
         if kind == Kind.INLINE and hint != Hint.FURNITURE and not self.open_tags[tag]:
             return
         is_block = kind != Kind.INLINE and tag not in _INLINE_CONTROLS

@@ -144,13 +144,28 @@ class _Trees:
         self.is_text = self.kind == Kind.TEXT
         self.is_notice = np.fromiter(map(_is_notice, texts), bool)
 
-        # A form that holds most of the page is its frame, and a header inside the article holds the headline.
-        is_minor = 2 * self.summed(self.characters) < self.summed(self.characters)[self.root]
+        characters = self.summed(self.characters)
+        is_minor = 2 * characters < characters[self.root]
+        self.in_furniture = self._furniture(is_minor)
+        if (misnamed := self._misnamed(is_minor)).any():
+            self.hint[misnamed] = Hint.NONE
+            self.in_furniture = self._furniture(is_minor)
+
+    def _furniture(self, is_minor: np.ndarray) -> np.ndarray:
+        """A form that holds most of the page is its frame, and a header inside the article holds the headline."""
         in_article = self.inherited((self.kind == Kind.ARTICLE) | (self.hint == Hint.CONTENT))
         is_header = (self.kind == Kind.HEADER) | (self.hint == Hint.HEADER)
         doubtful = (self.kind == Kind.FORM) | (self.hint == Hint.MIXED)
         certain = (self.kind == Kind.FURNITURE) | (self.hint >= Hint.COMMENT)
-        self.in_furniture = self.inherited(certain | (doubtful & is_minor) | (is_header & ~in_article))
+        return self.inherited(certain | (doubtful & is_minor) | (is_header & ~in_article))
+
+    def _misnamed(self, is_minor: np.ndarray) -> np.ndarray:
+        """Elements with a name like ``sidebar-right`` that hold a story, on pages that would otherwise have none."""
+        is_main, is_article, is_named = self.kind == Kind.MAIN, self.kind == Kind.ARTICLE, self.hint == Hint.CONTENT
+        is_told = self.is_text & self.inherited(is_main | is_article | is_named) & ~self.in_furniture
+        has_headline = self.summed(self.kind == Kind.HEADLINE) > 0
+        holds_story = self.summed(is_main | has_headline & (is_article | is_named & ~is_minor)) > 0
+        return holds_story & (self.hint > Hint.CONTENT) & ~over_runs(np.logical_or, is_told, self.roots)
 
     def summed(self, values: np.ndarray) -> np.ndarray:
         """The sum over each subtree."""

@@ -36,6 +36,11 @@ LAYOUTS = {
     "sections": f"""<nav>{LINKS}</nav><main><h1>{LINES[0]}</h1><section><p>{LINES[1]}<p>{LINES[2]}</section>
         <div class="advert">{ASIDE}</div><section><p>{LINES[3]}<p>{LINES[4]}</section></main>""",
     "bare": STORY,
+    "misnamed wrapper": f"""<nav>{LINKS}</nav><main><div class="layout sidebar-right"><article>{STORY}</article>
+        <div class="sidebar"><p>{ASIDE}</p></div></div></main><div class="comments"><p>{COMMENT * 5}</p></div>""",
+    "misnamed article": f'<nav>{LINKS}</nav><article class="post comments-open">{STORY}</article>',
+    "teaser": f'<article>{STORY}</article><div class="sidebar"><article><h1>Next</h1><p>{ASIDE}</p></article></div>',
+    "anchored heading": f"<article>{STORY.replace('<p>Yes.</p>', '<h2 id=related-work>Yes.</h2>')}</article>",
 }
 
 
