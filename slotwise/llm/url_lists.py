@@ -14,17 +14,40 @@ from slotwise.storage import checkpointed
 
 ACTIONS = ("remove", "allow", "block")
 
-_SCHEME_AND_USER = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#]*@)?+"
-_HOST_AND_PORT = r"(\[[0-9A-Fa-f:.]+\]|[^\s/?#:]+)(?::\d*)?(?=[/?#]|\s*\z)"
+# Browsers read a backslash as a slash, and the ideographic and full-width stops in a host as dots.
+_LABEL_SEPARATOR = "[.。．｡]"
+_SCHEME_AND_USER = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?[/\\]{2})?+(?:[^/\\?#]*@)?+"
+_HOST_AND_PORT = r"(\[[0-9A-Fa-f:.]+\]|[^\s/\\?#:]+)(?::\d*)?(?=[/\\?#]|\s*\z)"
 _URL = rf"{_SCHEME_AND_USER}{_HOST_AND_PORT}([^\s?#]*)"
 
 
+def _decoded(text: Column) -> Column:
+    """The text with percent escapes undone. A plus sign and a stray percent sign stand for themselves."""
+    escaped = F.regexp_replace(or_empty(text), "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _parts(text: str | Column, separator: str) -> Column:
+    return F.array_remove(F.split(text, separator), "")
+
+
 def _labels(host: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.trim(or_empty(host))), r"\."), "")
+    return _parts(F.lower(F.trim(_decoded(host))), _LABEL_SEPARATOR)
+
+
+def _segments(path: Column, most: int | None = None) -> Column:
+    """The segments that a server would see, with ``.`` and ``..`` resolved over the whole path.
+
+    :param most: how many leading segments are wanted. With it the work stays linear in the length of the path.
+    """
 
+    def step(place: Column, segment: Column) -> Column:
+        depth = F.greatest(F.lit(0), place["depth"] + F.when(segment == "..", -1).otherwise(1))
+        leading = F.slice(F.array_append(place["leading"], segment), 1, F.least(depth, F.lit(most)))
+        return F.struct(depth.alias("depth"), leading.alias("leading"))
 
-def _segments(path: Column) -> Column:
-    return F.array_remove(F.split(or_empty(path), "/"), "")
+    root = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("leading"))
+    return F.aggregate(F.array_remove(_parts(_decoded(path), r"[/\\]"), "."), root, step)["leading"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -62,26 +85,27 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
 
     A rule covers its domain with all subdomains, in any case, and the paths below its prefix, by whole segments. Of
     the rules in force at fetch time the one with most labels decides, then most segments, then ``block``, then the last
-    list by name. The verdict is ``block``, ``allow`` or ``unlisted``, and the last two are kept.
+    list by name. The verdict is ``block``, ``allow`` or ``unlisted``, and the last two are kept. Percent escapes,
+    backslashes and dot segments are resolved first, so spelling a URL with them does not get it past a rule.
 
     A null URL or one without a host is ``invalid``, and a capture without a time is ``undated``; neither is kept.
     Repeated rows are repeated in the result. Other columns are ignored.
     """
     intervals = checkpointed(
         validity_intervals(entries).withColumns(
-            {"n_labels": F.size(_labels(F.col("domain"))), "n_segments": F.size(_segments(F.col("path_prefix")))}
+            {"n_labels": F.size(_parts("domain", _LABEL_SEPARATOR)), "n_segments": F.size(_parts("path_prefix", "/"))}
         )
     )
     most_labels, most_segments = intervals.agg(F.max("n_labels"), F.max("n_segments")).first()
 
     capture = F.struct(F.col(id_column).alias("id"), "url", "fetched_at").alias("capture")
     labels = _labels(F.regexp_extract("capture.url", _URL, 1))
-    segments = _segments(F.regexp_extract("capture.url", _URL, 2))
+    segments = _segments(F.regexp_extract("capture.url", _URL, 2), most_segments or 0)
     candidates = checkpointed(captures.groupBy(capture).count()).select(
         "capture",
         "count",
         F.to_date("capture.fetched_at").alias("day"),
-        F.inline_outer(_possible_rules(labels, segments, most_labels or 1, most_segments or 0)),
+        F.inline_outer(_possible_rules(labels, segments, most_labels or 1)),
     )
 
     keys = ["domain", "path_prefix", "day"]
@@ -111,7 +135,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
     )
 
 
-def _possible_rules(labels: Column, segments: Column, most_labels: int, most_segments: int) -> Column:
+def _possible_rules(labels: Column, segments: Column, most_labels: int) -> Column:
     """Every suffix of a host with every prefix of its path, as far as any rule goes."""
 
     def suffixes(parts: Column) -> Column:
@@ -119,7 +143,7 @@ def _possible_rules(labels: Column, segments: Column, most_labels: int, most_seg
         return F.transform(lengths, lambda length: F.array_join(F.slice(parts, -length, length), "."))
 
     def prefixes(parts: Column) -> Column:
-        lengths = F.sequence(F.lit(0), F.least(F.size(parts), F.lit(most_segments)))
+        lengths = F.sequence(F.lit(0), F.size(parts))
         return F.transform(lengths, lambda length: F.array_join(F.slice(parts, 1, length), "/"))
 
     def with_domains(paths: Column) -> Column:

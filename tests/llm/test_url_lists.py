@@ -50,6 +50,13 @@ def test_boundaries_and_odd_rows(spark):
         ("bad.example//docs/a#top", hour(25), "allow"),
         ("bad.example/docs/a", hour(15), "block"),
         ("bad.example/docsets", hour(25), "block"),
+        ("http://%62ad%2Eexample/%ff", hour(25), "block"),
+        ("http://bad。example", hour(25), "block"),
+        ("http:\\\\bad.example\\@good.example", hour(25), "block"),
+        ("bad.example/docs/a/../%2e%2E/shop", hour(25), "block"),
+        ("bad.example/../shop/.././%64ocs/100%", hour(25), "allow"),
+        ("bad.example/%2564ocs", hour(25), "block"),
+        ("bad.example/docs" + "/b" * 20_000 + "/.." * 20_001, hour(25), "block"),
         ("http://" + "a." * 20_000 + "bad.example" + "/b" * 20_000, hour(25), "block"),
         ("http://notbad.example/bad.example", hour(25), "unlisted"),
         ("http://bad.example.org", hour(25), "unlisted"),
