@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.decontamination import drop_contaminated
-from slotwise.llm.frames import WORD, stored
+from slotwise.llm.frames import WORD, read_texts, stored
 from slotwise.llm.language import fit_language_model, has_letter, keep_identified
 from slotwise.llm.mixing import with_texts
 from slotwise.llm.queries import standard_mixture
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs

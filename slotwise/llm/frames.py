@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from slotwise.functions.fields import with_column_once
 from slotwise.relational.lookup import lookup
-from slotwise.storage import work_folder
+from slotwise.session import size_setting
+from slotwise.sources.tables import read_table, table_path
+from slotwise.storage import size_of, work_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -21,6 +23,18 @@ _FRUGAL_SETTINGS = {
 }
 
 
+def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows cost far more to work on than to read.
+
+    A scan cannot split a row group, so a few files may leave most cores idle. Only then are the rows dealt out.
+    """
+    rows, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if 2 * len(rows.inputFiles()) >= cores:
+        return rows
+    splits = size_of(spark, table_path(folder, name)) / size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return rows if 2 * splits >= cores else rows.repartition(cores)
+
+
 def or_empty(text: str | Column) -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(text, F.lit(""))

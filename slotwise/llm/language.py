@@ -107,5 +107,5 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text is in one of the model's languages with at least this score."""
-    prediction = predicted_language("text", model)
-    return documents.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    predicted = with_language(documents.select("text", F.struct("*").alias("row")), model)
+    return predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.decontamination import contamination
-from slotwise.llm.frames import or_empty
+from slotwise.llm.frames import or_empty, read_texts
 from slotwise.llm.language import fit_language_model, with_language
 from slotwise.llm.main_text import fit_content_model, main_text
 from slotwise.llm.mixing import Mixture, mix_sources
@@ -19,7 +19,7 @@ CONTEXT_TOKENS = 4096
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in 13-word windows of benchmark items, of which items, and the verdict."""
-    report = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    report = contamination(read_texts(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
     return report.select("doc_id", "n_words", "n_hit", *items, "contaminated")
@@ -27,7 +27,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def substring_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What each document loses, and a digest of what it keeps, when 50-byte strings of earlier ones are cut out."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = read_texts(spark, folder, "documents").select("doc_id", "text")
     return remove_spans(documents, repeated_spans(documents)).select(
         "doc_id",
         (F.octet_length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
@@ -40,21 +40,21 @@ def substring_removal(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a model that has not seen the quarter of them that is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    documents = read_texts(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
     model = fit_language_model(documents.where(~F.col("held_out")))
     return with_language(documents, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, by a model learned from pages that mark their article and from specimen layouts."""
-    pages = read_table(spark, folder, "pages")
+    pages = read_texts(spark, folder, "pages")
     texts = pages.select("page_id", "url", main_text("html", fit_content_model(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of every document, whether they overrun the context, and how many characters would fit into it."""
-    documents = read_table(spark, folder, "documents")
+    documents = read_texts(spark, folder, "documents")
     sized = documents.select("doc_id", "text", F.octet_length(or_empty("text")).cast("long").alias("n_bytes"))
     over_limit = F.col("n_tokens") > CONTEXT_TOKENS
     cut_at = characters_within(F.when(over_limit, F.col("token_steps")), F.lit(CONTEXT_TOKENS))
@@ -65,13 +65,13 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of every document's 3-word shingles, and its group of near duplicates at up to 3 differing bits."""
-    groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, radius=3)
+    groups = near_duplicate_groups(read_texts(spark, folder, "documents"), shingle_words=3, radius=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The measures and the verdict of every document, with what line cleaning would take from it."""
-    assessed = with_quality(read_table(spark, folder, "documents").select("doc_id", "text"))
+    assessed = with_quality(read_texts(spark, folder, "documents").select("doc_id", "text"))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     removed = (F.col("removed_lines")[rule].alias(f"{rule}_lines") for rule in LINE_RULES)
     return assessed.select("doc_id", *measures, "base_failed", "kept", "lost_chars", *removed)
@@ -84,5 +84,5 @@ def standard_mixture(documents: DataFrame) -> Mixture:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mixture takes from every document, next to the size and target of its source."""
-    mixture = standard_mixture(read_table(spark, folder, "documents"))
+    mixture = standard_mixture(read_texts(spark, folder, "documents"))
     return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
