@@ -95,7 +95,7 @@ def spanning_links(fingerprints: DataFrame, radius: int = 3, tile_size: int = 20
         forest = _Forest()
         for batch in batches:
             for one, other in zip(_arrays(batch["one"]), _arrays(batch["other"])):
-                for a, b in _close_pairs(one, other, radius):
+                for a, b in tile_links(one, other, radius):
                     forest.join(a, b)
                 if len(forest.parents) > _FOREST_NODES:
                     yield forest.take_links()
@@ -155,13 +155,27 @@ def _arrays(lists: pa.ListArray) -> Iterator[np.ndarray]:
     return (values[start:end] for start, end in zip(offsets, offsets[1:]))
 
 
-def _close_pairs(one: np.ndarray, other: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
-    step = max(1, _COMPARISONS_AT_ONCE // len(other))
+def tile_links(one: np.ndarray, other: np.ndarray, radius: int) -> Iterator[tuple[int, int]]:
+    """Links that connect two tiles as all their close pairs do, though there are fewer than the tiles have members."""
+    step, roots = max(1, _COMPARISONS_AT_ONCE // len(other)), np.arange(len(one) + len(other))
     for start in range(0, len(one), step):
-        strip = one[start : start + step]
-        distances = np.bitwise_count((strip[:, None] ^ other).view(np.uint64))
+        distances = np.bitwise_count((one[start : start + step, None] ^ other).view(np.uint64))
         rows, columns = np.nonzero((distances <= radius) & (distances > 0))
-        yield from zip(strip[rows].tolist(), other[columns].tolist())
+        if len(rows):
+            before, roots = roots, _joined(roots, start + rows, len(one) + columns)
+            absorbed, members = np.unique(before[before != roots]), np.concatenate([one, other])
+            yield from zip(members[absorbed].tolist(), members[roots[absorbed]].tolist())
+
+
+def _joined(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Every member's root once the pairs are joined. Roots hook on to their least partner until no pair is apart."""
+    roots = roots.copy()
+    while (apart := roots[a] != roots[b]).any():
+        a, b = roots[a[apart]], roots[b[apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, above := roots[roots]):
+            roots = above
+    return roots
 
 
 class _Forest:

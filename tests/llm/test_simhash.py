@@ -4,12 +4,20 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from slotwise.llm.queries import simhash_groups
-from slotwise.llm.simhash import bucket_masks, drop_near_duplicates, near_duplicate_groups, spanning_links, tile_pairs
+from slotwise.llm.simhash import (
+    bucket_masks,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    spanning_links,
+    tile_links,
+    tile_pairs,
+)
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing
 from tests.tables import frame
@@ -71,6 +79,17 @@ def test_tiles_lose_no_link_and_invent_none(spark, tile_size):
     assert components(values, links) == components(values, close_pairs(values))
 
 
+@pytest.mark.parametrize("step", [1, 2])
+def test_dense_tiles_give_fewer_links_than_members_and_the_same_groups(step):
+    values = sorted({*clustered_fingerprints(), *range(600)})
+    random.Random(0).shuffle(values)
+    one, other = values[::step], values[step - 1 :: step]
+    pairs = [(a, b) for a in one for b in other if ((a ^ b) % 2**64).bit_count() <= 3]
+    links = list(tile_links(np.array(one), np.array(other), radius=3))
+    assert len(links) < len(one) + len(other) < len(pairs) / 5
+    assert components(values, links) == components(values, pairs)
+
+
 def test_a_crowded_bucket_is_cut_into_small_tiles_of_close_population_counts(spark):
     pairs = tile_pairs(frame(spark, "fingerprint bigint", zip(clustered_fingerprints())), radius=3, tile_size=16)
     gap = F.abs(F.bit_count(F.col("one")[0]) - F.bit_count(F.col("other")[0]))
