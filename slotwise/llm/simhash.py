@@ -12,9 +12,10 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotwise.functions.fields import with_column_once
 from slotwise.llm.frames import or_empty, without_documents
 from slotwise.relational.components import connected_components
 from slotwise.relational.lookup import lookup
@@ -63,25 +64,53 @@ def near_duplicate_groups(
     Null and blank texts have fingerprint zero and are linked like any other. Repeated rows are repeated in the result.
     A row without an id links others but never names a group. Other columns are ignored.
     """
+    return _groups(documents, shingle_words, radius, tile_size).drop("leads")
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = 3, radius: int = 3, tile_size: int = 2048
+) -> DataFrame:
+    """Exactly one row of each group, with all its columns: that with the least id, null last.
+
+    Of repeated rows one stays. Rows that share an id are judged by their own texts, and ties go by hashes of the rows.
+    """
+    groups = _groups(documents, shingle_words, radius, tile_size)
+    by_id = groups.groupBy("doc_id").agg((F.count("doc_id") == 1).alias("is_unique"), F.bool_or("leads").alias("leads"))
+    others = checkpointed(by_id.where("not (is_unique and leads)"))
+    kept = without_documents(documents.where(F.col("doc_id").isNotNull()), others)
+
+    key = F.struct("doc_id").alias("key")
+    unclear = others.where("leads").select(key)
+    if unclear.isEmpty():
+        return kept
+    # A null or repeated id does not say which row is meant, so these rows alone are fingerprinted again.
+    packed = documents.select(key, F.struct("*").alias("row"))
+    rows = lookup(packed, unclear, ["key"], spread_by=["row.text"], how="left_semi", selective=True)
+    signed = with_column_once(rows, "fingerprint", fingerprint("row.text", shingle_words))
+    alike = Window.partitionBy("key", "fingerprint").orderBy(F.xxhash64(F.col("row").cast("string")))
+    once = signed.withColumn("place", F.row_number().over(alike)).where("place = 1")
+    leaders = groups.where("leads").select(key, "fingerprint").distinct()
+    return kept.union(once.join(leaders, ["key", "fingerprint"]).select("row.*"))
+
+
+def _groups(documents: DataFrame, shingle_words: int, radius: int, tile_size: int) -> DataFrame:
+    """The groups, and whether a row ``leads`` its own by the least id, null last, and then the least fingerprint."""
     signed = checkpointed(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = checkpointed(distinct)
     components = connected_components(spanning_links(distinct.select("fingerprint"), radius, tile_size))
 
     linked = checkpointed(components.withColumnRenamed("node", "fingerprint").join(distinct, "fingerprint"))
-    names = linked.groupBy("component").agg(F.min("first_id").alias("first_id"))
-    named = lookup(linked.drop("first_id"), names, ["component"], spread_by=["fingerprint"]).drop("component")
+    claim = F.struct(F.col("first_id").isNull().alias("unnamed"), "first_id", F.col("fingerprint").alias("leader"))
+    names = linked.groupBy("component").agg(F.min(claim).alias("claim"))
+    named = lookup(linked, names, ["component"], spread_by=["fingerprint"]).select("fingerprint", "claim")
     # Most documents are alone in their group and name it themselves, so they stay out of the table that is joined.
-    shared = named.unionByName(distinct.where(F.col("copies") > 1))
-    groups = shared.groupBy("fingerprint").agg(F.min("first_id").alias("first_id"))
+    shared = named.union(distinct.where(F.col("copies") > 1).select("fingerprint", claim))
+    groups = shared.groupBy("fingerprint").agg(*(F.min("claim")[name].alias(name) for name in ("first_id", "leader")))
     grouped = lookup(signed, groups, ["fingerprint"], spread_by=["doc_id"], how="left")
-    return grouped.select("doc_id", "fingerprint", F.coalesce("first_id", "doc_id").alias("component_id"))
-
-
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The documents that have the least id of their group, and those without an id, with all their columns."""
-    groups = near_duplicate_groups(documents, shingle_words, radius)
-    return without_documents(documents, groups.where(F.col("doc_id") != F.col("component_id")))
+    component_id = F.coalesce("first_id", "doc_id")
+    leads = F.col("doc_id").eqNullSafe(component_id) & (F.col("fingerprint") == F.coalesce("leader", "fingerprint"))
+    return grouped.select("doc_id", "fingerprint", component_id.alias("component_id"), leads.alias("leads"))
 
 
 def spanning_links(fingerprints: DataFrame, radius: int = 3, tile_size: int = 2048) -> DataFrame:

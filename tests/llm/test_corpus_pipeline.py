@@ -45,8 +45,8 @@ def test_every_stage_takes_nulls_in_any_column_and_repeated_rows(spark, tmp_path
     rows = [(1, text, None, None, None)] * 2 + [(None, prose(1, 40), None, "a", 0), (2, None, None, "a", 0)]
     docs = frame(spark, DOCUMENTS, [*rows, (3, "", None, "a", 0)]).coalesce(1)
     *filters, (_, mix) = corpus_pipeline.STAGES
-    for (_, stage), textless in zip(filters, [[], [2], [], [2, 3]]):
-        assert_same_rows(stage(spark, docs, folder).select("doc_id"), list(zip([1, 1, None, *textless])))
+    for (_, stage), kept in zip(filters, [[1, 1], [1, 2], [1, 1], [1, 1, 2, 3]]):
+        assert_same_rows(stage(spark, docs, folder).select("doc_id"), list(zip([None, *kept])))
     assert sum(len(piece.text.split()) for piece in mix(spark, docs, folder).collect()) == 180
 
 

@@ -114,7 +114,19 @@ def test_odd_rows(spark, without_broadcasts):
     assert_same_rows(near_duplicate_groups(table), expected)
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id, _, first in expected if doc_id in (first, None)])
+    assert_same_rows(kept.select("doc_id"), list(zip({first for *_, first in expected})))
+
+
+def test_one_row_of_each_group_stays_when_ids_are_null_or_shared(spark):
+    first, second, third, fourth = (prose(seed, 5_000) for seed in range(4))
+    edited = (f"{fourth} {prose(seed, 30)}" for seed in range(10, 60))
+    near = next(text for text in edited if 0 < (simhash(text) ^ simhash(fourth)).bit_count() <= 3)
+    rows = [(1, first), (1, first), (None, first), (2, first), (2, second), (2, third), (None, fourth), (None, near)]
+    kept = drop_near_duplicates(with_clashing(documents(spark, rows), "key", "leads", "place")).collect()
+    assert len(kept) == 4
+    assert {(row.doc_id, row.text[:50]) for row in kept} == {
+        (doc_id, text[:50]) for doc_id, text in [(1, first), (2, second), (2, third), (None, fourth)]
+    }
 
 
 def test_no_documents_give_no_rows(spark):
