@@ -21,17 +21,23 @@ UNDETERMINED = "und"
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 _SLICE_BYTES = 2**20
 _WINDOWS_AT_ONCE = 32
+# ASCII digits, punctuation and white space belong to every language.
+_NEUTRAL_BYTES = frozenset(byte for byte in range(128) if not chr(byte).isalpha())
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A network and the language of each of its classes. Without labelled text there is neither."""
+    """A network, the language of each class and the byte values seen in training. Without labels it has none."""
 
     languages: tuple[str, ...]
     network: ByteNetwork | None
+    familiar_bytes: bytes
 
     def predict(self, texts: Iterable[str]) -> list[tuple[str, float]]:
-        """The language of each text, and its probability averaged over all windows of the text by their lengths."""
+        """The language of each text, and its probability averaged over all windows of the text by their lengths.
+
+        A softmax must choose even for a script that it never saw, so the share of familiar bytes scales the result.
+        """
         prepared = [_prepared(text) if any(map(str.isalpha, text)) else b"" for text in texts]
         if self.network is None or not any(prepared):
             return [(UNDETERMINED, 0.0)] * len(prepared)
@@ -45,10 +51,13 @@ class LanguageModel:
         lengths = np.count_nonzero(windows != PADDING[0], axis=1)
         votes = np.stack([np.bincount(owners, column * lengths, len(padded)) for column in probabilities.T], axis=1)
         return [
-            (self.languages[best], most / total) if total else (UNDETERMINED, 0.0)
-            for best, most, total in zip(votes.argmax(axis=1), votes.max(axis=1), votes.sum(axis=1))
+            (self.languages[best], most / total * self._familiar_share(text)) if total else (UNDETERMINED, 0.0)
+            for text, best, most, total in zip(prepared, votes.argmax(axis=1), votes.max(axis=1), votes.sum(axis=1))
         ]
 
+    def _familiar_share(self, text: bytes) -> float:
+        return 1 - len(text.translate(None, self.familiar_bytes)) / len(text)
+
 
 def _prepared(text: str) -> bytes:
     return f" {text.lower()} ".encode()
@@ -80,16 +89,19 @@ def fit_language_model(
     examples = defaultdict(list)
     for _, language, text in excerpts.distinct().orderBy("ticket", "lang").take(max_texts):
         examples[language].append(_prepared(text))
+    if not examples:
+        return LanguageModel((), None, b"")
     languages = tuple(sorted(examples))
-    network = ByteNetwork.fit([examples[name] for name in languages], design) if languages else None
-    return LanguageModel(languages, network)
+    familiar = _NEUTRAL_BYTES.union(*map(b"".join, examples.values()))
+    network = ByteNetwork.fit([examples[name] for name in languages], design)
+    return LanguageModel(languages, network, bytes(sorted(familiar)))
 
 
 def predicted_language(text: str | Column, model: LanguageModel) -> Column:
     """A struct of ``lang_pred`` and a ``score`` from 0 to 1, from the whole text and nothing else.
 
     A null text, one without a letter, and any text under a model without languages is ``und`` with score 0. Of equally
-    likely languages the first by name wins.
+    likely languages the first by name wins. A text in a script that training never met gets a low score.
     """
 
     @F.arrow_udf(from_arrow_type(_PREDICTION))

@@ -60,6 +60,14 @@ def test_a_text_in_no_one_language_is_rejected(spark, model):
     assert keep_identified(documents(spark, [(1, jumble)]), model).isEmpty()
 
 
+def test_an_unseen_script_scores_low_but_a_few_foreign_characters_do_no_harm(model):
+    quoting = f"{prose(0, 60, ALPHABETS['greek'])} 潮 😀 (1999)."
+    *foreign, (language, score) = model.predict([prose(0, 60, "אבגדהוז"), prose(0, 60, "潮満山川海空"), quoting])
+    assert all(name in ALPHABETS and low < 0.3 for name, low in foreign)
+    assert language == "greek"
+    assert score > 0.8
+
+
 def test_without_labels_everything_is_undetermined(spark):
     assert fit_language_model(labelled(spark, [])).predict(["words"]) == [("und", 0.0)]
 
