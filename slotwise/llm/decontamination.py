@@ -157,7 +157,10 @@ def _scan(text: Column, sieve: "_Sieve", margin: int) -> Column:
 
 
 def _occurrences(probes: DataFrame, prefixes: DataFrame, margin: int) -> DataFrame:
-    """Where windows occur: ``document``, ``window``, and the word numbers ``start`` and ``end``."""
+    """Where windows occur: ``document``, ``window``, and the word numbers ``start`` and ``end``.
+
+    Each is given once, so the length of a text bounds its rows however often it is repeated under one id.
+    """
     joined = lookup(probes, prefixes, ["shingle"], spread_by=["document", "position"])
     start = F.col("position") - F.col("offset")
     end = start + F.col("length")
@@ -171,7 +174,7 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame, margin: int) -> DataFra
     stretch = F.slice(F.split("context", " "), start_in_context, F.col("length"))
     agrees = F.zip_with(stretch, F.split("window", " "), lambda found, wanted: found == wanted)
     verified = fitting.where(let(agrees, shared_shingles) >= F.col("needs"))
-    return verified.select("document", "window", start.alias("start"), end.alias("end"))
+    return verified.select("document", "window", start.alias("start"), end.alias("end")).distinct()
 
 
 def _hit_counts(occurrences: DataFrame) -> DataFrame:

@@ -117,7 +117,9 @@ def remove_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool
     packed_range = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
     per_document = spans.repartition("doc_id").groupBy(F.col("doc_id").alias(key))
     listed = per_document.agg(F.collect_list(packed_range).alias(ranges))
-    joined = documents.join(listed, F.col("doc_id") == F.col(key), "left")
+    # Rows without an id match nothing. Their texts choose their partitions, or one task would get them all.
+    routed_by = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
+    joined = documents.join(listed, (routed_by == F.col(key)) & F.col("doc_id").isNotNull(), "left")
 
     @F.arrow_udf(from_arrow_type(_REMAINDER))
     def remainders(texts: pa.Array, cuts: pa.Array) -> pa.Array:

@@ -45,7 +45,7 @@ def test_odd_rows(spark, without_broadcasts):
     texts = [None, "", "...", whole.upper(), ",\n".join(ITEM[:13]), " ".join(ITEM[:12]), " ".join(ITEM[12:24])]
     texts += ["Écho écho", "to", "be to_be", "q r s t", "u q r s t u", "No ID here", "z " * 500, long_word, look_alike]
     texts += [f"{window} {prose(1, 247)}", f"{prose(1, 248)} {window}", f"{prose(2, 100_000)} {whole}"]
-    rows = [*enumerate(texts), (3, texts[3]), (3, "same id, other text"), (None, whole)]
+    rows = [*enumerate(texts), (3, texts[3]), (3, "same id, other text"), *[(None, whole)] * 200]
     table = with_clashing(documents(spark, rows), "n_words", "document", "window", "scan")
     report = contamination(table, with_clashing(benchmark(spark, items), "window"))
     assert_same_rows(report, list(brute_force(rows, items)))

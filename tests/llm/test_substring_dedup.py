@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from slotwise.llm.arrays import flat_bytes
 from slotwise.llm.queries import substring_removal
@@ -16,6 +17,7 @@ from slotwise.llm.substring_dedup import Sizes, SuffixIndex, remove_repeats, rem
 from slotwise.llm.suffix_arrays import IndexFamily, Lengths, concatenated, packed, sampled_suffixes, unpacked
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import documents, prose, stored_rows, with_clashing
+from tests.tables import frame
 
 
 def brute_force(rows, window=50):
@@ -108,6 +110,15 @@ def test_texts_are_cut_at_whole_characters_and_keep_their_columns(spark):
     assert plan_of(remaining.where("text != ''")).count("remainders(") == 1
 
 
+def test_rows_without_an_id_are_spread_over_the_tasks(spark, without_broadcasts, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = documents(spark, [(1, "some text"), *((None, prose(seed, 5)) for seed in range(400))])
+    cut = remove_spans(table, frame(spark, "doc_id bigint, start int, end int", [(1, 0, 5)]))
+    tasks = cut.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("n_removed")).collect()
+    assert max(task.rows for task in tasks) < 100
+    assert sum(removed for *_, removed in tasks) == 5
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
 
