@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotwise.llm.decontamination import drop_contaminated
-from slotwise.llm.frames import WORD, read_texts, stored
+from slotwise.llm.frames import WORD, frugal, read_texts
 from slotwise.llm.language import fit_language_model, has_letter, keep_identified
 from slotwise.llm.mixing import with_texts
 from slotwise.llm.queries import standard_mixture
 from slotwise.llm.simhash import drop_near_duplicates
 from slotwise.llm.substring_dedup import remove_repeats
-from slotwise.sources.tables import read_table
+from slotwise.sinks.snapshots import SnapshotTable
+from slotwise.sources.tables import read_table, table_path
+from slotwise.storage import subpath, work_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +61,28 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each result is written to the shared folder and read again."""
+    return run_resumably(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """``run`` with each stage committed below a given folder, so that a second call goes on after the last of them.
+
+    If a file of the input tables has changed meanwhile, all stages are run anew in another subfolder.
+    """
+    root = subpath(folder, f"input-{_input_version(spark, sf_dir)}")
     docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        result = SnapshotTable(spark, subpath(root, name))
+        if result.current() is None:
+            rows = stage(spark, docs, sf_dir)
+            with result.next_version() as version, frugal(spark):
+                rows.write.parquet(version, compression="zstd")
+        docs = result.read()
     return docs
+
+
+def _input_version(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the paths, sizes and times of the input files. None of them is opened."""
+    tables = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, format="binaryFile", recursiveFileLookup=True)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
