@@ -1,5 +1,9 @@
 """Every stage acts on what its predecessor kept."""
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, with_clashing
@@ -50,5 +54,29 @@ def test_every_stage_takes_nulls_in_any_column_and_repeated_rows(spark, tmp_path
     assert sum(len(piece.text.split()) for piece in mix(spark, docs, folder).collect()) == 180
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    folder, calls = write_inputs(spark, tmp_path / "input", {1: "a", 2: "b", 3: "c"}), []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            return docs.where(F.raise_error("made to fail").isNull() if len(calls) == 2 else F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def run():
+        return corpus_pipeline.run_resumably(spark, folder, str(tmp_path / "stages")).select("doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(1), dropping(2)])
+    with pytest.raises(PySparkException, match="made to fail"):
+        run()
+    for _ in range(2):
+        assert_same_rows(run(), [(3,)])
+    assert calls == [1, 2, 2]
+
+    frame(spark, DOCUMENTS, [(4, "d", "xx", "a", 1)]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert_same_rows(run(), [(3,), (4,)])
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, {})).collect() == []
