@@ -50,10 +50,12 @@ class PlainFiles:
     def listing(self) -> DataFrame:
         """One row per file: file_id, feed_id, path, size_bytes, modified_at and location. No file is opened.
 
-        The store's answer is passed on to the shared folder page by page, so nothing holds all of it.
+        The store's answer is passed on to the shared folder page by page, so nothing holds all of it. Folders that lie
+        deeper than a glob can reach are not listed.
         """
+        depth = None if self._glob is None else self._glob.count("/")
         entries = no_rows(self.spark, columns(_ENTRY))
-        for page in batched(walk(self.spark, self.folder), _FILES_PER_PAGE):
+        for page in batched(walk(self.spark, self.folder, depth), _FILES_PER_PAGE):
             table = pa.table(list(map(list, zip(*page))), names=entries.columns)
             entries = entries.union(checkpointed(self.spark.createDataFrame(table, _ENTRY)))
         location = F.col("location")
@@ -90,7 +92,7 @@ class PlainFiles:
         return listed.drop("location").join(bodies, "file_id", "left")
 
     def _text(self, listed: DataFrame, suffix: str = "", whole: bool = False) -> DataFrame:
-        """A few files are opened by name. For many the folder is scanned, except files older than all of them."""
+        """A few files are opened by name. For many the folder or glob is scanned, but no file older than them all."""
         filled = listed.where((F.col("size_bytes") > 0) & F.col("location").endswith(suffix))
         is_hidden = F.col("location").rlike(_HIDDEN)
         overview = filled.agg(F.count_if(~is_hidden), F.count_if(is_hidden), F.min("modified_at"))
@@ -101,7 +103,8 @@ class PlainFiles:
         text = no_rows(self.spark, columns(_TEXT))
         if visible > _FILES_BY_NAME:
             is_recent = F.col("_metadata.file_modification_time") >= as_instant(time_literal(oldest))
-            scanned = read(self.folder).where(is_recent & ~source.rlike(_HIDDEN))
+            is_selected = F.lit(True) if self._glob is None else matches_glob(source, self._glob)
+            scanned = read(self.folder).where(is_recent & is_selected & ~source.rlike(_HIDDEN))
             text = text.union(scanned.select(F.xxhash64(source), *parts))
         elif visible:
             paths = [literal_glob(subpath(self.folder, file.location)) for file in filled.where(~is_hidden).collect()]

@@ -69,10 +69,12 @@ def matching(spark: SparkSession, glob: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
-    """Each file at any depth: its path within the folder, its bytes and its modification time in milliseconds.
+def walk(spark: SparkSession, folder: str, depth: int | None = None) -> Iterator[tuple[str, int, int]]:
+    """Each file below a folder: its path within it, its bytes and its modification time in milliseconds.
 
     Stores that list in pages are asked for the next page only when the last has been consumed.
+
+    :param depth: how many levels of subfolders are opened; by default all.
     """
     file_system, root = _locate(spark, folder)
 
@@ -81,10 +83,10 @@ def walk(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
         while statuses.hasNext():
             status = statuses.next()
             path = status.getPath()
-            if status.isDirectory():
-                yield from below(path, f"{prefix}{path.getName()}/")
-            else:
+            if not status.isDirectory():
                 yield prefix + path.getName(), status.getLen(), status.getModificationTime()
+            elif depth is None or prefix.count("/") < depth:
+                yield from below(path, f"{prefix}{path.getName()}/")
 
     if not file_system.isDirectory(root):
         raise NotADirectoryError(f"there is no folder {folder}")

@@ -20,6 +20,7 @@ from slotwise.sources import files
 from slotwise.sources.drop import open_drop
 from slotwise.sources.files import list_files, read_csv, read_json_lines
 from slotwise.sources.objects import read_store_listing
+from slotwise.storage import walk
 from slotwise.streaming.arrivals import BatchNotices, ContinuousConversion, stream_arrivals
 from slotwise.streaming.increments import catch_up
 from tests.awkward import BAD_LINES, GOOD_LINES
@@ -208,6 +209,21 @@ def test_a_glob_selects_files_in_a_store_that_only_the_sessions_settings_reach(s
     assert not (tmp_path / "output").exists()
 
 
+def test_a_glob_lists_no_deeper_folder_and_reads_no_other_file(spark, tmp_path, monkeypatch):
+    for elevation, name in enumerate(["new/a.csv", "new/b.csv", "new/archive/a.csv"]):
+        put(tmp_path / name, "\n".join(with_elevations(elevation)))
+    listed = []
+
+    def recorded(*arguments):
+        listed.extend(walk(*arguments))
+        return listed
+
+    monkeypatch.setattr(files, "walk", recorded)
+    monkeypatch.setattr(files, "_FILES_BY_NAME", 0)
+    assert_same_rows(open_drop(spark, f"{tmp_path}/*/a.csv").records(["elevation"]).select("elevation"), [(0,)])
+    assert sorted(location for location, *_ in listed) == ["new/a.csv", "new/b.csv"]
+
+
 def test_a_drop_just_landed_and_converted_gives_no_finding(spark, tmp_path):
     for name, text in {"a.csv": "\n".join(with_elevations(1)), "empty.csv": "", "notes.txt": "x"}.items():
         put(tmp_path / "drop" / name, text)
