@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,21 @@ from slotwise.storage import checkpointed
 
 UNDETERMINED = "und"
 
-_PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
+_PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("runner_up_score", pa.float64())])
 _SLICE_BYTES = 2**20
 _WINDOWS_AT_ONCE = 32
 # ASCII digits, punctuation and white space belong to every language.
 _NEUTRAL_BYTES = frozenset(byte for byte in range(128) if not chr(byte).isalpha())
 
 
+class Prediction(NamedTuple):
+    """The likeliest language of a text, its score, and the score of the next likeliest."""
+
+    lang_pred: str = UNDETERMINED
+    score: float = 0.0
+    runner_up_score: float = 0.0
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """A network, the language of each class and the byte values seen in training. Without labels it has none."""
@@ -33,14 +42,11 @@ class LanguageModel:
     network: ByteNetwork | None
     familiar_bytes: bytes
 
-    def predict(self, texts: Iterable[str]) -> list[tuple[str, float]]:
-        """The language of each text, and its probability averaged over all windows of the text by their lengths.
-
-        A softmax must choose even for a script that it never saw, so the share of familiar bytes scales the result.
-        """
+    def predict(self, texts: Iterable[str]) -> list[Prediction]:
+        """The language of each text, and its probability averaged over all windows of the text by their lengths."""
         prepared = [_prepared(text) if any(map(str.isalpha, text)) else b"" for text in texts]
         if self.network is None or not any(prepared):
-            return [(UNDETERMINED, 0.0)] * len(prepared)
+            return [Prediction()] * len(prepared)
         size = self.network.window_bytes
         padded = [text + PADDING * (-len(text) % size) for text in prepared]
         windows = np.frombuffer(b"".join(padded), np.uint8).reshape(-1, size)
@@ -50,12 +56,14 @@ class LanguageModel:
         owners = np.repeat(np.arange(len(padded)), [len(text) // size for text in padded])
         lengths = np.count_nonzero(windows != PADDING[0], axis=1)
         votes = np.stack([np.bincount(owners, column * lengths, len(padded)) for column in probabilities.T], axis=1)
+        top_two = np.sort(votes, axis=1)[:, ::-1][:, :2]
         return [
-            (self.languages[best], most / total * self._familiar_share(text)) if total else (UNDETERMINED, 0.0)
-            for text, best, most, total in zip(prepared, votes.argmax(axis=1), votes.max(axis=1), votes.sum(axis=1))
+            Prediction(self.languages[best], *most / total * self._familiar_share(text)) if total else Prediction()
+            for text, best, most, total in zip(prepared, votes.argmax(axis=1), top_two, votes.sum(axis=1))
         ]
 
     def _familiar_share(self, text: bytes) -> float:
+        """A softmax must choose even for a script that it never saw, so this share scales the scores."""
         return 1 - len(text.translate(None, self.familiar_bytes)) / len(text)
 
 
@@ -98,7 +106,7 @@ def fit_language_model(
 
 
 def predicted_language(text: str | Column, model: LanguageModel) -> Column:
-    """A struct of ``lang_pred`` and a ``score`` from 0 to 1, from the whole text and nothing else.
+    """A struct like ``Prediction``, with scores from 0 to 1, from the whole text and nothing else.
 
     A null text, one without a letter, and any text under a model without languages is ``und`` with score 0. Of equally
     likely languages the first by name wins. A text in a script that training never met gets a low score.
@@ -113,11 +121,17 @@ def predicted_language(text: str | Column, model: LanguageModel) -> Column:
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every row with the ``lang_pred`` and ``score`` of its ``text``, which replace columns of those names."""
+    """Every row with the fields of the ``Prediction`` for its ``text``, which replace columns of those names."""
     return with_fields(documents, predicted_language("text", model))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose text is in one of the model's languages with at least this score."""
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, min_pair_score: float = 0.8
+) -> DataFrame:
+    """The rows, unchanged, whose text is in one of the model's languages with at least ``min_score``.
+
+    A text that quotes at length from a second language also stays, if the two together reach ``min_pair_score``.
+    """
     predicted = with_language(documents.select("text", F.struct("*").alias("row")), model)
-    return predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
+    is_clear = (F.col("score") >= min_score) | (F.col("score") + F.col("runner_up_score") >= min_pair_score)
+    return predicted.where((F.col("lang_pred") != UNDETERMINED) & is_clear).select("row.*")

@@ -62,14 +62,21 @@ def test_a_text_in_no_one_language_is_rejected(spark, model):
 
 def test_an_unseen_script_scores_low_but_a_few_foreign_characters_do_no_harm(model):
     quoting = f"{prose(0, 60, ALPHABETS['greek'])} 潮 😀 (1999)."
-    *foreign, (language, score) = model.predict([prose(0, 60, "אבגדהוז"), prose(0, 60, "潮満山川海空"), quoting])
-    assert all(name in ALPHABETS and low < 0.3 for name, low in foreign)
-    assert language == "greek"
-    assert score > 0.8
+    *foreign, greek = model.predict([prose(0, 60, "אבגדהוז"), prose(0, 60, "潮満山川海空"), quoting])
+    assert all(guess.lang_pred in ALPHABETS and guess.score < 0.3 for guess in foreign)
+    assert greek.lang_pred == "greek"
+    assert greek.score > 0.8
+
+
+def test_a_text_in_two_known_languages_stays_though_neither_has_half(spark, model):
+    lengths = {"greek": 300, "cyrillic": 300, "latin": 60}
+    text = " ".join(prose(0, words, ALPHABETS[name]) for name, words in lengths.items())
+    assert model.predict([text])[0].score < 0.5
+    assert_same_rows(keep_identified(documents(spark, [(1, text)]), model), [(1, text)])
 
 
 def test_without_labels_everything_is_undetermined(spark):
-    assert fit_language_model(labelled(spark, [])).predict(["words"]) == [("und", 0.0)]
+    assert fit_language_model(labelled(spark, [])).predict(["words"]) == [("und", 0.0, 0.0)]
 
 
 def test_a_small_sample_has_every_language_and_ignores_the_order_of_rows(spark):
