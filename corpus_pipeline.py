@@ -21,7 +21,7 @@ from slotwise.storage import subpath, work_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the corpus has labels for.
+    """Keep the documents that are mostly in one language that the corpus has labels for, or nearly all in two.
 
     If ``lang`` is null throughout there is nothing to learn from, and only texts without a letter go.
     """
