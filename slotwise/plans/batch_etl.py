@@ -196,7 +196,7 @@ class _Run:
         return None if due.isEmpty() else due
 
     def _landed_rows(self, due: DataFrame) -> DataFrame:
-        return only_rows(only_csv(self.zone.lines.read()) if self.is_first else self.zone.lines.rows_of(due))
+        return only_rows(only_csv(self.zone.lines.read_as_written()) if self.is_first else self.zone.lines.rows_of(due))
 
 
 def _append_for_run(

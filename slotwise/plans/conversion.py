@@ -24,7 +24,7 @@ def convert_files(drop: Drop, files: DataFrame, table: FileTable) -> None:
     """Make the table's rows for the given files those of these deliveries, in one job for any number of files."""
     refuse_overlap(drop.spark, table.folder, drop.folder)
     files = files.select("file_id", *FILE_KEY, "slot")
-    table.replace_files(drop.scan(files), files, derive=drop.typed)
+    table.replace_files(drop.scan(files, table.layout), files, derive=drop.typed)
 
 
 def convert_drop(

@@ -23,14 +23,15 @@ _SAME_DELIVERY = [*FILE_KEY, *DELIVERY, "deliveries"]
 class LandingZone:
     """Raw lines under ``data/`` and a ``manifest/`` with a row per file, which is the only trace of an empty one.
 
-    Landing is flat: a file's ``object_key`` is ``data/`` plus its name, whatever folder it was dropped in.
+    Landing is flat: a file's ``object_key`` is ``data/`` plus its name, whatever folder it was dropped in. Lines are
+    stored by feed and name, since text in order of arrival compresses the worse the more feeds there are.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         text = "object_key string, modified_at timestamp_ntz, line_no bigint, line string, line_bytes int"
         totals = "object_key string, deliveries bigint, line_count bigint, text_bytes bigint"
         self.folder = folder
-        self.lines = FileTable(spark, subpath(folder, LANDED_PREFIX), text)
+        self.lines = FileTable(spark, subpath(folder, LANDED_PREFIX), text, sort_by=(*FILE_KEY, "line_no"))
         self.manifest = FileLedger(spark, subpath(folder, MANIFEST_FOLDER), totals)
 
     def land(self, drop: Drop, files: DataFrame) -> None:
@@ -48,7 +49,8 @@ class LandingZone:
         holds_others = self.lines.exists()
         key = landed_key(F.col("file_name"))
         added = {"object_key": key, "line_bytes": F.octet_length("line")}
-        self.lines.replace_files(drop.raw_lines_of(files), files, derive=lambda lines: lines.withColumns(added))
+        lines = drop.raw_lines_of(files.select("file_id", *FILE_KEY, "slot", "modified_at"), self.lines.layout)
+        self.lines.replace_files(lines, files, derive=lambda balanced: balanced.withColumns(added))
 
         stored = (self.lines.rows_of(files) if holds_others else self.lines.read()).groupBy(*FILE_KEY)
         totals = stored.agg(F.count("*").alias("line_count"), F.sum("line_bytes").alias("text_bytes"))

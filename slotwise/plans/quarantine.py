@@ -100,6 +100,6 @@ def _write_checked(
         "line": F.when(rejected, F.col("line")),
         "null_fields": F.when(rejected, null_fields(required)),
     }
-    lines = drop.lines_of(files.select("file_id", *FILE_KEY, "slot"))
+    lines = drop.lines_of(files.select("file_id", *FILE_KEY, "slot"), table.layout)
     table.replace_files(lines, files, derive=lambda balanced: drop.parse(balanced).withColumns(judgement))
     return table

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
+DEALT = "_dealt"
 
 _ROWS_PER_CHUNK = 100_000
 
@@ -16,3 +17,8 @@ _ROWS_PER_CHUNK = 100_000
 def in_chunks(rows: DataFrame, position: str) -> DataFrame:
     """Add the chunk of rows that know their position in their file."""
     return rows.withColumn(CHUNK, F.floor(F.col(position) / _ROWS_PER_CHUNK))
+
+
+def as_dealt(rows: DataFrame) -> DataFrame:
+    """Mark rows that already lie in tasks of similar size with few folders each. Writers leave them where they are."""
+    return rows.withColumn(DEALT, F.lit(True))

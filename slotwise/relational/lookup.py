@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from slotwise.relational.routes import Router
 from slotwise.session import shuffle_partitions
 from slotwise.storage import checkpointed
 
@@ -68,6 +69,7 @@ def lookup(
     census: DataFrame | Census | None = None,
     selective: bool = False,
     all_keys: DataFrame | None = None,
+    router: Router | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if the table is shown to be small, else with hot keys salted.
 
@@ -80,6 +82,7 @@ def lookup(
     :param selective: whether many rows may have no partner. An inner or semi join then sifts most of those out before
         it shuffles.
     :param all_keys: a row for every key that ``rows`` can have. The join is selective if the table has under half.
+    :param router: for an inner join whose result is written to folders. It is tried before salting.
     """
     if _allows_broadcasts(rows.sparkSession):
         if not _fits(at_most_bytes):
@@ -87,6 +90,8 @@ def lookup(
             at_most_bytes = measured_bytes(table)
         if _fits(at_most_bytes):
             return rows.join(F.broadcast(table), list(keys), how)
+    if router is not None and (routed := router.join(rows, table)) is not None:
+        return routed
     if not isinstance(census, Census):
         census = Census(rows if census is None else census, keys)
     if (selective or all_keys is not None) and how in ("inner", "left_semi"):

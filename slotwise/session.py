@@ -28,6 +28,15 @@ def build_session(name: str, master: str | None = None, settings: Mapping[str, s
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session with the settings of the first and then the given ones. Other threads notice no change."""
+    # PySpark offers only newSession, which forgets what was set since the start, such as a store's credentials.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session cuts a shuffle, before adaptive execution merges any."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from slotwise.functions.slots import stamp_in_name
 from slotwise.relational.chunks import in_chunks
 from slotwise.relational.lookup import among, lookup
+from slotwise.relational.routes import Layout
 from slotwise.schema import FILE_KEY, columns
 from slotwise.sinks.formats import Derive, as_given
 from slotwise.sinks.partitioned import PartitionedTable, with_place
@@ -62,6 +63,13 @@ class FileTable(PartitionedTable):
         schema = columns(LINEAGE, values, ", ".join(f"{name} string" for name in partition_by))
         super().__init__(spark, folder, schema, partition_by, sort_by)
 
+    @property
+    def layout(self) -> Layout:
+        """Where a file's rows go. A feed's files of one hour, at most six, are best compressed together."""
+        hour = F.when(F.col("slot").isNotNull(), stamp_in_name(F.col("file_name"), "hour"))
+        folder = slot_folders(self.grain)[self.partition_by[-1]]
+        return Layout(folder, F.struct("feed_id", F.coalesce(hour, "file_name")))
+
     def replace_files(self, rows: DataFrame, files: DataFrame, derive: Derive = as_given) -> None:
         """Make ``rows`` all that the table holds of ``files``. A file without new rows loses its earlier ones."""
         if "line_no" in rows.columns:

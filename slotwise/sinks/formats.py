@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 from slotwise.functions.csv_text import QUOTING
 from slotwise.functions.fields import named
-from slotwise.relational.chunks import CHUNK
+from slotwise.relational.chunks import CHUNK, DEALT
 from slotwise.session import shuffle_partitions
 
 COMPRESSION_SETTING = "spark.slotwise.compression"
@@ -39,7 +39,8 @@ def _in_folders(
 ) -> DataFrameWriter:
     """Rebalancing splits a large folder over many tasks and merges small ones, so file counts follow data size."""
     dealt_by = [name for name in (*partition_by, CHUNK) if name in rows.columns]
-    balanced = derive(rows.hint("rebalance", *dealt_by).drop(CHUNK))
+    dealt = rows if DEALT in rows.columns else rows.hint("rebalance", *dealt_by)
+    balanced = derive(dealt.drop(CHUNK, DEALT))
     if sort_by:
         balanced = balanced.sortWithinPartitions(*partition_by, *sort_by)
     # Hadoop commits all that it finds under _temporary/<attempt>. If every write were attempt 0, as by default, the

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotwise.functions.fields import conformed
-from slotwise.relational.chunks import in_chunks
+from slotwise.relational.chunks import DEALT, as_dealt, in_chunks
 from slotwise.relational.lookup import lookup, measured_bytes
+from slotwise.session import with_settings
 from slotwise.sinks.formats import Derive, as_given, parquet_writer
 from slotwise.storage import cached, exists, first_entry, holds_data, matching, no_rows, subpath
 
@@ -58,6 +59,16 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
+    def read_as_written(self) -> DataFrame:
+        """The same rows with a task for each file, so that a table with like folders can take them without a shuffle.
+
+        Each file is one writing task's share of one folder. Spark would pack many into a task by their compressed size.
+        """
+        if not self.exists():
+            return no_rows(self.spark, self.schema)
+        apart = {"spark.sql.files.openCostInBytes": self.spark.conf.get("spark.sql.files.maxPartitionBytes")}
+        return as_dealt(with_settings(self.spark, apart).read.schema(self.schema).parquet(self.folder))
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose innermost partition value, never null, also occurs in the given rows."""
         stored = self._scan_partitions_of(rows)
@@ -97,7 +108,7 @@ class PartitionedTable:
 
             if shared := [partition[innermost] for partition in partitions if partition.has_others]:
                 others = _outside_scope(stored.where(F.col(innermost).isin(shared)), scope, keys)
-                self.overwrite_partitions(derive(rows).unionByName(others, allowMissingColumns=True))
+                self.overwrite_partitions(derive(rows.drop(DEALT)).unionByName(others, allowMissingColumns=True))
             else:
                 self.overwrite_partitions(rows, derive)
         self._empty_skipped([partition for partition in partitions if not partition.has_others])

@@ -18,6 +18,7 @@ from slotwise.functions.globs import matches_glob
 from slotwise.functions.slots import file_name_of, is_csv, slot_of
 from slotwise.relational.latest import earliest_per_key, latest_per_key
 from slotwise.relational.lookup import Census, among, lookup, measured_bytes
+from slotwise.relational.routes import Layout, Router
 from slotwise.schema import FILE_KEY, STATION
 from slotwise.sources.files import PlainFiles
 from slotwise.sources.tables import has_table, read_table
@@ -25,6 +26,7 @@ from slotwise.sources.tables import has_table, read_table
 ARRIVAL_ORDER = ("modified_at", "file_id")
 
 _LINEAGE_NAMES = {"file_id", *FILE_KEY, "slot", "line_no", "line"}
+_BYTES_BESIDE_LINE = 32
 
 
 def named_deliveries(listing: DataFrame) -> DataFrame:
@@ -74,6 +76,7 @@ class Drop:
 
     Methods that take ``files`` expect at most one row per ``file_id`` of the listing, and hand all its columns on.
     Methods that take ``fields`` convert and return only those fields of the schema, by default all of them.
+    Methods that take the ``layout`` of a table give rows that reach it in one shuffle, if they are written as they are.
     """
 
     def __init__(self, folder: str, listing: DataFrame, lines: DataFrame | None, schema: StructType = STATION):
@@ -119,10 +122,11 @@ class Drop:
         """A bound for tables with a row per delivery: its listed values and as much again for what is derived."""
         return 2 * measured_bytes(self.listing)
 
-    def attach(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+    def attach(self, lines: DataFrame, files: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Keep the lines that come from the given files and add the files' columns. One file may hold most lines."""
         known = {"at_most_bytes": self.per_file_bytes, "census": self._census, "all_keys": self.listing}
-        return lookup(lines, files, ["file_id"], spread_by=["line_no"], **known)
+        router = None if layout is None else Router("file_id", "line_no", layout, self._sizes)
+        return lookup(lines, files, ["file_id"], spread_by=["line_no"], router=router, **known)
 
     def parse(self, lines: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """Add the typed fields of the column ``line``."""
@@ -140,21 +144,21 @@ class Drop:
         """file_id and typed fields of the rows of all deliveries, for work that aggregates by file before joining."""
         return self.typed(only_rows(self._csv_lines_near(None)), fields)
 
-    def raw_lines_of(self, files: DataFrame) -> DataFrame:
+    def raw_lines_of(self, files: DataFrame, layout: Layout | None = None) -> DataFrame:
         """Every line of the given deliveries, with its line_no."""
-        return self.attach(self._lines_near(files), files)
+        return self.attach(self._lines_near(files), files, layout)
 
-    def lines_of(self, files: DataFrame) -> DataFrame:
+    def lines_of(self, files: DataFrame, layout: Layout | None = None) -> DataFrame:
         """The line_no and raw line of the rows of the given deliveries."""
-        return self.attach(only_rows(self._lines_near(files)), files)
+        return self.attach(only_rows(self._lines_near(files)), files, layout)
 
     def records_of(self, files: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """The typed fields of the rows of the given CSV deliveries. Lines of other deliveries are not parsed."""
         return self.typed(self.scan(files), fields)
 
-    def scan(self, files: DataFrame) -> DataFrame:
+    def scan(self, files: DataFrame, layout: Layout | None = None) -> DataFrame:
         """The first half of ``records_of``: raw rows, for a writer to shuffle. Their line_no only gives their order."""
-        return self.attach(only_rows(self._csv_lines_near(files)), files)
+        return self.attach(only_rows(self._csv_lines_near(files)), files, layout)
 
     def typed(self, scanned: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
         """The second half of ``records_of``."""
@@ -164,6 +168,11 @@ class Drop:
     def _census(self) -> Census:
         return Census(self.lines, ["file_id"])
 
+    def _sizes(self) -> DataFrame:
+        """The ``bytes`` of each delivery's lines. The listed size may be wrong."""
+        size = F.zeroifnull(F.octet_length("line")) + _BYTES_BESIDE_LINE
+        return self.lines.groupBy("file_id").agg(F.sum(size).alias("bytes"))
+
     def _lines_near(self, files: DataFrame | None) -> DataFrame:
         """The lines of at least the given deliveries, or of all."""
         return self._lines
@@ -190,6 +199,9 @@ class FolderDrop(Drop):
         megabytes = F.explode(F.sequence(F.lit(0), F.floor(F.col("size_bytes") / 2**20)))
         return Census(self.listing.select("file_id", megabytes), ["file_id"])
 
+    def _sizes(self) -> DataFrame:
+        return self.listing.groupBy("file_id").agg(F.max("size_bytes").alias("bytes"))
+
     def _lines_near(self, files: DataFrame | None) -> DataFrame:
         return self._files.lines(self._locate(files))
 
