@@ -31,9 +31,13 @@ def summarize_files(records: DataFrame, files: DataFrame, measure: Measure = ELE
     return files.join(summaries, "file_id", "left")
 
 
-def drop_metrics(drop: Drop, measure: Measure = ELEVATION) -> DataFrame:
-    """One row with the metrics over all CSV rows; three nulls if there is no value."""
-    return summarize_files(drop.records([measure.column]), drop.csv_files, measure).agg(*measure.merged_metrics())
+def drop_metrics(drop: Drop, measure: Measure = ELEVATION, csv_files: DataFrame | None = None) -> DataFrame:
+    """One row with the metrics over all CSV rows; three nulls if there is no value.
+
+    :param csv_files: the drop's CSV files, if they have been computed already.
+    """
+    files = drop.csv_files if csv_files is None else csv_files
+    return summarize_files(drop.records([measure.column]), files, measure).agg(*measure.merged_metrics())
 
 
 def slot_metrics(drop: Drop, measure: Measure = ELEVATION) -> DataFrame:

@@ -13,7 +13,7 @@ from slotwise.operators.completeness import expected_files, feeds_with_input
 from slotwise.operators.metrics import drop_metrics
 from slotwise.plans.conversion import TrackedConversion, convert_files
 from slotwise.plans.landing import LandingZone
-from slotwise.plans.steps import FAILED, RunJournal, run_steps
+from slotwise.plans.steps import FAILED, RunJournal, once, run_steps
 from slotwise.relational.lookup import lookup
 from slotwise.schema import FILE_KEY, STATION, TABLES, columns
 from slotwise.sinks.file_table import FileLedger, FileTable
@@ -105,9 +105,11 @@ def summarize_feeds(
 
 def measure_and_convert(drop: Drop, tables: MetricTables, output: FileTable, journal: RunJournal) -> dict[str, str]:
     """One attempt at the two consumers, straight from a drop and over all feeds together. Returns each one's status."""
+    # Once conversion is done there is nothing to share, and metrics kept in the journal need no files at all.
+    files = once(lambda: drop.csv_files if journal.is_done("convert") else checkpointed(drop.csv_files))
     steps = {
-        "metrics": lambda: _append_for_run(journal, tables, drop_metrics(drop)),
-        "convert": lambda: convert_files(drop, drop.csv_files, output),
+        "metrics": lambda: _append_for_run(journal, tables, drop_metrics(drop, csv_files=files())),
+        "convert": lambda: convert_files(drop, files(), output),
     }
     statuses = run_steps(journal, steps)
     if not _failed(statuses):

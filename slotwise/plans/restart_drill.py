@@ -46,12 +46,14 @@ def _attempt(
     journal = RunJournal(spark, subpath(folder, "journal"), str(run_no))
     statuses = measure_and_convert(open_drop(spark, input_folder), tables, output, journal)
 
-    stored = {"min_max": tables.read_min_max(), "average": tables.read_average(), "parquet": output.read()}
-    own_average = stored["average"].where(F.col("run_id") == journal.run_id).select("average_elevation")
-    report = spark.range(1, numPartitions=1).select(
+    own_average = F.max(F.when(F.col("run_id") == journal.run_id, F.col("average_elevation")))
+    averages = tables.read_average().agg(F.count("*").alias("average_rows"), own_average.alias("average_elevation"))
+    report = averages.select(
         F.lit(run_no).alias("run_no"),
         *(F.lit(status).alias(f"{step}_status") for step, status in statuses.items()),
-        *(rows.select(F.count("*")).scalar().alias(f"{name}_rows") for name, rows in stored.items()),
-        own_average.scalar().alias("average_elevation"),
+        tables.read_min_max().select(F.count("*")).scalar().alias("min_max_rows"),
+        "average_rows",
+        F.lit(output.count()).cast("bigint").alias("parquet_rows"),
+        "average_elevation",
     )
     return checkpointed(report)

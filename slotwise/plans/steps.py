@@ -6,6 +6,8 @@ import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import cache
+from threading import Lock
 from urllib.parse import quote
 
 from pyspark import inheritable_thread_target
@@ -59,6 +61,17 @@ class RunJournal:
             self.record(_WHOLE_RUN, DONE)
 
 
+def once(compute: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """Rows that steps share: the first to ask computes them while the others wait. If it fails, the next one tries."""
+    lock, remembered = Lock(), cache(compute)
+
+    def shared() -> DataFrame:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def run_steps(journal: RunJournal, steps: Mapping[str, Callable[[], object]]) -> dict[str, str]:
     """Run, at the same time, the steps that the journal does not show as done. One that fails stops no other.
 

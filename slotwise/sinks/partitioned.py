@@ -19,6 +19,8 @@ from slotwise.storage import cached, exists, first_entry, holds_data, matching,
 _PARTITIONS_BY_NAME = 32
 _PLAIN_VALUE = re.compile(r"[A-Za-z0-9_-]+")
 _WRITES_AT_ONCE = 16
+# Only the second version of Spark's Parquet source answers a count from the footers.
+_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
 
 class UnfinishedSwapError(RuntimeError):
@@ -59,6 +61,11 @@ class PartitionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder)
 
+    def count(self) -> int:
+        """The number of rows as they are now, added up from the files' footers."""
+        session = with_settings(self.spark, _FROM_FOOTERS)
+        return PartitionedTable(session, self.folder, self.schema, self.partition_by).read().count()
+
     def read_as_written(self) -> DataFrame:
         """The same rows with a task for each file, so that a table with like folders can take them without a shuffle.
 
@@ -152,8 +159,11 @@ class PartitionedTable:
         held = stored.select(*dict.fromkeys([*keys, *self.partition_by]), in_file).distinct()
         marked = held.join(scope.select(*keys, F.lit(True).alias("_stale")), list(keys), "left")
         stale = F.col("_stale").isNotNull()
-        contents = marked.groupBy(*self.partition_by).agg(
-            F.bool_or(stale).alias("has_stale"), F.bool_or(~stale).alias("has_others"), F.min("_file").alias("one_file")
+        flags = {"has_stale": stale, "has_others": ~stale}
+        # The least of some texts needs a sort, so the keys are first reduced to one row per file.
+        files = marked.groupBy(*self.partition_by, "_file").agg(*(F.bool_or(flags[name]).alias(name) for name in flags))
+        contents = files.groupBy(*self.partition_by).agg(
+            *(F.bool_or(name).alias(name) for name in flags), F.min("_file").alias("one_file")
         )
         return contents.collect()
 

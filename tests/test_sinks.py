@@ -34,6 +34,15 @@ def failing(rows):
     return rows.repartition(2).withColumn("value", F.raise_error(F.lit("made to fail")).cast("int"))
 
 
+def test_a_count_follows_the_table_from_absent_to_emptied(spark, table, tmp_path):
+    assert PartitionedTable(spark, str(tmp_path / "absent"), columns(SCHEMA), ["part"]).count() == 0
+    assert table.count() == 5
+    replace(table, [], [(1, "a"), (2, "a"), (3, "b"), (4, "c")])
+    assert table.count() == 0
+    table.append(frame(spark, SCHEMA, [(None, None, "a"), (None, None, "a"), (None, None, None)]))
+    assert table.count() == 3
+
+
 def test_replacing_a_key_keeps_its_neighbours_and_leaves_other_partitions_unopened(table, tmp_path):
     untouched = data_files(tmp_path / "part=b")
     replace(table, [(1, 12, "a"), (5, 50, "c")], [(1, "a"), (5, "c")])
