Keep outdated rows' text out of csv_stream_reconciliation's shuffles

Symptom: Once the list of files is too large to broadcast, csv_stream_reconciliation shuffles several times its input: 2,316 MB for 21.9 million lines.
Evidence: Every parsed row carried its name, address and coordinates to its file (1,343 MB) and on to its station (847 MB), although only one row per station is kept.
Fix: latest_delivered compares rows by id, slot, file and line number alone, then fetches the winning lines in a second scan through a sieve of bounded size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 420 -> 436 s, shuffle 2.02 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.16 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1434 -> 1352 s, shuffle 16.52 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 6.91 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 378 -> 439 s, shuffle 1.74 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 168 -> 84 MB.

@@ -11,16 +11,29 @@ from slotwise.functions.fields import is_valid, names_where
 from slotwise.functions.json_text import decode_stations
 from slotwise.operators.records import STREAM_ORDER, current_objects, valid_records
 from slotwise.relational.latest import latest_per_key
+from slotwise.relational.lookup import sifted
 from slotwise.schema import FIELDS, VALUE_FIELDS
+from slotwise.session import in_smaller_tasks
 from slotwise.sources.drop import Drop
+from slotwise.storage import checkpointed
 
 _DELIVERY_ORDER = ("slot", "file_id", "line_no")
+# Tasks are merged by compressed size, and a row of four numbers takes about this many times as much in a sort.
+_PLACE_EXPANSION = 8
 
 
 def latest_delivered(drop: Drop) -> DataFrame:
-    """Each station's latest valid CSV row. The slot decides, so a late file for an old slot never wins."""
+    """Each station's latest valid CSV row. The slot decides, so a late file for an old slot never wins.
+
+    Rows are first compared by their place alone, so that the values of outdated ones are neither shuffled nor sorted.
+    A second scan fetches the winning lines. The few others that pass its sieve lose to them again.
+    """
     rows = drop.csv_rows().where(is_valid() & F.col("slot").isNotNull())
-    return latest_per_key(rows.select(*_DELIVERY_ORDER, *FIELDS), ["id"], _DELIVERY_ORDER)
+    latest = latest_per_key(rows.select("id", *_DELIVERY_ORDER), ["id"], _DELIVERY_ORDER)
+    places = checkpointed(in_smaller_tasks(latest.drop("id"), _PLACE_EXPANSION))
+    lines = drop.lines_of(places.select("file_id", "slot").distinct())
+    candidates = drop.parse(sifted(lines, places, ["file_id", "line_no"], places.count())).where(is_valid())
+    return latest_per_key(candidates.select(*_DELIVERY_ORDER, *FIELDS), ["id"], _DELIVERY_ORDER)
 
 
 def merge_delivered(stations: DataFrame, delivered: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ _BYTES_PER_ROW = 16
 _SHARES_PER_PARTITION = 4
 # A sieve has at most this many words of 64 bits. With ten million keys it lets 2 in 100 other rows through.
 _SIEVE_WORDS = 2**21
+_KEYS_PER_WORD = 4
 # With more keys than this it would let over a quarter through, and is not worth its cost.
 _MOST_SIFTED_KEYS = 45_000_000
 _MOST_LISTED_KEYS = 256
@@ -112,15 +113,18 @@ def among(table: DataFrame, key: str) -> Column:
     return F.col(key).between(*values.agg(F.min(key), F.max(key)).first())
 
 
-def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sifted(rows: DataFrame, table: DataFrame, keys: Sequence[str], key_count: int | None = None) -> DataFrame:
     """All rows whose key is in the table and a few others, without a shuffle of the rows.
 
     The sieve is a blocked Bloom filter in the form of a table: each key sets two bits of one word. Its size is fixed,
     so it can be broadcast however large the table is. Spark adds such a filter by itself only for very small tables.
+
+    :param key_count: the number of keys in the table. If it is given, few keys get a smaller sieve.
     """
+    words = _SIEVE_WORDS if key_count is None else min(key_count // _KEYS_PER_WORD + 1, _SIEVE_WORDS)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
     first, second = (F.expr(f"shiftleft(1L, int(shiftright(_fingerprint, {start}) & 63))") for start in (40, 50))
-    place = {"_word": F.pmod("_fingerprint", F.lit(_SIEVE_WORDS)), "_bits": first.bitwiseOR(second)}
+    place = {"_word": F.pmod("_fingerprint", F.lit(words)), "_bits": first.bitwiseOR(second)}
 
     def placed(keyed: DataFrame) -> DataFrame:
         return keyed.withColumn("_fingerprint", fingerprint).withColumns(place)

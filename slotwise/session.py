@@ -2,7 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from slotwise.storage import no_rows
 
 SETTINGS = {
     # The writers shuffle on a few days or hours, and leave it to adaptive execution to split those by size.
@@ -46,3 +48,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def size_setting(spark: SparkSession, name: str) -> int:
     """A setting such as ``128MB`` in bytes."""
     return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(name))
+
+
+def in_smaller_tasks(rows: DataFrame, factor: int) -> DataFrame:
+    """The same rows in a second session, whose advisory partition size is smaller by the given factor."""
+    spark, advisory = rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    session = with_settings(spark, {advisory: str(max(size_setting(spark, advisory) // factor, 1))})
+    # A union runs in the session of its first part.
+    return no_rows(session, rows.schema).union(rows)
