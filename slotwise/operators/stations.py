Shuffle each side of station_upsert's merge only once

Symptom: station_upsert shuffled the master list twice and the delivered stations three times on their way into the table.
Evidence: Of 34 MB shuffled for 2.2 million lines, 10.8 MB rebalanced rows that the join had already spread evenly by id, and 2.3 MB came from widening the id after it had been grouped on.
Fix: Delivered rows are grouped on the list's id type, and the merged rows are written where the join leaves them, so one partitioning serves the grouping, the join and the write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 351 -> 362 s, shuffle 2.19 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 1.15 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1268 -> 1026 s, shuffle 17.53 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 6.85 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 342 -> 400 s, shuffle 1.91 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 1.01 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 168 -> 72 MB.

@@ -22,17 +22,21 @@ _DELIVERY_ORDER = ("slot", "file_id", "line_no")
 _PLACE_EXPANSION = 8
 
 
-def latest_delivered(drop: Drop) -> DataFrame:
+def latest_delivered(drop: Drop, id_type: str | None = None) -> DataFrame:
     """Each station's latest valid CSV row. The slot decides, so a late file for an old slot never wins.
 
     Rows are first compared by their place alone, so that the values of outdated ones are neither shuffled nor sorted.
     A second scan fetches the winning lines. The few others that pass its sieve lose to them again.
+
+    :param id_type: the type of the ids that the result is to be joined with. A later cast would cost a shuffle.
     """
     rows = drop.csv_rows().where(is_valid() & F.col("slot").isNotNull())
     latest = latest_per_key(rows.select("id", *_DELIVERY_ORDER), ["id"], _DELIVERY_ORDER)
     places = checkpointed(in_smaller_tasks(latest.drop("id"), _PLACE_EXPANSION))
     lines = drop.lines_of(places.select("file_id", "slot").distinct())
     candidates = drop.parse(sifted(lines, places, ["file_id", "line_no"], places.count())).where(is_valid())
+    if id_type is not None:
+        candidates = candidates.withColumn("id", F.col("id").cast(id_type))
     return latest_per_key(candidates.select(*_DELIVERY_ORDER, *FIELDS), ["id"], _DELIVERY_ORDER)
 
 

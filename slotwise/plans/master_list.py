@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotwise.operators.changes import station_versions
 from slotwise.operators.stations import latest_delivered, merge_delivered
+from slotwise.relational.chunks import DEALT, as_dealt
 from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sources.drop import open_drop
 from slotwise.storage import refuse_overlap
@@ -14,7 +15,9 @@ def merge_deliveries(spark: SparkSession, input_folder: str, stations: DataFrame
     refuse_overlap(spark, table_folder, input_folder)
     table = SnapshotTable(spark, table_folder)
     listed = table.read() if table.current() else stations
-    return table.publish(merge_delivered(listed, latest_delivered(open_drop(spark, input_folder))))
+    merged = merge_delivered(listed, latest_delivered(open_drop(spark, input_folder), id_type="bigint"))
+    # The join leaves one row per station, spread evenly by id, so the writer need not deal them again.
+    return table.publish(as_dealt(merged)).drop(DEALT)
 
 
 def write_history(archive: DataFrame, table_folder: str) -> DataFrame:

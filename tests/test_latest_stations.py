@@ -7,12 +7,15 @@ from datetime import datetime
 import pytest
 
 from slotwise.operators.stations import latest_delivered
+from slotwise.plans.master_list import merge_deliveries
 from slotwise.queries.quality import csv_stream_reconciliation
-from slotwise.schema import HEADER
+from slotwise.queries.stations import station_upsert
+from slotwise.schema import FIELDS, HEADER, TABLES
 from slotwise.session import in_smaller_tasks
+from slotwise.sinks.snapshots import SnapshotTable
 from slotwise.sources.drop import open_drop
 from tests.comparison import assert_same_rows
-from tests.tables import Delivery, drop_tables, slot_name, write_drop, write_tables
+from tests.tables import Delivery, drop_tables, frame, slot_name, write_drop, write_tables
 from tests.work import recorded_stages
 
 EARLY, LATE = datetime(2024, 2, 28, 12), datetime(2024, 2, 29, 9)
@@ -76,6 +79,34 @@ def test_the_text_of_outdated_rows_is_not_shuffled(spark, tmp_path, without_broa
     assert sum(stage.bytes_shuffled for stage in stages) < text_bytes / 4
 
 
+def test_a_merge_keeps_listed_rows_with_null_repeated_and_wide_ids(spark, odd_folder, tmp_path):
+    # The broken rows of the list are made up for the test.
+    elevations = [(1, 10), (1, 11), (2, None), (None, 7), (None, 7), (2**32 + 3, 8)]
+    rows = [(station, "Mast", "Hill Road", 1.5, 2.5, elevation) for station, elevation in elevations]
+    merged = merge_deliveries(spark, odd_folder, frame(spark, TABLES["stations"], rows), str(tmp_path / "list"))
+    expected = [
+        (1, 10, "unchanged"),
+        (1, 10, "updated"),
+        (2, 20, "updated"),
+        *((station, 10 * station, "inserted") for station in (3, 4, 5, 6)),
+        *((station, elevation, "kept") for station, elevation in elevations[3:]),
+    ]
+    assert_same_rows(merged.select("id", "elevation", "action"), expected)
+    stored = SnapshotTable(spark, str(tmp_path / "list")).read()
+    assert stored.columns == merged.columns == [*FIELDS, "action", "source_slot"]
+
+
+def test_a_merge_shuffles_the_values_of_each_side_once(spark, tmp_path):
+    noise, name_bytes = random.Random(0), 2000
+    names = [noise.randbytes(name_bytes // 2).hex() for _ in range(200)]
+    listed = [(station, names[station], "Hill Road", 1.5, 2.5, 1) for station in range(100)]
+    delivered = Delivery(slot_name(12), [HEADER, *(line(station, 1, names[station]) for station in range(100, 200))])
+    with recorded_stages(spark) as stages:
+        merged = station_upsert(spark, write_drop(tmp_path, delivered, stations=listed))
+    assert_same_rows(merged.select("id", "name"), list(enumerate(names)))
+    assert sum(stage.bytes_shuffled for stage in stages) < 1.25 * name_bytes * len(names)
+
+
 def test_the_latest_rows_of_plain_files_are_found_again(spark, tmp_path):
     (tmp_path / slot_name(12)).write_text("\n".join([HEADER, line(1, 99), line(2, 20)]))
     (tmp_path / slot_name(13)).write_text("\n".join([HEADER, line(1, 99), "", line(1, 10), line(2, "")]))
